@@ -6,7 +6,9 @@ the domain's bundle slot probability and ``share`` the operator's part of the do
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,22 +25,18 @@ FALSE_POSITIVE_RATE = 0.01
 MIN_EXPECTED_BUNDLES = 10
 
 
-def scaled_share(factor: Column, stake: Column, divisor: Column, total: Column) -> Column:
-    """``factor * stake / (divisor * total)`` as a double whose floor is right; null for a zero divisor.
+def settle_near_whole(estimate: Column, numerator: Sequence[Column], denominator: Sequence[Column]) -> Column:
+    """Correct the ``estimate`` of a ratio of two integer products, so that its floor is right.
 
     Stakes exceed what a double holds, so a ratio that is whole can come out a hair too low, and one
-    just below can come out whole. Ratios that close to a whole number are settled by comparing the two
-    products as integers. Should a product pass 38 digits, the ratio is taken to be whole.
+    just below can come out whole. The few estimates that close to a whole number are settled by
+    comparing the products exactly. Should a product pass 38 digits, the ratio is taken to be whole.
     """
-    estimate = F.try_divide(factor.cast("double") * stake.cast("double"), divisor * total.cast("double"))
     whole = F.rint(estimate)
-    whole_divisor = F.try_multiply(whole.try_cast(WIDE_INTEGER), divisor)
-    falls_short = F.try_multiply(stake, factor) < F.try_multiply(total, whole_divisor)
-    return (
-        F.when(F.abs(estimate - whole) > whole * 1e-14, estimate)
-        .when(falls_short, whole * math.nextafter(1.0, 0.0))
-        .otherwise(whole)
-    )
+    reached = reduce(F.try_multiply, numerator, F.lit(1).cast(WIDE_INTEGER))
+    needed = reduce(F.try_multiply, denominator, whole.try_cast(WIDE_INTEGER))
+    settled = F.when(reached < needed, whole * math.nextafter(1.0, 0.0)).otherwise(whole)
+    return F.when(F.abs(estimate - whole) < whole * 1e-14, settled).otherwise(estimate)
 
 
 def capped(value: Column, limit: Column) -> Column:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 SMALL_WIN = 0.05
 SERIES_TERMS = 12
 
+# Terms of a binomial tail that are added before the finished rows are set aside.
+TERMS_PER_CHECK = 16
+
 
 def _log_factorial(values: np.ndarray) -> np.ndarray:
     distinct, place = np.unique(values, return_inverse=True)
@@ -25,11 +28,16 @@ def _lower_tail(limit: pd.Series, trials: pd.Series, chance: pd.Series) -> pd.Se
     k, n, p = (column.to_numpy(float)[rows] for column in (limit - 1, trials, chance))
     ways = _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
     term = np.exp(ways + k * np.log(p) + (n - k) * np.log1p(-p))
+    odds = (1 - p) / p
     while rows.size:
-        tail[rows] += term
-        term = term * k * (1 - p) / ((n - k + 1) * p)
+        added = np.zeros(rows.size)
+        for _ in range(TERMS_PER_CHECK):
+            added += term
+            term *= odds * k / (n - k + 1)
+            k -= 1
+        tail[rows] += added
         matters = term > tail[rows] * 1e-17
-        rows, k, n, p, term = (values[matters] for values in (rows, k - 1, n, p, term))
+        rows, k, n, odds, term = (values[matters] for values in (rows, k, n, odds, term))
     return pd.Series(tail)
 
 

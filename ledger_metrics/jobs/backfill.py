@@ -126,6 +126,12 @@ def plan_offline_events(raw_blocks: DataFrame, store: Store, request: RangeReque
     return _up_to_end(request, start, tip - _given(request.depth, settings.consensus_depth), settings)
 
 
+def _overlaps(store: Store, chain: str, heights: HeightRange) -> bool:
+    """Whether the dataset has rows at heights for which the range gives rows."""
+    inside = heights.covers() & (F.col("block_number") > heights.start)
+    return store.has_chain(chain) and not store.read_block_times(chain).where(inside).isEmpty()
+
+
 def backfill_block_times(
     raw_blocks: DataFrame, store: Store, chain: str, request: RangeRequest = RangeRequest()
 ) -> BlockTimesRun:
@@ -145,17 +151,22 @@ def backfill_block_times(
         .where(F.col("block_number") > heights.start)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )
+    issues = deltas.where(F.col("issue").isNotNull()).select("chain", "block_number", "hash", "issue")
     kinds = ("no_time", "gap", "parent_mismatch", "unresolved_link")
+    counts = deltas.agg(
+        F.count(blocks.DELTA).alias("rows"), *(F.count_if(F.col("issue") == kind).alias(kind) for kind in kinds)
+    )
+    # The deltas come in stretches of consecutive heights, which make good files unless a join scatters them.
+    rows, may_overlap = blocks.block_time_rows(deltas), _overlaps(store, chain, heights)
+    if may_overlap:
+        rows = store.unstored_block_times(rows, heights.start, heights.end)
     with cached(deltas):
-        totals = deltas.agg(
-            F.count(blocks.DELTA).alias("rows"), *(F.count_if(F.col("issue") == kind).alias(kind) for kind in kinds)
-        ).first()
-        issues = deltas.where(F.col("issue").isNotNull()).select("chain", "block_number", "hash", "issue")
-        concurrently(
+        totals, *_ = concurrently(
             store.spark,
             [
-                partial(store.write_block_times, blocks.block_time_rows(deltas)),
-                partial(store.table(f"{ISSUES_TABLE}/{chain}").replace, issues),
+                counts.first,
+                partial(store.append_chain, rows, chain, rebalance=may_overlap),
+                partial(store.table(f"{ISSUES_TABLE}/{chain}").replace, issues.hint("rebalance")),
             ],
         )
     run = BlockTimesRun(heights, **totals.asDict())

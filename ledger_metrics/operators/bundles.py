@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions import lottery, utc
@@ -14,7 +14,7 @@ from ledger_metrics.operators.ordered import Highest, Total, highest_below, runn
 from ledger_metrics.settings import check_whole
 
 BUNDLE_KEY = ("block_number", "bundle_index")
-CLAIM_KEY = ("operator_id", "block_number", "slot")
+OUTCOMES = ("accepted", "slot_too_low", "equivocated", "in_future", "in_past")
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -47,16 +47,20 @@ def _with_recency(rows: DataFrame, block_slots: DataFrame, longevity: int) -> Da
     return limited.withColumns({"in_future": in_future, "stale": _age() > longevity}).drop("future_slot")
 
 
-def _with_highest_earlier_slot(rows: DataFrame, slot: Column) -> DataFrame:
-    """Add ``highest_earlier_slot``: the greatest value of ``slot`` that the operator has in lower blocks."""
-    key = ["operator_id", "block_number"]
-    peaks = running(
-        rows.groupBy(*key).agg(F.max(slot).alias("peak")),
-        ["operator_id"],
-        ["block_number"],
-        highest_earlier_slot=Highest("peak", inclusive=False),
-    )
-    return lookup(rows, peaks.drop("peak"), key)
+def _with_slot_history(rows: DataFrame, counted_slot: Column) -> DataFrame:
+    """Add ``repeated_in_block``, and the operator's greatest ``counted_slot`` in lower blocks.
+
+    However busy an operator is, a task sees only its bundles of one stretch of blocks, and a block
+    has room for only so many.
+    """
+
+    def repeats(stretch: WindowSpec) -> dict[str, Column]:
+        order = stretch.orderBy("block_number", "slot", "bundle_index")
+        same_block, same_slot = (F.lag(name).over(order).eqNullSafe(F.col(name)) for name in ("block_number", "slot"))
+        return {"repeated_in_block": same_block & same_slot}
+
+    earlier = Highest(counted_slot, inclusive=False)
+    return running(rows, ["operator_id"], ["block_number"], local=repeats, highest_earlier_slot=earlier)
 
 
 def domain_heads(bundles: DataFrame) -> DataFrame:
@@ -78,16 +82,11 @@ def domain_heights(bundles: DataFrame) -> DataFrame:
 def bundle_slot_reuse(bundles: DataFrame) -> DataFrame:
     """Flag each bundle whose slot is not above its operator's in lower blocks, or is used before in its own."""
     rows = _once(bundles, "operator_id", "slot")
-    repeats = (
-        rows.groupBy(*CLAIM_KEY)
-        .agg(F.min("bundle_index").alias("first_index"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-    )
-    return lookup(_with_highest_earlier_slot(rows, F.col("slot")), repeats, CLAIM_KEY).select(
+    return _with_slot_history(rows, F.col("slot")).select(
         *rows.columns,
         "highest_earlier_slot",
         F.coalesce(F.col("slot") <= F.col("highest_earlier_slot"), F.lit(False)).alias("not_above_earlier"),
-        F.coalesce(F.col("bundle_index") > F.col("first_index"), F.lit(False)).alias("repeated_in_block"),
+        "repeated_in_block",
     )
 
 
@@ -101,31 +100,21 @@ def bundle_acceptance_by_operator(bundles: DataFrame, block_slots: DataFrame, lo
 
     Only accepted bundles affect later ones, which seems to call for a sequential replay. But a timely
     bundle is rejected only for a slot that an accepted one has already reached. The highest accepted
-    slot is therefore the highest timely slot, a plain running maximum. Bundles with the same operator,
-    block and slot share their fate, except that one is accepted and the others are equivocations.
+    slot is therefore the highest timely slot, a plain running maximum. Likewise, bundles with the same
+    operator, block and slot are all timely or all not, so a repeat of a timely one is an equivocation.
     """
-    claims = _once(bundles, "operator_id", "slot").groupBy(*CLAIM_KEY).agg(F.count("*").alias("uses"))
+    dated = _with_recency(bundles, block_slots, longevity)
     timely_slot = F.when(~F.col("in_future") & ~F.col("stale"), F.col("slot"))
-    judged = _with_highest_earlier_slot(_with_recency(claims, block_slots, longevity), timely_slot)
+    judged = _with_slot_history(_once(dated, "operator_id", "slot", "in_future", "stale"), timely_slot)
     outcome = (
         F.when(F.col("slot") <= F.col("highest_earlier_slot"), "slot_too_low")
         .when(F.col("in_future"), "in_future")
         .when(F.col("stale"), "in_past")
+        .when(F.col("repeated_in_block"), "equivocated")
         .otherwise("accepted")
     )
-
-    def uses(name: str) -> Column:
-        return F.sum(F.when(F.col("outcome") == name, F.col("uses")).otherwise(0))
-
-    accepted = F.count_if(F.col("outcome") == "accepted")
-    return judged.withColumn("outcome", outcome).groupBy("operator_id").agg(
-        F.sum("uses").alias("bundle_count"),
-        accepted.alias("accepted"),
-        uses("slot_too_low").alias("slot_too_low"),
-        (uses("accepted") - accepted).alias("equivocated"),
-        uses("in_future").alias("in_future"),
-        uses("in_past").alias("in_past"),
-    )
+    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
+    return judged.withColumn("outcome", outcome).groupBy("operator_id").agg(F.count("*").alias("bundle_count"), *counts)
 
 
 def longevity_tradeoff(

@@ -9,7 +9,7 @@ from ledger_metrics import schemas
 from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA
 from ledger_metrics.operators.forest import descendant_totals
 from ledger_metrics.operators.keyed import lookup, newest_per_key
-from ledger_metrics.operators.ordered import SPARSE, previous, running
+from ledger_metrics.operators.ordered import previous, running
 from ledger_metrics.operators.ranges import confirmation_depth
 from ledger_metrics.settings import Settings
 
@@ -82,7 +82,7 @@ def settled_heads(heads: DataFrame, confirmed_blocks: DataFrame) -> DataFrame:
 def with_forerunners(heads: DataFrame, *columns: str) -> DataFrame:
     """Add ``previous_<column>`` from the head that arrived just before on the same chain."""
     folds = {f"previous_{name}": previous(name) for name in columns}
-    return running(heads, ["chain"], ["arrival_id"], SPARSE, **folds)
+    return running(heads, ["chain"], ["arrival_id"], **folds)
 
 
 def head_deltas(heads: DataFrame) -> DataFrame:

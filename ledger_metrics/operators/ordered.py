@@ -2,7 +2,7 @@
 
 A chain is one long sequence, so a window per chain would put all of it in one task. These operators
 cut the ordering column into fixed buckets instead. Their input must have few rows per position (remove
-copies first), which bounds a bucket, and no nulls in the grouping and ordering columns.
+copies first), which bounds a bucket, and a position in every row.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledger_metrics.functions import bitsets
 from ledger_metrics.operators.keyed import lookup
 
 BUCKET_BITS = 16
@@ -21,6 +22,8 @@ BUCKET_BITS = 16
 DENSE = (BUCKET_BITS,)
 SPARSE = (20, 22)
 
+WindowColumns = Callable[[WindowSpec], dict[str, Column]]
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -29,55 +32,52 @@ class Fold:
     value: Column | str
     inclusive: bool = True
 
-    def summarize(self, position: Column) -> Column:
-        """Aggregate that stands for a whole bucket."""
+    def gather(self) -> Column:
+        """The window function."""
         raise NotImplementedError
 
-    def evaluate(self, window: WindowSpec, carried: Column) -> Column:
-        """The result, from the rows of this bucket and what the other buckets carry in."""
-        raise NotImplementedError
+    def summarize(self, position: Column) -> Column:
+        """The aggregate that stands for a whole bucket."""
+        return self.gather()
 
-    def frame(self, window: WindowSpec) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
+    def over(self, window: WindowSpec, has_carry: bool) -> Column:
+        return self.gather().over(window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1))
 
 
 class Total(Fold):
-    """The sum so far; 0 before the first value."""
+    """The sum so far."""
 
-    def summarize(self, position: Column) -> Column:
+    def gather(self) -> Column:
         return F.sum(self.value)
 
-    def evaluate(self, window: WindowSpec, carried: Column) -> Column:
-        return F.coalesce(F.sum(self.value).over(self.frame(window)), F.lit(0)) + F.coalesce(carried, F.lit(0))
-
 
 class GroupTotal(Total):
     """The sum over the whole group."""
 
-    def evaluate(self, window: WindowSpec, carried: Column) -> Column:
+    def over(self, window: WindowSpec, has_carry: bool) -> Column:
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.coalesce(carried, F.sum(self.value).over(whole))
+        return (F.first(self.value) if has_carry else self.gather()).over(whole)
 
 
 class Highest(Fold):
-    """The greatest value so far."""
+    """The greatest value so far. Rows that share a position all count as being neither before nor after."""
 
-    def summarize(self, position: Column) -> Column:
+    def gather(self) -> Column:
         return F.max(self.value)
 
-    def evaluate(self, window: WindowSpec, carried: Column) -> Column:
-        return F.greatest(F.max(self.value).over(self.frame(window)), carried)
+    def over(self, window: WindowSpec, has_carry: bool) -> Column:
+        return self.gather().over(window.rangeBetween(Window.unboundedPreceding, 0 if self.inclusive else -1))
 
 
 class Latest(Fold):
     """The most recent value that is not null, however far back."""
 
+    def gather(self) -> Column:
+        return F.last(self.value, ignorenulls=True)
+
     def summarize(self, position: Column) -> Column:
         return F.max_by(self.value, F.when(F.isnotnull(self.value), position))
 
-    def evaluate(self, window: WindowSpec, carried: Column) -> Column:
-        return F.coalesce(F.last(self.value, ignorenulls=True).over(self.frame(window)), carried)
-
 
 def previous(value: Column | str) -> Fold:
     """The value, which must never be null, of the row before this one."""
@@ -85,41 +85,47 @@ def previous(value: Column | str) -> Fold:
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], levels: Sequence[int] = DENSE, **folds: Fold
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    levels: Sequence[int] = DENSE,
+    local: WindowColumns | None = None,
+    **folds: Fold,
 ) -> DataFrame:
     """Add a column for each named fold, taken per ``by`` along ``order``.
 
-    Each bucket of the first ordering column is folded on its own, starting from what the buckets
-    before it carry in. That is the same problem on one summary row per bucket, so it is solved the
-    same way until ``levels`` is used up and a group's summaries fit a plain window.
+    Each bucket of the first ordering column is folded on its own, behind a leading row that carries in
+    the result of the buckets before it. Finding those carries is the same problem on one summary row
+    per bucket, so it is solved the same way until ``levels`` is used up.
+
+    ``local`` gets the unordered window of a bucket. It adds columns that only compare rows of one
+    position, at no further shuffle.
     """
     if not levels:
         window = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({name: fold.evaluate(window, F.lit(None)) for name, fold in folds.items()})
+        return rows.withColumns({name: fold.over(window, has_carry=False) for name, fold in folds.items()})
 
     bucket = f"_bucket{len(levels)}"
-    bucketed = rows.withColumn(bucket, F.shiftright(order[0], levels[0]))
+    values = {name: F.col(fold.value) if isinstance(fold.value, str) else fold.value for name, fold in folds.items()}
+    bucketed = rows.withColumns({**values, bucket: F.shiftright(order[0], levels[0])})
+    folds = {name: replace(fold, value=name) for name, fold in folds.items()}
+
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summaries = bucketed.groupBy(*by, bucket).agg(
-        *(fold.summarize(position).alias(f"_own_{name}") for name, fold in folds.items())
+        *(fold.summarize(position).alias(name) for name, fold in folds.items())
     )
-    carries = {
-        f"_carried_{name}": replace(fold, value=f"_own_{name}", inclusive=False) for name, fold in folds.items()
-    }
-    carried = running(summaries, by, [bucket], levels[1:], **carries)
+    before = {name: replace(fold, inclusive=False) for name, fold in folds.items()}
+    carries = running(summaries, by, [bucket], levels[1:], **before)
 
-    window = Window.partitionBy(*by, bucket).orderBy(*order)
-    results = (fold.evaluate(window, F.col(f"_carried_{name}")).alias(name) for name, fold in folds.items())
-    return bucketed.join(carried, [*by, bucket]).select(*rows.columns, *results)
+    # A carry has no position, so it sorts first.
+    folded, window = bucketed.unionByName(carries, allowMissingColumns=True), Window.partitionBy(*by, bucket)
+    if local is not None:
+        folded = folded.withColumns(local(window))
+    results = {name: fold.over(window.orderBy(*order), has_carry=True) for name, fold in folds.items()}
+    return folded.withColumns(results).where(F.col(order[0]).isNotNull()).drop(bucket)
 
 
-def trailing(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: str,
-    reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
-) -> DataFrame:
+def trailing(rows: DataFrame, by: Sequence[str], order: str, reach: int, columns: WindowColumns) -> DataFrame:
     """Add window ``columns`` that look back at most ``reach`` positions, in one pass and one shuffle.
 
     Rows near the end of a bucket are lent to the next one and dropped there afterwards.
@@ -134,10 +140,22 @@ def trailing(
 def highest_below(rows: DataFrame, marks: DataFrame, position: str, value: str) -> DataFrame:
     """As-of lookup: add the greatest ``value`` among the ``marks`` at a strictly lower ``position``.
 
-    Each distinct position is answered once, so it does not matter how many rows share one.
+    The answer is a step function of the position. It is tabulated from the marks in pages of 64
+    positions, each a bit set of the steps and a list of their values. The rows, usually far more than the
+    marks, only need an equi-join on their page.
     """
-    asked = rows.select(position).dropna()
-    points = asked.unionByName(marks.select(position, value), allowMissingColumns=True)
-    points = points.groupBy(position).agg(F.max(value).alias("_mark"))
-    answers = running(points, [], [position], **{value: Highest("_mark", inclusive=False)})
-    return lookup(rows, answers.drop("_mark"), [position])
+    at = F.col(position)
+    page_starts = rows.select(bitsets.page_start(at).alias(position)).distinct()
+    steps = marks.select((at + 1).alias(position), value).unionByName(page_starts, allowMissingColumns=True)
+    steps = steps.where(at.isNotNull()).groupBy(position).agg(F.max(value).alias(value))
+    pages = (
+        running(steps, [], [position], **{value: Highest(value)})
+        .groupBy(bitsets.page_start(at).alias("_page"))
+        .agg(
+            F.bit_or(bitsets.bit(at)).alias("_steps"),
+            F.sort_array(F.collect_list(F.struct(position, value)))[value].alias("_values"),
+        )
+    )
+    paged = lookup(rows.withColumn("_page", bitsets.page_start(at)), pages, ["_page"])
+    answer = F.get("_values", bitsets.count_up_to(F.col("_steps"), at) - 1)
+    return paged.select(*rows.columns, answer.alias(value))

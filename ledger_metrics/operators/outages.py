@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledger_metrics.functions import bitsets
 from ledger_metrics.operators.components import connected_components
 from ledger_metrics.operators.epochs import UNKNOWN_EPOCH
 from ledger_metrics.operators.keyed import lookup
@@ -12,26 +13,20 @@ from ledger_metrics.operators.stakes import EPOCH, SEAT
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources.files import materialize
 
-# An operator's history is kept in pages of 64 epochs, one bit per epoch.
 PAGE = ["domain_id", "page"]
-PAGE_EPOCHS = 64
 
 # Operators of one epoch that a single task compares with the others.
 TILE_OPERATORS = 1024
 
 
-def _bit(offset: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), offset.cast("int"))
-
-
 def _histories(events: DataFrame, operator_epochs: DataFrame) -> DataFrame:
-    """Per operator and page, bit sets of the epochs that it ``served`` and in which it was ``down``."""
+    """Per operator and page of epochs, bit sets of those that it ``served`` and in which it was ``down``."""
+    epoch = F.col("epoch_index")
     seats = operator_epochs.select(*SEAT, F.lit(False).alias("is_event"))
-    rows = seats.union(events.select(*SEAT, F.lit(True))).where(F.col("epoch_index") != UNKNOWN_EPOCH)
-    offset = F.pmod(F.col("epoch_index"), F.lit(PAGE_EPOCHS))
-    served = F.bit_or(F.when(~F.col("is_event"), _bit(offset)).otherwise(0))
-    flagged = F.bit_or(F.when(F.col("is_event"), _bit(offset)).otherwise(0))
-    pages = rows.groupBy("operator_id", "domain_id", (F.col("epoch_index") - offset).alias("page"))
+    rows = seats.union(events.select(*SEAT, F.lit(True))).where(epoch != UNKNOWN_EPOCH)
+    served = F.bit_or(F.when(~F.col("is_event"), bitsets.bit(epoch)).otherwise(0))
+    flagged = F.bit_or(F.when(F.col("is_event"), bitsets.bit(epoch)).otherwise(0))
+    pages = rows.groupBy("operator_id", "domain_id", bitsets.page_start(epoch).alias("page"))
     return pages.agg(served.alias("served"), served.bitwiseAND(flagged).alias("down")).where(F.col("served") != 0)
 
 
@@ -62,11 +57,8 @@ def _telling_outages(histories: DataFrame, delegates: DataFrame, min_shared: int
     All operators rank the epochs alike, so two that share ``min_shared`` outages both keep the least
     crowded of them. No tie is lost, yet a network-wide outage makes no candidates.
     """
-    outages = (
-        lookup(histories.where(F.col("down") != 0), delegates, ["operator_id"], "inner")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(PAGE_EPOCHS - 1))))
-        .where(F.bit_get("down", "offset") == 1)
-        .select("domain_id", (F.col("page") + F.col("offset")).alias("epoch_index"), *delegates.columns)
+    outages = lookup(histories.where(F.col("down") != 0), delegates, ["operator_id"], "inner").select(
+        "domain_id", F.explode(bitsets.members(F.col("down"), F.col("page"))).alias("epoch_index"), *delegates.columns
     )
     outages = materialize(lookup(outages, outages.groupBy(*EPOCH).agg(F.count("*").alias("crowd")), EPOCH))
     # Spark applies this top-k in each task before the shuffle, so the window gets few rows per operator.

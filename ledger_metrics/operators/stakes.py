@@ -19,7 +19,6 @@ from ledger_metrics.functions.lottery import (
     FALSE_POSITIVE_RATE,
     MIN_EXPECTED_BUNDLES,
 )
-from ledger_metrics.functions.numbers import WIDE_INTEGER
 from ledger_metrics.operators.epochs import UNKNOWN_EPOCH, completion_events
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.operators.ordered import GroupTotal, Total, running, trailing
@@ -32,18 +31,23 @@ TARGET_PERCENTAGES = (50, 60, 70, 75, 80, 85, 90, 92, 95, 98, 99)
 
 def _with_chances(operator_epochs: DataFrame) -> DataFrame:
     """Add ``total_stake``, ``stake_share``, the chance to ``win`` a slot, and the expected bundles ``mu``."""
-    seats = operator_epochs.distinct()
-    totals = seats.groupBy(*EPOCH).agg(F.sum("stake").alias("total_stake"))
+    # Turning a wide decimal into a double is costly. Before the shuffle it cannot be inlined and repeated.
+    seats = operator_epochs.withColumn("weight", F.col("stake").cast("double")).distinct()
+    totals = seats.groupBy(*EPOCH).agg(
+        F.sum("stake").alias("total_stake"), F.sum("stake").cast("double").alias("total_weight")
+    )
+    share = F.try_divide("weight", "total_weight")
 
-    def times_b_and_share(factor: Column) -> Column:
-        numerator = F.col("b_num").cast(WIDE_INTEGER) * factor
-        return lottery.scaled_share(numerator, F.col("stake"), F.col("b_den"), F.col("total_stake"))
+    def wins_in(slots: Column) -> Column:
+        estimate = F.try_divide(share * slots * F.col("b_num"), F.col("b_den"))
+        factors = [slots, F.col("b_num"), F.col("stake")], [F.col("b_den"), F.col("total_stake")]
+        return lottery.capped(lottery.settle_near_whole(estimate, *factors), slots)
 
     return lookup(seats, totals, EPOCH).withColumns(
         {
-            "stake_share": F.try_divide(F.col("stake").cast("double"), F.col("total_stake").cast("double")),
-            "win": lottery.capped(times_b_and_share(F.lit(1)), F.lit(1)),
-            "mu": lottery.capped(times_b_and_share(F.col("slots")), F.col("slots")),
+            "stake_share": share,
+            "win": wins_in(F.lit(1)),
+            "mu": wins_in(F.col("slots")),
             "submitted": F.coalesce(F.col("submitted_bundles"), F.lit(0)),
         }
     )

@@ -73,20 +73,23 @@ def read_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
 
 
 def append_rows(
-    rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: str, rows_per_file: int
+    rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: str, rows_per_file: int, rebalance: bool = True
 ) -> None:
-    """Append rows as sorted Parquet files.
+    """Append rows as sorted Parquet files; no rows make no files in a partitioned folder.
+
+    Rebalancing gathers a quiet partition into one file and spreads a crowded one over many tasks. Turn
+    it off for rows that already lie together in balanced stretches.
 
-    Rebalancing gathers a quiet partition into one file and spreads a crowded one over many tasks.
     Each write stages its files under an attempt id of its own. With the default id, its commit would
     also publish whatever a killed earlier write had left staged.
     """
+    placed = rows.hint("rebalance", *partition_by) if rebalance else rows
     (
-        rows.hint("rebalance", *partition_by)
-        .sortWithinPartitions(*partition_by, sort_by)
+        placed.sortWithinPartitions(*partition_by, sort_by)
         .write.partitionBy(*partition_by)
         .option("maxRecordsPerFile", rows_per_file)
         .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         .mode("append")
         .parquet(folder)
     )

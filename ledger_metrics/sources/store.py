@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,22 +66,53 @@ class Store:
         """Append rows under their ``chain`` and ``date``, each chain with only its own columns.
 
         With ``skip_stored``, rows that the dataset already holds are left out, so a write can be
-        repeated or finished after a crash. Streamed rows are known by their ``arrival_id``, all others
-        by their height. ``rows`` is read more than once: cache it if it is costly.
+        repeated, or finished after a crash. ``rows`` is read more than once: cache it if it is costly.
         """
-        layout = F.when(F.col("chain").isin(*self.settings.chains), F.col("chain")).alias("layout")
-        spans = rows.groupBy(layout).agg(
-            F.min("block_number").alias("low"), F.max("block_number").alias("high")
-        )
-        stored = self.read_block_times(with_arrival_id=True) if skip_stored else None
-        # Three spans at most: the two known chains, and all others together.
-        concurrently(self.spark, [partial(self._write_span, rows, span, stored) for span in spans.collect()])
+        is_known = F.col("chain").isin(*self.settings.chains)
+        low, high, has_others, *has_chain = rows.agg(
+            F.min("block_number"),
+            F.max("block_number"),
+            F.bool_or(~is_known),
+            *(F.bool_or(F.col("chain") == chain) for chain in self.settings.chains),
+        ).first()
+        if skip_stored and low is not None:
+            rows = self.unstored_block_times(rows, low, high)
+        writes = [
+            partial(self.append_chain, rows.where(F.col("chain") == chain), chain)
+            for chain in compress(self.settings.chains, has_chain)
+        ]
+        if has_others:
+            others = rows.where(~is_known).drop(LINK, *CONSENSUS_DEFAULTS)
+            writes.append(partial(self._append, others, self.block_times_folder, ["chain", "date"]))
+        concurrently(self.spark, writes)
+
+    def unstored_block_times(self, rows: DataFrame, low: int, high: int) -> DataFrame:
+        """Those ``rows``, all of heights ``low`` to ``high``, that the dataset lacks.
+
+        Streamed rows are known by their ``arrival_id``, all others by their height.
+        """
+        key = ["chain", "arrival_id" if "arrival_id" in rows.columns else "block_number"]
+        nearby = self.read_block_times(with_arrival_id=True).where(F.col("block_number").between(low, high))
+        return rows.join(nearby.select(key).distinct(), key, "left_anti").select(rows.columns)
+
+    def append_chain(self, rows: DataFrame, chain: str, *, rebalance: bool = True) -> None:
+        """Append rows that all belong to one of the two known chains, in one pass."""
+        if chain == self.settings.consensus_chain:
+            rows = rows.drop(LINK).fillna(CONSENSUS_DEFAULTS)
+        else:
+            rows = rows.drop(*CONSENSUS_DEFAULTS).withColumn(LINK, F.nullif(F.col(LINK), F.lit("")))
+        # Writing inside the chain's own folder lets the chains be written at the same time.
+        self._append(rows.drop("chain"), f"{self.block_times_folder}/chain={chain}", ["date"], rebalance)
+
+    def has_chain(self, chain: str) -> bool:
+        """Whether anything has ever been written for one of the two known chains."""
+        return files.exists(self.spark, f"{self.block_times_folder}/chain={chain}")
 
     def write_offline_events(self, rows: DataFrame, *, skip_stored: bool = True) -> None:
         """Append events under their ``date``.
 
         With ``skip_stored``, an event is left out if the dataset holds its block and ``event_index``.
-        A block that was stored without event indexes is taken to be complete. ``rows`` is read twice.
+        Where either side has no index, the block alone decides. ``rows`` is read twice.
         """
         low, high = rows.agg(F.min("block_number"), F.max("block_number")).first()
         if low is None:
@@ -92,30 +124,13 @@ class Store:
                 .select(F.col("block_number").alias("_block"), F.col("event_index").alias("_index"))
                 .distinct()
             )
-            same_event = F.col("_index").isNull() | (F.col("_index") == F.col("event_index"))
+            index = F.col("event_index") if "event_index" in rows.columns else F.lit(None)
+            same_event = F.coalesce(F.col("_index") == index, F.lit(True))
             rows = rows.join(stored, (F.col("_block") == F.col("block_number")) & same_event, "left_anti")
         self._append(rows, self.offline_events_folder, ["date"])
 
-    def _write_span(self, rows: DataFrame, span: Row, stored: DataFrame | None) -> None:
-        in_layout = F.col("chain") == span.layout if span.layout else ~F.col("chain").isin(*self.settings.chains)
-        rows = rows.where(in_layout)
-        if stored is not None:
-            key = ["chain", "arrival_id" if "arrival_id" in rows.columns else "block_number"]
-            nearby = stored.where(in_layout & F.col("block_number").between(span.low, span.high))
-            rows = rows.join(nearby.select(key).distinct(), key, "left_anti").select(rows.columns)
-
-        if span.layout is None:
-            self._append(rows.drop(LINK, *CONSENSUS_DEFAULTS), self.block_times_folder, ["chain", "date"])
-            return
-        if span.layout == self.settings.consensus_chain:
-            rows = rows.drop(LINK).fillna(CONSENSUS_DEFAULTS)
-        else:
-            rows = rows.drop(*CONSENSUS_DEFAULTS).withColumn(LINK, F.nullif(F.col(LINK), F.lit("")))
-        # Writing inside the chain's own folder lets the chains be written at the same time.
-        self._append(rows.drop("chain"), f"{self.block_times_folder}/chain={span.layout}", ["date"])
-
-    def _append(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        files.append_rows(rows, folder, partition_by, "block_number", self.settings.rows_per_file)
+    def _append(self, rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
+        files.append_rows(rows, folder, partition_by, "block_number", self.settings.rows_per_file, rebalance)
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         """Some writers store ``timestamp_utc`` as text and some as a timestamp, so it is derived."""

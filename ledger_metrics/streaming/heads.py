@@ -48,11 +48,12 @@ def _follow(
     last_heads = store.table(f"{runner.checkpoint_name(job)}/last_heads")
     may_be_replay = True
 
-    def process(batch: DataFrame, _: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_be_replay
-        with cached(batch.unionByName(last_heads.read(batch.schema)).distinct()) as known:
-            emit(known, may_be_replay)
-            last_heads.replace(newest_per_key(known, ["chain"], "arrival_id"))
+        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        remembered = last_heads.read(arrived.schema)
+        emit(arrived.unionByName(remembered.where(F.col("batch_id") < batch_id)), may_be_replay)
+        last_heads.replace(newest_per_key(arrived.unionByName(remembered), ["chain"], "arrival_id"))
         may_be_replay = False
 
     return runner.start(feed.writeStream.foreachBatch(process), store, job, drain)

@@ -10,17 +10,24 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_metrics.sources.tables import TABLE_SCHEMAS
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, with timestamps as UTC wall-clock times."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    result = result.select(list(columns)) if columns else result
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return sorted(value for (value,) in rows_of(result, column))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -57,13 +64,11 @@ def run_sql(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, folder: Path | str, statement: str) -> None:
+def assert_matches_sql(result: pa.Table, folder: Path | str, statement: str) -> None:
     """Same columns and rows; in the same order too, if the statement ends by giving one."""
     columns, expected = run_sql(folder, statement)
-    if "ingestion_ts_ms" not in columns:
-        frame = frame.drop("ingestion_ts_ms")
-    assert frame.columns == columns
-    assert_same_rows(rows_of(frame), expected, ordered=bool(re.search(r"\nORDER BY .*\s*\Z", statement)))
+    assert [name for name in result.column_names if name in columns or name != "ingestion_ts_ms"] == columns
+    assert_same_rows(rows_of(result, *columns), expected, ordered=bool(re.search(r"\nORDER BY .*\s*\Z", statement)))
 
 
 @contextmanager

@@ -6,14 +6,23 @@ import pytest
 from ledger_metrics import Settings, Store
 from ledger_metrics.session import build_session
 
+pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
+
+# The tests run thousands of tiny stages, so the JVM is tuned to start fast rather than to run fast.
+TEST_CONF = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", conf)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    session = build_session("local[*]", TEST_CONF)
+    session.sparkContext.setLogLevel("OFF")
+    return session
 
 
 @pytest.fixture(scope="session")
