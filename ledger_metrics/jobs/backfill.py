@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions import payloads
-from ledger_metrics.operators import blocks, epochs
-from ledger_metrics.operators.blocks import of_chain
+from ledger_metrics.operators import blocks, epochs, ranges
+from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA, of_chain
 from ledger_metrics.operators.ranges import FIRST_HEIGHT, NO_HEIGHTS, HeightRange
 from ledger_metrics.session import cached, concurrently
 from ledger_metrics.settings import Settings, check_whole
@@ -21,6 +21,7 @@ from ledger_metrics.sources.store import Store
 logger = logging.getLogger(__name__)
 
 ISSUES_TABLE = "backfill_issues"
+ISSUES = ("no_time", "gap", "parent_mismatch", "unresolved_link")
 
 
 @dataclass(frozen=True)
@@ -83,10 +84,6 @@ def _highest(rows: DataFrame) -> int | None:
     return rows.agg(F.max("block_number")).first()[0]
 
 
-def _fresh_start(confirmed_tip: int, settings: Settings) -> int:
-    return max(FIRST_HEIGHT, confirmed_tip - settings.lookback)
-
-
 def _requested_start(request: RangeRequest, chain_blocks: DataFrame, tip: int, settings: Settings) -> int | None:
     if request.start_time_ms is None:
         return _given(request.start, settings.start)
@@ -109,7 +106,7 @@ def plan_block_times(raw_blocks: DataFrame, store: Store, chain: str, request: R
         return NO_HEIGHTS
     start = _requested_start(request, chain_blocks, tip, settings)
     if start is None:
-        start = _given(_highest(store.read_block_times(chain)), _fresh_start(tip - depth, settings))
+        start = _given(_highest(store.read_block_times(chain)), ranges.fresh_start(tip - depth, settings))
     return _up_to_end(request, start, tip - depth, settings)
 
 
@@ -126,10 +123,14 @@ def plan_offline_events(raw_blocks: DataFrame, store: Store, request: RangeReque
     return _up_to_end(request, start, tip - _given(request.depth, settings.consensus_depth), settings)
 
 
-def _overlaps(store: Store, chain: str, heights: HeightRange) -> bool:
-    """Whether the dataset has rows at heights for which the range gives rows."""
-    inside = heights.covers() & (F.col("block_number") > heights.start)
-    return store.has_chain(chain) and not store.read_block_times(chain).where(inside).isEmpty()
+def _append_missing(rows: DataFrame, store: Store, chain: str, heights: HeightRange) -> None:
+    """Rows come in stretches of consecutive heights, which make good files unless a join scatters them."""
+    stored = store.read_block_times(chain).where(F.col("block_number").between(heights.start + 1, heights.end))
+    if stored.isEmpty():
+        store.append_chain(rows, chain, rebalance=False)
+    else:
+        missing = rows.join(stored.select("block_number").distinct(), "block_number", "left_anti")
+        store.append_chain(missing, chain)
 
 
 def backfill_block_times(
@@ -151,25 +152,17 @@ def backfill_block_times(
         .where(F.col("block_number") > heights.start)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )
-    issues = deltas.where(F.col("issue").isNotNull()).select("chain", "block_number", "hash", "issue")
-    kinds = ("no_time", "gap", "parent_mismatch", "unresolved_link")
-    counts = deltas.agg(
-        F.count(blocks.DELTA).alias("rows"), *(F.count_if(F.col("issue") == kind).alias(kind) for kind in kinds)
-    )
-    # The deltas come in stretches of consecutive heights, which make good files unless a join scatters them.
-    rows, may_overlap = blocks.block_time_rows(deltas), _overlaps(store, chain, heights)
-    if may_overlap:
-        rows = store.unstored_block_times(rows, heights.start, heights.end)
     with cached(deltas):
-        totals, *_ = concurrently(
+        issue_counts = (F.count_if(F.col("issue") == issue).alias(issue) for issue in ISSUES)
+        run = BlockTimesRun(heights, **deltas.agg(F.count(DELTA).alias("rows"), *issue_counts).first().asDict())
+        issues = deltas.where(F.col("issue").isNotNull()).select(*BLOCK_KEY, "hash", "issue").hint("rebalance")
+        concurrently(
             store.spark,
             [
-                counts.first,
-                partial(store.append_chain, rows, chain, rebalance=may_overlap),
-                partial(store.table(f"{ISSUES_TABLE}/{chain}").replace, issues.hint("rebalance")),
+                partial(_append_missing, blocks.block_time_rows(deltas), store, chain, heights),
+                partial(store.table(f"{ISSUES_TABLE}/{chain}").replace, issues),
             ],
         )
-    run = BlockTimesRun(heights, **totals.asDict())
     logger.info("%s: %s", chain, run)
     return run
 
@@ -203,42 +196,35 @@ def backfill_offline_events(raw_blocks: DataFrame, store: Store, request: RangeR
     return run
 
 
-def _highest_per_chain(rows: DataFrame, chains: Sequence[str]) -> dict[str, int]:
-    return dict(rows.where(F.col("chain").isin(*chains)).groupBy("chain").max("block_number").collect())
-
-
 def range_plan(
     raw_blocks: DataFrame, block_times: DataFrame, offline_events: DataFrame, settings: Settings
 ) -> DataFrame:
     """One row for each of the three backfills: where it would start and stop, and the blocks waiting."""
-    tips, stored, last_event = concurrently(
+    followed = F.col("chain").isin(*settings.chains)
+    tips, resume_points, offline_resume_point = concurrently(
         raw_blocks.sparkSession,
         [
-            partial(_highest_per_chain, raw_blocks, settings.chains),
-            partial(_highest_per_chain, block_times, settings.chains),
-            partial(_highest, offline_events),
+            lambda: dict(ranges.tips(raw_blocks.where(followed)).collect()),
+            lambda: dict(ranges.resume_point(block_times.where(followed)).collect()),
+            lambda: ranges.resume_point(offline_events).first()[0],
         ],
     )
-    jobs = [(chain, chain, stored.get(chain)) for chain in settings.chains]
-    rows = []
-    for job, chain, highest_stored in [*jobs, ("offline", settings.consensus_chain, last_event)]:
-        plan = dict.fromkeys(["tip", "confirmed_tip", "resume_from", "fresh_start"])
-        if chain in tips:
-            confirmed_tip = tips[chain] - settings.depth(chain)
-            plan.update(tip=tips[chain], confirmed_tip=confirmed_tip, fresh_start=_fresh_start(confirmed_tip, settings))
-        if highest_stored is not None:
-            plan["resume_from"] = highest_stored + 1
-        if job != chain:
-            plan["fresh_start"] = FIRST_HEIGHT
+
+    def plan(job: str, chain: str, resume_from: int | None, fresh_start: int | None = None) -> Column:
+        tip = confirmed_tip = tips.get(chain)
+        if tip is not None:
+            confirmed_tip = tip - settings.depth(chain)
+            fresh_start = _given(fresh_start, ranges.fresh_start(confirmed_tip, settings))
+        marks = {"tip": tip, "confirmed_tip": confirmed_tip, "resume_from": resume_from, "fresh_start": fresh_start}
         height = F.when(F.col("chain") == chain, F.col("block_number"))
-        start, end = F.lit(_given(plan["resume_from"], plan["fresh_start"])), F.lit(plan["confirmed_tip"])
-        rows.append(
-            F.struct(
-                F.lit(job).alias("job"),
-                *(F.lit(value).cast("long").alias(name) for name, value in plan.items()),
-                F.count_if(height.between(start, end)).alias("pending_blocks"),
-                F.count_if(height > end).alias("unconfirmed_blocks"),
-            )
+        return F.struct(
+            F.lit(job).alias("job"),
+            *(F.lit(value).cast("long").alias(name) for name, value in marks.items()),
+            F.count_if(height.between(_given(resume_from, fresh_start), confirmed_tip)).alias("pending_blocks"),
+            F.count_if(height > confirmed_tip).alias("unconfirmed_blocks"),
         )
-    heights = raw_blocks.select(*blocks.BLOCK_KEY).distinct()
-    return heights.agg(F.array(*rows).alias("jobs")).select(F.inline("jobs"))
+
+    jobs = [plan(chain, chain, resume_points.get(chain)) for chain in settings.chains]
+    jobs.append(plan("offline", settings.consensus_chain, offline_resume_point, FIRST_HEIGHT))
+    heights = raw_blocks.select(*BLOCK_KEY).distinct()
+    return heights.agg(F.array(*jobs).alias("jobs")).select(F.inline("jobs"))

@@ -16,7 +16,7 @@ from ledger_metrics.settings import check_whole
 BUNDLE_KEY = ("block_number", "bundle_index")
 OUTCOMES = ("accepted", "slot_too_low", "equivocated", "in_future", "in_past")
 
-# 2^14 registers give a distinct count a standard error of 0.8%.
+# A sketch of the 2^14 lowest hashes is exact up to that count, and has a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
 
@@ -165,17 +165,18 @@ def bundle_limit_usage(bundles: DataFrame, domain_configs: DataFrame) -> DataFra
 def operator_participation(bundles: DataFrame) -> DataFrame:
     """Estimated distinct operators, slots and blocks per domain, for each day and for ``all``.
 
-    The bundles are read once, into daily HyperLogLog sketches whose union gives the whole history.
+    The bundles are read once, into daily theta sketches whose union gives the whole history. Their
+    estimates depend neither on row order nor on repeats.
     """
     counted = {"active_operators": "operator_id", "won_slots": "slot", "carrying_blocks": "block_number"}
     days = bundles.groupBy("domain_id", _slot_day().alias("day")).agg(
         F.min("block_number").alias("first_block"),
         F.max("block_number").alias("last_block"),
-        *(F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS).alias(name) for name, column in counted.items()),
+        *(F.theta_sketch_agg(column, DISTINCT_SKETCH_BITS).alias(name) for name, column in counted.items()),
     )
     periods = days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
     return periods.groupBy("domain_id", "period").agg(
         F.min("first_block").alias("first_block"),
         F.max("last_block").alias("last_block"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        *(F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)).alias(name) for name in counted),
     )

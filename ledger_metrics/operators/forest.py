@@ -38,17 +38,33 @@ def _fold_tile(tile: pa.Table) -> pa.Table:
 
 
 def _fold_tiles(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy(*TILE).applyInArrow(_fold_tile, schemas.struct(*blocks.schema.toNullable(), piece=schemas.TEXT))
+    schema = schemas.struct(*blocks.schema.toNullable(), piece=schemas.TEXT)
+    return blocks.groupBy(*TILE).applyInArrow(_fold_tile, schema)
 
 
 def _cut_into_tiles(blocks: DataFrame, band_bits: int, tile_rows: int) -> DataFrame:
-    """A tile is a band of heights. A band crowded with rival blocks is salted into several tiles."""
+    """A tile is a band of heights. Only a band crowded with rival blocks gets a ``salt`` that splits it."""
     banded = blocks.withColumn("band", F.shiftright("block_number", band_bits))
-    crowded = banded.groupBy("chain", "band").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    salted = lookup(banded, crowded.where(F.col("tiles") > 1), ["chain", "band"]).fillna({"tiles": 1})
+    bands = banded.groupBy("chain", "band").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    salted = lookup(banded, materialize(bands.where(F.col("tiles") > 1)), ["chain", "band"])
     return salted.withColumn("salt", F.pmod(F.xxhash64("hash"), F.col("tiles"))).drop("tiles")
 
 
+def _hanging_pieces(folded: DataFrame, band_bits: int) -> DataFrame:
+    """The pieces whose root has a parent in another tile, with that parent's piece as their ``ancestor``."""
+    roots = folded.where(F.col("hash") == F.col("piece"))
+    child_height = F.col("block_number") + 1
+    on_border = (F.shiftright(child_height, band_bits) != F.col("band")) | F.col("salt").isNotNull()
+    parents = folded.where(on_border).select(
+        "chain",
+        F.col("hash").alias("parent_hash"),
+        child_height.alias("block_number"),
+        F.col("piece").alias("ancestor"),
+    )
+    hanging = roots.join(parents, ["chain", "parent_hash", "block_number"])
+    return hanging.select("chain", "piece", "parent_hash", "ancestor", "top", "size")
+
+
 def _add_totals(rows: DataFrame, givers: DataFrame, pointer: str, key: str) -> DataFrame:
     """Add the ``top`` and ``size`` of each giver to the row whose ``key`` its ``pointer`` names."""
     gifts = givers.groupBy("chain", F.col(pointer).alias(key)).agg(
@@ -75,16 +91,8 @@ def descendant_totals(blocks: DataFrame, band_bits: int = 16, tile_rows: int = 2
     """
     alone = {"top": F.col("block_number"), "size": F.lit(1).cast("long")}
     folded = materialize(_fold_tiles(_cut_into_tiles(blocks, band_bits, tile_rows).withColumns(alone)))
-
-    parents = folded.select(
-        "chain",
-        F.col("hash").alias("parent_hash"),
-        (F.col("block_number") + 1).alias("block_number"),
-        F.col("piece").alias("ancestor"),
-    )
-    hanging = folded.where(F.col("hash") == F.col("piece")).join(parents, ["chain", "parent_hash", "block_number"])
-    hanging = materialize(hanging.select("chain", "piece", "parent_hash", "ancestor", "top", "size"))
+    hanging = materialize(_hanging_pieces(folded, band_bits))
     if not hanging.isEmpty():
-        seeded = _add_totals(folded.drop("piece").withColumns(alone), _fold_pieces(hanging), "parent_hash", "hash")
-        folded = materialize(_fold_tiles(seeded))
+        unfolded = folded.drop("piece").withColumns(alone)
+        folded = materialize(_fold_tiles(_add_totals(unfolded, _fold_pieces(hanging), "parent_hash", "hash")))
     return folded.select(*blocks.columns, "top", "size")

@@ -24,6 +24,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot keys of
     ``rows``. It can split only where both sides come straight from a shuffle, which is not so for an
     aggregate joined on its own grouping keys. Null-safe equality gives each side that shuffle.
+
+    A table that is likely to be tiny is best materialized first. The planner then knows its size from
+    the start, and ``rows`` are not shuffled while it is being found out.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

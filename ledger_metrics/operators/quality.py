@@ -12,6 +12,7 @@ from ledger_metrics.operators.cross_chain import LINK
 from ledger_metrics.operators.keyed import lookup, newest_per_key
 from ledger_metrics.operators.ordered import Highest, running
 from ledger_metrics.settings import check_whole
+from ledger_metrics.sources.files import materialize
 
 
 def validate_block_times(block_times: DataFrame, expected_ms: int = EXPECTED_BLOCK_MS) -> DataFrame:
@@ -56,11 +57,12 @@ def validate_block_times(block_times: DataFrame, expected_ms: int = EXPECTED_BLO
 
 def compare_with_source(block_times: DataFrame, other: DataFrame) -> DataFrame:
     """The claims of an explorer's export that are ``not_stored``, or differ in ``hash``, ``time`` or both."""
-    tidy_hash = F.lower(F.trim("hash"))
-    claims = other.select(*BLOCK_KEY, tidy_hash.alias("explorer_hash"), F.unix_millis("block_time").alias("explorer_ms"))
-    stored = latest_rows(block_times).select(
-        *BLOCK_KEY, tidy_hash.alias("stored_hash"), F.col("timestamp_ms").alias("stored_ms")
-    )
+
+    def as_compared(rows: DataFrame, side: str, ms: Column) -> DataFrame:
+        return rows.select(*BLOCK_KEY, F.lower(F.trim("hash")).alias(f"{side}_hash"), ms.alias(f"{side}_ms"))
+
+    claims = as_compared(other, "explorer", F.unix_millis("block_time"))
+    stored = as_compared(latest_rows(block_times), "stored", F.col("timestamp_ms"))
     other_hash = ~F.col("explorer_hash").eqNullSafe(F.col("stored_hash"))
     other_time = ~F.col("explorer_ms").eqNullSafe(F.col("stored_ms"))
     problem = (
@@ -82,13 +84,12 @@ def spot_check_sample(consensus: DataFrame, block_slots: DataFrame, per_day: int
     the shuffle, so a crowded day is never gathered in one place.
     """
     check_whole(1, per_day=per_day)
-    parents = block_slots.select((F.col("block_number") + 1).alias("block_number"), F.col("slot").alias("parent_slot"))
-    eligible = latest_rows(consensus).join(block_slots.join(parents, "block_number"), "block_number").select(
-        "block_number",
-        utc.day().alias("day"),
-        F.col(DELTA).alias("delta_ms"),
-        ((F.col("slot") - F.col("parent_slot")) * SLOT_MS).alias("expected_ms"),
+    parents = block_slots.select((F.col("block_number") + 1).alias("block_number"), F.col("slot").alias("before"))
+    waits = block_slots.join(parents, "block_number").select(
+        "block_number", ((F.col("slot") - F.col("before")) * SLOT_MS).alias("expected_ms")
     )
+    deltas = latest_rows(consensus).select("block_number", utc.day().alias("day"), F.col(DELTA).alias("delta_ms"))
+    eligible = materialize(deltas.join(waits, "block_number"))
     lots = Window.partitionBy("day").orderBy(F.xxhash64(F.lit(seed), "block_number"), "block_number")
     drawn = eligible.withColumn("lot", F.row_number().over(lots)).where(F.col("lot") <= per_day)
     return drawn.join(eligible.groupBy("day").agg(F.count("*").alias("eligible")), "day").select(
@@ -108,7 +109,8 @@ def missing_height_ranges(block_times: DataFrame, raw_blocks: DataFrame) -> Data
     of one hole and the stored height that closes it, so a hole costs nothing for being long.
     """
     stored = F.col("stored")
-    both = block_times.select(*BLOCK_KEY, F.lit(True).alias("stored")).union(raw_blocks.select(*BLOCK_KEY, F.lit(False)))
+    refetched = raw_blocks.select(*BLOCK_KEY, F.lit(False).alias("stored"))
+    both = block_times.select(*BLOCK_KEY, F.lit(True).alias("stored")).unionByName(refetched)
     heights = running(
         both.groupBy(*BLOCK_KEY).agg(F.max(stored).alias("stored")),
         ["chain"],
@@ -130,8 +132,9 @@ def repair_rows(block_times: DataFrame, refetched: DataFrame) -> DataFrame:
     A stored row outranks a refetched block of its height. ``parent_source`` tells which kind gave
     the predecessor.
     """
-    bounds = block_times.groupBy("chain").agg(F.min("block_number").alias("low"), F.max("block_number").alias("high"))
-    inside = lookup(refetched, bounds, ["chain"]).where(F.col("block_number").between(F.col("low"), F.col("high")))
+    height = F.col("block_number")
+    bounds = materialize(block_times.groupBy("chain").agg(F.min(height).alias("low"), F.max(height).alias("high")))
+    inside = lookup(refetched, bounds, ["chain"]).where(height.between(F.col("low"), F.col("high")))
     stored = block_times.select(*BLOCK_KEY, "hash", "timestamp_ms", "ingestion_ts_ms", F.lit("stored").alias("source"))
     both = inside.select(*refetched.columns, F.lit("raw").alias("source")).unionByName(stored, allowMissingColumns=True)
     blocks = newest_per_key(both, BLOCK_KEY, F.struct(F.col("source") == "stored", "ingestion_ts_ms"))

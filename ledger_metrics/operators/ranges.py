@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.settings import Settings
+from ledger_metrics.sources.files import materialize
 
 FIRST_HEIGHT = 1
 
@@ -47,7 +48,12 @@ def resume_point(stored: DataFrame) -> DataFrame:
     return stored.groupBy(chain).agg((F.max("block_number") + 1).alias("resume_from"))
 
 
+def fresh_start(confirmed_tip: int, settings: Settings) -> int:
+    """Where a block-time backfill begins when nothing is stored."""
+    return max(FIRST_HEIGHT, confirmed_tip - settings.lookback)
+
+
 def confirmed_range(blocks: DataFrame, settings: Settings) -> DataFrame:
     """Keep the blocks that lie at least their chain's confirmation depth below its tip."""
     confirmed = F.col("block_number") <= F.col("tip") - confirmation_depth(settings)
-    return lookup(blocks, tips(blocks), ["chain"]).where(confirmed).drop("tip")
+    return lookup(blocks, materialize(tips(blocks)), ["chain"]).where(confirmed).drop("tip")

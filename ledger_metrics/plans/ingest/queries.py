@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_metrics import schemas
 from ledger_metrics.functions import utc
 from ledger_metrics.jobs import backfill, dump
 from ledger_metrics.jobs.backfill import WHOLE_HISTORY, BlockTimesRun, RangeRequest
-from ledger_metrics.operators import blocks, epochs
+from ledger_metrics.operators import blocks, epochs, ranges
 from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA
 from ledger_metrics.operators.distribution import lower_median
 from ledger_metrics.sources.store import Store
@@ -18,9 +19,8 @@ from ledger_metrics.sources.tables import Tables
 
 def _rows_of(runs: Mapping[str, BlockTimesRun], store: Store) -> DataFrame:
     """What the store holds of each run's range, with that range as ``range_start`` and ``range_end``."""
-    stored = store.read_block_times()
     parts = (
-        blocks.of_chain(stored, chain)
+        store.read_block_times(chain)
         .where(F.col("block_number").between(run.heights.start + 1, run.heights.end))
         .withColumn("range_start", F.lit(run.heights.start).cast("long"))
         .withColumn("range_end", F.lit(run.heights.end).cast("long"))
@@ -98,6 +98,17 @@ def backfill_range_plan(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.range_plan(tables["raw_blocks"], *stored, tables.settings)
 
 
+def resume_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The height from which each chain's block times would be continued."""
+    return ranges.resume_point(Tables(spark, folder)["stored_block_times"])
+
+
+def confirmed_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The headers of the blocks that lie deep enough below their chain's tip to be final."""
+    tables = Tables(spark, folder)
+    return ranges.confirmed_range(tables["raw_blocks"], tables.settings).select(schemas.HEADER.names).distinct()
+
+
 def load_block_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Load a JSON-lines export, quarantine what is not a block, and return the outcome of each line."""
     return dump.load_lines(Tables(spark, folder)["block_dump_lines"], Store.temporary(spark))
@@ -129,6 +140,11 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return epochs.ingest_counts(Tables(spark, folder).consensus("raw_blocks"))
 
 
+def offline_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offline event as decoded, confirmed or not, with its epoch and the reason if it is irregular."""
+    return epochs.offline_events(epochs.epoch_facts(Tables(spark, folder).consensus("raw_blocks")))
+
+
 def offline_event_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """The offline events that the backfill drops or stores without an epoch, each with its cause."""
     return epochs.offline_event_exceptions(Tables(spark, folder).consensus("raw_blocks"))

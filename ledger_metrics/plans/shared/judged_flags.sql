@@ -10,7 +10,7 @@ flags AS (
 ),
 own AS (SELECT block_number, domain_id, arg_min(epoch_index, event_index) AS epoch_index FROM done GROUP BY ALL)
 SELECT flags.*,
-    coalesce(own.epoch_index, 0) AS epoch_index,
+    own.epoch_index,
     min_required_bundles - submitted_bundles AS shortfall,
     epoch_ms(timestamp_ms)::DATE AS date,
     CASE

@@ -30,6 +30,11 @@ def inspect_block_times(spark: SparkSession, folder: str) -> DataFrame:
     return block_stats.block_time_summary(_block_times(spark, folder), chain=None)
 
 
+def block_time_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The same inspection with exact percentiles."""
+    return block_stats.block_time_summary(_block_times(spark, folder), chain=None, exact=True)
+
+
 def inspect_block_range(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL summary function on the middle half of the consensus heights, with each bound on and off."""
     consensus = _consensus(spark, folder)

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is reached through the operating system, rather than on HDFS or an object store."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies directly in a folder; none if the folder is missing."""
     filesystem, location = _resolve(spark, folder)

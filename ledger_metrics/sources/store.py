@@ -54,7 +54,11 @@ class Store:
     def read_block_times(self, chain: str | None = None, *, with_arrival_id: bool = False) -> DataFrame:
         """All dates of one chain, or of all. Columns that a chain's files lack are null."""
         extra = {"arrival_id": schemas.LONG} if with_arrival_id else {}
-        rows = self._read(self.block_times_folder, schemas.struct(*schemas.BLOCK_TIMES, **extra))
+        schema = schemas.struct(*schemas.BLOCK_TIMES, **extra)
+        if chain in self.settings.chains:
+            # This spares the listing of the other chains' files.
+            return self._read(self._chain_folder(chain), schema).withColumn("chain", F.lit(chain))
+        rows = self._read(self.block_times_folder, schema)
         return rows if chain is None else rows.where(F.col("chain") == chain)
 
     def read_offline_events(self, *, with_event_index: bool = False) -> DataFrame:
@@ -66,7 +70,8 @@ class Store:
         """Append rows under their ``chain`` and ``date``, each chain with only its own columns.
 
         With ``skip_stored``, rows that the dataset already holds are left out, so a write can be
-        repeated, or finished after a crash. ``rows`` is read more than once: cache it if it is costly.
+        repeated, or finished after a crash. Streamed rows are known by their ``arrival_id``, all others
+        by their height. ``rows`` is read more than once: cache it if it is costly.
         """
         is_known = F.col("chain").isin(*self.settings.chains)
         low, high, has_others, *has_chain = rows.agg(
@@ -76,7 +81,9 @@ class Store:
             *(F.bool_or(F.col("chain") == chain) for chain in self.settings.chains),
         ).first()
         if skip_stored and low is not None:
-            rows = self.unstored_block_times(rows, low, high)
+            key = ["chain", "arrival_id" if "arrival_id" in rows.columns else "block_number"]
+            stored = self.read_block_times(with_arrival_id=True).where(F.col("block_number").between(low, high))
+            rows = rows.join(stored.select(key).distinct(), key, "left_anti").select(rows.columns)
         writes = [
             partial(self.append_chain, rows.where(F.col("chain") == chain), chain)
             for chain in compress(self.settings.chains, has_chain)
@@ -86,15 +93,6 @@ class Store:
             writes.append(partial(self._append, others, self.block_times_folder, ["chain", "date"]))
         concurrently(self.spark, writes)
 
-    def unstored_block_times(self, rows: DataFrame, low: int, high: int) -> DataFrame:
-        """Those ``rows``, all of heights ``low`` to ``high``, that the dataset lacks.
-
-        Streamed rows are known by their ``arrival_id``, all others by their height.
-        """
-        key = ["chain", "arrival_id" if "arrival_id" in rows.columns else "block_number"]
-        nearby = self.read_block_times(with_arrival_id=True).where(F.col("block_number").between(low, high))
-        return rows.join(nearby.select(key).distinct(), key, "left_anti").select(rows.columns)
-
     def append_chain(self, rows: DataFrame, chain: str, *, rebalance: bool = True) -> None:
         """Append rows that all belong to one of the two known chains, in one pass."""
         if chain == self.settings.consensus_chain:
@@ -102,11 +100,7 @@ class Store:
         else:
             rows = rows.drop(*CONSENSUS_DEFAULTS).withColumn(LINK, F.nullif(F.col(LINK), F.lit("")))
         # Writing inside the chain's own folder lets the chains be written at the same time.
-        self._append(rows.drop("chain"), f"{self.block_times_folder}/chain={chain}", ["date"], rebalance)
-
-    def has_chain(self, chain: str) -> bool:
-        """Whether anything has ever been written for one of the two known chains."""
-        return files.exists(self.spark, f"{self.block_times_folder}/chain={chain}")
+        self._append(rows.drop("chain"), self._chain_folder(chain), ["date"], rebalance)
 
     def write_offline_events(self, rows: DataFrame, *, skip_stored: bool = True) -> None:
         """Append events under their ``date``.
@@ -129,6 +123,9 @@ class Store:
             rows = rows.join(stored, (F.col("_block") == F.col("block_number")) & same_event, "left_anti")
         self._append(rows, self.offline_events_folder, ["date"])
 
+    def _chain_folder(self, chain: str) -> str:
+        return f"{self.block_times_folder}/chain={chain}"
+
     def _append(self, rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
         files.append_rows(rows, folder, partition_by, "block_number", self.settings.rows_per_file, rebalance)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_metrics.functions import utc
 from ledger_metrics.operators import epochs
 from ledger_metrics.operators.block_stats import OUTLIER_MS
 from ledger_metrics.operators.blocks import DELTA, of_chain

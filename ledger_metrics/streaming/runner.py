@@ -11,29 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.versioned import VersionedTable
 
-# Jobs that accept rows however late keep state for the whole history, which must not live on the heap.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job's output waits for a watermark, so a batch without data would only cost time.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_CONF = "spark.sql.streaming."
+_CLASSES = "org.apache.spark.sql.execution.streaming."
+STATE_PROVIDER = _CONF + "stateStore.providerClass"
+ROCKSDB = _CLASSES + "state.RocksDBStateStoreProvider"
 
 _conf_lock = threading.Lock()
 
 
+def _preferred_conf(store: Store) -> dict[str, str]:
+    conf = {
+        # State is spread over this many partitions for good; adaptive execution cannot merge them.
+        "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
+        # Jobs that accept rows however late keep state for all history, which must not live on the heap.
+        STATE_PROVIDER: ROCKSDB,
+        _CONF + "stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # No job's output waits for a watermark, so a batch without data would only cost time.
+        _CONF + "noDataMicroBatches.enabled": "false",
+    }
+    if store.spark.conf.get(STATE_PROVIDER, ROCKSDB) == ROCKSDB:
+        # One state store per partition of a join, instead of four.
+        conf[_CONF + "join.stateFormatVersion"] = "3"
+    if files.is_mounted(store.spark, store.root):
+        # On such a folder the default manager starts several processes for every rename.
+        conf[_CONF + "checkpointFileManagerClass"] = _CLASSES + "checkpointing.FileSystemBasedCheckpointFileManager"
+    return conf
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves unset. A query copies the settings when it starts."""
+def _defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Fill in what the session leaves unset, for just as long as it takes a starting query to copy it."""
     with _conf_lock:
-        unset = [key for key in STATE_CONF if spark.conf.get(key, None) is None]
+        unset = [key for key in conf if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_CONF[key])
+            spark.conf.set(key, conf[key])
         try:
             yield
         finally:
@@ -57,7 +72,7 @@ def checkpoint_name(job: str) -> str:
 def start(writer: DataStreamWriter, store: Store, job: str, drain: bool) -> StreamingQuery:
     """Start or resume a job. With ``drain`` it stops once it has caught up; otherwise it keeps following."""
     trigger = {"availableNow": True} if drain else {"processingTime": f"{store.settings.trigger_ms} milliseconds"}
-    with _state_defaults(store.spark):
+    with _defaults(store.spark, _preferred_conf(store)):
         return writer.trigger(**trigger).option("checkpointLocation", store.path(checkpoint_name(job))).start()
 
 

@@ -12,7 +12,6 @@ pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 TEST_CONF = {
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
 }

@@ -13,7 +13,7 @@ from ledger_metrics import Store, schemas
 from ledger_metrics.jobs.backfill import backfill_offline_events
 from ledger_metrics.sources.versioned import VersionedTable
 from ledger_metrics.streaming import heads, monitors
-from ledger_metrics.streaming.runner import STATE_CONF, read_feed
+from ledger_metrics.streaming.runner import STATE_PROVIDER, read_feed
 from tests import builders as build
 from tests.builders import block, block_time, bundle, completion, flag, frame, head, offline_event
 from tests.compare import rows_of, values_of
@@ -77,7 +77,7 @@ def test_a_following_stream_closes_files_by_time_and_by_rows(spark, store):
     assert query.isActive
     query.stop()
     assert len(build.data_files(store.block_times_folder)) == 3
-    assert all(spark.conf.get(key, None) is None for key in STATE_CONF)
+    assert spark.conf.get(STATE_PROVIDER, None) is None
 
 
 def test_heads_pair_across_restarts_and_state_expires(store):
