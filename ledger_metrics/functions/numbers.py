@@ -8,7 +8,7 @@ WIDE_INTEGER = "decimal(38,0)"
 
 def whole_number(text: Column) -> Column:
     """The value of a text of 1 to 15 digits, and null for anything else."""
-    return F.when(text.rlike(r"\A[0-9]{1,15}\z"), text.try_cast("long"))
+    return F.regexp_extract(text, r"\A[0-9]{1,15}\z", 0).try_cast("long")
 
 
 def quotient(dividend: Column, divisor: Column) -> Column:

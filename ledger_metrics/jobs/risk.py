@@ -29,18 +29,25 @@ class RiskRun:
     auc: float | None
 
 
+def _with_features(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
+
+
+def _with_label(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("label", F.col("flagged").cast("double"))
+
+
 def _fit(training: DataFrame) -> LogisticRegressionModel:
     # One blank example of each label acts as a prior, so that even a history without flags can be fitted.
     prior = training.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").cast("boolean").alias("flagged"))
     rows = training.unionByName(prior, allowMissingColumns=True).fillna(0, FEATURES)
-    rows = rows.select(F.col("flagged").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features"))
-    return LogisticRegression(regParam=0.001, tol=1e-4).fit(rows)
+    return LogisticRegression(regParam=0.001, tol=1e-4).fit(_with_label(_with_features(rows)))
 
 
 def score(examples: DataFrame, model_folder: str) -> DataFrame:
     """Give each of the ``risk_examples`` the saved model's probability of a flag, as ``risk``."""
     model = LogisticRegressionModel.read().session(examples.sparkSession).load(model_folder)
-    scored = model.transform(examples.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    scored = model.transform(_with_features(examples))
     return scored.select(*SEAT, "flagged", vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
@@ -53,7 +60,6 @@ def train_risk_model(operator_epochs: DataFrame, store: Store) -> RiskRun:
     scores = store.table("risk_scores").replace(score(examples.where("held_out"), model_folder))
     auc = None
     if scores.agg(F.min("flagged") < F.max("flagged")).first()[0]:
-        labelled = scores.withColumn("label", F.col("flagged").cast("double"))
-        auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(_with_label(scores))
     logger.info("risk model %s: held-out area under the ROC curve is %s", model_folder, auc)
     return RiskRun(model_folder, scores, auc)

@@ -90,6 +90,18 @@ def bundle_slot_reuse(bundles: DataFrame) -> DataFrame:
     )
 
 
+def equivocations(bundles: DataFrame) -> DataFrame:
+    """Each slot that an operator used for several bundles, and whether any two of those share a block."""
+    blocks = bundles.groupBy("operator_id", "slot", "block_number").agg(F.count_distinct("bundle_index").alias("uses"))
+    slots = blocks.groupBy("operator_id", "slot").agg(
+        F.sum("uses").alias("uses"),
+        F.min("block_number").alias("first_block"),
+        F.max("block_number").alias("last_block"),
+        (F.max("uses") > 1).alias("within_block"),
+    )
+    return slots.where(F.col("uses") > 1)
+
+
 def bundle_recency(bundles: DataFrame, block_slots: DataFrame, longevity: int) -> DataFrame:
     """Flag each bundle whose slot lies beyond its block's future slot, or over ``longevity`` blocks back."""
     return _with_recency(_once(bundles, "slot"), block_slots, longevity)

@@ -38,13 +38,11 @@ def head_confirmations(head_feed: DataFrame, settings: Settings) -> DataFrame:
 def abandoned_forks(head_feed: DataFrame, settings: Settings) -> DataFrame:
     """Each branch that lost to a deeper sibling, or to an equally deep one that was announced earlier."""
     tree = _block_tree(head_feed)
-    parents = tree.select("chain", F.col("hash").alias("parent_hash"), (F.col("block_number") + 1).alias("block_number"))
-    contests = (
-        tree.groupBy(*SIBLINGS)
-        .agg(F.min_by("hash", F.struct(-F.col("depth"), "arrival_id")).alias("winner_hash"), F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
-        .join(parents, SIBLINGS)
-    )
+    child_height = (F.col("block_number") + 1).alias("block_number")
+    parents = tree.select("chain", F.col("hash").alias("parent_hash"), child_height)
+    winner = F.min_by("hash", F.struct(-F.col("depth"), "arrival_id"))
+    families = tree.groupBy(*SIBLINGS).agg(winner.alias("winner_hash"), F.count("*").alias("children"))
+    contests = families.where(F.col("children") > 1).join(parents, SIBLINGS)
     return lookup(tree, contests, SIBLINGS, "inner").where(F.col("hash") != F.col("winner_hash")).select(
         "chain",
         "hash",

@@ -5,6 +5,7 @@ pairs AS (
     WHERE block.chain = 'domain' AND made_from.chain = 'consensus'
 )
 SELECT count(*) AS row_count,
-    quantile_cont(latency, 0.5) AS p50_ms, quantile_cont(latency, 0.9) AS p90_ms, quantile_cont(latency, 0.99) AS p99_ms,
+    quantile_cont(latency, 0.5) AS p50_ms, quantile_cont(latency, 0.9) AS p90_ms,
+    quantile_cont(latency, 0.99) AS p99_ms,
     avg(latency) AS mean_ms, stddev_samp(latency) AS stddev_ms, max(latency) AS max_ms
 FROM pairs

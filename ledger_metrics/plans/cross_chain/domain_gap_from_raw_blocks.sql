@@ -1,6 +1,8 @@
 WITH written AS (SELECT * FROM {{linear_steps}} WHERE block_number BETWEEN 2 AND tip - 64),
 linked AS (SELECT * FROM written WHERE consensus_block_hash IS NOT NULL),
-consensus AS (SELECT *, hash IN (SELECT consensus_block_hash FROM linked) AS connected FROM written WHERE chain = 'consensus'),
+consensus AS (
+    SELECT *, hash IN (SELECT consensus_block_hash FROM linked) AS connected FROM written WHERE chain = 'consensus'
+),
 bounds AS (SELECT min(block_number) AS min_bn, max(block_number) AS max_bn FROM consensus WHERE connected),
 span AS (
     SELECT min_bn, max_bn, count(block_number) AS span_blocks, avg(delta_since_parent_ms) AS avg_consensus_ms,

@@ -1,5 +1,6 @@
 WITH span AS (
-    SELECT avg(delta_since_parent_ms) AS avg_consensus_ms, (SELECT count(*) FROM {{stored_links}}) / nullif(count(*), 0) AS p
+    SELECT avg(delta_since_parent_ms) AS avg_consensus_ms,
+        (SELECT count(*) FROM {{stored_links}}) / nullif(count(*), 0) AS p
     FROM {{spanned_rows}}
 )
 SELECT *, avg_consensus_ms / p AS implied_domain_ms,

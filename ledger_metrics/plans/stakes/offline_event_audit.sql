@@ -1,4 +1,6 @@
-WITH audited AS (SELECT * FROM {{detect_offline}} AS seat SEMI JOIN stored_offline_events USING (domain_id, epoch_index))
+WITH audited AS (
+    SELECT * FROM {{detect_offline}} AS seat SEMI JOIN stored_offline_events USING (domain_id, epoch_index)
+)
 SELECT domain_id, epoch_index, operator_id,
     max(CASE
         WHEN flagged IS NULL THEN 'unknown_operator'

@@ -3,7 +3,9 @@ WITH claims AS (
         floor(epoch_us(block_time) * 0.001)::BIGINT AS explorer_ms
     FROM explorer_blocks
 ),
-stored AS (SELECT chain, block_number, lower(trim(hash, ' ')) AS stored_hash, timestamp_ms AS stored_ms FROM {{newest_rows}})
+stored AS (
+    SELECT chain, block_number, lower(trim(hash, ' ')) AS stored_hash, timestamp_ms AS stored_ms FROM {{newest_rows}}
+)
 SELECT chain, block_number,
     CASE
         WHEN stored_ms IS NULL THEN 'not_stored'

@@ -9,14 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from ledger_metrics.operators import epochs
 from ledger_metrics.operators.block_stats import OUTLIER_MS
 from ledger_metrics.operators.blocks import DELTA, of_chain
-from ledger_metrics.operators.bundles import BUNDLE_KEY
+from ledger_metrics.operators.bundles import BUNDLE_KEY, equivocations
 from ledger_metrics.operators.distribution import approximate_percentiles
 from ledger_metrics.operators.offline import EVENT_IDENTITY
 from ledger_metrics.session import cached
+from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.versioned import VersionedTable
 from ledger_metrics.streaming import runner
 
+CLAIMS_FOLDER = "slot_claims"
+
+# A stretch is 2^16 slots, or 18 hours. A batch that touches more than this many has the whole log audited.
+STRETCH_BITS = 16
+MAX_NAMED_STRETCHES = 10_000
+
 
 def window_metrics_table(store: Store) -> VersionedTable:
     return store.table("window_metrics", ["chain", "window_start"])
@@ -77,15 +84,20 @@ def stream_operator_totals(offline_events: DataFrame, store: Store, drain: bool
 def stream_equivocations(bundles: DataFrame, store: Store, drain: bool = False) -> StreamingQuery:
     """Keep ``equivocations`` up to date: the slots that an operator used for more than one bundle.
 
-    A stream cannot count distinct values, and a set of blocks per slot would have no bound. So each
-    bundle also enters once without its index: after deduplication, those rows count the blocks.
+    Every bundle must be remembered for ever, which a columnar log does far more cheaply than a state
+    store. Each batch is appended to ``slot_claims``, in folders by stretch of slots, and the stretches
+    that it touched are audited again. Repeats count once, so a replayed batch changes nothing.
     """
-    index_or_none = F.explode(F.array(F.col("bundle_index"), F.lit(None)))
-    uses = bundles.select("operator_id", "slot", *BUNDLE_KEY).withColumn("bundle_index", index_or_none)
-    slots = uses.dropDuplicates().groupBy("operator_id", "slot").agg(
-        F.count("bundle_index").alias("uses"),
-        F.min("block_number").alias("first_block"),
-        F.max("block_number").alias("last_block"),
-        (F.count("bundle_index") > F.count_if(F.col("bundle_index").isNull())).alias("within_block"),
-    )
-    return runner.start_upserts(slots.where(F.col("uses") > 1), store, equivocations_table(store), drain)
+    log = store.path(CLAIMS_FOLDER)
+    claims = bundles.select(*BUNDLE_KEY, "operator_id", "slot", F.shiftright("slot", STRETCH_BITS).alias("stretch"))
+
+    def process(batch: DataFrame, _: int) -> None:
+        files.append_rows(batch, log, ["stretch"], "slot", store.settings.rows_per_file)
+        touched = batch.select("stretch").distinct().take(MAX_NAMED_STRETCHES + 1)
+        if touched:
+            folders = [f"{log}/stretch={row.stretch}" for row in touched]
+            reader = batch.sparkSession.read.schema(claims.schema)
+            logged = reader.parquet(*folders) if len(folders) <= MAX_NAMED_STRETCHES else reader.parquet(log)
+            equivocations_table(store).upsert(equivocations(logged))
+
+    return runner.start(claims.writeStream.foreachBatch(process), store, "equivocations", drain)

@@ -71,7 +71,9 @@ def inspect_block_times(rows, folder):
 
 
 def sliding_percentiles(rows, folder):
-    _check_distributions(rows, folder, "window_start", lambda t: [_hour(t) - timedelta(hours=h) for h in range(24)], 0.005)
+    _check_distributions(
+        rows, folder, "window_start", lambda t: [_hour(t) - timedelta(hours=h) for h in range(24)], 0.005
+    )
 
 
 def percentile_rollup(rows, folder):
@@ -92,7 +94,9 @@ def operator_participation_approx(rows, folder):
         members = groups[row["domain_id"], row["period"]]
         heights = [member["block_number"] for member in members]
         assert (row["first_block"], row["last_block"]) == (min(heights), max(heights))
-        for name, column in [("active_operators", "operator_id"), ("won_slots", "slot"), ("carrying_blocks", "block_number")]:
+        for name, column in [
+            ("active_operators", "operator_id"), ("won_slots", "slot"), ("carrying_blocks", "block_number")
+        ]:
             exact = len({member[column] for member in members})
             assert abs(row[name] - exact) <= max(2, 0.05 * exact)
 
@@ -133,7 +137,9 @@ def block_time_regimes(rows, folder):
 
 def _block_tree(folder: Path) -> list[dict]:
     blocks = {}
-    for row in _select(folder, "SELECT chain, hash, parent_hash, block_number, arrival_id FROM head_feed ORDER BY arrival_id"):
+    for row in _select(
+        folder, "SELECT chain, hash, parent_hash, block_number, arrival_id FROM head_feed ORDER BY arrival_id"
+    ):
         blocks.setdefault((row["chain"], row["hash"]), {**row, "depth": 1, "size": 1, "children": []})
     for child in sorted(blocks.values(), key=lambda row: -row["block_number"]):
         parent = blocks.get((child["chain"], child["parent_hash"]))
@@ -218,7 +224,9 @@ def _is_block(document) -> bool:
 
     def items(texts, text_list=None):
         return lambda item: (
-            isinstance(item, dict) and all(is_text(item.get(key)) for key in texts) and _is_list_of(item.get(text_list), is_text)
+            isinstance(item, dict)
+            and all(is_text(item.get(key)) for key in texts)
+            and _is_list_of(item.get(text_list), is_text)
         )
 
     return (
@@ -274,7 +282,10 @@ def offline_measurement_report(rows, folder):
         "daily_counts": "offline_daily_counts",
         "time_of_day": "offline_time_of_day",
         "recent_brief": "recent_offline_brief",
-        **{name: name for name in ("threshold_analysis", "operator_leaderboard", "severity_with_offline", "miss_categories")},
+        **{
+            name: name
+            for name in ("threshold_analysis", "operator_leaderboard", "severity_with_offline", "miss_categories")
+        },
     }
     _check_cells(rows, folder, sections, {"quick_summary", "threshold_analysis"})
 
@@ -291,7 +302,9 @@ def area_under_curve(scored: Iterable[tuple[float, bool]]) -> float:
 
 def offline_risk_model(rows, folder):
     """The right examples are held out; given enough, the model is calibrated and beats "flagged last time"."""
-    tested = {(r["domain_id"], r["epoch_index"], r["operator_id"]): r for r in _select(folder, plain_sql("detect_offline"))}
+    tested = {
+        (r["domain_id"], r["epoch_index"], r["operator_id"]): r for r in _select(folder, plain_sql("detect_offline"))
+    }
     held_out = set()
     for domain, epochs in groupby(sorted({key[:2] for key in tested}), lambda epoch: epoch[0]):
         ordered = list(epochs)

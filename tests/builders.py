@@ -78,7 +78,9 @@ def link_log(data: str | None, kind: str = "PreRuntime", engine_id: str = "0x524
 
 def header(height: int, chain: str = "consensus") -> dict:
     """Hashes are the chain's first letter and a height, such as ``c101``."""
-    return {"chain": chain, "block_number": height, "hash": f"{chain[0]}{height}", "parent_hash": f"{chain[0]}{height - 1}"}
+    return {
+        "chain": chain, "block_number": height, "hash": f"{chain[0]}{height}", "parent_hash": f"{chain[0]}{height - 1}"
+    }
 
 
 def block(height: int, at: int | None = None, chain: str = "consensus", **columns) -> dict:
@@ -122,7 +124,9 @@ def seat(operator: int, stake: int = 1, epoch: int = 1, **columns) -> dict:
 
 
 def bundle(height: int, index: int, operator: int, slot: int, **columns) -> dict:
-    return {"block_number": height, "bundle_index": index, "domain_id": 0, "operator_id": operator, "slot": slot, **columns}
+    return {
+        "block_number": height, "bundle_index": index, "domain_id": 0, "operator_id": operator, "slot": slot, **columns
+    }
 
 
 def head(arrival: int, height: int, chain: str = "consensus", **columns) -> dict:

@@ -19,7 +19,8 @@ TEST_CONF = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", TEST_CONF)
+    """All cores, and a second attempt for a failed task, as on a cluster."""
+    session = build_session("local[*,2]", TEST_CONF)
     session.sparkContext.setLogLevel("OFF")
     return session
 

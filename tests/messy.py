@@ -163,9 +163,13 @@ class MessyTables:
             for domain in (0, 1, 4):
                 hosts = [(0, 1, 2), (2, 3), (4, 5), (6,), (7,), (99,)]
                 for operator in [operator for host in hosts if self.rarely(0.3) for operator in host]:
-                    counts = self.pick([(0, 75, 48), (0, 0, 0), (8, 32, 14), (3, 4000, 6), (50, 100, 45), (75, 100, 85)])
+                    counts = self.pick(
+                        [(0, 75, 48), (0, 0, 0), (8, 32, 14), (3, 4000, 6), (50, 100, 45), (75, 100, 85)]
+                    )
                     keys = {"domain_id": domain, "epoch_index": epoch, "operator_id": operator}
-                    row = build.offline_event(*counts, START + place**2 * 1_800_000, block_number=HEIGHTS[4 * place], **keys)
+                    row = build.offline_event(
+                        *counts, START + place**2 * 1_800_000, block_number=HEIGHTS[4 * place], **keys
+                    )
                     rows += [self.filed({**row, "ingestion_ts_ms": run}) for run in range(self.mostly(1, 2))]
         return self.with_copies(rows)
 
@@ -230,7 +234,9 @@ class MessyTables:
             claim = {
                 "block_number": self.mostly(row["block_number"], 10**9),
                 "hash": self.pick([row["hash"], f" {row['hash'].upper()} ", "other", None]),
-                "block_time": self.pick([time, time + timedelta(microseconds=999), time - timedelta(microseconds=1), None]),
+                "block_time": self.pick(
+                    [time, time + timedelta(microseconds=999), time - timedelta(microseconds=1), None]
+                ),
             }
             rows.append({"chain": row["chain"], **claim})
         return rows

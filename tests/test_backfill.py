@@ -73,7 +73,9 @@ def test_consensus_rows_and_their_report(raw, store):
 
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     assert_same_rows(
-        rows_of(store.read_block_times(), "block_number", DELTA, "contained_store_segment_headers", "bundle_count", "date"),
+        rows_of(
+            store.read_block_times(), "block_number", DELTA, "contained_store_segment_headers", "bundle_count", "date"
+        ),
         [
             (101, 6000, False, 2, first),
             (102, 4000, False, 0, first),
@@ -132,7 +134,14 @@ def test_arguments_override_settings_and_settings_defaults(spark, store, setting
 
 @pytest.mark.parametrize(
     "asked",
-    [{"start": -1}, {"end": 1.5}, {"depth": "3"}, {"count": 0}, {"start": 1, "start_time_ms": 1}, {"end": 1, "count": 1}],
+    [
+        {"start": -1},
+        {"end": 1.5},
+        {"depth": "3"},
+        {"count": 0},
+        {"start": 1, "start_time_ms": 1},
+        {"end": 1, "count": 1},
+    ],
 )
 def test_invalid_ranges_are_rejected(asked):
     with pytest.raises(ValueError):
@@ -209,8 +218,16 @@ def test_offline_rows_and_their_report(epoch_blocks, store):
     run = backfill.backfill_offline_events(epoch_blocks, store)
 
     assert_same_rows(
-        rows_of(store.read_offline_events(), "block_number", "operator_id", "epoch_index", "shortfall", "shortfall_pct"),
-        [(200, 1, 7, 247, 82.33), (202, 3, 0, 1, 3.13), (203, 1, 9, 0, 0.0), (203, 1, 9, 0, 0.0), (205, 4, 12, 3, 0.07)],
+        rows_of(
+            store.read_offline_events(), "block_number", "operator_id", "epoch_index", "shortfall", "shortfall_pct"
+        ),
+        [
+            (200, 1, 7, 247, 82.33),
+            (202, 3, 0, 1, 3.13),
+            (203, 1, 9, 0, 0.0),
+            (203, 1, 9, 0, 0.0),
+            (205, 4, 12, 3, 0.07),
+        ],
     )
     assert run == OfflineRun(HeightRange(1, 205), epoch_completions=6, offline_events=5, unreadable_events=1)
 

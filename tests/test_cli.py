@@ -49,7 +49,9 @@ def test_one_stream_can_follow_the_output_of_another(spark, run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "arguments", [("inspect", "--start", "-1"), ("backfill", "--chain", "nowhere"), ("report", "--after", 9, "--until", 1)]
+    "arguments", [
+        ("inspect", "--start", "-1"), ("backfill", "--chain", "nowhere"), ("report", "--after", 9, "--until", 1)
+    ]
 )
 def test_invalid_arguments_end_with_a_usage_error(run, arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -61,13 +61,21 @@ def test_bit_pages_hold_their_members(spark):
     members = [-65, -64, -1, 0, 5, 63, 64]
     n = F.col("n")
     pages = frame(spark, "n long", zip(members)).groupBy(bitsets.page_start(n).alias("page"))
-    listed = pages.agg(F.bit_or(bitsets.bit(n)).alias("bits")).select(F.explode(bitsets.members(F.col("bits"), F.col("page"))))
+    listed = pages.agg(F.bit_or(bitsets.bit(n)).alias("bits")).select(
+        F.explode(bitsets.members(F.col("bits"), F.col("page")))
+    )
     assert sorted(rows_of(listed)) == list(zip(members))
 
 
 def test_block_time_comes_from_the_first_time_call_or_else_the_state(spark):
     look_alike = {"section": "Timestamp", "method": "set", "args": ["3"]}
-    calls = [[time_call(1), time_call(2)], [look_alike, None, time_call(4)], [time_call("n/a"), time_call(2)], [time_call()], None]
+    calls = [
+        [time_call(1), time_call(2)],
+        [look_alike, None, time_call(4)],
+        [time_call("n/a"), time_call(2)],
+        [time_call()],
+        None,
+    ]
     blocks = [{"extrinsics": extrinsics, "state_timestamp_ms": 9} for extrinsics in calls] + [{}]
     assert evaluate(spark, schemas.RAW_BLOCKS, blocks, payloads.block_timestamp()) == [1, 4, 9, 9, 9, None]
 
@@ -76,7 +84,8 @@ def test_events_count_by_their_exact_name(spark):
     look_alikes = [build.event("other.BundleStored"), build.event("domains.bundlestored"), {"section": "domains"}, None]
     blocks = [{"events": events} for events in ([build.BUNDLE, *look_alikes, build.BUNDLE], look_alikes, [], None)]
     assert evaluate(spark, schemas.RAW_BLOCKS, blocks, payloads.bundle_count()) == [2, 0, 0, 0]
-    assert evaluate(spark, schemas.RAW_BLOCKS, blocks, payloads.has_event(payloads.BUNDLE_EVENT)) == [True] + [False] * 3
+    has_bundle = payloads.has_event(payloads.BUNDLE_EVENT)
+    assert evaluate(spark, schemas.RAW_BLOCKS, blocks, has_bundle) == [True, False, False, False]
 
 
 def test_the_link_is_the_first_matching_digest_log(spark):
@@ -102,7 +111,15 @@ def test_slot_and_block_probabilities_are_inverse(spark):
 
 
 def test_binomial_tail_equals_exact_arithmetic(spark):
-    cases = [(-3, 100, 0.5), (0, 100, 0.5), (1, 100, 0.125), (5, 20, 1.0), (28, 400, 0.125), (1400, 3000, 0.5), (3, 12, 0.875)]
+    cases = [
+        (-3, 100, 0.5),
+        (0, 100, 0.5),
+        (1, 100, 0.125),
+        (5, 20, 1.0),
+        (28, 400, 0.125),
+        (1400, 3000, 0.5),
+        (3, 12, 0.875),
+    ]
     expected = [
         float(sum(math.comb(n, k) * Fraction(p) ** k * (1 - Fraction(p)) ** (n - k) for k in range(limit)))
         for limit, n, p in cases

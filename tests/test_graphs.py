@@ -28,7 +28,9 @@ def test_descendant_totals_do_not_depend_on_the_tiles(spark, band_bits, tile_row
             parent[1:] = max(parent[1], top), parent[2] + size
 
     result = descendant_totals(frame(spark, schemas.HEADER, blocks), band_bits, tile_rows)
-    assert_same_rows(rows_of(result, "hash", "block_number", "top", "size"), [(key, *row) for key, row in totals.items()])
+    assert_same_rows(
+        rows_of(result, "hash", "block_number", "top", "size"), [(key, *row) for key, row in totals.items()]
+    )
 
 
 def test_one_line_through_several_tiles(spark):
@@ -41,7 +43,9 @@ def test_one_line_through_several_tiles(spark):
 def test_components_of_a_long_path_a_star_and_a_cycle(spark):
     path = random.Random(4).sample(range(1000, 1500), 500)
     edges = [*zip(path, path[1:]), *((99, leaf) for leaf in range(50, 60)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
-    expected = [*((node, 1000) for node in range(1001, 1500)), *((node, 50) for node in [*range(51, 60), 99]), (2, 1), (3, 1)]
+    expected = [
+        *((node, 1000) for node in range(1001, 1500)), *((node, 50) for node in [*range(51, 60), 99]), (2, 1), (3, 1)
+    ]
     assert_same_rows(rows_of(connected_components(frame(spark, "a long, b long", edges), "a", "b")), expected)
 
 
@@ -50,7 +54,9 @@ def groups_of(spark, histories: dict[int, str]) -> dict[int, tuple]:
     cells = [(operator, epoch, mark) for operator, text in histories.items() for epoch, mark in enumerate(text, 1)]
     seats = [seat(operator, epoch=epoch) for operator, epoch, mark in cells if mark != " "]
     events = [offline_event(operator_id=operator, epoch_index=epoch) for operator, epoch, mark in cells if mark == "x"]
-    result = outages.outage_groups(frame(spark, schemas.OFFLINE_EVENTS, events), frame(spark, schemas.OPERATOR_EPOCHS, seats))
+    result = outages.outage_groups(
+        frame(spark, schemas.OFFLINE_EVENTS, events), frame(spark, schemas.OPERATOR_EPOCHS, seats)
+    )
     return {operator: tuple(rest) for operator, *rest in rows_of(result)}
 
 

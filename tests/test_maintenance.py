@@ -50,15 +50,20 @@ def test_repair_fills_only_holes_and_only_once(spark, store):
     inserted = maintenance.repair_missing_heights(raw, store)
     assert sorted(rows_of(inserted, "block_number", "parent_source")) == [(3, "stored"), (4, "raw")]
     assert maintenance.repair_missing_heights(raw, store).isEmpty()
-    assert sorted(rows_of(store.read_block_times(), "block_number", "bundle_count")) == [(2, 0), (3, 1), (4, 1), (5, 0), (7, 0)]
+    stored = rows_of(store.read_block_times(), "block_number", "bundle_count")
+    assert sorted(stored) == [(2, 0), (3, 1), (4, 1), (5, 0), (7, 0)]
     assert before.items() <= data_files(store.root).items()
 
 
 def test_reconciling_again_changes_no_link(spark, store):
     links = {1: "Kept", 2: "", 3: None}
-    domain = frame(spark, schemas.BLOCK_TIMES, [block_time(h, chain="domain", consensus_block_hash=links[h]) for h in links])
+    domain = frame(
+        spark, schemas.BLOCK_TIMES, [block_time(h, chain="domain", consensus_block_hash=links[h]) for h in links]
+    )
     now = wall_clock(T0)
-    updates = [(1, 1, "x", now), (2, 2, "A", now), (3, 2, "B", now), (4, 2, "", now), (5, 3, None, now), (6, 9, "y", now)]
+    updates = [
+        (1, 1, "x", now), (2, 2, "A", now), (3, 2, "B", now), (4, 2, "", now), (5, 3, None, now), (6, 9, "y", now)
+    ]
     updates = frame(spark, schemas.LINK_UPDATES, updates)
 
     merged = maintenance.reconcile_links(domain, updates, store)

@@ -29,7 +29,9 @@ def test_whole_expectations_are_exact_beyond_64_bits(spark):
     totals = {}
     for row in seats:
         totals[row["epoch_index"]] = totals.get(row["epoch_index"], 0) + row["stake"]
-    expected = [(row["epoch_index"], row["operator_id"], 420 * row["stake"] // totals[row["epoch_index"]]) for row in seats]
+    expected = [
+        (row["epoch_index"], row["operator_id"], 420 * row["stake"] // totals[row["epoch_index"]]) for row in seats
+    ]
     tested = stakes.detect_offline(history(spark, seats))
     assert_same_rows(rows_of(tested, "epoch_index", "operator_id", "expected_bundles"), expected)
 

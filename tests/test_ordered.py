@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.operators import distribution
 from ledger_metrics.operators.keyed import lookup, newest_per_key
-from ledger_metrics.operators.ordered import GroupTotal, Highest, Latest, Total, highest_below, previous, running, trailing
+from ledger_metrics.operators.ordered import (
+    GroupTotal,
+    Highest,
+    Latest,
+    Total,
+    highest_below,
+    previous,
+    running,
+    trailing,
+)
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -38,7 +47,9 @@ def test_running_folds_equal_a_plain_window(series, levels):
         F.lag("at").over(window),
         F.sum("v").over(Window.partitionBy("key")),
     )
-    folds = {"a": Total("v"), "b": Highest("v", inclusive=False), "c": Latest("v"), "d": previous("at"), "e": GroupTotal("v")}
+    folds = {
+        "a": Total("v"), "b": Highest("v", inclusive=False), "c": Latest("v"), "d": previous("at"), "e": GroupTotal("v")
+    }
     assert_same_rows(rows_of(running(series, ["key"], ["at"], levels, **folds)), rows_of(expected))
 
 

@@ -50,12 +50,14 @@ def test_values_on_a_boundary_fall_in_the_right_band(spark):
 def test_the_moving_average_spans_days_with_events(spark):
     days = [0, 1, 2, 3, 4, 5, 6, 19]
     rows = [offline_event(at=day * DAY_MS) for count, day in enumerate(days, 1) for _ in range(count)]
-    assert values_of(offline.offline_rolling_7d(events(spark, rows)), "rolling_7d_avg") == [1, 1.5, 2, 2.5, 3, 3.5, 4, 5]
+    report = offline.offline_rolling_7d(events(spark, rows))
+    assert values_of(report, "rolling_7d_avg") == [1, 1.5, 2, 2.5, 3, 3.5, 4, 5]
 
 
 def test_the_leaderboard_takes_exact_halves_up(spark):
     rows = [offline_event(1, shortfall_pct=0.1), offline_event(2, shortfall_pct=0.6)]
-    assert rows_of(offline.operator_leaderboard(events(spark, rows)), "avg_shortfall_pct", "avg_submitted") == [(0.4, 2)]
+    report = offline.operator_leaderboard(events(spark, rows))
+    assert rows_of(report, "avg_shortfall_pct", "avg_submitted") == [(0.4, 2)]
 
 
 @pytest.mark.parametrize(("start", "end"), [(None, None), (10, None), (None, 90), (50, 50)])

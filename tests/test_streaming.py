@@ -125,7 +125,9 @@ def test_sliding_windows_each_get_the_row(store):
 def test_operator_totals_ignore_reruns_and_replays(store):
     feed = Feed(store, schemas.OFFLINE_EVENTS, monitors.stream_operator_totals)
     feed.deliver([offline_event(), offline_event(operator_id=2)])
-    feed.deliver_and_crash([offline_event(ingestion_ts_ms=2), offline_event(60, at=-build.DAY_MS)], "upsert", after=True)
+    feed.deliver_and_crash(
+        [offline_event(ingestion_ts_ms=2), offline_event(60, at=-build.DAY_MS)], "upsert", after=True
+    )
     feed.deliver()
     totals = rows_of(monitors.operator_totals_table(store).read(), "operator_id", "times_flagged", "total_shortfall")
     assert sorted(totals) == [(1, 2, 78), (2, 1, 69)]
