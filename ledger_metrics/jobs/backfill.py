@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions import payloads
+from ledger_metrics.jobs.journal import Journal
 from ledger_metrics.operators import blocks, epochs, ranges
 from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA, of_chain
 from ledger_metrics.operators.ranges import FIRST_HEIGHT, NO_HEIGHTS, HeightRange
@@ -29,7 +30,7 @@ class RangeRequest:
     """The range that a backfill is asked for. What is left out comes from the settings, or the data.
 
     Attributes:
-        start: First height. By default the job resumes where its dataset ends.
+        start: First height. By default the job resumes where its dataset ends, or where a killed run began.
         end: Last height, which is not cut to the confirmed tip. By default it is that tip.
         start_time_ms: Instead of ``start``: begin at the lowest height with this time or a later one.
         count: Instead of ``end``: cover at most this many heights, and only confirmed ones.
@@ -84,6 +85,14 @@ def _highest(rows: DataFrame) -> int | None:
     return rows.agg(F.max("block_number")).first()[0]
 
 
+def _chain_journal(store: Store, chain: str) -> Journal:
+    return Journal(store, f"block_times/{chain}")
+
+
+def _offline_journal(store: Store) -> Journal:
+    return Journal(store, "offline_events")
+
+
 def _requested_start(request: RangeRequest, chain_blocks: DataFrame, tip: int, settings: Settings) -> int | None:
     if request.start_time_ms is None:
         return _given(request.start, settings.start)
@@ -106,7 +115,8 @@ def plan_block_times(raw_blocks: DataFrame, store: Store, chain: str, request: R
         return NO_HEIGHTS
     start = _requested_start(request, chain_blocks, tip, settings)
     if start is None:
-        start = _given(_highest(store.read_block_times(chain)), ranges.fresh_start(tip - depth, settings))
+        resumed = _chain_journal(store, chain).resume_from(_highest(store.read_block_times(chain)))
+        start = _given(resumed, ranges.fresh_start(tip - depth, settings))
     return _up_to_end(request, start, tip - depth, settings)
 
 
@@ -119,7 +129,8 @@ def plan_offline_events(raw_blocks: DataFrame, store: Store, request: RangeReque
         return NO_HEIGHTS
     start = _requested_start(request, consensus, tip, settings)
     if start is None:
-        start = _given(_highest(store.read_offline_events()), FIRST_HEIGHT - 1) + 1
+        after_stored = ranges.resume_point(store.read_offline_events()).first()[0]
+        start = _given(_offline_journal(store).resume_from(after_stored), FIRST_HEIGHT)
     return _up_to_end(request, start, tip - _given(request.depth, settings.consensus_depth), settings)
 
 
@@ -152,7 +163,7 @@ def backfill_block_times(
         .where(F.col("block_number") > heights.start)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )
-    with cached(deltas):
+    with _chain_journal(store, chain).covering(heights), cached(deltas):
         issue_counts = (F.count_if(F.col("issue") == issue).alias(issue) for issue in ISSUES)
         run = BlockTimesRun(heights, **deltas.agg(F.count(DELTA).alias("rows"), *issue_counts).first().asDict())
         issues = deltas.where(F.col("issue").isNotNull()).select(*BLOCK_KEY, "hash", "issue").hint("rebalance")
@@ -184,7 +195,7 @@ def backfill_offline_events(raw_blocks: DataFrame, store: Store, request: RangeR
         return OfflineRun(heights)
 
     consensus = of_chain(raw_blocks, store.settings.consensus_chain).where(heights.covers())
-    with cached(epochs.epoch_facts(consensus)) as facts:
+    with _offline_journal(store).covering(heights), cached(epochs.epoch_facts(consensus)) as facts:
         completions = facts.agg(F.sum(F.array_size("completions"))).first()[0]
         counts = epochs.offline_events(facts).agg(
             F.count_if(epochs.is_storable()), F.count_if(F.col("reason") == "unreadable")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics import schemas
+from ledger_metrics.jobs.journal import Journal
 from ledger_metrics.operators.blocks import of_chain
 from ledger_metrics.operators.ranges import FIRST_HEIGHT, HeightRange
 from ledger_metrics.settings import check_whole
@@ -31,16 +32,16 @@ def fetch_new_blocks(
     there ensures that no fetched block is overturned later.
     """
     check_whole(start=start, end=end, depth=depth)
-    chain_depth = store.settings.depth(chain)
+    chain_depth, journal = store.settings.depth(chain), Journal(store, f"{FETCHED_FOLDER}/{chain}")
     if start is None:
-        highest = of_chain(read_fetched_blocks(store), chain).agg(F.max("block_number")).first()[0]
-        start = FIRST_HEIGHT if highest is None else highest + 1
+        after_stored = of_chain(read_fetched_blocks(store), chain).agg(F.max("block_number") + 1).first()[0]
+        start = journal.resume_from(after_stored)
     if end is None:
         end = pool.tip(chain) - (chain_depth if depth is None else depth)
-    heights = HeightRange(start, end)
+    heights = HeightRange(FIRST_HEIGHT if start is None else start, end)
     if not heights.is_empty:
-        writer = fetch_blocks(store.spark, pool, chain, start, end).drop("chain").write.mode("append")
-        writer.option("maxRecordsPerFile", store.settings.rows_per_file).parquet(
-            f"{store.path(FETCHED_FOLDER)}/chain={chain}"
-        )
+        blocks = fetch_blocks(store.spark, pool, chain, heights.start, heights.end).drop("chain")
+        folder = f"{store.path(FETCHED_FOLDER)}/chain={chain}"
+        with journal.covering(heights):
+            files.append_rows(blocks, folder, [], "block_number", store.settings.rows_per_file, rebalance=False)
     return heights

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions import bitsets
 from ledger_metrics.operators.keyed import lookup
 
-BUCKET_BITS = 16
+BUCKET_BITS = 14
 
 # Bucket sizes, as powers of two, for positions that lie close together and for any 64-bit positions.
 DENSE = (BUCKET_BITS,)

@@ -118,7 +118,7 @@ def outage_groups(
     ends = ties.select(F.stack(F.lit(2), "operator_id", "partner_twins", "partner_id", "twins"))
     degrees = ends.toDF("delegate", "partners").groupBy("delegate").agg(F.sum("partners").alias("partners"))
     roots = connected_components(ties, "operator_id", "partner_id").withColumnRenamed("node", "delegate")
-    members = lookup(lookup(profiles, degrees, ["delegate"]), roots, ["delegate"]).select(
+    members = lookup(profiles, degrees.join(roots, "delegate", "left"), ["delegate"]).select(
         "operator_id",
         "outages",
         (F.col("twins") - 1 + F.coalesce(F.col("partners"), F.lit(0))).alias("ties"),

@@ -166,7 +166,7 @@ def offline_event_audit(operator_epochs: DataFrame, events: DataFrame) -> DataFr
         *(F.when(F.min(name) == F.max(name), F.min(name)).alias(f"stored_{name}") for name in replayed_as),
     )
     agrees = F.array(*(f"stored_{name}" for name in replayed_as)) == F.array(*replayed_as.values())
-    audited = lookup(detect_offline(operator_epochs), events.select(EPOCH).distinct(), EPOCH, "left_semi")
+    audited = detect_offline(lookup(operator_epochs, events.select(EPOCH).distinct(), EPOCH, "left_semi"))
     finding = (
         F.when(F.col("flagged").isNull(), "unknown_operator")
         .when(F.col("stored_rows").isNull(), F.when(F.col("flagged"), "missing_event"))

@@ -32,7 +32,16 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # The paths cross from the JVM as one text, "{path,path}"; asking each for its name would take a call apiece.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{filesystem.makeQualified(location)}/")[1:])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.createNewFile(location)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ RETURNS TABLE (
 )
 RETURN
 WITH counted AS (
-    SELECT delta_since_parent_ms AS delta, shiftright(delta_since_parent_ms, 16) AS bucket, count(*) AS weight
+    SELECT delta_since_parent_ms AS delta, shiftright(delta_since_parent_ms, 14) AS bucket, count(*) AS weight
     FROM {view}
     WHERE (start_block IS NULL OR block_number >= start_block) AND (end_block IS NULL OR block_number <= end_block)
     GROUP BY delta_since_parent_ms

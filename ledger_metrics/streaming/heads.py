@@ -50,10 +50,10 @@ def _follow(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_be_replay
-        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        remembered = last_heads.read(arrived.schema)
-        emit(arrived.unionByName(remembered.where(F.col("batch_id") < batch_id)), may_be_replay)
-        last_heads.replace(newest_per_key(arrived.unionByName(remembered), ["chain"], "arrival_id"))
+        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))) as arrived:
+            remembered = last_heads.read(arrived.schema)
+            emit(arrived.unionByName(remembered.where(F.col("batch_id") < batch_id)), may_be_replay)
+            last_heads.replace(newest_per_key(arrived.unionByName(remembered), ["chain"], "arrival_id"))
         may_be_replay = False
 
     return runner.start(feed.writeStream.foreachBatch(process), store, job, drain)

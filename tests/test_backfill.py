@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledger_metrics import Settings, Store, schemas
 from ledger_metrics.jobs import backfill
 from ledger_metrics.jobs.backfill import WHOLE_HISTORY, BlockTimesRun, OfflineRun, RangeRequest
+from ledger_metrics.jobs.journal import Journal
 from ledger_metrics.operators import block_stats, cross_chain
 from ledger_metrics.operators.blocks import DELTA
 from ledger_metrics.operators.ranges import HeightRange
@@ -198,6 +199,34 @@ def test_restart_completes_a_killed_block_time_write(spark, line, store, tmp_pat
     assert heights(store) == list(range(2, 41))
 
 
+def test_a_resumed_run_goes_back_to_where_a_killed_one_began(line, store, monkeypatch):
+    backfill.backfill_block_times(line, store, "consensus", RangeRequest(end=10))
+    append = store.append_chain
+
+    def publish_the_top_and_die(rows, chain, **options):
+        append(rows.where("block_number > 30"), chain, **options)
+        raise RuntimeError("killed")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(store, "append_chain", publish_the_top_and_die)
+        backfill.backfill_block_times(line, store, "consensus")
+
+    assert backfill.backfill_block_times(line, store, "consensus").heights == HeightRange(10, 40)
+    assert heights(store) == list(range(2, 41))
+    assert backfill.plan_block_times(line, store, "consensus", RangeRequest()) == HeightRange(40, 40)
+
+
+def test_a_range_stays_unfinished_until_a_later_run_covers_it(store):
+    journal = Journal(store, "job")
+    with journal.covering(HeightRange(0, 99)):
+        assert journal.resume_from(None) == 0
+    with pytest.raises(RuntimeError), journal.covering(HeightRange(20, 50)):
+        raise RuntimeError("killed")
+    with journal.covering(HeightRange(30, 60)):
+        pass
+    assert [journal.resume_from(stored) for stored in (None, 5, 61)] == [20, 5, 20]
+
+
 def test_a_failed_run_publishes_nothing(line, store):
     poisoned = F.when(F.col("block_number") == 30, F.raise_error("lost")).otherwise(F.col("hash"))
     with pytest.raises(Exception, match="lost"):
