@@ -14,6 +14,7 @@ from ledger_metrics.functions import payloads
 from ledger_metrics.jobs.journal import Journal
 from ledger_metrics.operators import blocks, epochs, ranges
 from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA, of_chain
+from ledger_metrics.operators.ordered import BUCKET_BITS
 from ledger_metrics.operators.ranges import FIRST_HEIGHT, NO_HEIGHTS, HeightRange
 from ledger_metrics.session import cached, concurrently
 from ledger_metrics.settings import Settings, check_whole
@@ -134,6 +135,12 @@ def plan_offline_events(raw_blocks: DataFrame, store: Store, request: RangeReque
     return _up_to_end(request, start, tip - _given(request.depth, settings.consensus_depth), settings)
 
 
+def _stretch_bits(heights: HeightRange, store: Store) -> int:
+    """Stretches of 2^bits heights: several for each core, but else as long as a good file, about a million rows."""
+    share = (heights.end - heights.start) // (8 * store.spark.sparkContext.defaultParallelism)
+    return min(max(share.bit_length(), BUCKET_BITS), 20)
+
+
 def _append_missing(rows: DataFrame, store: Store, chain: str, heights: HeightRange) -> None:
     """Rows come in stretches of consecutive heights, which make good files unless a join scatters them."""
     stored = store.read_block_times(chain).where(F.col("block_number").between(heights.start + 1, heights.end))
@@ -159,7 +166,7 @@ def backfill_block_times(
     facts = blocks.block_facts(of_chain(raw_blocks, chain).where(heights.covers()), store.settings)
     is_unresolved = F.lit(chain == store.settings.domain_chain) & F.col("consensus_block_hash").isNull()
     deltas = (
-        blocks.block_deltas(facts.distinct())
+        blocks.block_deltas(facts.distinct(), _stretch_bits(heights, store))
         .where(F.col("block_number") > heights.start)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )

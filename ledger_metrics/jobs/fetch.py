@@ -16,6 +16,9 @@ from ledger_metrics.sources.store import Store
 
 FETCHED_FOLDER = "fetched_blocks"
 
+# A long range is fetched and saved in legs, so that a lost task or a killed job has little to fetch again.
+PAGES_PER_TASK = 1000
+
 
 def read_fetched_blocks(store: Store) -> DataFrame:
     """All blocks fetched so far. Ranges that were fetched twice give copies, which every job ignores."""
@@ -39,9 +42,10 @@ def fetch_new_blocks(
     if end is None:
         end = pool.tip(chain) - (chain_depth if depth is None else depth)
     heights = HeightRange(FIRST_HEIGHT if start is None else start, end)
-    if not heights.is_empty:
-        blocks = fetch_blocks(store.spark, pool, chain, heights.start, heights.end).drop("chain")
-        folder = f"{store.path(FETCHED_FOLDER)}/chain={chain}"
-        with journal.covering(heights):
+    folder, step = f"{store.path(FETCHED_FOLDER)}/chain={chain}", PAGES_PER_TASK * pool.concurrency * pool.page_size
+    for first in range(heights.start, heights.end + 1, step):
+        leg = HeightRange(first, min(first + step - 1, heights.end))
+        blocks = fetch_blocks(store.spark, pool, chain, leg.start, leg.end).drop("chain")
+        with journal.covering(leg):
             files.append_rows(blocks, folder, [], "block_number", store.settings.rows_per_file, rebalance=False)
     return heights

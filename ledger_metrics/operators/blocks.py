@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledger_metrics import schemas
 from ledger_metrics.functions import payloads, utc
 from ledger_metrics.operators.keyed import newest_per_key
-from ledger_metrics.operators.ordered import previous, running, trailing
+from ledger_metrics.operators.ordered import BUCKET_BITS, previous, running, trailing
 from ledger_metrics.settings import Settings, check_whole
 
 BLOCK_KEY = ("chain", "block_number")
@@ -53,7 +53,7 @@ def block_facts(raw_blocks: DataFrame, settings: Settings) -> DataFrame:
     return raw_blocks.select(*schemas.HEADER.names, timestamp, *enrichment(settings))
 
 
-def block_deltas(blocks: DataFrame, **of_parent: str) -> DataFrame:
+def block_deltas(blocks: DataFrame, bucket_bits: int = BUCKET_BITS, **of_parent: str) -> DataFrame:
     """Add the time since the parent block, or else the ``skip_reason`` for which there is none.
 
     ``blocks`` has one row per chain and height. A block without a time (``no_time``) counts as absent;
@@ -75,7 +75,7 @@ def block_deltas(blocks: DataFrame, **of_parent: str) -> DataFrame:
         copied = {name: before(source) for name, source in of_parent.items()}
         return {"skip_reason": reason, DELTA: F.col("timestamp_ms") - before("timestamp_ms"), **copied}
 
-    compared = trailing(blocks, ["chain"], "block_number", 1, compare)
+    compared = trailing(blocks, ["chain"], "block_number", 1, compare, bucket_bits)
     return compared.withColumn(DELTA, F.when(F.col("skip_reason").isNull(), F.col(DELTA)))
 
 

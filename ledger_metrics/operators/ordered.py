@@ -125,13 +125,15 @@ def running(
     return folded.withColumns(results).where(F.col(order[0]).isNotNull()).drop(bucket)
 
 
-def trailing(rows: DataFrame, by: Sequence[str], order: str, reach: int, columns: WindowColumns) -> DataFrame:
+def trailing(
+    rows: DataFrame, by: Sequence[str], order: str, reach: int, columns: WindowColumns, bucket_bits: int = BUCKET_BITS
+) -> DataFrame:
     """Add window ``columns`` that look back at most ``reach`` positions, in one pass and one shuffle.
 
     Rows near the end of a bucket are lent to the next one and dropped there afterwards.
     """
-    home = F.shiftright(order, BUCKET_BITS)
-    buckets = F.explode(F.sequence(home, F.shiftright(F.col(order) + reach, BUCKET_BITS)))
+    home = F.shiftright(order, bucket_bits)
+    buckets = F.explode(F.sequence(home, F.shiftright(F.col(order) + reach, bucket_bits)))
     window = Window.partitionBy(*by, "_bucket").orderBy(order)
     lent = rows.withColumn("_bucket", buckets).withColumns(columns(window))
     return lent.where(F.col("_bucket") == home).drop("_bucket")

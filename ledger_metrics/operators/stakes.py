@@ -141,11 +141,12 @@ def flag_rate(operator_epochs: DataFrame, events: DataFrame, tau: float = FALSE_
         F.min(F.nullif("epoch_index", F.lit(UNKNOWN_EPOCH))).alias("first_epoch"),
         F.max("epoch_index").alias("last_epoch"),
     )
-    checked = lookup(detect_offline(operator_epochs, tau).where("checked"), scanned, ["domain_id"])
-    in_range = checked.where(F.col("epoch_index").between(F.col("first_epoch"), F.col("last_epoch")))
+    was_scanned = F.col("epoch_index").between(F.col("first_epoch"), F.col("last_epoch"))
+    seats = lookup(operator_epochs, materialize(scanned), ["domain_id"]).where(was_scanned)
+    checked = detect_offline(seats.select(operator_epochs.columns), tau).where("checked")
     flags = events.select(SEAT).distinct().withColumn("stored", F.lit(True))
     rate = F.count("stored") / F.count("*")
-    return lookup(in_range, flags, SEAT).groupBy("operator_id").agg(
+    return lookup(checked, flags, SEAT).groupBy("operator_id").agg(
         F.count("*").alias("checked_epochs"),
         F.count("stored").alias("flagged_epochs"),
         rate.alias("flag_rate"),
@@ -248,7 +249,7 @@ def epoch_model_vs_observed(blocks: DataFrame, bundles: DataFrame, operator_epoc
             for name, counter in advances.items()
         },
     )
-    return spans.where(F.col("span_blocks") > 0).join(predicted_domain_time(operator_epochs), EPOCH, "left").select(
+    return lookup(spans.where(F.col("span_blocks") > 0), predicted_domain_time(operator_epochs), EPOCH).select(
         *EPOCH,
         "span_blocks",
         "bundle_count",

@@ -36,14 +36,25 @@ def _fits(value: Column, kind: DataType) -> Column:
     return F.coalesce(matches, F.lit(False)) | _is_absent(value)
 
 
+def _shape_pattern(kind: DataType) -> str:
+    """Matches what ``schema_of_variant`` prints for a value that fits the type and has no unknown keys."""
+    if isinstance(kind, StructType):
+        members = "|".join(f"{field.name}: {_shape_pattern(field.dataType)}" for field in kind)
+        return f"(VOID|OBJECT<(({members})(, )?)*>)"
+    if isinstance(kind, ArrayType):
+        return f"(VOID|ARRAY<{_shape_pattern(kind.elementType)}>)"
+    return f"(VOID|{kind.simpleString().upper()})"
+
+
 def _fault(text: Column, document: Column) -> Column:
     fault = F.when(F.coalesce(F.trim(text), F.lit("")) == "", "blank")
     fault = fault.when(document.isNull(), "not_json").when(~_is_object(document), "not_an_object")
+    for name in schemas.HEADER.names:
+        fault = fault.when(_is_absent(_member(document, name)), f"missing_{name}")
+    # One look at its shape clears almost every line; only the others are walked value by value.
+    fault = fault.when(F.schema_of_variant(document).rlike(rf"\A{_shape_pattern(schemas.RAW_BLOCKS)}\z"), None)
     for field in schemas.RAW_BLOCKS:
-        value = _member(document, field.name)
-        if field.name in schemas.HEADER.names:
-            fault = fault.when(_is_absent(value), f"missing_{field.name}")
-        fault = fault.when(~_fits(value, field.dataType), f"bad_{field.name}")
+        fault = fault.when(~_fits(_member(document, field.name), field.dataType), f"bad_{field.name}")
     return fault
 
 
@@ -77,19 +88,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_raw_blocks(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Decoded blocks from a ``parquet`` or ``json`` export.
 
-    A JSON line that is not a block fails the read. Load such an export with
-    ``jobs.dump.load_export``, which quarantines the line instead.
+    A malformed JSON line fails the read. Load an export that may have such lines with
+    ``jobs.dump.load_export``, which checks each one strictly and quarantines it instead.
     """
-    if file_format == "parquet":
-        return spark.read.schema(schemas.RAW_BLOCKS).parquet(path).select(schemas.RAW_BLOCKS.names)
-    if file_format == "json":
-        return require_blocks(spark.read.text(path).select(F.col("value").alias("line_text")))
-    raise ValueError(f"file_format must be 'parquet' or 'json', not {file_format!r}")
-
-
-def require_blocks(lines: DataFrame) -> DataFrame:
-    """Parse lines that must all be blocks, and fail on the first that is not."""
-    failure = F.raise_error(F.concat(F.lit("a line is not a block: "), F.col("reason")))
-    block = F.when(F.col("reason").isNull(), F.col("block")).otherwise(failure)
-    # Later filters cannot move below a generator, where each would parse the line once more.
-    return parse_lines(lines).select(F.inline(F.array(block)))
+    if file_format not in ("parquet", "json"):
+        raise ValueError(f"file_format must be 'parquet' or 'json', not {file_format!r}")
+    blocks = spark.read.load(path, file_format, schemas.RAW_BLOCKS, mode="FAILFAST")
+    return blocks.select(schemas.RAW_BLOCKS.names)

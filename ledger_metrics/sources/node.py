@@ -12,9 +12,10 @@ from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledger_metrics.schemas import RAW_BLOCKS
 from ledger_metrics.settings import check_whole
-from ledger_metrics.sources.dumps import require_blocks
 
 Answer = TypeVar("Answer")
 
@@ -94,15 +95,16 @@ def fetch_blocks(spark: SparkSession, pool: NodePool, chain: str, start: int, en
     A task holds one page at a time, and a lost task simply asks for its pages again.
     """
     check_whole(start=start, end=end)
+    pages = range(start // pool.page_size, end // pool.page_size + 1) if start <= end else range(0)
+    tasks = max(1, min(pool.concurrency, len(pages)))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in batch.column(0).to_pylist():
+        # The tasks take turns, so a stretch of busy blocks is shared among them all.
+        for task in (task for batch in batches for task in batch.column(0).to_pylist()):
+            for page in pages[task::tasks]:
                 first, last = page * pool.page_size, (page + 1) * pool.page_size - 1
-                lines = pool.page(chain, max(first, start), min(last, end))
-                yield pa.record_batch({"line_text": pa.array(lines, pa.string())})
+                documents = pool.page(chain, max(first, start), min(last, end))
+                yield pa.record_batch({"document": pa.array(documents, pa.string())})
 
-    pages = range(start // pool.page_size, end // pool.page_size + 1) if start <= end else range(0)
-    tasks = max(1, min(pool.concurrency, len(pages)))
-    requests = spark.range(pages.start, pages.stop, numPartitions=tasks)
-    return require_blocks(requests.mapInArrow(fetch, "line_text string"))
+    documents = spark.range(0, tasks, numPartitions=tasks).mapInArrow(fetch, "document string")
+    return documents.select(F.from_json("document", RAW_BLOCKS, {"mode": "FAILFAST"}).alias("block")).select("block.*")

@@ -21,7 +21,7 @@ BAD_LINES = {
     " ": "blank",
     LINE[:-1]: "not_json",
     LINE + LINE: "not_json",
-    LINE + '] or so': "not_json",
+    LINE + "] or so": "not_json",
     "reconnecting...": "not_json",
     f"[{LINE}]": "not_an_object",
     "null": "not_an_object",
@@ -31,6 +31,8 @@ BAD_LINES = {
     json.dumps({**BLOCKS[0], "chain": 7}): "bad_chain",
     json.dumps({**BLOCKS[0], "events": "none"}): "bad_events",
     json.dumps({**BLOCKS[0], "events": [{"data": [7]}]}): "bad_events",
+    json.dumps({**BLOCKS[0], "events": [{"data": ["7", 7]}]}): "bad_events",
+    json.dumps({**BLOCKS[0], "digest_logs": [{"kind": "Seal"}, {"kind": True}]}): "bad_digest_logs",
 }
 
 
@@ -57,7 +59,8 @@ def test_a_json_export_loses_nothing(spark, store, tmp_path):
 
     assert_blocks(spark, dump.load_export(store, str(tmp_path / "export")), BLOCKS)
     assert dict(rows_of(store.table(dump.QUARANTINE_TABLE).read(), "line_text", "reason")) == BAD_LINES
-    with pytest.raises(Exception, match="a line is not a block"):
+    assert_blocks(spark, read_raw_blocks(spark, str(tmp_path / "export" / "b.jsonl"), "json"), BLOCKS[:1])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         read_raw_blocks(spark, str(tmp_path / "export"), "json").toArrow()
 
 
