@@ -55,6 +55,11 @@ def block_timestamp() -> Column:
     return F.coalesce(called, F.col("state_timestamp_ms"))
 
 
+def segment_header_flag(segment_event: str) -> Column:
+    """Whether a consensus block stored a segment header. The event's name differs between networks."""
+    return has_event(segment_event)
+
+
 def bundle_count() -> Column:
     """Bundles that a consensus block stored, over all domains."""
     return event_count(BUNDLE_EVENT)

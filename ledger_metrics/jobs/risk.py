@@ -19,6 +19,9 @@ from ledger_metrics.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
+SCORES_TABLE = "risk_scores"
+EVALUATION_TABLE = "risk_evaluation"
+
 
 @dataclass(frozen=True)
 class RiskRun:
@@ -52,14 +55,25 @@ def score(examples: DataFrame, model_folder: str) -> DataFrame:
 
 
 def train_risk_model(operator_epochs: DataFrame, store: Store) -> RiskRun:
-    """Fit a logistic regression on each domain's older epochs, save it, and score the newest fifth with it."""
+    """Fit a logistic regression on each domain's older epochs, save it, and score the newest fifth with it.
+
+    The store gets the model under ``risk_models``, and the tables ``risk_scores`` and ``risk_evaluation``.
+    """
     examples = materialize(risk_examples(materialize(detect_offline(operator_epochs))))
     model_folder = store.path(f"risk_models/{uuid.uuid4().hex}")
     _fit(examples.where(~F.col("held_out"))).write().session(store.spark).save(model_folder)
 
-    scores = store.table("risk_scores").replace(score(examples.where("held_out"), model_folder))
+    scores = store.table(SCORES_TABLE).replace(score(examples.where("held_out"), model_folder))
     auc = None
     if scores.agg(F.min("flagged") < F.max("flagged")).first()[0]:
         auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(_with_label(scores))
     logger.info("risk model %s: held-out area under the ROC curve is %s", model_folder, auc)
+    evaluation = scores.agg(
+        F.lit(model_folder).alias("model_folder"),
+        F.lit(auc).cast("double").alias("auc"),
+        F.count("*").alias("examples"),
+        F.avg(F.col("flagged").cast("int")).alias("flagged_share"),
+        F.avg("risk").alias("mean_risk"),
+    )
+    store.table(EVALUATION_TABLE).replace(evaluation)
     return RiskRun(model_folder, scores, auc)

@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. They know nothing of where their input is kept."""
+"""Functions from DataFrames to DataFrames.
+
+Most only declare a plan. Those that iterate, or that use an intermediate result several times, write it
+under ``spark.checkpoint.dir`` and so do part of their work when they are called.
+"""

@@ -40,8 +40,9 @@ def enrichment(settings: Settings) -> list[Column]:
     """The columns that only one chain has: segment flag and bundle count, or the consensus link."""
     is_consensus = F.col("chain") == settings.consensus_chain
     is_domain = F.col("chain") == settings.domain_chain
+    has_segment = payloads.segment_header_flag(settings.segment_event)
     return [
-        F.when(is_consensus, payloads.has_event(settings.segment_event)).alias("contained_store_segment_headers"),
+        F.when(is_consensus, has_segment).alias("contained_store_segment_headers"),
         F.when(is_consensus, payloads.bundle_count()).alias("bundle_count"),
         F.when(is_domain, payloads.consensus_link()).alias("consensus_block_hash"),
     ]

@@ -15,43 +15,45 @@ from ledger_metrics.operators.epochs import UNKNOWN_EPOCH
 from ledger_metrics.operators.ordered import Total, running
 from ledger_metrics.settings import check_whole
 
-# Labels of the four severity scales, each with the upper bound of its band; the last band is open.
+# The four severity scales: each label with the upper bound of its band. The first band that fits applies.
+# SILENT marks the band of operators that submitted nothing, and OPEN the one that takes the rest.
+SILENT, OPEN = "silent", "open"
 SHORTFALL_BANDS = {
     "0-10% shortfall": 10,
     "10-25% shortfall": 25,
     "25-50% shortfall": 50,
     "50-75% shortfall": 75,
-    "75%+ shortfall": None,
+    "75%+ shortfall": OPEN,
 }
-SEVERITY_BANDS = {"< 10% shortfall": 10, "10-25% shortfall": 25, "25-50% shortfall": 50, "50%+ shortfall": None}
 PRODUCTION_BANDS = {
+    "0 bundles (completely offline)": SILENT,
     "< 25% of expected": 0.25,
     "25-50% of expected": 0.5,
     "50-75% of expected": 0.75,
-    "75%+ of expected (marginal miss)": None,
+    "75%+ of expected (marginal miss)": OPEN,
+}
+SEVERITY_BANDS = {
+    "0 bundles (offline)": SILENT,
+    "< 10% shortfall": 10,
+    "10-25% shortfall": 25,
+    "25-50% shortfall": 50,
+    "50%+ shortfall": OPEN,
 }
 MISS_BANDS = {
-    "marginal (1-2 bundles)": 3,
-    "moderate (3-5 bundles)": 6,
-    "significant (6-10 bundles)": 11,
-    "severe (10+ bundles)": None,
+    "marginal (1-2 bundles)": 2,
+    "moderate (3-5 bundles)": 5,
+    "significant (6-10 bundles)": 10,
+    "severe (10+ bundles)": OPEN,
 }
 
-# Labels that two of the scales give to an operator that submitted nothing.
-SEVERITY_SILENT = "0 bundles (offline)"
-PRODUCTION_SILENT = "0 bundles (completely offline)"
-
 # Stored rows that agree on these columns are copies of one event.
 EVENT_IDENTITY = [name for name in schemas.OFFLINE_EVENTS.names if name not in ("ingestion_ts_ms", "date")]
 
 
-def _band(bands: Mapping[str, float | None], is_below: Callable[[float], Column]) -> Column:
-    *bounded, open_band = bands
-    return F.coalesce(*(F.when(is_below(bands[label]), label) for label in bounded), F.lit(open_band))
-
-
-def _unless_silent(silent_label: str, band: Column) -> Column:
-    return F.when(F.col("submitted_bundles") == 0, silent_label).otherwise(band)
+def _band(bands: Mapping[str, float | str], is_within: Callable[[float], Column]) -> Column:
+    special = {SILENT: F.col("submitted_bundles") == 0, OPEN: F.lit(True)}
+    fits = {label: special[bound] if bound in special else is_within(bound) for label, bound in bands.items()}
+    return F.coalesce(*(F.when(condition, label) for label, condition in fits.items()))
 
 
 def _percent_of_all(count: str, places: int) -> Column:
@@ -169,7 +171,7 @@ def shortfall_severity(events: DataFrame) -> DataFrame:
 
 def severity_with_offline(events: DataFrame) -> DataFrame:
     """Events in four bands of shortfall percentage, with the operators that submitted nothing apart."""
-    band = _unless_silent(SEVERITY_SILENT, _band(SEVERITY_BANDS, lambda bound: F.col("shortfall_pct") < bound))
+    band = _band(SEVERITY_BANDS, lambda bound: F.col("shortfall_pct") < bound)
     counts = events.groupBy(band.alias("severity")).agg(F.count("*").alias("events"))
     return counts.withColumn("pct", _percent_of_all("events", 1)).orderBy("severity")
 
@@ -178,7 +180,7 @@ def production_buckets(events: DataFrame) -> DataFrame:
     """Events by the part of the expected output that was submitted."""
     band = _band(PRODUCTION_BANDS, lambda part: F.col("submitted_bundles") < F.col("expected_bundles") * part)
     return (
-        events.groupBy(_unless_silent(PRODUCTION_SILENT, band).alias("production_bucket"))
+        events.groupBy(band.alias("production_bucket"))
         .agg(F.count("*").alias("event_count"), F.avg("shortfall").alias("avg_shortfall"))
         .orderBy("production_bucket")
     )
@@ -187,7 +189,7 @@ def production_buckets(events: DataFrame) -> DataFrame:
 def miss_categories(events: DataFrame) -> DataFrame:
     """Events from marginal to severe, by the number of bundles missing."""
     return (
-        events.groupBy(_band(MISS_BANDS, lambda bound: F.col("shortfall") < bound).alias("miss_category"))
+        events.groupBy(_band(MISS_BANDS, lambda bound: F.col("shortfall") <= bound).alias("miss_category"))
         .agg(F.count("*").alias("events"), F.avg("shortfall_pct").alias("avg_shortfall_pct"))
         .orderBy("miss_category")
     )

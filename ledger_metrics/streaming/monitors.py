@@ -81,6 +81,15 @@ def stream_operator_totals(offline_events: DataFrame, store: Store, drain: bool
     return runner.start_upserts(totals, store, operator_totals_table(store), drain)
 
 
+def _claims_near(batch: DataFrame, log: str) -> DataFrame:
+    """All logged claims in the stretches that the batch touches."""
+    touched = batch.select("stretch").distinct().take(MAX_NAMED_STRETCHES + 1)
+    if not touched:
+        return batch
+    folders = [log] if len(touched) > MAX_NAMED_STRETCHES else [f"{log}/stretch={row.stretch}" for row in touched]
+    return batch.sparkSession.read.schema(batch.schema).parquet(*folders)
+
+
 def stream_equivocations(bundles: DataFrame, store: Store, drain: bool = False) -> StreamingQuery:
     """Keep ``equivocations`` up to date: the slots that an operator used for more than one bundle.
 
@@ -93,11 +102,6 @@ def stream_equivocations(bundles: DataFrame, store: Store, drain: bool = False)
 
     def process(batch: DataFrame, _: int) -> None:
         files.append_rows(batch, log, ["stretch"], "slot", store.settings.rows_per_file)
-        touched = batch.select("stretch").distinct().take(MAX_NAMED_STRETCHES + 1)
-        if touched:
-            folders = [f"{log}/stretch={row.stretch}" for row in touched]
-            reader = batch.sparkSession.read.schema(claims.schema)
-            logged = reader.parquet(*folders) if len(folders) <= MAX_NAMED_STRETCHES else reader.parquet(log)
-            equivocations_table(store).upsert(equivocations(logged))
+        equivocations_table(store).upsert(equivocations(_claims_near(batch, log)))
 
     return runner.start(claims.writeStream.foreachBatch(process), store, "equivocations", drain)

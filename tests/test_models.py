@@ -134,5 +134,6 @@ def test_the_saved_risk_model_beats_the_last_epoch_rule(spark, store, careers):
     down = {(row["operator_id"], row["epoch_index"]) for row in careers if row["submitted_bundles"] is None}
     assert run.auc == pytest.approx(area_under_curve(row[2:] for row in scored), abs=0.002)
     assert run.auc > area_under_curve(((operator, epoch - 1) in down, label) for operator, epoch, _, label in scored)
+    assert rows_of(store.table("risk_evaluation").read(), "auc", "examples") == [(run.auc, 600)]
     examples = risk_examples(stakes.detect_offline(history(spark, careers))).where("held_out")
     assert_same_rows(rows_of(score(examples, run.model_folder)), rows_of(run.scores))
