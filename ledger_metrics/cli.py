@@ -205,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as key=value")
     common.add_argument("--save", help="write a resulting table to this new Parquet folder instead of showing it")
     common.add_argument("--show", type=int, default=50, help="rows of a resulting table to show")
+    common.add_argument("--log-level", choices=["DEBUG", "INFO", "WARN", "ERROR"], default="WARN")
     parser = argparse.ArgumentParser(prog="ledger-metrics")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (function, options) in COMMANDS.items():
@@ -219,9 +220,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("ledger_metrics").setLevel(logging.INFO)
+    logging.getLogger("ledger_metrics").setLevel(args.log_level)
+    if spark is None:
+        spark = build_session(conf={"spark.log.level": args.log_level, **dict(args.conf)})
     try:
-        result = args.run(Store(spark or build_session(conf=dict(args.conf)), args.data), args)
+        result = args.run(Store(spark, args.data), args)
     except ValueError as error:
         parser.error(str(error))
     if not isinstance(result, DataFrame):

@@ -9,11 +9,16 @@ from ledger_metrics.session import build_session
 pytest.register_assert_rewrite("tests.compare", "tests.brute_force")
 
 # The tests run thousands of tiny stages, so the JVM is tuned to start fast rather than to run fast.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=1g "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g -Xmn600m"
+)
 TEST_CONF = {
     "spark.sql.shuffle.partitions": "3",
     "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
 }
 
 
