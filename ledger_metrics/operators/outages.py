@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions import bitsets
@@ -68,12 +68,21 @@ def _telling_outages(histories: DataFrame, delegates: DataFrame, min_shared: int
 
 
 def _candidates(telling: DataFrame) -> DataFrame:
-    """Pairs with a telling outage in common, the one with the shorter history first."""
-    tiles = F.ceil(F.col("crowd") / TILE_OPERATORS)
-    member = F.struct("pages", "operator_id", "twins")
-    ones = telling.select(*EPOCH, F.pmod(F.xxhash64("operator_id"), tiles).alias("tile"), member.alias("one"))
-    others = telling.select(*EPOCH, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), member.alias("other"))
-    pairs = ones.join(others, [*EPOCH, "tile"]).where(F.col("one") < F.col("other"))
+    """Pairs with a telling outage in common, the one with the shorter history first.
+
+    A crowded epoch is cut into tiles. The number of partitions is fixed because Spark would size them
+    by the join's input, which is far smaller than its output.
+    """
+    tiles, key = F.ceil(F.col("crowd") / TILE_OPERATORS), [*EPOCH, "tile"]
+    partitions = int(telling.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(name: str, tile: Column) -> DataFrame:
+        members = telling.select(*EPOCH, tile.alias("tile"), F.struct("pages", "operator_id", "twins").alias(name))
+        return members.repartition(partitions, *key)
+
+    ones = side("one", F.pmod(F.xxhash64("operator_id"), tiles))
+    others = side("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    pairs = ones.join(others.hint("merge"), key).where(F.col("one") < F.col("other"))
     return pairs.select(
         "one.operator_id",
         "one.twins",
@@ -115,7 +124,7 @@ def outage_groups(
     telling = _telling_outages(histories, delegates.select("operator_id", "pages", "twins"), min_shared)
     ties = materialize(_confirmed(_candidates(telling), histories, min_shared, min_overlap))
 
-    ends = ties.select(F.stack(F.lit(2), "operator_id", "partner_twins", "partner_id", "twins"))
+    ends = ties.select("operator_id", "partner_twins").union(ties.select("partner_id", "twins"))
     degrees = ends.toDF("delegate", "partners").groupBy("delegate").agg(F.sum("partners").alias("partners"))
     roots = connected_components(ties, "operator_id", "partner_id").withColumnRenamed("node", "delegate")
     members = lookup(profiles, degrees.join(roots, "delegate", "left"), ["delegate"]).select(

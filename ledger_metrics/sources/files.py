@@ -5,7 +5,8 @@ from __future__ import annotations
 import secrets
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,17 @@ def work_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new work folder that is removed as soon as the block ends."""
+    folder = work_folder(spark)
+    filesystem, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared storage and read them back.
 

@@ -1,4 +1,4 @@
-"""Jobs on the feed of announced heads. Batches must come in arrival order; rows within one need not."""
+"""Jobs on the feed of announced heads. Heads are taken batch by batch, and within a batch by ``arrival_id``."""
 
 from __future__ import annotations
 
@@ -19,6 +19,9 @@ from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
 from ledger_metrics.streaming import runner
 
+# The arrival id that puts a remembered head before every head of the next batch.
+BEFORE_ALL = -(2**63)
+
 ALERTS_FOLDER = "reorg_alerts"
 ALERTS = schemas.struct(
     arrival_id=LONG, chain=TEXT, block_number=LONG, hash=TEXT, previous_hash=TEXT, step=LONG, kind=TEXT
@@ -52,8 +55,10 @@ def _follow(
         nonlocal may_be_replay
         with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))) as arrived:
             remembered = last_heads.read(arrived.schema)
-            emit(arrived.unionByName(remembered.where(F.col("batch_id") < batch_id)), may_be_replay)
-            last_heads.replace(newest_per_key(arrived.unionByName(remembered), ["chain"], "arrival_id"))
+            forerunners = remembered.where(F.col("batch_id") < batch_id).withColumn("arrival_id", F.lit(BEFORE_ALL))
+            emit(arrived.unionByName(forerunners), may_be_replay)
+            sequence = F.struct("batch_id", "arrival_id")
+            last_heads.replace(newest_per_key(arrived.unionByName(remembered), ["chain"], sequence))
         may_be_replay = False
 
     return runner.start(feed.writeStream.foreachBatch(process), store, job, drain)

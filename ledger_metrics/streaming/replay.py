@@ -25,13 +25,13 @@ def replay(rows: DataFrame, order: str, job: StreamingJob, store: Store, deliver
     every batch but the first also resumes from the checkpoint.
     """
     check_whole(1, deliveries=deliveries)
-    inbox = files.work_folder(store.spark)
     quantiles = rows.approxQuantile(order, [part / deliveries for part in range(1, deliveries)], 0.01)
-    for after, up_to in pairwise([None, *sorted({int(cut) for cut in quantiles}), None]):
-        part = rows if after is None else rows.where(F.col(order) > after)
-        part = part if up_to is None else part.where(F.col(order) <= up_to)
-        part.write.mode("append").parquet(inbox)
-        job(read_feed(store.spark, inbox, rows.schema), store, True).awaitTermination()
+    with files.scratch_folder(store.spark) as inbox:
+        for after, up_to in pairwise([None, *sorted({int(cut) for cut in quantiles}), None]):
+            part = rows if after is None else rows.where(F.col(order) > after)
+            part = part if up_to is None else part.where(F.col(order) <= up_to)
+            part.write.mode("append").parquet(inbox)
+            job(read_feed(store.spark, inbox, rows.schema), store, True).awaitTermination()
 
 
 def clock_setback_ms(head_feed: DataFrame) -> int:

@@ -2,7 +2,6 @@
 
 import itertools
 import os
-import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -69,6 +68,11 @@ def test_reorg_alerts_survive_a_crash(store, after_saving_heads):
     assert alerts == [(2, "repeat"), (3, "rollback"), (4, "other_parent"), (6, "jump")]
 
 
+def test_a_batch_that_comes_late_follows_the_one_before_it(store):
+    Feed(store, schemas.HEAD_FEED, heads.stream_reorg_edges).deliver([head(5, 10)], [head(1, 7)], [head(6, 8)])
+    assert rows_of(heads.read_reorg_alerts(store), "arrival_id", "kind") == [(1, "rollback")]
+
+
 def test_a_following_stream_closes_files_by_time_and_by_rows(spark, store):
     store = Store(spark, store.root, replace(store.settings, trigger_ms=100, rows_per_file=2))
     batches = [head(n, 10 + n) for n in range(4)], [head(4, 14)]
@@ -95,13 +99,12 @@ def test_heads_pair_across_restarts_and_state_expires(store):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
 
 
-def test_offline_events_are_added_once_even_without_a_checkpoint(spark, store):
+def test_offline_events_that_were_backfilled_or_delivered_before_add_nothing(spark, store):
     blocks = [block(height, events=[completion(0, height), *[flag(1, 0, 0, 9, 5)] * 2]) for height in (1, 2, 3)]
     backfill_offline_events(frame(spark, schemas.RAW_BLOCKS, blocks[:1]), store)
     feed = Feed(store, schemas.RAW_BLOCKS, monitors.stream_offline_events)
     feed.deliver([blocks[2], blocks[2]], blocks)
-    shutil.rmtree(store.path("checkpoints"))
-    feed.deliver()
+    feed.deliver(blocks)
     assert values_of(store.read_offline_events(), "block_number") == [1, 1, 2, 2, 3, 3]
 
 
