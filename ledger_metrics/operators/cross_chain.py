@@ -7,6 +7,8 @@ time should be the consensus block time over ``p``. Each operator takes the two
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledger_metrics.operators.bundles import domain_heads
 from ledger_metrics.operators.distribution import exact_summary
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.operators.ordered import Latest, highest_below, running, trailing
+from ledger_metrics.session import concurrently
 from ledger_metrics.sources.files import materialize
 
 LINK = "consensus_block_hash"
@@ -216,24 +219,25 @@ def infer_links_from_bundles(consensus: DataFrame, domain: DataFrame, bundles: D
     consensus height. The nearest lower block with a source, the *anchor*, ties that counter to the
     domain's heights; the answer is where the counter has advanced by the distance from the anchor.
     """
+    blocks = _with_sources(consensus, domain).select("block_number", "source", F.isnull(LINK).alias("is_open"))
     anchored = running(
-        materialize(_with_sources(consensus, domain).select("block_number", "source", F.isnull(LINK).alias("open"))),
+        materialize(blocks),
         [],
         ["block_number"],
         anchor_block=Latest(F.when(F.col("source").isNotNull(), F.col("block_number"))),
         above_source=Latest(F.col("source") + 1),
     )
-    counter = materialize(domain_heads(bundles))
+    unlinked, counter = concurrently(
+        domain.sparkSession, [partial(materialize, rows) for rows in (anchored.where("is_open"), domain_heads(bundles))]
+    )
 
     readings = counter.select(F.col("block_number").alias("above_source"), F.col("domain_height").alias("base"))
-    based = highest_below(anchored.where("open"), readings, "above_source", "base")
+    based = highest_below(unlinked, readings, "above_source", "base")
     target = F.coalesce(F.col("base"), F.lit(0)) + F.col("block_number") - F.col("anchor_block")
-    wanted = materialize(based.select("block_number", "anchor_block", target.alias("target")))
+    is_reached = target <= counter.agg(F.max("domain_height")).scalar()
+    wanted = materialize(based.select("block_number", "anchor_block", F.when(is_reached, target).alias("target")))
 
-    steps = counter.select(
-        (F.col("domain_height") - F.col("blocks_made")).alias("target"),
-        F.struct("block_number", "domain_height").alias("step"),
-    )
-    reached = F.when(F.col("step.domain_height") >= F.col("target"), F.col("step.block_number"))
-    found = highest_below(wanted, steps, "target", "step")
-    return found.select("block_number", "anchor_block", reached.alias("consensus_block"))
+    # The block that reaches a target is the last one before which the counter is still below it.
+    made_before = F.col("domain_height") - F.col("blocks_made")
+    steps = counter.select(made_before.alias("target"), F.col("block_number").alias("consensus_block"))
+    return highest_below(wanted, steps, "target", "consensus_block").drop("target")

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions import lottery, solvers, utc
+from ledger_metrics.functions import bitsets, lottery, solvers, utc
 from ledger_metrics.functions.lottery import (
     CONSENSUS_SLOT_PROBABILITY,
     EXPECTED_BLOCK_MS,
@@ -227,17 +227,21 @@ def epoch_model_vs_observed(blocks: DataFrame, bundles: DataFrame, operator_epoc
     epoch's figures are the counters at its end, less those at the end of the epoch before it.
     """
     place = ["domain_id", "block_number"]
-    ends = materialize(completion_events(blocks).groupBy(*EPOCH).agg(F.min("block_number").alias("block_number")))
-    points = bundles.select(*place, "bundle_index").unionByName(ends.select(place), allowMissingColumns=True)
+    index = F.col("bundle_index")
+    # Bit sets of the indexes drop the repeats and shrink a block's bundles to one row before the shuffle.
+    pages = bundles.groupBy(*place, bitsets.page_start(index)).agg(F.bit_or(bitsets.bit(index)).alias("indexes"))
+    carriers = pages.groupBy(*place).agg(F.sum(F.bit_count("indexes")).alias("bundles"))
+    ends = completion_events(blocks).groupBy(*EPOCH).agg(F.min("block_number").alias("block_number"))
+    # A carrying block has no epoch index, so it is counted before any epoch that ends in it.
     counters = running(
-        points.groupBy(*place).agg(F.count_distinct("bundle_index").alias("bundles")),
+        carriers.unionByName(ends, allowMissingColumns=True),
         ["domain_id"],
-        ["block_number"],
-        bundles_so_far=Total("bundles"),
-        carriers_so_far=Total((F.col("bundles") > 0).cast("int")),
+        ["block_number", "epoch_index"],
+        bundles_so_far=Total(F.coalesce("bundles", F.lit(0))),
+        carriers_so_far=Total(F.isnotnull("bundles").cast("int")),
         domain_bundles=GroupTotal("bundles"),
     )
-    readings = lookup(ends, counters, place, "inner").where(F.col("domain_bundles") > 0)
+    readings = counters.where(F.col("epoch_index").isNotNull() & (F.col("domain_bundles") > 0))
     advances = {"span_blocks": "block_number", "bundle_count": "bundles_so_far", "carriers": "carriers_so_far"}
     spans = trailing(
         readings,

@@ -20,8 +20,8 @@ from ledger_metrics.streaming import runner
 
 CLAIMS_FOLDER = "slot_claims"
 
-# A stretch is 2^16 slots, or 18 hours. A batch that touches more than this many has the whole log audited.
-STRETCH_BITS = 16
+# A stretch is 2^18 slots, or three days. A batch that touches more than this many has the whole log audited.
+STRETCH_BITS = 18
 MAX_NAMED_STRETCHES = 10_000
 
 
