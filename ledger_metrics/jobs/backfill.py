@@ -17,7 +17,7 @@ from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA, of_chain
 from ledger_metrics.operators.ordered import BUCKET_BITS
 from ledger_metrics.operators.ranges import FIRST_HEIGHT, NO_HEIGHTS, HeightRange
 from ledger_metrics.session import cached, concurrently
-from ledger_metrics.settings import Settings, check_whole
+from ledger_metrics.settings import Settings, check_integer, check_whole
 from ledger_metrics.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -45,7 +45,8 @@ class RangeRequest:
     depth: int | None = None
 
     def __post_init__(self) -> None:
-        check_whole(start=self.start, end=self.end, start_time_ms=self.start_time_ms, depth=self.depth)
+        check_integer(start_time_ms=self.start_time_ms)
+        check_whole(start=self.start, end=self.end, depth=self.depth)
         check_whole(1, count=self.count)
         if self.start is not None and self.start_time_ms is not None:
             raise ValueError("give a start height or a start time, not both")

@@ -14,7 +14,7 @@ from ledger_metrics.operators import distribution
 from ledger_metrics.operators.blocks import DELTA, filter_block_range, of_chain
 from ledger_metrics.operators.distribution import PERCENTILES, exact_summary
 from ledger_metrics.operators.ordered import GroupTotal, Total, running, trailing
-from ledger_metrics.settings import Settings, check_whole
+from ledger_metrics.settings import Settings, check_integer, check_whole
 
 OUTLIER_FACTOR = 3
 OUTLIER_MS = OUTLIER_FACTOR * EXPECTED_BLOCK_MS
@@ -48,7 +48,7 @@ def _summary_with_outliers(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def time_window_report(block_times: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Exact statistics and outliers of each chain, for the times after ``start_ms`` up to ``end_ms``."""
-    check_whole(start_ms=start_ms, end_ms=end_ms)
+    check_integer(start_ms=start_ms, end_ms=end_ms)
     if end_ms < start_ms:
         raise ValueError(f"the window ends at {end_ms}, before its start at {start_ms}")
     inside = (F.col("timestamp_ms") > start_ms) & (F.col("timestamp_ms") <= end_ms)

@@ -10,11 +10,19 @@ from pyspark.sql import SparkSession
 CONF_PREFIX = "spark.ledger_metrics."
 
 
+def check_integer(**values: int | None) -> None:
+    """Reject any of the named values that is given and is not an integer."""
+    for name, value in values.items():
+        if value is not None and (isinstance(value, bool) or not isinstance(value, int)):
+            raise ValueError(f"{name} must be an integer, not {value!r}")
+
+
 def check_whole(minimum: int = 0, **values: int | None) -> None:
-    """Reject any of the named values that is given and is not an integer of at least ``minimum``."""
+    """Like ``check_integer``, but the values must also reach ``minimum``."""
+    check_integer(**values)
     for name, value in values.items():
-        if value is not None and (isinstance(value, bool) or not isinstance(value, int) or value < minimum):
-            raise ValueError(f"{name} must be an integer of at least {minimum}, not {value!r}")
+        if value is not None and value < minimum:
+            raise ValueError(f"{name} must be at least {minimum}, not {value}")
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,8 @@ class Store:
         if chain in self.settings.chains:
             # This spares the listing of the other chains' files.
             return self._read(self._chain_folder(chain), schema).withColumn("chain", F.lit(chain))
-        rows = self._read(self.block_times_folder, schema)
+        # Spark files an empty name under the folder for null.
+        rows = self._read(self.block_times_folder, schema).fillna({"chain": ""})
         return rows if chain is None else rows.where(F.col("chain") == chain)
 
     def read_offline_events(self, *, with_event_index: bool = False) -> DataFrame:

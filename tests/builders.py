@@ -78,9 +78,8 @@ def link_log(data: str | None, kind: str = "PreRuntime", engine_id: str = "0x524
 
 def header(height: int, chain: str = "consensus") -> dict:
     """Hashes are the chain's first letter and a height, such as ``c101``."""
-    return {
-        "chain": chain, "block_number": height, "hash": f"{chain[0]}{height}", "parent_hash": f"{chain[0]}{height - 1}"
-    }
+    tag = chain[:1]
+    return {"chain": chain, "block_number": height, "hash": f"{tag}{height}", "parent_hash": f"{tag}{height - 1}"}
 
 
 def block(height: int, at: int | None = None, chain: str = "consensus", **columns) -> dict:

@@ -121,6 +121,7 @@ def test_names_are_settings(spark, store):
         ({"consensus_depth": 10, "domain_depth": 99, "lookback": 20_000}, {}, None, (1, 9990)),
         ({"consensus_depth": 10}, {"depth": 0, "start": 1}, None, (1, 10_000)),
         ({}, {"start_time_ms": T0 + 50, "count": 10}, None, (20, 29)),
+        ({}, {"start_time_ms": -1}, None, (10, 9936)),
         ({}, {"start": 9930, "count": 100}, None, (9930, 9936)),
         ({}, {"start_time_ms": 2 * T0}, None, (10_001, 9936)),
     ],

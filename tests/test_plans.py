@@ -80,7 +80,7 @@ def test_two_pass_operators_scan_their_table_once(spark, tables, name):
 def test_an_inspection_reads_one_chain_and_two_columns(spark, store):
     store.write_block_times(frame(spark, schemas.BLOCK_TIMES, [block_time(1)]))
     plan = plan_of(block_stats.block_time_summary(store.read_block_times(), start=7))
-    assert re.search(r"PartitionFilters: \[[^]]*chain#\d+ = consensus", plan)
+    assert re.search(r"PartitionFilters: \[\(coalesce\(chain#\d+, \) = consensus", plan)
     assert "ReadSchema: struct<block_number:bigint,delta_since_parent_ms:bigint>" in plan
 
 
