@@ -1,10 +1,12 @@
 """Connected components by alternating star contractions (Kiveris et al., SoCC 2014)."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.operators.keyed import lookup
-from ledger_metrics.sources.files import materialize
+from ledger_metrics.sources.files import materialize, scratch_folder
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -31,15 +33,20 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def connected_components(pairs: DataFrame, one: str, other: str) -> DataFrame:
+def connected_components(pairs: DataFrame, one: str, other: str, within: str | None = None) -> DataFrame:
     """Give each ``node`` its ``root``, the lowest node of its component. Roots themselves get no row.
 
     The edges never grow in number, and the passes grow with the logarithm of a component's size, not
-    with its diameter.
+    with its diameter. Each pass's table is removed once the next one is written.
     """
     edges = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if _only_stars(edges):
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with ExitStack() as last_pass:
+        while True:
+            with ExitStack() as this_pass:
+                folder = this_pass.enter_context(scratch_folder(pairs.sparkSession))
+                edges = materialize(_small_star(_large_star(edges)), folder)
+                last_pass.close()
+                last_pass.push(this_pass.pop_all())
+            if _only_stars(edges):
+                return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), within)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledger-metrics-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def work_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    Only a session that runs on one machine may leave that setting out, and then uses its temporary folder.
+    """
     folder = f"{_shared_folder(spark).rstrip('/')}/ledger-metrics-{uuid.uuid4().hex}"
     filesystem, location = _resolve(spark, folder)
     filesystem.mkdirs(location)
@@ -76,13 +79,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, within: str | None = None, compression: str | None = None) -> DataFrame:
     """Write rows to shared storage and read them back.
 
-    This cuts the lineage in a way that outlives any executor, and gives the planner a true size.
+    This cuts the lineage in a way that outlives any executor, and gives the planner a true size. A table
+    written ``within`` a scratch folder goes when that folder does.
     """
-    folder = f"{work_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
+    folder = f"{within or work_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
