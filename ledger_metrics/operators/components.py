@@ -1,12 +1,12 @@
 """Connected components by alternating star contractions (Kiveris et al., SoCC 2014)."""
 
-from contextlib import ExitStack
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.operators.keyed import lookup
-from ledger_metrics.sources.files import materialize, scratch_folder
+from ledger_metrics.sources.files import Relay, materialize
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -41,12 +41,8 @@ def connected_components(pairs: DataFrame, one: str, other: str, within: str | N
     """
     edges = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
-    with ExitStack() as last_pass:
+    with closing(Relay()) as relay:
         while True:
-            with ExitStack() as this_pass:
-                folder = this_pass.enter_context(scratch_folder(pairs.sparkSession))
-                edges = materialize(_small_star(_large_star(edges)), folder)
-                last_pass.close()
-                last_pass.push(this_pass.pop_all())
+            edges = relay.hand_on(_small_star(_large_star(edges)))
             if _only_stars(edges):
                 return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), within)

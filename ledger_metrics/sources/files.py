@@ -90,6 +90,27 @@ def materialize(rows: DataFrame, within: str | None = None, compression: str | N
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Relay:
+    """Materializes the steps of a loop, and removes each step's table once the next one is written."""
+
+    def __init__(self) -> None:
+        self._held: tuple[SparkSession, str] | None = None
+
+    def hand_on(self, rows: DataFrame) -> DataFrame:
+        folder = work_folder(rows.sparkSession)
+        written = materialize(rows, folder)
+        self.close()
+        self._held = rows.sparkSession, folder
+        return written
+
+    def close(self) -> None:
+        """Remove the last table too. Otherwise it lasts until the application ends."""
+        if self._held:
+            filesystem, location = _resolve(*self._held)
+            filesystem.delete(location, True)
+            self._held = None
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the planner knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
