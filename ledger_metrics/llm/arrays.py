@@ -47,6 +47,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array and their bounds, without a copy."""
     is_large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm import packing, shards
+from ledger_metrics.llm import lm_scoring, packing, quality, secret_scan, shards, toxicity
+from ledger_metrics.llm.decontamination import benchmark_overlaps
+from ledger_metrics.llm.extraction import extract_main_text
+from ledger_metrics.llm.near_duplicates import duplicate_classes
+from ledger_metrics.llm.sampling import in_fold
 from ledger_metrics.llm.token_counts import count_tokens
 from ledger_metrics.llm.tokenizer import tokenizer_file
 from ledger_metrics.sources.files import work_folder
@@ -20,11 +24,28 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 PACKED_END_ID = 1
 END_OF_TEXT_ID = 50256
 
+# The documents that a model does not learn from: one fold, and the number of folds.
+TOXICITY_HOLD_OUT = (0, 5)
+LANGUAGE_MODEL_HOLD_OUT = (2, 7)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """A model of those ``docs`` that are labelled and not held out."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_HOLD_OUT)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether its label was held out of training."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, folder))
+    return scored.select("doc_id", in_fold(*TOXICITY_HOLD_OUT).alias("held_out"), *scored.columns[1:])
+
+
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shuffled binary shards under ``spark.checkpoint.dir``; one row per sequence."""
     docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER)
@@ -37,6 +58,21 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a unigram baseline and a neural model of those not held out."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(*LANGUAGE_MODEL_HOLD_OUT)
+    model = lm_scoring.fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document is packed, with a checksum in place of its ids."""
     pieces = packing.cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), PACKED_END_ID, SEQUENCE_LENGTH)
@@ -47,3 +83,41 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The packing of all documents into sequences, piece by piece."""
     return packing_manifest(read_table(spark, folder, "documents"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number of secrets of each known format, a digest of their spans, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_model(secret_scan.labelled_strings(docs)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listing(spans: Column | str) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(named, ",")
+
+    known = F.filter("spans", lambda span: span["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind, *_ in secret_scan.FORMATS),
+        F.sha2(listing(known), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, a similarity of 0.8 or more."""
+    return duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document and benchmark item where the document holds at least half of the item, in any order."""
+    return benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, its share of content, and whether it is kept."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_line_model(docs, read_table(spark, folder, "labels"))
+    return quality.assess_quality(docs, model).drop("content_lines")

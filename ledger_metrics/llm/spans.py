@@ -1,0 +1,70 @@
+"""Column expressions for spans of a text. Positions count code points from 0, and ends are exclusive."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BLOCK = 256
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it inside array functions."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def scan(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """0, and then the result of folding each further integer in.
+
+    Appending copies the array, so it is done in blocks: a text with very many matches stays affordable.
+    """
+
+    def extend(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.slice(done, -1, 1), lambda run, one: F.array_append(run, step(_last(run), one)))
+        return F.concat(done, F.slice(own, 2, _BLOCK))
+
+    def blockwise(whole: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_BLOCK))
+        return F.aggregate(firsts, F.array(F.lit(0)), lambda done, first: extend(done, F.slice(whole, first, _BLOCK)))
+
+    return bind(values, blockwise)
+
+
+def _last(values: Column) -> Column:
+    return F.element_at(values, -1)
+
+
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """``value``, ``start`` and ``end`` of a group in the leftmost non-overlapping matches. It must end its match."""
+
+    def locate(found: Column) -> Column:
+        advances = F.zip_with(F.split(text, pattern), found, lambda gap, match: F.length(gap) + F.length(match))
+        ends = F.slice(scan(advances, lambda end, advance: end + advance), 2, F.size(found))
+        values = F.transform(found, lambda match: F.regexp_extract(match, pattern, group)) if group else found
+        located = F.zip_with(
+            values,
+            ends,
+            lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")),
+        )
+        return F.when(F.size(found) > 0, located).otherwise(F.array())
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+
+
+def replace_spans(text: Column, spans: Column, marker: str) -> Column:
+    """The text with one ``marker`` for each run of spans that overlap or touch. Spans must be sorted by start."""
+
+    def rebuild(own: Column, reach: Column) -> Column:
+        def lead_in(span: Column, place: Column) -> Column:
+            gap = span["start"] - reach[place]
+            return F.when((place == 0) | (gap > 0), F.concat(F.substring(text, reach[place] + 1, gap), F.lit(marker)))
+
+        return F.concat(F.array_join(F.transform(own, lead_in), ""), F.substr(text, _last(reach) + 1))
+
+    def replace(own: Column) -> Column:
+        rebuilt = bind(scan(own["end"], F.greatest), lambda reach: rebuild(own, reach))
+        return F.when(F.size(own) > 0, rebuilt).otherwise(text)
+
+    return bind(spans, replace)

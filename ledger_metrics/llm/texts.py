@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.arrays import bounds_of, bytes_of, mix, ranges
+from ledger_metrics.llm.arrays import bounds_of, bytes_of, mix, ranges, run_sums
 
 # Working memory is a small multiple of this, or of the longest text, however many rows Spark hands over.
 SLICE_BYTES = 1 << 20
@@ -70,18 +70,24 @@ def map_characters(texts: pa.Array, code: Callable[[str], int], dtype: type) ->
     return table[points], bounds_of(pc.utf8_length(texts).to_numpy())
 
 
-def word_hashes(texts: pa.Array, in_word: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash, blind to case, of each run of ``in_word`` characters, and each text's bounds among them."""
-    codes, bounds = map_characters(texts, lambda char: ord(char.lower()[0]) + 1 if in_word(char) else 0, np.uint32)
+def coded_words(texts: pa.Array, code: Callable[[str], int], dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of characters whose ``code`` is not 0: their codes, each word's bounds and each text's bounds."""
+    codes, bounds = map_characters(texts, code, dtype)
     inside = codes != 0
     follows_gap = np.concatenate([[True], ~inside])
     follows_gap[bounds] = True
     is_start = inside & follows_gap[:-1]
-    letters, starts = codes[inside], np.flatnonzero(is_start[inside])
-    lengths = np.diff(starts, append=len(letters))
+    letters = codes[inside]
+    word_bounds = np.append(np.flatnonzero(is_start[inside]), len(letters))
+    return letters, word_bounds, np.searchsorted(np.flatnonzero(is_start), bounds)
+
+
+def word_hashes(texts: pa.Array, in_word: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash, blind to case, of each run of ``in_word`` characters, and each text's bounds among them."""
+    letters, words, bounds = coded_words(texts, lambda char: in_word(char) * (ord(char.lower()[0]) + 1), np.uint32)
+    lengths = np.diff(words)
     factors = mix(np.arange(lengths.max(initial=0), dtype=np.uint64))
-    hashes = mix(np.add.reduceat(factors[ranges(0, lengths)] * letters, starts))
-    return hashes, np.searchsorted(np.flatnonzero(is_start), bounds)
+    return mix(run_sums(factors[ranges(0, lengths)] * letters, words, np.uint64)), bounds
 
 
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
