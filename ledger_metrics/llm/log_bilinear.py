@@ -74,13 +74,13 @@ class Trainer:
     that they cost one matrix product.
     """
 
-    BATCH = 4096
-    GROUP = 128
+    BATCH = 2048
+    GROUP = 16
     NOISE = 8
-    RATE = 0.3
+    RATE = 0.2
 
     # AdaGrad's sums start here, which keeps the few examples of a rare symbol from moving it far.
-    DAMPING = 2.0
+    DAMPING = 0.1
 
     def __init__(self, model: LogBilinear, squares: np.ndarray, seed: list[int]) -> None:
         self.model = LogBilinear(model.log_frequencies, model.n_near, model.weights.copy())
