@@ -6,14 +6,12 @@ the domain's bundle slot probability and ``share`` the operator's part of the do
 """
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.numbers import WIDE_INTEGER, quotient
+from ledger_metrics.functions.numbers import WIDE_INTEGER, full_product, quotient
 
 # Protocol constants: slot length, consensus slot probability and the block time that they give.
 SLOT_MS = 1000
@@ -25,25 +23,20 @@ FALSE_POSITIVE_RATE = 0.01
 MIN_EXPECTED_BUNDLES = 10
 
 
-def settle_near_whole(estimate: Column, numerator: Sequence[Column], denominator: Sequence[Column]) -> Column:
-    """Correct the ``estimate`` of a ratio of two integer products, so that its floor is right.
+def settle_near_whole(estimate: Column, factor: Column, part: Column, divisor: Column, total: Column) -> Column:
+    """Correct the ``estimate`` of ``factor * part / (divisor * total)``, so that its floor is right.
 
     Stakes exceed what a double holds, so a ratio that is whole can come out a hair too low, and one
     just below can come out whole. The few estimates that close to a whole number are settled by
-    comparing the products exactly. Should a product pass 38 digits, the ratio is taken to be whole.
+    comparing the products exactly, with all of their up to 76 digits.
     """
     whole = F.rint(estimate)
-    reached = reduce(F.try_multiply, numerator, F.lit(1).cast(WIDE_INTEGER))
-    needed = reduce(F.try_multiply, denominator, whole.try_cast(WIDE_INTEGER))
+    reached = full_product(factor, part)
+    needed = full_product(F.try_multiply(whole.try_cast(WIDE_INTEGER), divisor), total)
     settled = F.when(reached < needed, whole * math.nextafter(1.0, 0.0)).otherwise(whole)
     return F.when(F.abs(estimate - whole) < whole * 1e-14, settled).otherwise(estimate)
 
 
-def capped(value: Column, limit: Column) -> Column:
-    """The lesser of the two, but null when ``value`` is null."""
-    return F.when(value > limit, limit).otherwise(value)
-
-
 def chernoff_threshold(mu: Column, tau: float = FALSE_POSITIVE_RATE) -> Column:
     """Bundles that an operator expecting ``mu`` must submit; a healthy one misses with chance <= tau."""
     if not 0 < tau < 1:

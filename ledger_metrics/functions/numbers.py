@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE_INTEGER = "decimal(38,0)"
+HALF_WIDE = "decimal(19,0)"
 
 
 def whole_number(text: Column) -> Column:
@@ -16,6 +17,22 @@ def quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, F.when(divisor != 0, divisor))
 
 
+def _halves(value: Column) -> tuple[Column, Column]:
+    """The upper and the lower 19 digits of a non-negative wide integer."""
+    digits = F.lpad(value.cast("string"), 38, "0")
+    return F.substring(digits, 1, 19).cast(HALF_WIDE), F.substring(digits, 20, 19).cast(HALF_WIDE)
+
+
+def full_product(one: Column, other: Column) -> Column:
+    """The product of two non-negative wide integers, as a struct of digit groups that compares like it."""
+    (one_high, one_low), (other_high, other_low) = _halves(one), _halves(other)
+    carry, low = _halves(one_low * other_low)
+    first_carry, partial = _halves(one_high * other_low + carry)
+    second_carry, middle = _halves(one_low * other_high + partial)
+    high = one_high * other_high + first_carry + second_carry
+    return F.struct(high.alias("high"), middle.alias("middle"), low.alias("low"))
+
+
 def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact ratio of two integers, rounded with halves away from zero. The denominator is positive."""
     scale = 10**places

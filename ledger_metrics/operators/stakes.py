@@ -19,10 +19,10 @@ from ledger_metrics.functions.lottery import (
     FALSE_POSITIVE_RATE,
     MIN_EXPECTED_BUNDLES,
 )
+from ledger_metrics.functions.numbers import WIDE_INTEGER
 from ledger_metrics.operators.epochs import UNKNOWN_EPOCH, completion_events
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.operators.ordered import GroupTotal, Total, running, trailing
-from ledger_metrics.sources.files import materialize
 
 EPOCH = ["domain_id", "epoch_index"]
 SEAT = [*EPOCH, "operator_id"]
@@ -40,8 +40,9 @@ def _with_chances(operator_epochs: DataFrame) -> DataFrame:
 
     def wins_in(slots: Column) -> Column:
         estimate = F.try_divide(share * slots * F.col("b_num"), F.col("b_den"))
-        factors = [slots, F.col("b_num"), F.col("stake")], [F.col("b_den"), F.col("total_stake")]
-        return lottery.capped(lottery.settle_near_whole(estimate, *factors), slots)
+        draws = slots.cast(WIDE_INTEGER) * F.col("b_num")
+        exact = lottery.settle_near_whole(estimate, draws, F.col("stake"), F.col("b_den"), F.col("total_stake"))
+        return F.when(estimate.isNotNull(), F.least(exact, slots))
 
     return lookup(seats, totals, EPOCH).withColumns(
         {
@@ -142,7 +143,7 @@ def flag_rate(operator_epochs: DataFrame, events: DataFrame, tau: float = FALSE_
         F.max("epoch_index").alias("last_epoch"),
     )
     was_scanned = F.col("epoch_index").between(F.col("first_epoch"), F.col("last_epoch"))
-    seats = lookup(operator_epochs, materialize(scanned), ["domain_id"]).where(was_scanned)
+    seats = lookup(operator_epochs, scanned, ["domain_id"]).where(was_scanned)
     checked = detect_offline(seats.select(operator_epochs.columns), tau).where("checked")
     flags = events.select(SEAT).distinct().withColumn("stored", F.lit(True))
     rate = F.count("stored") / F.count("*")

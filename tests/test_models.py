@@ -137,3 +137,15 @@ def test_the_saved_risk_model_beats_the_last_epoch_rule(spark, store, careers):
     assert rows_of(store.table("risk_evaluation").read(), "auc", "examples") == [(run.auc, 600)]
     examples = risk_examples(stakes.detect_offline(history(spark, careers))).where("held_out")
     assert_same_rows(rows_of(score(examples, run.model_folder)), rows_of(run.scores))
+
+
+def test_expectations_are_exact_up_to_38_digits(spark):
+    draw, seats, expected = random.Random(6), [], []
+    for epoch in range(100):
+        half = draw.randrange(10**36, 5 * 10**37) if epoch else 10**37
+        b = draw.randrange(1, 2**62) if epoch else 1
+        lead = 1 - epoch % 2
+        seats += [seat(n, half + n * 2 * lead - lead, epoch, slots=20, b_num=b, b_den=b) for n in (0, 1)]
+        expected += [(epoch, 0, 10 - lead, not lead), (epoch, 1, 10, True)]
+    found = stakes.detect_offline(history(spark, seats))
+    assert_same_rows(rows_of(found, "epoch_index", "operator_id", "expected_bundles", "checked"), expected)
