@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledger_metrics.operators import offline
-from ledger_metrics.session import concurrently
+from ledger_metrics.session import cached, concurrently
 from ledger_metrics.sources.store import Store
 
 
@@ -60,12 +60,13 @@ BRIEFING = {
 def write_reports(events: DataFrame, output: Store, reports: Mapping[str, Report]) -> DataFrame:
     """Replace each report's table in ``output``, and return all their numbers in one long table.
 
-    A DataFrame lists its files when it is made, so all reports see one state of the events even while
-    a backfill appends more.
+    The events are read once, so all reports see one state of them even while a backfill appends more.
     """
 
     def write(section: str, report: Report) -> DataFrame:
         return report.cells(section, output.table(section).replace(report.build(events)))
 
-    sections = concurrently(output.spark, [partial(write, *entry) for entry in reports.items()])
+    with cached(events):
+        events.count()
+        sections = concurrently(output.spark, [partial(write, *entry) for entry in reports.items()])
     return reduce(DataFrame.unionByName, sections)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions import lottery, utc
+from ledger_metrics.functions import bitsets, lottery, utc
 from ledger_metrics.functions.numbers import quotient
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.operators.ordered import Highest, Total, highest_below, running
@@ -63,20 +63,38 @@ def _with_slot_history(rows: DataFrame, counted_slot: Column) -> DataFrame:
     return running(rows, ["operator_id"], ["block_number"], local=repeats, highest_earlier_slot=earlier)
 
 
+def _blocks_made() -> Column:
+    """Aggregate: the domain blocks that the first of some bundles makes."""
+    return (1 + F.coalesce(F.min_by("missed_upgrades", "bundle_index"), F.lit(0))).alias("blocks_made")
+
+
 def domain_heads(bundles: DataFrame) -> DataFrame:
     """Per domain and consensus block with a bundle: the ``blocks_made`` and the ``domain_height`` reached."""
-    heads = bundles.groupBy("domain_id", "block_number").agg(
-        F.min("bundle_index").alias("first_index"),
-        (1 + F.coalesce(F.min_by("missed_upgrades", "bundle_index"), F.lit(0))).alias("blocks_made"),
-    )
+    heads = bundles.groupBy("domain_id", "block_number").agg(_blocks_made())
     return running(heads, ["domain_id"], ["block_number"], domain_height=Total("blocks_made"))
 
 
 def domain_heights(bundles: DataFrame) -> DataFrame:
-    """Each bundle with the height of its domain. The first of a domain in a block is its ``NewHead``."""
-    placed = lookup(_once(bundles, "domain_id"), domain_heads(bundles), ["domain_id", "block_number"])
-    receipt = F.when(F.col("bundle_index") == F.col("first_index"), "NewHead").otherwise("CurrentHead")
-    return placed.select(*BUNDLE_KEY, "domain_id", receipt.alias("receipt_type"), "domain_height")
+    """Each bundle with the height of its domain. The first of a domain in a block is its ``NewHead``.
+
+    The bundles are read once. Their indexes travel with their block as bit sets, and are unfolded at the end.
+    """
+    index, block = F.col("bundle_index"), ["domain_id", "block_number"]
+    pages = bundles.groupBy(*block, bitsets.page_start(index)).agg(
+        F.bit_or(bitsets.bit(index)).alias("bits"), F.min(index).alias("first"), F.max(index).alias("last"), _blocks_made()
+    )
+    # This is always true. It makes both passes of the running total need every column, so they share one shuffle.
+    pages = pages.where(F.col("bits").bitwiseAND(bitsets.bit(F.col("last"))) != 0)
+    heads = pages.groupBy(*block).agg(
+        F.min("first").alias("first_index"),
+        F.min_by("blocks_made", "first").alias("blocks_made"),
+        F.collect_list(F.struct("bits", "first", "last")).alias("pages"),
+    )
+    placed = running(heads, ["domain_id"], ["block_number"], domain_height=Total("blocks_made"))
+    unfolded = placed.select("*", F.inline("pages")).withColumn("bundle_index", F.explode(F.sequence("first", "last")))
+    receipt = F.when(index == F.col("first_index"), "NewHead").otherwise("CurrentHead")
+    present = unfolded.where(F.col("bits").bitwiseAND(bitsets.bit(index)) != 0)
+    return present.select(*BUNDLE_KEY, "domain_id", receipt.alias("receipt_type"), "domain_height")
 
 
 def bundle_slot_reuse(bundles: DataFrame) -> DataFrame:

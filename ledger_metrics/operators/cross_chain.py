@@ -41,7 +41,8 @@ def _lowest_heights(consensus: DataFrame, name: str) -> DataFrame:
 
 def _with_sources(consensus: DataFrame, domain: DataFrame) -> DataFrame:
     """Each domain height once, with its ``source``: the lowest consensus height that has its link."""
-    return lookup(latest_rows(domain), _lowest_heights(latest_rows(consensus), "source"), [LINK])
+    sources = _lowest_heights(latest_rows(consensus), "source")
+    return lookup(latest_rows(domain), sources, [LINK], spread_nulls_by="block_number")
 
 
 def _link_totals(consensus: DataFrame, domain: DataFrame) -> Column:
@@ -203,12 +204,12 @@ def domain_skip_distribution(consensus: DataFrame, domain: DataFrame) -> DataFra
         1,
         lambda window: {"skipped": F.col("source") - F.max("source").over(window.rangeBetween(-1, -1)) - 1},
     )
-    counts = materialize(
-        steps.dropna(subset="skipped")
-        .groupBy("skipped")
-        .agg(F.count("*").alias("domain_blocks"), F.avg(DELTA).alias("avg_domain_ms"))
+    counts = steps.dropna(subset="skipped").groupBy("skipped").agg(
+        F.count("*").alias("domain_blocks"), F.avg(DELTA).alias("avg_domain_ms")
     )
-    share = F.col("domain_blocks") / counts.agg(F.sum("domain_blocks")).scalar()
+    # The total needs the same columns as the counts this way, so both come from one shuffle.
+    total = counts.where(F.col("avg_domain_ms").isNotNull()).agg(F.sum("domain_blocks")).scalar()
+    share = F.col("domain_blocks") / total
     return counts.select("skipped", "domain_blocks", share.alias("share"), "avg_domain_ms")
 
 
@@ -232,7 +233,7 @@ def infer_links_from_bundles(consensus: DataFrame, domain: DataFrame, bundles: D
     )
 
     readings = counter.select(F.col("block_number").alias("above_source"), F.col("domain_height").alias("base"))
-    based = highest_below(unlinked, readings, "above_source", "base")
+    based = highest_below(unlinked, readings, "above_source", "base", spread_nulls_by="block_number")
     target = F.coalesce(F.col("base"), F.lit(0)) + F.col("block_number") - F.col("anchor_block")
     is_reached = target <= counter.agg(F.max("domain_height")).scalar()
     wanted = materialize(based.select("block_number", "anchor_block", F.when(is_reached, target).alias("target")))
@@ -240,4 +241,12 @@ def infer_links_from_bundles(consensus: DataFrame, domain: DataFrame, bundles: D
     # The block that reaches a target is the last one before which the counter is still below it.
     made_before = F.col("domain_height") - F.col("blocks_made")
     steps = counter.select(made_before.alias("target"), F.col("block_number").alias("consensus_block"))
-    return highest_below(wanted, steps, "target", "consensus_block").drop("target")
+    return highest_below(wanted, steps, "target", "consensus_block", spread_nulls_by="block_number").drop("target")
+
+
+def inferred_link_updates(consensus: DataFrame, domain: DataFrame, bundles: DataFrame) -> DataFrame:
+    """``infer_links_from_bundles`` as link updates, where the consensus block is stored. The height is their id."""
+    hashes = latest_rows(consensus).select(F.col("block_number").alias("consensus_block"), F.col("hash").alias(LINK))
+    return infer_links_from_bundles(consensus, domain, bundles).join(hashes, "consensus_block").select(
+        F.col("block_number").alias("update_id"), "block_number", LINK, F.current_timestamp().alias("resolved_at")
+    )

@@ -7,6 +7,8 @@ block of another tile are solved by pointer doubling, and their totals are fed b
 
 from __future__ import annotations
 
+from contextlib import closing
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics import schemas
 from ledger_metrics.operators.keyed import lookup
-from ledger_metrics.sources.files import materialize
+from ledger_metrics.sources.files import Relay, materialize
 
 TILE = ["chain", "band", "salt"]
 
@@ -74,12 +76,12 @@ def _add_totals(rows: DataFrame, givers: DataFrame, pointer: str, key: str) -> D
     return rows.join(gifts, ["chain", key], "left").withColumns(totals).select(rows.columns)
 
 
-def _fold_pieces(pieces: DataFrame) -> DataFrame:
+def _fold_pieces(pieces: DataFrame, relay: Relay) -> DataFrame:
     """Each pass doubles both the reach of a piece's totals and the distance to its ``ancestor``."""
     while not pieces.where(F.col("ancestor").isNotNull()).isEmpty():
         onward = pieces.select("chain", F.col("piece").alias("ancestor"), F.col("ancestor").alias("beyond"))
         jumped = lookup(_add_totals(pieces, pieces, "ancestor", "piece"), onward, ["chain", "ancestor"])
-        pieces = materialize(jumped.withColumn("ancestor", F.col("beyond")).drop("beyond"))
+        pieces = relay.hand_on(jumped.withColumn("ancestor", F.col("beyond")).drop("beyond"))
     return pieces
 
 
@@ -90,9 +92,12 @@ def descendant_totals(blocks: DataFrame, band_bits: int = 16, tile_rows: int = 2
     lies exactly one ``block_number`` above it.
     """
     alone = {"top": F.col("block_number"), "size": F.lit(1).cast("long")}
-    folded = materialize(_fold_tiles(_cut_into_tiles(blocks, band_bits, tile_rows).withColumns(alone)))
-    hanging = materialize(_hanging_pieces(folded, band_bits))
-    if not hanging.isEmpty():
-        unfolded = folded.drop("piece").withColumns(alone)
-        folded = materialize(_fold_tiles(_add_totals(unfolded, _fold_pieces(hanging), "parent_hash", "hash")))
+    tiles = Relay()
+    folded = tiles.hand_on(_fold_tiles(_cut_into_tiles(blocks, band_bits, tile_rows).withColumns(alone)))
+    with closing(Relay()) as pieces:
+        hanging = pieces.hand_on(_hanging_pieces(folded, band_bits))
+        if not hanging.isEmpty():
+            unfolded = folded.drop("piece").withColumns(alone)
+            fed = _add_totals(unfolded, _fold_pieces(hanging, pieces), "parent_hash", "hash")
+            folded = tiles.hand_on(_fold_tiles(fed))
     return folded.select(*blocks.columns, "top", "size")

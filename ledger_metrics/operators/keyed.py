@@ -18,7 +18,9 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Column | str)
     return rows.groupBy(*keys).agg(*values).select(rows.columns)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_nulls_by: str | None = None
+) -> DataFrame:
     """Add the other columns of ``table``, which has one row per key, to ``rows``.
 
     Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot keys of
@@ -27,7 +29,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     A table that is likely to be tiny is best materialized first. The planner then knows its size from
     the start, and ``rows`` are not shuffled while it is being found out.
+
+    A null key matches a null key. With ``spread_nulls_by`` it matches nothing, and such rows are dealt out by
+    that column instead of meeting in one task.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if spread_nulls_by:
+        lanes = (F.when(F.isnull(key), F.xxhash64(spread_nulls_by).bitwiseOR(2)).otherwise(0) for key in keys)
+        matches += [lane == F.isnull(other).cast("long") for lane, other in zip(lanes, renamed.values())]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

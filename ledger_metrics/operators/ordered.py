@@ -139,12 +139,14 @@ def trailing(
     return lent.where(F.col("_bucket") == home).drop("_bucket")
 
 
-def highest_below(rows: DataFrame, marks: DataFrame, position: str, value: str) -> DataFrame:
+def highest_below(
+    rows: DataFrame, marks: DataFrame, position: str, value: str, spread_nulls_by: str | None = None
+) -> DataFrame:
     """As-of lookup: add the greatest ``value`` among the ``marks`` at a strictly lower ``position``.
 
     The answer is a step function of the position. It is tabulated from the marks in pages of 64
     positions, each a bit set of the steps and a list of their values. The rows, usually far more than the
-    marks, only need an equi-join on their page.
+    marks, only need an equi-join on their page. For rows without a position, see ``lookup``.
     """
     at = F.col(position)
     page_starts = rows.select(bitsets.page_start(at).alias(position)).distinct()
@@ -158,6 +160,6 @@ def highest_below(rows: DataFrame, marks: DataFrame, position: str, value: str)
             F.sort_array(F.collect_list(F.struct(position, value)))[value].alias("_values"),
         )
     )
-    paged = lookup(rows.withColumn("_page", bitsets.page_start(at)), pages, ["_page"])
+    paged = lookup(rows.withColumn("_page", bitsets.page_start(at)), pages, ["_page"], "left", spread_nulls_by)
     answer = F.get("_values", bitsets.count_up_to(F.col("_steps"), at) - 1)
     return paged.select(*rows.columns, answer.alias(value))

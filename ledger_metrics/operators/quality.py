@@ -89,7 +89,7 @@ def spot_check_sample(consensus: DataFrame, block_slots: DataFrame, per_day: int
         "block_number", ((F.col("slot") - F.col("before")) * SLOT_MS).alias("expected_ms")
     )
     deltas = latest_rows(consensus).select("block_number", utc.day().alias("day"), F.col(DELTA).alias("delta_ms"))
-    eligible = materialize(deltas.join(waits, "block_number"))
+    eligible = deltas.join(waits, "block_number")
     lots = Window.partitionBy("day").orderBy(F.xxhash64(F.lit(seed), "block_number"), "block_number")
     drawn = eligible.withColumn("lot", F.row_number().over(lots)).where(F.col("lot") <= per_day)
     return drawn.join(eligible.groupBy("day").agg(F.count("*").alias("eligible")), "day").select(
@@ -130,12 +130,14 @@ def repair_rows(block_times: DataFrame, refetched: DataFrame) -> DataFrame:
     """Block-time rows for the holes that the ``block_facts`` of refetched blocks can fill.
 
     A stored row outranks a refetched block of its height. ``parent_source`` tells which kind gave
-    the predecessor.
+    the predecessor. Of the stored rows, only those at or just below a refetched height take part.
     """
     height = F.col("block_number")
     bounds = materialize(block_times.groupBy("chain").agg(F.min(height).alias("low"), F.max(height).alias("high")))
     inside = lookup(refetched, bounds, ["chain"]).where(height.between(F.col("low"), F.col("high")))
-    stored = block_times.select(*BLOCK_KEY, "hash", "timestamp_ms", "ingestion_ts_ms", F.lit("stored").alias("source"))
+    wanted = materialize(inside.select("chain", F.explode(F.array(height - 1, height)).alias("block_number")).distinct())
+    near = block_times.join(wanted, list(BLOCK_KEY), "left_semi")
+    stored = near.select(*BLOCK_KEY, "hash", "timestamp_ms", "ingestion_ts_ms", F.lit("stored").alias("source"))
     both = inside.select(*refetched.columns, F.lit("raw").alias("source")).unionByName(stored, allowMissingColumns=True)
     blocks = newest_per_key(both, BLOCK_KEY, F.struct(F.col("source") == "stored", "ingestion_ts_ms"))
     deltas = block_deltas(blocks, parent_source="source")

@@ -7,9 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.settings import Settings
-from ledger_metrics.sources.files import materialize
 
 FIRST_HEIGHT = 1
 
@@ -54,6 +52,9 @@ def fresh_start(confirmed_tip: int, settings: Settings) -> int:
 
 
 def confirmed_range(blocks: DataFrame, settings: Settings) -> DataFrame:
-    """Keep the blocks that lie at least their chain's confirmation depth below its tip."""
-    confirmed = F.col("block_number") <= F.col("tip") - confirmation_depth(settings)
-    return lookup(blocks, materialize(tips(blocks)), ["chain"]).where(confirmed).drop("tip")
+    """Keep the blocks that lie at least their chain's confirmation depth below its tip.
+
+    The tips, one per chain, reach the filter as a single map, so the blocks are not shuffled.
+    """
+    tip_of = tips(blocks).agg(F.map_from_entries(F.collect_list(F.struct("chain", "tip")))).scalar()
+    return blocks.where(F.col("block_number") <= tip_of[F.col("chain")] - confirmation_depth(settings))

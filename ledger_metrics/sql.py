@@ -6,7 +6,8 @@ from ledger_metrics.operators.distribution import PERCENTILES
 from ledger_metrics.sources.store import Store
 
 # Like ``operators.distribution.exact_summary``, this ranks the distinct deltas within buckets and adds
-# the rows of the buckets below, so that no task holds all of them.
+# the rows of the buckets below, so that no task holds all of them. The join is null-safe so that it adds
+# no filter to one use of ``counted``; both then share a single scan.
 SUMMARY_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(start_block BIGINT, end_block BIGINT)
 RETURNS TABLE (
@@ -26,8 +27,8 @@ WITH counted AS (
     FROM counted
     GROUP BY bucket
 ), ranked AS (
-    SELECT *, below + sum(weight) OVER (PARTITION BY bucket ORDER BY delta) AS rank
-    FROM counted JOIN buckets USING (bucket)
+    SELECT delta, weight, size, mean, below + sum(weight) OVER (PARTITION BY counted.bucket ORDER BY delta) AS rank
+    FROM counted JOIN buckets ON counted.bucket <=> buckets.bucket
 )
 SELECT coalesce(sum(weight), 0), {percentiles}, max(mean),
        sqrt(try_divide(sum(weight * power(delta - mean, 2)), sum(weight) - 1)), max(delta)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics import Settings, schemas, sql
-from ledger_metrics.operators import block_stats, blocks
+from ledger_metrics.jobs import reports
+from ledger_metrics.operators import block_stats, blocks, quality
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.plans.catalog import all_queries
+from ledger_metrics.sources import files
 from ledger_metrics.sources.tables import Tables
-from tests.builders import block_time, frame
-from tests.compare import session_conf
+from tests.builders import block, block_time, frame
+from tests.compare import session_conf, values_of
 
 QUERIES = all_queries()
 
@@ -72,7 +74,9 @@ def test_block_times_never_read_event_payloads(tables):
     assert "EqualTo(chain,consensus), GreaterThanOrEqual(block_number,5), LessThanOrEqual(block_number,9)" in plan
 
 
-@pytest.mark.parametrize("name", ["reorg_edges", "epoch_completions", "hourly_percentiles", "detect_offline"])
+@pytest.mark.parametrize(
+    "name", ["reorg_edges", "epoch_completions", "hourly_percentiles", "detect_offline", "domain_heights"]
+)
 def test_two_pass_operators_scan_their_table_once(spark, tables, name):
     assert plan_of(QUERIES[name](spark, tables.folder), run=True).count("FileScan") == 1
 
@@ -89,6 +93,39 @@ def test_bounds_of_the_sql_function_reach_the_scan(spark, tables):
     assert "GreaterThanOrEqual(block_number,7)" in plan_of(spark.sql("SELECT * FROM block_time_summary(7, NULL)"))
 
 
+def test_each_call_of_the_sql_function_scans_once(spark, tables):
+    assert plan_of(QUERIES["inspect_block_range"](spark, tables.folder), run=True).count("FileScan") == 4
+
+
+def test_a_set_of_reports_reads_each_event_once(spark, tables, store):
+    events, read = tables["stored_offline_events"], spark.sparkContext.accumulator(0)
+    counted = events.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), events.schema)
+    reports.write_reports(counted, store, reports.FULL_ANALYSIS).count()
+    assert read.value == events.count()
+
+
+def test_repair_orders_only_the_heights_near_refetched_blocks(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "block_deltas", lambda rows, **more: seen.append(rows) or blocks.block_deltas(rows, **more))
+    stored = frame(spark, schemas.BLOCK_TIMES, [block_time(height) for height in range(100) if height != 50])
+    quality.repair_rows(stored, blocks.block_facts(frame(spark, schemas.RAW_BLOCKS, [block(50)]), Settings()))
+    assert values_of(seen[0], "block_number") == [49, 50]
+
+
+@pytest.mark.parametrize("name", ["confirmed_range", "flag_rate", "domain_skip_distribution", "spot_check_sample"])
+def test_plain_analyses_need_no_work_folder(spark, tables, monkeypatch, name):
+    monkeypatch.delattr(files, "work_folder")
+    assert QUERIES[name](spark, tables.folder).count() > 0
+
+
+def test_null_keys_of_a_lookup_are_spread_and_match_nothing(spark):
+    rows = spark.range(3000).selectExpr("if(id = 0, 7, NULL) k", "id")
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(rows, frame(spark, "k int, v int", [(7, 1), (None, 2)]), ["k"], spread_nulls_by="id")
+        assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1500
+        assert values_of(joined.dropna(subset="v"), "id") == [0]
+
+
 def test_the_daily_sample_is_cut_down_before_the_shuffle(spark, tables):
     assert re.search(r"WindowGroupLimit .*20, Partial", plan_of(QUERIES["spot_check_sample"](spark, tables.folder)))
 
