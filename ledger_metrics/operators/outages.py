@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions import bitsets
 from ledger_metrics.operators.components import connected_components
 from ledger_metrics.operators.epochs import UNKNOWN_EPOCH
 from ledger_metrics.operators.keyed import lookup
+from ledger_metrics.operators.ordered import SPARSE, GroupTotal, Total, running
 from ledger_metrics.operators.stakes import EPOCH, SEAT
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources.files import materialize
 
 PAGE = ["domain_id", "page"]
+CAREER = ["operator_id", "domain_id"]
+SPELL = ["spell_start", "spell_end"]
 
 # Operators of one epoch that a single task compares with the others.
 TILE_OPERATORS = 1024
@@ -51,43 +54,75 @@ def _profiles(histories: DataFrame, min_shared: int) -> DataFrame:
     return lookup(operators, classes, ["digest", "loner"]).drop("digest", "loner")
 
 
-def _telling_outages(histories: DataFrame, delegates: DataFrame, min_shared: int) -> DataFrame:
-    """Each delegate's outages, less the ``min_shared - 1`` that it has in the most crowded epochs.
+def _placed_outages(histories: DataFrame, delegates: DataFrame) -> DataFrame:
+    """Each delegate's outages, with their epoch's ``crowd`` and the unbroken spell of service around them.
 
-    All operators rank the epochs alike, so two that share ``min_shared`` outages both keep the least
-    crowded of them. No tie is lost, yet a network-wide outage makes no candidates.
+    Only epochs with some outage can count for or against a tie, so a ``place`` numbers just those of a domain.
+    An outage is the ``nth`` of the ``career_outages`` that its operator has there.
     """
-    outages = lookup(histories.where(F.col("down") != 0), delegates, ["operator_id"], "inner").select(
-        "domain_id", F.explode(bitsets.members(F.col("down"), F.col("page"))).alias("epoch_index"), *delegates.columns
-    )
-    outages = materialize(lookup(outages, outages.groupBy(*EPOCH).agg(F.count("*").alias("crowd")), EPOCH))
-    # Spark applies this top-k in each task before the shuffle, so the window gets few rows per operator.
-    rank = F.row_number().over(Window.partitionBy("operator_id").orderBy(F.desc("crowd"), *EPOCH))
-    most_crowded = outages.select(*SEAT, rank.alias("rank")).where(F.col("rank") < min_shared)
-    return outages.join(most_crowded, SEAT, "left_anti")
+    epoch = F.explode(bitsets.members(F.col("served"), F.col("page"))).alias("epoch_index")
+    seats = lookup(histories, delegates, ["operator_id"], "inner").select(*delegates.columns, "domain_id", "down", epoch)
+    seats = seats.withColumn("down", (F.col("down").bitwiseAND(bitsets.bit(F.col("epoch_index"))) != 0).cast("int"))
+    crowds = seats.where(F.col("down") == 1).groupBy(*EPOCH).agg(F.count("*").alias("crowd"))
+    places = running(crowds, ["domain_id"], ["epoch_index"], SPARSE, place=Total(F.lit(1)))
+    placed = materialize(lookup(seats, places, EPOCH, "inner"))
+
+    folds = {"served": Total(F.lit(1)), "nth": Total("down"), "career_outages": GroupTotal("down")}
+    counted = running(placed, CAREER, ["place"], **folds).withColumn("spell", F.col("place") - F.col("served"))
+    spells = counted.groupBy(*CAREER, "spell").agg(F.min("place").alias("spell_start"), F.max("place").alias("spell_end"))
+    return materialize(lookup(counted.where(F.col("down") == 1), spells, [*CAREER, "spell"]))
+
+
+def _telling_outages(outages: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
+    """The outages that can be the least crowded one that a tied pair shares, each with a stretch around it.
+
+    Such a pair shares at most the ``heavier`` outages, those in epochs at least as crowded. That must reach
+    ``min_shared``, and it bounds how many outages one of the two can have while the other serves. The places
+    from ``stretch_start`` to ``stretch_end`` hold one outage more than that, so for one of the two, the other's
+    spell does not cover that stretch. An operator with too few outages has no stretch, and excludes nobody.
+    """
+    at_least_as_crowded = Window.partitionBy("operator_id").orderBy(F.desc("crowd"))
+    levels = outages.groupBy("operator_id", "crowd").count()
+    levels = levels.select("operator_id", "crowd", F.sum("count").over(at_least_as_crowded).alias("heavier"))
+    telling = lookup(outages, levels.where(F.col("heavier") >= min_shared), ["operator_id", "crowd"], "inner")
+
+    too_many = F.floor(F.try_divide(F.col("heavier") * (1 + min_overlap), F.lit(2 * min_overlap)) + 1e-9) + 1
+    centred = F.least(F.greatest(F.col("nth") - F.floor(too_many / 2), F.lit(1)), F.col("career_outages") - too_many + 1)
+    first = F.when(too_many <= F.col("career_outages"), centred)
+    telling = telling.where(F.col("crowd") > 1).withColumns({"first": first, "last": first + too_many - 1})
+    for nth, place in (("first", "stretch_start"), ("last", "stretch_end")):
+        ends = outages.select(*CAREER, F.col("nth").alias(nth), F.col("place").alias(place))
+        telling = lookup(telling, ends, [*CAREER, nth], spread_nulls_by="place")
+    return materialize(telling)
 
 
 def _candidates(telling: DataFrame) -> DataFrame:
-    """Pairs with a telling outage in common, the one with the shorter history first.
+    """Pairs with a telling outage in common, where one's spell leaves room for a tie; the shorter history first.
 
-    A crowded epoch is cut into tiles. The number of partitions is fixed because Spark would size them
-    by the join's input, which is far smaller than its output.
+    Operators first meet the distinct spells of their epoch, and then only the members of those that leave room.
+    A crowded epoch is cut into tiles for both steps. The number of partitions is fixed because Spark would size
+    them by a join's input, which can be far smaller than its output.
     """
-    tiles, key = F.ceil(F.col("crowd") / TILE_OPERATORS), [*EPOCH, "tile"]
     partitions = int(telling.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def side(name: str, tile: Column) -> DataFrame:
-        members = telling.select(*EPOCH, tile.alias("tile"), F.struct("pages", "operator_id", "twins").alias(name))
-        return members.repartition(partitions, *key)
+    def join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+        return left.repartition(partitions, *key).join(right.repartition(partitions, *key).hint("merge"), key)
+
+    tiles, member = F.ceil(F.col("crowd") / TILE_OPERATORS), F.struct("pages", "operator_id", "twins")
+    tile, cell = F.pmod(F.xxhash64("operator_id"), tiles), [*EPOCH, *SPELL, "other_tile"]
+    ones = telling.select(*EPOCH, "stretch_start", "stretch_end", tile.alias("tile"), member.alias("one"))
+    others = telling.select(*EPOCH, *SPELL, "crowd", tile.alias("other_tile"), member.alias("other"))
+    spells = others.drop("other").distinct().select(*cell, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
 
-    ones = side("one", F.pmod(F.xxhash64("operator_id"), tiles))
-    others = side("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    pairs = ones.join(others.hint("merge"), key).where(F.col("one") < F.col("other"))
+    covers = (F.col("spell_start") <= F.col("stretch_start")) & (F.col("spell_end") >= F.col("stretch_end"))
+    roomy = join(ones, spells, [*EPOCH, "tile"]).where(~F.coalesce(covers, F.lit(False)))
+    pairs = join(roomy, others, cell).where(F.col("one") != F.col("other"))
+    one, other = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(
-        "one.operator_id",
-        "one.twins",
-        F.col("other.operator_id").alias("partner_id"),
-        F.col("other.twins").alias("partner_twins"),
+        one["operator_id"].alias("operator_id"),
+        one["twins"].alias("twins"),
+        other["operator_id"].alias("partner_id"),
+        other["twins"].alias("partner_twins"),
     ).distinct()
 
 
@@ -121,7 +156,8 @@ def outage_groups(
     histories = materialize(_histories(events, operator_epochs))
     profiles = materialize(_profiles(histories, min_shared))
     delegates = profiles.where((F.col("operator_id") == F.col("delegate")) & (F.col("outages") >= min_shared))
-    telling = _telling_outages(histories, delegates.select("operator_id", "pages", "twins"), min_shared)
+    outages = _placed_outages(histories, delegates.select("operator_id", "pages", "twins"))
+    telling = _telling_outages(outages, min_shared, min_overlap)
     ties = materialize(_confirmed(_candidates(telling), histories, min_shared, min_overlap))
 
     ends = ties.select("operator_id", "partner_twins").union(ties.select("partner_id", "twins"))

@@ -90,3 +90,35 @@ def test_mass_outages_do_not_pair_everyone(spark):
     )
     sizes = outages.outage_groups(seats, seats).groupBy("ties", "group_size").count()
     assert sorted(rows_of(sizes)) == [(1, 2, 30_000), (29_999, 30_000, 30_000)]
+
+
+def test_five_mass_outages_among_different_histories_make_few_candidates(spark, monkeypatch):
+    """All 2,000 serve throughout. Each has four outages of its own, which its neighbour shares but for one."""
+    seats = spark.range(2000).selectExpr("0L domain_id", "id operator_id", "explode(sequence(1L, 405L)) epoch_index")
+    own = ", ".join(f"6 + {100 * n} + pmod(hash({n}, operator_id div {1 + (n > 0)}), 100)" for n in range(4))
+    counts, candidates = [], outages._candidates
+    monkeypatch.setattr(outages, "_candidates", lambda rows: counts.append(candidates(rows).count()) or candidates(rows))
+    groups = outages.outage_groups(seats.where(f"epoch_index <= 5 OR epoch_index IN ({own})"), seats)
+    assert groups.where("ties >= 1").count() == 2000
+    assert counts[0] < 2000 * 1999 / 2 / 20
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_ties_equal_brute_force_where_service_differs(spark, seed):
+    draw, histories = random.Random(seed), {}
+    for operator in range(150):
+        start, end = sorted(draw.choices([0, 0, 40, 40, *range(0, 40, 3)], k=2))
+        chances = [0.9 if epoch % 7 == 0 else 0.15 for epoch in range(start, end)]
+        marks = (" " if draw.random() < 0.02 else "x" if draw.random() < chance else "." for chance in chances)
+        histories[operator] = " " * start + "".join(marks)
+
+    def is_tied(one: str, other: str) -> bool:
+        both = [a + b for a, b in zip(one, other)]
+        return both.count("xx") >= max(3, both.count("x.") + both.count(".x"))
+
+    expected = {
+        operator: sum(is_tied(own, histories[other]) for other in histories if other != operator)
+        for operator, own in histories.items()
+        if "x" in own
+    }
+    assert {operator: row[1] for operator, row in groups_of(spark, histories).items()} == expected
