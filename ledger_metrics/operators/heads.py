@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics import schemas
-from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA
+from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA, stamp_rows
 from ledger_metrics.operators.forest import descendant_totals
 from ledger_metrics.operators.keyed import lookup, newest_per_key
-from ledger_metrics.operators.ordered import previous, running
-from ledger_metrics.operators.ranges import confirmation_depth
+from ledger_metrics.operators.ordered import SPARSE, previous, running
+from ledger_metrics.operators.ranges import FIRST_HEIGHT, confirmation_depth
 from ledger_metrics.settings import Settings
 
 SIBLINGS = ["chain", "parent_hash", "block_number"]
@@ -77,10 +77,32 @@ def settled_heads(heads: DataFrame, confirmed_blocks: DataFrame) -> DataFrame:
     )
 
 
+def settled_block_times(streamed: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """The one block-time row of each confirmed block, given as ``block_deltas``, and the ``dropped_rows`` beside it.
+
+    The last streamed row with the block's hash is ``confirmed``. Without one, the block's own delta has
+    ``replaced`` the streamed rows of an overturned branch, or is ``added`` where the stream skipped the height.
+    """
+    key, values = list(BLOCK_KEY), [name for name in schemas.BLOCK_TIMES.names if name not in BLOCK_KEY]
+    versions = streamed.groupBy(*key, "hash").agg(
+        F.max_by(F.struct(*values), "arrival_id").alias("streamed"), F.count("*").alias("rows")
+    )
+    heights = versions.groupBy(*key).agg(F.sum("rows").alias("streamed_rows"))
+    has_delta = F.col(DELTA).isNotNull() & (F.col("block_number") > FIRST_HEIGHT)
+    own = stamp_rows(confirmed).select(*key, "hash", F.when(has_delta, F.struct(*values)).alias("backfilled"))
+    met = own.join(heights, key, "left").join(versions, [*key, "hash"], "left")
+
+    is_kept, streamed_rows = F.col("streamed").isNotNull(), F.coalesce("streamed_rows", F.lit(0))
+    status = F.when(is_kept, "confirmed").when(streamed_rows > 0, "replaced").otherwise("added")
+    chosen = met.withColumn("row", F.coalesce("streamed", "backfilled")).where(F.col("row").isNotNull())
+    dropped = streamed_rows - is_kept.cast("long")
+    return chosen.select(*key, "row.*", status.alias("status"), dropped.alias("dropped_rows"))
+
+
 def with_forerunners(heads: DataFrame, *columns: str) -> DataFrame:
     """Add ``previous_<column>`` from the head that arrived just before on the same chain."""
     folds = {f"previous_{name}": previous(name) for name in columns}
-    return running(heads, ["chain"], ["arrival_id"], **folds)
+    return running(heads, ["chain"], ["arrival_id"], SPARSE, **folds)
 
 
 def head_deltas(heads: DataFrame) -> DataFrame:

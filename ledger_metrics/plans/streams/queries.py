@@ -1,15 +1,12 @@
 """Each query delivers a table in several batches, restarting the job in between, and returns its output."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_metrics.functions import utc
 from ledger_metrics.operators.blocks import DELTA
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.tables import Tables
 from ledger_metrics.streaming import heads, monitors
-from ledger_metrics.streaming.replay import StreamingJob, clock_setback_ms, replay
+from ledger_metrics.streaming.replay import StreamingJob, replay
 
 
 def _replayed(rows: DataFrame, order: str, job: StreamingJob) -> Store:
@@ -34,8 +31,7 @@ def stream_reorg_edges(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cross_chain_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Match domain heads to their consensus heads as both arrive, and give the latency between them."""
     feed = Tables(spark, folder)["head_feed"].drop("events")
-    job = partial(heads.stream_cross_chain_latency, clock_slack_ms=clock_setback_ms(feed) + utc.SECOND_MS)
-    return heads.read_latencies(_replayed(feed, "arrival_id", job))
+    return heads.read_latencies(_replayed(feed, "arrival_id", heads.stream_cross_chain_latency))
 
 
 def stream_offline_events(spark: SparkSession, folder: str) -> DataFrame:

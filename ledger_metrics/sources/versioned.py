@@ -1,4 +1,4 @@
-"""Replace and upsert on plain Parquet, without ever touching a file that is already there."""
+"""Replace, append and upsert on plain Parquet, without ever touching a file that is already there."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from ledger_metrics.operators.keyed import newest_per_key
 from ledger_metrics.sources import files
 
-VERSION_NAME = re.compile(r"(\d{9})-(full|changes)")
+VERSION_NAME = re.compile(r"(\d{9})-(full|changes|added)")
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class VersionedTable:
     """A table whose every write is a new subfolder: ``000000001-full``, ``000000002-changes``, ...
 
     A subfolder counts once Spark has marked it with ``_SUCCESS``, so readers see all of a write or
-    none of it. The table is its newest full version with the later changes applied by ``keys``.
+    none of it. The table is its newest full version with the later rows added, or applied by ``keys``.
     There must be one writer at a time.
     """
 
@@ -35,6 +35,10 @@ class VersionedTable:
         """Make ``rows`` the content of the table, and return them as written."""
         return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full"))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table lacks. A table that is only appended to is read without a shuffle."""
+        self._write(rows, "added")
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite rows by key. The cost is that of the changes, but for a periodic merge."""
         if not self.keys:
@@ -43,16 +47,20 @@ class VersionedTable:
         if len(self._live_versions()) > self.max_pending_changes:
             self.replace(self.read(rows.schema))
 
+    def exists(self) -> bool:
+        return bool(self._live_versions())
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. With a ``schema``, a table that was never written is empty."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        versions = [reader.parquet(f"{self.folder}/{name}") for name in self._live_versions()]
-        if not versions:
+        folders = [f"{self.folder}/{name}" for name in self._live_versions()]
+        if not folders:
             if schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.folder}")
             return files.no_rows(self.spark, schema)
-        if len(versions) == 1:
-            return versions[0]
+        if not any(folder.endswith("changes") for folder in folders[1:]):
+            return reader.parquet(*folders)
+        versions = [reader.parquet(folder) for folder in folders]
         numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
         merged = newest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, "_version")
         return merged.select(versions[0].columns)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,11 +14,12 @@ from ledger_metrics.functions import payloads, utc
 from ledger_metrics.operators import blocks, heads
 from ledger_metrics.operators.keyed import newest_per_key
 from ledger_metrics.schemas import LONG, TEXT
-from ledger_metrics.session import cached
+from ledger_metrics.session import cached, concurrently
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
 from ledger_metrics.streaming import runner
+from ledger_metrics.streaming.log import RangeLog
 
 # The arrival id that puts a remembered head before every head of the next batch.
 BEFORE_ALL = -(2**63)
@@ -27,6 +29,10 @@ ALERTS = schemas.struct(
     arrival_id=LONG, chain=TEXT, block_number=LONG, hash=TEXT, previous_hash=TEXT, step=LONG, kind=TEXT
 )
 
+# Announcements are logged in stretches of 2^36 microseconds, or 19 hours.
+ANNOUNCEMENTS_FOLDER = "announcements"
+STRETCH_BITS = 36
+
 LATENCIES_FOLDER = "cross_chain_latencies"
 LATENCIES = schemas.struct(
     domain_arrival_id=LONG,
@@ -45,20 +51,20 @@ def _follow(
 
     State keyed by chain would send a chain's whole batch through one task. The last heads are kept in
     a small table beside the checkpoint instead, so that a batch of any size is ordered in parallel.
-    They are saved after the output: a batch that is replayed has either the right forerunners or
-    nothing left to write. Only the first batch after a start can be a replay.
+    Each batch saves its own and reads only those of the batch before it, so a replay finds the same
+    forerunners. Only the first batch after a start can be a replay.
     """
-    last_heads = store.table(f"{runner.checkpoint_name(job)}/last_heads")
     may_be_replay = True
 
     def process(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_be_replay
-        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))) as arrived:
-            remembered = last_heads.read(arrived.schema)
-            forerunners = remembered.where(F.col("batch_id") < batch_id).withColumn("arrival_id", F.lit(BEFORE_ALL))
-            emit(arrived.unionByName(forerunners), may_be_replay)
-            sequence = F.struct("batch_id", "arrival_id")
-            last_heads.replace(newest_per_key(arrived.unionByName(remembered), ["chain"], sequence))
+        before, after = (store.table(f"{runner.checkpoint_name(job)}/last_heads/{n}") for n in (batch_id - 1, batch_id))
+        if batch_id and not before.exists():
+            raise FileNotFoundError(f"the checkpoint lacks {before.folder}")
+        with cached(batch):
+            known = batch.unionByName(before.read(batch.schema).withColumn("arrival_id", F.lit(BEFORE_ALL)))
+            save = partial(after.replace, newest_per_key(known, ["chain"], "arrival_id"))
+            concurrently(batch.sparkSession, [partial(emit, known, may_be_replay), save])
         may_be_replay = False
 
     return runner.start(feed.writeStream.foreachBatch(process), store, job, drain)
@@ -101,38 +107,55 @@ def read_latencies(store: Store) -> DataFrame:
     return files.read_rows(store.spark, store.path(LATENCIES_FOLDER), LATENCIES)
 
 
-def stream_cross_chain_latency(
-    head_feed: DataFrame,
-    store: Store,
-    drain: bool = False,
-    max_wait_ms: int = 10 * utc.MINUTE_MS,
-    clock_slack_ms: int = utc.HOUR_MS,
-) -> StreamingQuery:
-    """Append to ``cross_chain_latencies`` each domain head and its consensus head, whichever comes first.
-
-    The two must be received within ``max_wait_ms`` of each other. A head is forgotten once that has
-    passed, plus ``clock_slack_ms``, which must exceed any step back of the listener's clock.
-    """
-    check_whole(max_wait_ms=max_wait_ms, clock_slack_ms=clock_slack_ms)
-
-    def side(chain: str, name: str, key: Column) -> DataFrame:
-        announced = blocks.of_chain(head_feed, chain).select(
-            key.alias("link"), "arrival_id", "received_at", "block_number", "timestamp_ms"
-        )
-        return announced.withWatermark("received_at", f"{clock_slack_ms} milliseconds").alias(name)
-
-    domain = side(store.settings.domain_chain, "domain", payloads.consensus_link())
-    consensus = side(store.settings.consensus_chain, "consensus", F.col("hash"))
-    wait = F.expr(f"INTERVAL {max_wait_ms} MILLISECONDS")
-    source_received = F.col("consensus.received_at")
-    in_time = F.col("domain.received_at").between(source_received - wait, source_received + wait)
-    pairs = domain.join(consensus, (F.col("domain.link") == F.col("consensus.link")) & in_time).select(
+def _pairs(known: DataFrame, batch_id: int, wait_us: int) -> DataFrame:
+    """The pairs that this batch completes. Heads meet by link and period, so a link that keeps coming up is spread."""
+    received, period_bits = F.col("received_us"), wait_us.bit_length() + 2
+    periods = F.sequence(F.shiftright(received - wait_us, period_bits), F.shiftright(received + wait_us, period_bits))
+    domain = known.where("is_domain").withColumn("period", F.explode(periods)).alias("domain")
+    consensus = known.where("NOT is_domain").withColumn("period", F.shiftright(received, period_bits)).alias("consensus")
+    lag = F.col("domain.received_us") - F.col("consensus.received_us")
+    is_new = F.greatest("domain.batch_id", "consensus.batch_id") == batch_id
+    return domain.join(consensus, ["link", "period"]).where(is_new & (F.abs(lag) <= wait_us)).select(
         F.col("domain.arrival_id").alias("domain_arrival_id"),
         F.col("consensus.arrival_id").alias("consensus_arrival_id"),
         F.col("domain.block_number").alias("domain_block"),
         F.col("consensus.block_number").alias("consensus_block"),
         (F.col("domain.timestamp_ms") - F.col("consensus.timestamp_ms")).alias("latency_ms"),
-        (F.unix_micros("domain.received_at") - F.unix_micros(source_received)).alias("arrival_lag_us"),
+        lag.alias("arrival_lag_us"),
     )
-    writer = pairs.writeStream.format("parquet").option("path", store.path(LATENCIES_FOLDER))
-    return runner.start(writer, store, LATENCIES_FOLDER, drain)
+
+
+def stream_cross_chain_latency(
+    head_feed: DataFrame, store: Store, drain: bool = False, max_wait_ms: int = 10 * utc.MINUTE_MS
+) -> StreamingQuery:
+    """Append to ``cross_chain_latencies`` each domain head and its consensus head, whichever comes first.
+
+    The two must be received within ``max_wait_ms`` of each other. The listener's clock may step back by any
+    amount, so no watermark can tell when a head may be forgotten. Heads go to a log in ``announcements``
+    instead, and each batch meets the logged ones around its own times.
+    """
+    check_whole(max_wait_ms=max_wait_ms)
+    log, may_be_replay = RangeLog(store, ANNOUNCEMENTS_FOLDER, "received_us", STRETCH_BITS), True
+    is_domain = F.col("chain") == store.settings.domain_chain
+    announced = head_feed.where(F.col("chain").isin(*store.settings.chains)).select(
+        is_domain.alias("is_domain"),
+        F.when(is_domain, payloads.consensus_link()).otherwise(F.col("hash")).alias("link"),
+        F.unix_micros("received_at").alias("received_us"),
+        "arrival_id",
+        "block_number",
+        "timestamp_ms",
+    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_be_replay
+        with cached(batch.dropna(subset="link").withColumn("batch_id", F.lit(batch_id).cast(LONG))) as arrived:
+            # A batch that was replayed is in the log twice.
+            earlier = log.around(arrived, 1000 * max_wait_ms).where(F.col("batch_id") < batch_id).distinct()
+            pairs = _pairs(arrived.unionByName(earlier), batch_id, 1000 * max_wait_ms)
+            if may_be_replay:
+                pairs = pairs.join(read_latencies(store), LATENCIES.names[:2], "left_anti")
+            files.append_rows(pairs, store.path(LATENCIES_FOLDER), [], "domain_block", store.settings.rows_per_file)
+            log.append(arrived)
+        may_be_replay = False
+
+    return runner.start(announced.writeStream.foreachBatch(process), store, LATENCIES_FOLDER, drain)

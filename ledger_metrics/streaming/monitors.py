@@ -13,16 +13,15 @@ from ledger_metrics.operators.bundles import BUNDLE_KEY, equivocations
 from ledger_metrics.operators.distribution import approximate_percentiles
 from ledger_metrics.operators.offline import EVENT_IDENTITY
 from ledger_metrics.session import cached
-from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.versioned import VersionedTable
 from ledger_metrics.streaming import runner
+from ledger_metrics.streaming.log import RangeLog
 
 CLAIMS_FOLDER = "slot_claims"
 
-# A stretch is 2^18 slots, or three days. A batch that touches more than this many has the whole log audited.
+# A stretch is 2^18 slots, or three days.
 STRETCH_BITS = 18
-MAX_NAMED_STRETCHES = 10_000
 
 
 def window_metrics_table(store: Store) -> VersionedTable:
@@ -81,27 +80,20 @@ def stream_operator_totals(offline_events: DataFrame, store: Store, drain: bool
     return runner.start_upserts(totals, store, operator_totals_table(store), drain)
 
 
-def _claims_near(batch: DataFrame, log: str) -> DataFrame:
-    """All logged claims in the stretches that the batch touches."""
-    touched = batch.select("stretch").distinct().take(MAX_NAMED_STRETCHES + 1)
-    if not touched:
-        return batch
-    folders = [log] if len(touched) > MAX_NAMED_STRETCHES else [f"{log}/stretch={row.stretch}" for row in touched]
-    return batch.sparkSession.read.schema(batch.schema).parquet(*folders)
-
-
 def stream_equivocations(bundles: DataFrame, store: Store, drain: bool = False) -> StreamingQuery:
     """Keep ``equivocations`` up to date: the slots that an operator used for more than one bundle.
 
     Every bundle must be remembered for ever, which a columnar log does far more cheaply than a state
-    store. Each batch is appended to ``slot_claims``, in folders by stretch of slots, and the stretches
-    that it touched are audited again. Repeats count once, so a replayed batch changes nothing.
+    store. Each batch is appended to ``slot_claims``. Only its own range of slots is read back, and only its own
+    operators' slots are audited and upserted. Repeats count once, so a replayed batch changes nothing.
     """
-    log = store.path(CLAIMS_FOLDER)
-    claims = bundles.select(*BUNDLE_KEY, "operator_id", "slot", F.shiftright("slot", STRETCH_BITS).alias("stretch"))
+    log = RangeLog(store, CLAIMS_FOLDER, "slot", STRETCH_BITS)
+    claims = bundles.select(*BUNDLE_KEY, "operator_id", "slot")
 
     def process(batch: DataFrame, _: int) -> None:
-        files.append_rows(batch, log, ["stretch"], "slot", store.settings.rows_per_file)
-        equivocations_table(store).upsert(equivocations(_claims_near(batch, log)))
+        log.append(batch)
+        with cached(equivocations(log.around(batch).join(batch, ["operator_id", "slot"], "left_semi"))) as findings:
+            if findings.count() or not equivocations_table(store).exists():
+                equivocations_table(store).upsert(findings)
 
     return runner.start(claims.writeStream.foreachBatch(process), store, "equivocations", drain)

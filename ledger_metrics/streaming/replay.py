@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_metrics.operators.ordered import Highest, running
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
@@ -32,10 +31,3 @@ def replay(rows: DataFrame, order: str, job: StreamingJob, store: Store, deliver
             part = part if up_to is None else part.where(F.col(order) <= up_to)
             part.write.mode("append").parquet(inbox)
             job(read_feed(store.spark, inbox, rows.schema), store, True).awaitTermination()
-
-
-def clock_setback_ms(head_feed: DataFrame) -> int:
-    """The furthest that a head's ``received_at`` lies behind that of any head that arrived before it."""
-    clocks = head_feed.select("arrival_id", F.unix_millis("received_at").alias("clock"))
-    seen = running(clocks, [], ["arrival_id"], latest=Highest("clock"))
-    return seen.agg(F.max(F.col("latest") - F.col("clock"))).first()[0] or 0

@@ -33,9 +33,6 @@ def _preferred_conf(store: Store) -> dict[str, str]:
         # No job's output waits for a watermark, so a batch without data would only cost time.
         _CONF + "noDataMicroBatches.enabled": "false",
     }
-    if store.spark.conf.get(STATE_PROVIDER, ROCKSDB) == ROCKSDB:
-        # One state store per partition of a join, instead of four.
-        conf[_CONF + "join.stateFormatVersion"] = "3"
     if files.is_mounted(store.spark, store.root):
         # On such a folder the default manager starts several processes for every rename.
         conf[_CONF + "checkpointFileManagerClass"] = _CLASSES + "checkpointing.FileSystemBasedCheckpointFileManager"

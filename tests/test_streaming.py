@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from ledger_metrics import Store, schemas
 from ledger_metrics.jobs.backfill import backfill_offline_events
+from ledger_metrics.sources import files
 from ledger_metrics.sources.versioned import VersionedTable
 from ledger_metrics.streaming import heads, monitors
+from ledger_metrics.streaming.log import RangeLog
 from ledger_metrics.streaming.runner import STATE_PROVIDER, read_feed
 from tests import builders as build
 from tests.builders import block, block_time, bundle, completion, flag, frame, head, offline_event
@@ -35,9 +37,9 @@ class Feed:
     def deliver(self, *batches: list[dict]) -> None:
         self.start(*batches).awaitTermination()
 
-    def deliver_and_crash(self, rows: list[dict], method: str, after: bool) -> None:
-        """Let the batch die just before or after its call of a ``VersionedTable`` method."""
-        original = getattr(VersionedTable, method)
+    def deliver_and_crash(self, rows: list[dict], method: str, after: bool, owner: type = VersionedTable) -> None:
+        """Let the batch die just before or after its call of a method."""
+        original = getattr(owner, method)
 
         def dying(*args):
             if after:
@@ -45,7 +47,7 @@ class Feed:
             raise RuntimeError("killed")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-            patch.setattr(VersionedTable, method, dying)
+            patch.setattr(owner, method, dying)
             self.deliver(rows)
 
 
@@ -84,10 +86,11 @@ def test_a_following_stream_closes_files_by_time_and_by_rows(spark, store):
     assert spark.conf.get(STATE_PROVIDER, None) is None
 
 
-def test_heads_pair_across_restarts_and_state_expires(store):
-    def domain_head(arrival, source):
-        return head(arrival, arrival, "domain", digest_logs=[build.link_log(f"C{source}")])
+def domain_head(arrival, source, **columns):
+    return head(arrival, arrival, "domain", digest_logs=[build.link_log(f"C{source}")], **columns)
 
+
+def test_heads_pair_across_restarts_and_nothing_is_held_as_state(store):
     feed = Feed(store, schemas.HEAD_FEED, heads.stream_cross_chain_latency)
     feed.deliver([head(1, 10), domain_head(2, 11)])
     feed.deliver([head(3, 11), domain_head(601, 10), domain_head(602, 10)])
@@ -96,7 +99,33 @@ def test_heads_pair_across_restarts_and_state_expires(store):
 
     pairs = sorted(rows_of(heads.read_latencies(store), "domain_arrival_id", "consensus_arrival_id", "arrival_lag_us"))
     assert pairs == [(2, 3, -1_000_000), (601, 1, 600_000_000), (9001, 9000, 1_000_000)]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    assert not query.lastProgress["stateOperators"]
+
+
+@pytest.mark.parametrize("batch_size", [6, 2, 1])
+def test_pairs_do_not_depend_on_the_batches_when_the_clock_steps_back(store, batch_size):
+    early, late = ({"received_at": build.wall_clock(build.T0 + days * build.DAY_MS)} for days in (0, 30))
+    rows = [head(1, 10, **early), head(2, 11, **late), domain_head(3, 11, **late)]
+    rows += [head(4, 12, **early), domain_head(5, 12, **early), domain_head(6, 10, **early)]
+    batches = (rows[first : first + batch_size] for first in range(0, 6, batch_size))
+    Feed(store, schemas.HEAD_FEED, heads.stream_cross_chain_latency).deliver(*batches)
+    assert sorted(rows_of(heads.read_latencies(store), *heads.LATENCIES.names[:2])) == [(3, 2), (5, 4), (6, 1)]
+
+
+@pytest.mark.parametrize("after_logging", [False, True])
+def test_pairs_survive_a_crash(store, after_logging):
+    feed = Feed(store, schemas.HEAD_FEED, heads.stream_cross_chain_latency)
+    feed.deliver([head(1, 10)])
+    feed.deliver_and_crash([domain_head(2, 10), head(3, 11)], "append", after_logging, RangeLog)
+    feed.deliver([domain_head(4, 11)])
+    assert sorted(rows_of(heads.read_latencies(store), *heads.LATENCIES.names[:2])) == [(2, 1), (4, 3)]
+
+
+def test_last_heads_are_found_without_listing_the_history(store, monkeypatch):
+    sizes, entries = [], files.entries
+    monkeypatch.setattr(files, "entries", lambda *place: sizes.append(len(entries(*place))) or entries(*place))
+    Feed(store, schemas.HEAD_FEED, heads.stream_reorg_edges).deliver(*([head(n, n)] for n in range(4)))
+    assert max(sizes) == 1
 
 
 def test_offline_events_that_were_backfilled_or_delivered_before_add_nothing(spark, store):
@@ -143,3 +172,11 @@ def test_equivocations_are_found_across_batches(store):
     feed.deliver_and_crash([bundle(9, 0, 7, 100), bundle(5, 2, 7, 100)], "upsert", after=False)
     feed.deliver()
     assert rows_of(monitors.equivocations_table(store).read()) == [(7, 100, 4, 1, 9, True)]
+
+
+def test_an_unrelated_batch_upserts_no_finding(store):
+    feed = Feed(store, schemas.BUNDLES, monitors.stream_equivocations)
+    feed.deliver([bundle(5, 0, 7, 100), bundle(6, 0, 7, 100)])
+    before = build.data_files(monitors.equivocations_table(store).folder)
+    feed.deliver([bundle(7, 0, 7, 99), bundle(7, 1, 8, 100), bundle(7, 2, 7, 101)])
+    assert build.data_files(monitors.equivocations_table(store).folder) == before
