@@ -1,14 +1,37 @@
--- Each event with its place on the four severity scales: the label after the bounds that it reaches.
-SELECT *,
-    ['0-10% shortfall', '10-25% shortfall', '25-50% shortfall', '50-75% shortfall', '75%+ shortfall']
-        [1 + len([b FOR b IN [10, 25, 50, 75] IF shortfall_pct >= b])] AS severity_bucket,
-    ['0 bundles (offline)', '< 10% shortfall', '10-25% shortfall', '25-50% shortfall', '50%+ shortfall']
-        [if(submitted_bundles = 0, 1, 2 + len([b FOR b IN [10, 25, 50] IF shortfall_pct >= b]))] AS severity,
-    ['0 bundles (completely offline)', '< 25% of expected', '25-50% of expected', '50-75% of expected',
-        '75%+ of expected (marginal miss)']
-        [if(submitted_bundles = 0, 1, 2 + len([q FOR q IN [1, 2, 3] IF 4 * submitted_bundles >= q * expected_bundles]))]
-        AS production_bucket,
-    ['marginal (1-2 bundles)', 'moderate (3-5 bundles)', 'significant (6-10 bundles)', 'severe (10+ bundles)']
-        [1 + len([b FOR b IN [2, 5, 10] IF shortfall > b])] AS miss_category,
+-- Each event with its band on the four severity scales: the lowest one whose upper bound it stays within.
+WITH bands(scale, label, bound) AS (
+    VALUES
+        ('shortfall', '0-10% shortfall', 10),
+        ('shortfall', '10-25% shortfall', 25),
+        ('shortfall', '25-50% shortfall', 50),
+        ('shortfall', '50-75% shortfall', 75),
+        ('shortfall', '75%+ shortfall', NULL),
+        ('severity', '< 10% shortfall', 10),
+        ('severity', '10-25% shortfall', 25),
+        ('severity', '25-50% shortfall', 50),
+        ('severity', '50%+ shortfall', NULL),
+        ('production', '< 25% of expected', 0.25),
+        ('production', '25-50% of expected', 0.5),
+        ('production', '50-75% of expected', 0.75),
+        ('production', '75%+ of expected (marginal miss)', NULL),
+        ('miss', 'marginal (1-2 bundles)', 2),
+        ('miss', 'moderate (3-5 bundles)', 5),
+        ('miss', 'significant (6-10 bundles)', 10),
+        ('miss', 'severe (10+ bundles)', NULL)
+)
+SELECT events.*, severity_bucket, miss_category,
+    if(submitted_bundles = 0, '0 bundles (offline)', severity_band) AS severity,
+    if(submitted_bundles = 0, '0 bundles (completely offline)', production_band) AS production_bucket,
     count(*) OVER () AS all_events
-FROM stored_offline_events
+FROM stored_offline_events AS events, LATERAL (
+    SELECT first(label ORDER BY bound) FILTER (scale = 'shortfall') AS severity_bucket,
+        first(label ORDER BY bound) FILTER (scale = 'severity') AS severity_band,
+        first(label ORDER BY bound) FILTER (scale = 'production') AS production_band,
+        first(label ORDER BY bound) FILTER (scale = 'miss') AS miss_category
+    FROM bands
+    WHERE bound IS NULL OR CASE scale
+        WHEN 'production' THEN submitted_bundles < bound * expected_bundles
+        WHEN 'miss' THEN shortfall <= bound
+        ELSE shortfall_pct < bound
+    END
+)
