@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_metrics import schemas, sql
-from ledger_metrics.jobs import backfill, dump, fetch, maintenance, reports
+from ledger_metrics.jobs import backfill, dump, fetch, maintenance, reports, settle
 from ledger_metrics.operators import block_stats, cross_chain, quality
 from ledger_metrics.plans.catalog import all_queries
 from ledger_metrics.session import build_session
@@ -45,7 +45,7 @@ def setting(text: str) -> tuple[str, str]:
 
 
 OPTIONS = {
-    "--blocks": {"help": "folder of decoded blocks (default: those fetched into the data folder)"},
+    "--blocks": {"help": "folder of decoded blocks (default: those loaded or fetched into the data folder)"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "format of the blocks"},
     "--chain": {"help": "default: the consensus chain"},
     "--start": {"type": int, "help": "first height"},
@@ -61,6 +61,7 @@ OPTIONS = {
     "--after": {"type": instant, "required": True, "help": "start of the window, excluded"},
     "--until": {"type": instant, "required": True, "help": "end of the window, included"},
     "--brief": {"action": "store_true", "help": "the short briefing instead of the full analysis"},
+    "--from-bundles": {"action": "store_true", "help": "the input holds bundles, from which links are inferred"},
     "--drain": {"action": "store_true", "help": "stop once caught up"},
     "job": {"choices": list(STREAMS)},
     "statement": {"help": "may use block_times, offline_operators and block_time_summary(start, end)"},
@@ -82,7 +83,11 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _blocks(store: Store, args: Namespace) -> DataFrame:
-    return read_raw_blocks(store.spark, args.blocks, args.format) if args.blocks else fetch.read_fetched_blocks(store)
+    if args.blocks:
+        return read_raw_blocks(store.spark, args.blocks, args.format)
+    if dump.read_loaded_blocks(store).isEmpty() and fetch.read_fetched_blocks(store).isEmpty():
+        raise ValueError(f"{store.root} holds no blocks: load or fetch some, or name them with --blocks")
+    return dump.read_all_blocks(store)
 
 
 def _chain(store: Store, args: Namespace) -> str:
@@ -132,6 +137,13 @@ def _stream(store: Store, args: Namespace) -> None:
     job(runner.read_feed(store.spark, args.input, schema), store, args.drain).awaitTermination()
 
 
+@command("settle", "--input", "--blocks", "--format")
+def _settle(store: Store, args: Namespace) -> object:
+    """Append the confirmed block times of a stream, whose data folder is the input."""
+    settled = settle.settle_block_times(_blocks(store, args), Store(store.spark, args.input), store)
+    return settled.groupBy("chain", "status").count()
+
+
 @command("inspect", "--chain", "--start", "--end", "--exact")
 def _inspect(store: Store, args: Namespace) -> object:
     """Summarize a chain's block times between two heights."""
@@ -178,9 +190,12 @@ def _compact(store: Store, args: Namespace) -> object:
     return maintenance.compact_offline_events(store.read_offline_events(), target)
 
 
-@command("reconcile", "--input")
+@command("reconcile", "--input", "--from-bundles")
 def _reconcile(store: Store, args: Namespace) -> object:
     """Merge a folder of links that were resolved later into the domain rows."""
+    if args.from_bundles:
+        bundles = store.spark.read.schema(schemas.BUNDLES).parquet(args.input)
+        return maintenance.reconcile_from_bundles(bundles, store).groupBy("status").count()
     updates = store.spark.read.schema(schemas.LINK_UPDATES).parquet(args.input)
     domain = store.read_block_times(store.settings.domain_chain)
     return maintenance.reconcile_links(domain, updates, store).groupBy("status").count()

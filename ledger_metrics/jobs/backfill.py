@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_metrics import schemas
 from ledger_metrics.functions import payloads
 from ledger_metrics.jobs.journal import Journal
 from ledger_metrics.operators import blocks, epochs, ranges
@@ -18,12 +20,16 @@ from ledger_metrics.operators.ordered import BUCKET_BITS
 from ledger_metrics.operators.ranges import FIRST_HEIGHT, NO_HEIGHTS, HeightRange
 from ledger_metrics.session import cached, concurrently
 from ledger_metrics.settings import Settings, check_integer, check_whole
-from ledger_metrics.sources.store import Store
+from ledger_metrics.sources.store import RESOLVED_LINKS, Store
 
 logger = logging.getLogger(__name__)
 
 ISSUES_TABLE = "backfill_issues"
 ISSUES = ("no_time", "gap", "parent_mismatch", "unresolved_link")
+ISSUE_ROWS = schemas.struct(chain=schemas.TEXT, block_number=schemas.LONG, hash=schemas.TEXT, issue=schemas.TEXT)
+
+# A long range is worked through in legs, which bounds what is cached and what a killed job must redo.
+LEG_HEIGHTS_PER_CORE = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -152,29 +158,27 @@ def _append_missing(rows: DataFrame, store: Store, chain: str, heights: HeightRa
         store.append_chain(missing, chain)
 
 
-def backfill_block_times(
-    raw_blocks: DataFrame, store: Store, chain: str, request: RangeRequest = RangeRequest()
-) -> BlockTimesRun:
-    """Append a chain's block times to the store, leaving out the rows that it already holds.
+def read_issues(store: Store, chain: str) -> DataFrame:
+    """The blocks that any backfill of the chain skipped, and the stored ones whose link is still unresolved."""
+    issues = store.table(f"{ISSUES_TABLE}/{chain}").read(ISSUE_ROWS)
+    resolved = store.resolved_links.read(RESOLVED_LINKS).withColumn("issue", F.lit("unresolved_link"))
+    return issues.join(resolved, ["block_number", "issue"], "left_anti").select(ISSUE_ROWS.names)
 
-    The run's skipped blocks and unresolved links are listed in the table ``backfill_issues/<chain>``.
-    """
-    heights = plan_block_times(raw_blocks, store, chain, request)
-    if heights.start >= heights.end:
-        logger.info("%s: nothing to backfill", chain)
-        return BlockTimesRun(heights)
 
+def _backfill_leg(raw_blocks: DataFrame, store: Store, chain: str, heights: HeightRange) -> dict[str, int]:
     facts = blocks.block_facts(of_chain(raw_blocks, chain).where(heights.covers()), store.settings)
     is_unresolved = F.lit(chain == store.settings.domain_chain) & F.col("consensus_block_hash").isNull()
+    is_judged = F.col("block_number").between(heights.start + 1, heights.end)
     deltas = (
         blocks.block_deltas(facts.distinct(), _stretch_bits(heights, store))
-        .where(F.col("block_number") > heights.start)
+        .where(is_judged)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )
-    with _chain_journal(store, chain).covering(heights), cached(deltas):
+    with cached(deltas):
         issue_counts = (F.count_if(F.col("issue") == issue).alias(issue) for issue in ISSUES)
-        run = BlockTimesRun(heights, **deltas.agg(F.count(DELTA).alias("rows"), *issue_counts).first().asDict())
-        issues = deltas.where(F.col("issue").isNotNull()).select(*BLOCK_KEY, "hash", "issue").hint("rebalance")
+        counts = deltas.agg(F.count(DELTA).alias("rows"), *issue_counts).first().asDict()
+        found = deltas.where(F.col("issue").isNotNull()).select(ISSUE_ROWS.names)
+        issues = read_issues(store, chain).where(~is_judged).unionByName(found).hint("rebalance")
         concurrently(
             store.spark,
             [
@@ -182,6 +186,29 @@ def backfill_block_times(
                 partial(store.table(f"{ISSUES_TABLE}/{chain}").replace, issues),
             ],
         )
+    return counts
+
+
+def backfill_block_times(
+    raw_blocks: DataFrame, store: Store, chain: str, request: RangeRequest = RangeRequest()
+) -> BlockTimesRun:
+    """Append a chain's block times to the store, leaving out the rows that it already holds.
+
+    Skipped blocks and unresolved links are listed in the table ``backfill_issues/<chain>``, where a run
+    replaces only the entries of its own range.
+    """
+    heights = plan_block_times(raw_blocks, store, chain, request)
+    if heights.start >= heights.end:
+        logger.info("%s: nothing to backfill", chain)
+        return BlockTimesRun(heights)
+
+    counts, step = Counter(), LEG_HEIGHTS_PER_CORE * store.spark.sparkContext.defaultParallelism
+    with _chain_journal(store, chain).covering(heights) as done_up_to:
+        for start in range(heights.start, heights.end, step):
+            leg = HeightRange(start, min(start + step, heights.end))
+            counts.update(_backfill_leg(raw_blocks, store, chain, leg))
+            done_up_to(leg.end)
+    run = BlockTimesRun(heights, **counts)
     logger.info("%s: %s", chain, run)
     return run
 

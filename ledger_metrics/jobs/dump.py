@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics import schemas
+from ledger_metrics.jobs.fetch import read_fetched_blocks
 from ledger_metrics.operators.blocks import BLOCK_KEY
 from ledger_metrics.operators.keyed import lookup
-from ledger_metrics.session import concurrently
+from ledger_metrics.session import concurrently, configured
 from ledger_metrics.sources import dumps
 from ledger_metrics.sources.files import materialize
 from ledger_metrics.sources.store import Store
@@ -19,15 +20,43 @@ BLOCKS_TABLE = "raw_blocks"
 QUARANTINE_TABLE = "quarantined_lines"
 
 
+def read_loaded_blocks(store: Store) -> DataFrame:
+    return store.table(BLOCKS_TABLE).read(schemas.RAW_BLOCKS)
+
+
+def _not_loaded(blocks: DataFrame, store: Store) -> DataFrame:
+    """Overlaps are found from the keys alone, so blocks are shuffled only if very many were loaded before."""
+    if not store.table(BLOCKS_TABLE).exists():
+        return blocks
+    both = blocks.select(*BLOCK_KEY).intersect(read_loaded_blocks(store).select(*BLOCK_KEY))
+    return blocks.join(materialize(both), list(BLOCK_KEY), "left_anti")
+
+
+def read_all_blocks(store: Store) -> DataFrame:
+    """The blocks that were loaded into the store, and those fetched into it for other heights."""
+    return read_loaded_blocks(store).unionByName(_not_loaded(read_fetched_blocks(store), store))
+
+
+def _add_blocks(blocks: DataFrame, store: Store) -> None:
+    store.table(BLOCKS_TABLE).append(_not_loaded(blocks, store))
+
+
+def _quarantine(rejected: DataFrame, store: Store) -> None:
+    table, line = store.table(QUARANTINE_TABLE), ["line_id", "line_text"]
+    table.append(lookup(rejected, table.read(rejected.schema).select(line), line, "left_anti"))
+
+
 def load_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Replace the store's ``raw_blocks`` and ``quarantined_lines``, and return the outcome of each line.
+    """Add to the store's ``raw_blocks`` and ``quarantined_lines``, and return the outcome of each line.
 
-    Of the lines that hold the same chain and height, the one with the lowest ``line_id`` is kept. Lines
-    are parsed once. Repeats are found from ids alone, so blocks are shuffled only if very many repeat.
+    Of the lines that hold the same chain and height, the one with the lowest ``line_id`` is kept, unless an
+    earlier load brought that height. Lines are parsed once, and of a doubled key the last counts. Repeats are
+    found from ids alone, so blocks are shuffled only if very many repeat.
     """
     accepted = F.col("reason").isNull()
     rejected_text = F.when(~accepted, F.col("line_text")).alias("line_text")
-    parsed = materialize(dumps.parse_lines(lines).select("line_id", rejected_text, "reason", "block.*"))
+    with configured(lines.sparkSession, dumps.ALLOW_DOUBLED_KEYS, "true"):
+        parsed = materialize(dumps.parse_lines(lines).select("line_id", rejected_text, "reason", "block.*"))
 
     firsts = parsed.where(accepted).groupBy(*BLOCK_KEY).agg(
         F.min("line_id").alias("first_line"), F.count("*").alias("lines")
@@ -38,10 +67,7 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
 
     kept = outcomes.where(~F.col("is_repeat")).select(schemas.RAW_BLOCKS.names)
     rejected = parsed.where(~accepted).select("line_id", "line_text", "reason")
-    concurrently(
-        store.spark,
-        [partial(store.table(BLOCKS_TABLE).replace, kept), partial(store.table(QUARANTINE_TABLE).replace, rejected)],
-    )
+    concurrently(store.spark, [partial(_add_blocks, kept, store), partial(_quarantine, rejected, store)])
 
     lists = {"extrinsic_count": "extrinsics", "event_count": "events", "log_count": "digest_logs"}
     lengths = (
@@ -52,9 +78,9 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
 
 
 def load_export(store: Store, folder: str, file_format: str = "json") -> DataFrame:
-    """Load a folder of ``json`` lines or ``parquet`` files, and return the store's new ``raw_blocks``."""
+    """Load a folder of ``json`` lines or ``parquet`` files, and return all blocks loaded so far."""
     if file_format == "json":
         load_lines(dumps.read_lines(store.spark, folder), store)
-        return store.table(BLOCKS_TABLE).read()
-    blocks = dumps.read_raw_blocks(store.spark, folder, file_format)
-    return store.table(BLOCKS_TABLE).replace(blocks.dropDuplicates(list(BLOCK_KEY)))
+    else:
+        _add_blocks(dumps.read_raw_blocks(store.spark, folder, file_format).dropDuplicates(list(BLOCK_KEY)), store)
+    return read_loaded_blocks(store)

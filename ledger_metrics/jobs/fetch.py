@@ -11,10 +11,11 @@ from ledger_metrics.operators.blocks import of_chain
 from ledger_metrics.operators.ranges import FIRST_HEIGHT, HeightRange
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources import files
-from ledger_metrics.sources.node import NodePool, fetch_blocks
+from ledger_metrics.sources.node import UNANSWERED, UNAVAILABLE, NodePool, fetch_ranges, height_range, highest_tip
 from ledger_metrics.sources.store import Store
 
 FETCHED_FOLDER = "fetched_blocks"
+UNAVAILABLE_TABLE = "unavailable_heights"
 
 # A long range is fetched and saved in legs, so that a lost task or a killed job has little to fetch again.
 PAGES_PER_TASK = 1000
@@ -26,26 +27,59 @@ def read_fetched_blocks(store: Store) -> DataFrame:
     return fetched.select(schemas.RAW_BLOCKS.names)
 
 
+def read_unavailable(store: Store, chain: str) -> DataFrame:
+    """The ranges of heights that were asked for in vain, each with its ``reason``."""
+    return store.table(f"{UNAVAILABLE_TABLE}/{chain}").read(UNAVAILABLE)
+
+
+def _outside(listed: DataFrame, heights: HeightRange) -> DataFrame:
+    below = listed.withColumn("last_height", F.least("last_height", F.lit(heights.start - 1)))
+    above = listed.withColumn("first_height", F.greatest("first_height", F.lit(heights.end + 1)))
+    return below.unionByName(above).where(F.col("first_height") <= F.col("last_height"))
+
+
+def _save(answers: DataFrame, still_listed: DataFrame, store: Store, chain: str) -> None:
+    with files.scratch_folder(store.spark) as scratch:
+        answers = files.materialize(answers, scratch)
+        blocks = answers.where(F.col("reason").isNull()).select("block.*").drop("chain")
+        folder = f"{store.path(FETCHED_FOLDER)}/chain={chain}"
+        files.append_rows(blocks, folder, [], "block_number", store.settings.rows_per_file, rebalance=False)
+        unavailable = answers.where(F.col("reason").isNotNull()).select(UNAVAILABLE.names)
+        store.table(f"{UNAVAILABLE_TABLE}/{chain}").replace(still_listed.unionByName(unavailable).hint("rebalance"))
+
+
 def fetch_new_blocks(
     pool: NodePool, store: Store, chain: str, start: int | None = None, end: int | None = None, depth: int | None = None
 ) -> HeightRange:
     """Append a range of a chain's blocks to ``fetched_blocks``, and return the range.
 
-    By default it runs from after the highest fetched block up to the nodes' confirmed tip. Stopping
+    By default it runs from after the highest fetched block up to the best node's confirmed tip. Stopping
     there ensures that no fetched block is overturned later.
+
+    Heights that no node delivers are listed in ``unavailable_heights/<chain>``. Those that a silent node might
+    hold are asked for again by every later run; those that all nodes lack, by a run whose range covers them.
     """
     check_whole(start=start, end=end, depth=depth)
     chain_depth, journal = store.settings.depth(chain), Journal(store, f"{FETCHED_FOLDER}/{chain}")
     if start is None:
         after_stored = of_chain(read_fetched_blocks(store), chain).agg(F.max("block_number") + 1).first()[0]
         start = journal.resume_from(after_stored)
+    tips = pool.tips(chain)
     if end is None:
-        end = pool.tip(chain) - (chain_depth if depth is None else depth)
+        end = highest_tip(tips) - (chain_depth if depth is None else depth)
+
+    listed, is_open = read_unavailable(store, chain), F.col("reason") == UNANSWERED
+    if not listed.where(is_open).isEmpty():
+        _save(fetch_ranges(listed.where(is_open), pool, chain, tips), listed.where(~is_open), store, chain)
+
     heights = HeightRange(FIRST_HEIGHT if start is None else start, end)
-    folder, step = f"{store.path(FETCHED_FOLDER)}/chain={chain}", PAGES_PER_TASK * pool.concurrency * pool.page_size
-    for first in range(heights.start, heights.end + 1, step):
-        leg = HeightRange(first, min(first + step - 1, heights.end))
-        blocks = fetch_blocks(store.spark, pool, chain, leg.start, leg.end).drop("chain")
-        with journal.covering(leg):
-            files.append_rows(blocks, folder, [], "block_number", store.settings.rows_per_file, rebalance=False)
+    if heights.is_empty:
+        return heights
+    step = PAGES_PER_TASK * pool.concurrency * pool.page_size
+    with journal.covering(heights) as done_up_to:
+        for first in range(heights.start, heights.end + 1, step):
+            leg = HeightRange(first, min(first + step - 1, heights.end))
+            answers = fetch_ranges(height_range(store.spark, leg.start, leg.end), pool, chain, tips)
+            _save(answers, _outside(read_unavailable(store, chain), leg), store, chain)
+            done_up_to(leg.end)
     return heights

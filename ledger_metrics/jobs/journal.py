@@ -7,7 +7,7 @@ highest stored height. The journal lets the next run resume from before them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from ledger_metrics.operators.ranges import HeightRange
@@ -25,24 +25,35 @@ class Journal:
         self.folder = store.path(f"journal/{job}")
 
     def resume_from(self, after_stored: int | None) -> int | None:
-        """The start that the stored data suggests, or that of an unfinished run if it is lower."""
+        """The start that the stored data suggests, or where an unfinished run got to if that is lower."""
         unfinished: list[HeightRange] = []
         for entry in self._entries():
             heights = HeightRange(int(entry["start"]), int(entry["end"]))
             if entry["state"] == "begun":
                 unfinished.append(heights)
             else:
-                unfinished = [left for left in unfinished if left.start < heights.start or left.end > heights.end]
+                unfinished = [
+                    HeightRange(heights.end, left.end) if heights.start <= left.start <= heights.end else left
+                    for left in unfinished
+                    if left.start < heights.start or left.end > heights.end
+                ]
         starts = [heights.start for heights in unfinished]
         return min(starts if after_stored is None else [*starts, after_stored], default=None)
 
     @contextmanager
-    def covering(self, heights: HeightRange) -> Iterator[None]:
-        """Enter the range as begun, and as done if the block ends without an error."""
+    def covering(self, heights: HeightRange) -> Iterator[Callable[[int], None]]:
+        """Enter the range as begun, and as done if the block ends without an error.
+
+        The block gets a function with which to enter, on the way, that it is done up to a height.
+        """
         number = max((int(entry["number"]) for entry in self._entries()), default=0) + 1
+
+        def done_up_to(height: int) -> None:
+            files.touch(self.spark, f"{self.folder}/{number:09d}-done-{heights.start}-{height}")
+
         files.touch(self.spark, f"{self.folder}/{number:09d}-begun-{heights.start}-{heights.end}")
-        yield
-        files.touch(self.spark, f"{self.folder}/{number:09d}-done-{heights.start}-{heights.end}")
+        yield done_up_to
+        done_up_to(heights.end)
 
     def _entries(self) -> list[re.Match[str]]:
         return [entry for name in files.entries(self.spark, self.folder) if (entry := ENTRY_NAME.fullmatch(name))]

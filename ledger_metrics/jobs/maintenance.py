@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ledger_metrics import schemas
 from ledger_metrics.functions import utc
-from ledger_metrics.operators import block_stats, heads, quality
+from ledger_metrics.operators import block_stats, cross_chain, heads, quality
 from ledger_metrics.operators.blocks import BLOCK_KEY, block_facts
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.operators.offline import EVENT_IDENTITY
 from ledger_metrics.operators.ranges import confirmed_range
 from ledger_metrics.session import cached
 from ledger_metrics.sources.files import materialize
-from ledger_metrics.sources.store import Store
+from ledger_metrics.sources.store import RESOLVED_LINKS, Store
 
 RECONCILED_TABLE = "reconciled_domain_blocks"
 UNRESOLVED_TABLE = "unresolved_links"
@@ -64,14 +64,25 @@ def repair_missing_heights(raw_blocks: DataFrame, store: Store) -> DataFrame:
 
 
 def reconcile_links(domain: DataFrame, updates: DataFrame, store: Store) -> DataFrame:
-    """Replace the store's ``reconciled_domain_blocks`` and ``unresolved_links``, and return the former."""
-    merged = store.table(RECONCILED_TABLE).replace(
-        quality.reconcile_links(domain.select(schemas.BLOCK_TIMES.names), updates)
-    )
+    """Fill the links that are still missing from ``updates``, and return the domain rows with their ``status``.
+
+    The new links join those of earlier runs in the store's ``resolved_links``, through which every reader of its
+    block times sees them. ``reconciled_domain_blocks`` and ``unresolved_links`` are replaced.
+    """
+    known = store.with_resolved_links(domain.select(schemas.BLOCK_TIMES.names))
+    merged = store.table(RECONCILED_TABLE).replace(quality.reconcile_links(known, updates))
+    store.resolved_links.upsert(merged.where(F.col("status") == "filled").select(RESOLVED_LINKS.names))
     store.table(UNRESOLVED_TABLE).replace(merged.where(F.col("status") == "unresolved").select("block_number", "hash"))
     return merged
 
 
+def reconcile_from_bundles(bundles: DataFrame, store: Store) -> DataFrame:
+    """``reconcile_links`` with the links that the bundles imply for the store's domain blocks."""
+    consensus, domain = map(store.read_block_times, store.settings.chains)
+    own = bundles.where(F.col("domain_id") == store.settings.domain_id)
+    return reconcile_links(domain, cross_chain.inferred_link_updates(consensus, domain, own), store)
+
+
 def record_heads(head_feed: DataFrame, store: Store) -> None:
     """Replace the store's ``heads`` with the provisional head of each announced height."""
     store.table(HEADS_TABLE).replace(heads.provisional_heads(head_feed))

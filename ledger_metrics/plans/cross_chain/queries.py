@@ -1,10 +1,14 @@
 """The study of why the domain chain is slower than the consensus chain."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_metrics.jobs import maintenance
 from ledger_metrics.jobs.backfill import WHOLE_HISTORY, backfill_chains
 from ledger_metrics.operators import cross_chain
+from ledger_metrics.operators.blocks import latest_rows
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.tables import Tables
 
@@ -71,3 +75,22 @@ def infer_links_from_bundles(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     bundles = tables["bundles"].where(F.col("domain_id") == tables.settings.domain_id)
     return cross_chain.infer_links_from_bundles(*_chains(spark, folder), bundles)
+
+
+def _measured(store: Store, stage: str) -> DataFrame:
+    """The gap as the store gives it now. Later writes add new files, which this DataFrame does not see."""
+    consensus, domain = (latest_rows(store.read_block_times(chain)) for chain in store.settings.chains)
+    unresolved = domain.agg(F.count_if(F.isnull(cross_chain.LINK))).scalar().alias("unresolved_blocks")
+    gap = cross_chain.domain_gap(consensus, domain).drop("min_bn", "max_bn")
+    return gap.select(F.lit(stage).alias("stage"), unresolved, "*")
+
+
+def reconciled_domain_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """The domain's slowdown as stored, after merging the link updates, and after inferring links from bundles."""
+    store, tables = Store.temporary(spark), Tables(spark, folder)
+    store.write_block_times(tables["stored_block_times"], skip_stored=False)
+    stages = [_measured(store, "stored")]
+    maintenance.reconcile_links(store.read_block_times(store.settings.domain_chain), tables["link_updates"], store)
+    stages.append(_measured(store, "updated"))
+    maintenance.reconcile_from_bundles(tables["bundles"], store)
+    return reduce(DataFrame.unionByName, [*stages, _measured(store, "inferred")])

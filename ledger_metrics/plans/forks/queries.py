@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_metrics.jobs import maintenance
+from ledger_metrics.jobs import maintenance, settle
 from ledger_metrics.operators import heads
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.tables import Tables
+from ledger_metrics.streaming.heads import stream_block_times
+from ledger_metrics.streaming.replay import replay
 
 
 def head_confirmations(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,3 +27,11 @@ def settle_streamed_heads(spark: SparkSession, folder: str) -> DataFrame:
     store, tables = Store.temporary(spark), Tables(spark, folder)
     maintenance.record_heads(tables["head_feed"], store)
     return maintenance.settle_heads(tables["raw_blocks"], store)
+
+
+def settle_streamed_block_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the heads into one data folder, and settle their block times into another."""
+    streamed, tables = Store.temporary(spark), Tables(spark, folder)
+    replay(tables["head_feed"], "arrival_id", stream_block_times, streamed, deliveries=2)
+    settled = settle.settle_block_times(tables["raw_blocks"], streamed, Store.temporary(spark))
+    return settled.drop("parent_hash", "timestamp_utc", "ingestion_ts_ms")

@@ -114,6 +114,15 @@ def load_block_dump(spark: SparkSession, folder: str) -> DataFrame:
     return dump.load_lines(Tables(spark, folder)["block_dump_lines"], Store.temporary(spark))
 
 
+def backfill_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a Parquet and a JSON-lines export, backfill both chains from all that was loaded, and return the dataset."""
+    store = Store.temporary(spark)
+    dump.load_export(store, f"{folder}/raw_blocks.parquet", "parquet")
+    dump.load_lines(Tables(spark, folder)["block_dump_lines"], store)
+    backfill.backfill_chains(dump.read_loaded_blocks(store), store, WHOLE_HISTORY)
+    return store.read_block_times().drop("parent_hash", "timestamp_utc", "ingestion_ts_ms")
+
+
 def block_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Every decoded block with its time and enrichment, and its delta or the reason why it has none."""
     tables = Tables(spark, folder)

@@ -5,11 +5,16 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ledger_metrics import schemas
+from ledger_metrics.sources.versioned import VersionedTable
+
+# While this setting is true, the last of a doubled key counts. Otherwise Spark takes such a line for no JSON.
+ALLOW_DOUBLED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _member(document: Column, key: str) -> Column:
@@ -78,20 +83,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _read_export(spark: SparkSession, path: str, file_format: str, schema: StructType | None = None) -> DataFrame:
+    """A source that is named but holds nothing is far more likely a mistake than an empty export."""
+    try:
+        rows = spark.read.load(path, file_format, schema, mode="FAILFAST")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise ValueError(f"{path} does not exist") from error
+    if not rows.inputFiles():
+        raise ValueError(f"{path} holds no data files")
+    return rows
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of text files. ``line_id`` is unique, but differs from read to read."""
-    return spark.read.text(folder).select(
+    return _read_export(spark, folder, "text").select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text")
     )
 
 
 def read_raw_blocks(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Decoded blocks from a ``parquet`` or ``json`` export.
+    """Decoded blocks from a ``parquet`` or ``json`` export, or from the ``raw_blocks`` of a data folder.
 
     A malformed JSON line fails the read. Load an export that may have such lines with
     ``jobs.dump.load_export``, which checks each one strictly and quarantines it instead.
     """
     if file_format not in ("parquet", "json"):
         raise ValueError(f"file_format must be 'parquet' or 'json', not {file_format!r}")
-    blocks = spark.read.load(path, file_format, schemas.RAW_BLOCKS, mode="FAILFAST")
-    return blocks.select(schemas.RAW_BLOCKS.names)
+    loaded = VersionedTable(spark, path.rstrip("/"))
+    if loaded.exists():
+        return loaded.read(schemas.RAW_BLOCKS)
+    return _read_export(spark, path, file_format, schemas.RAW_BLOCKS).select(schemas.RAW_BLOCKS.names)

@@ -1,38 +1,59 @@
-"""Fetch decoded blocks from chain nodes, in pages of heights that Spark spreads over its tasks."""
+"""Fetch decoded blocks from chain nodes, in pages of heights that Spark spreads over its tasks.
+
+Nodes differ: one lags behind, one lacks a block, and any may time out or cut an answer short. So a height is
+given up only when every node has said that it lacks it, or has stopped answering, and is then reported.
+"""
 
 from __future__ import annotations
 
+import json
 import random
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Protocol, TypeVar
+from typing import NamedTuple, Protocol
 from urllib.request import urlopen
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_metrics.schemas import RAW_BLOCKS
+from ledger_metrics.schemas import LONG, RAW_BLOCKS, TEXT, struct
 from ledger_metrics.settings import check_whole
 
-Answer = TypeVar("Answer")
+# A range of heights without a block: no node has them, or a node that might have them did not answer.
+UNAVAILABLE = struct(first_height=LONG, last_height=LONG, reason=TEXT)
+LACKING, UNANSWERED = "lacking", "unanswered"
+
+_PASSING_ERRORS = (OSError, HTTPException)
+
+
+class Answer(NamedTuple):
+    """The JSON of blocks by height. The node lacks all other heights up to ``reached``, and says nothing of more."""
+
+    reached: int
+    documents: Mapping[int, str]
 
 
 class Node(Protocol):
     """A source of decoded blocks. It must be picklable, and raise ``OSError`` when a call may be retried."""
 
     def tip(self, chain: str) -> int:
-        """The chain's highest height."""
+        """The highest height that the node holds."""
 
-    def blocks(self, chain: str, first: int, last: int) -> Sequence[str]:
-        """One JSON object with the columns of ``RAW_BLOCKS`` for each block in the inclusive range."""
+    def blocks(self, chain: str, first: int, last: int) -> Answer:
+        """The blocks of an inclusive range, or of its beginning, each with the columns of ``RAW_BLOCKS``."""
 
 
 @dataclass(frozen=True)
 class UrlNode:
-    """A node behind a gateway that serves ``<url>/<chain>/tip`` and ``<url>/<chain>/<first>-<last>``."""
+    """A node behind a gateway that serves ``<url>/<chain>/tip`` and ``<url>/<chain>/<first>-<last>``.
+
+    A range is answered with one JSON line per block, and may end with ``{"reached": <height>}``. Without that
+    line, the answer reaches as far as its highest block.
+    """
 
     url: str
     timeout_s: float = 30.0
@@ -40,8 +61,17 @@ class UrlNode:
     def tip(self, chain: str) -> int:
         return int(self._get(f"{chain}/tip"))
 
-    def blocks(self, chain: str, first: int, last: int) -> list[str]:
-        return [line.decode() for line in self._get(f"{chain}/{first}-{last}").splitlines() if line.strip()]
+    def blocks(self, chain: str, first: int, last: int) -> Answer:
+        reached, documents = first - 1, {}
+        for line in filter(bytes.strip, self._get(f"{chain}/{first}-{last}").splitlines()):
+            try:
+                parsed = json.loads(line)
+            except ValueError as error:
+                raise OSError(f"{self.url} sent a broken line") from error
+            if "block_number" in parsed:
+                documents[parsed["block_number"]] = line.decode()
+            reached = max(reached, parsed.get("block_number", parsed.get("reached", reached)))
+        return Answer(reached, documents)
 
     def _get(self, resource: str) -> bytes:
         with urlopen(f"{self.url.rstrip('/')}/{resource}", timeout=self.timeout_s) as response:
@@ -50,14 +80,14 @@ class UrlNode:
 
 @dataclass(frozen=True)
 class NodePool:
-    """Interchangeable nodes, and how hard to work them.
+    """Nodes of the same chains, and how hard to work them.
 
     Attributes:
-        nodes: Requests are spread over these, and a failed one moves on to the next.
+        nodes: Pages are spread over these, and what one does not deliver is asked of the next.
         concurrency: Most requests in flight at once.
-        page_size: Heights asked for in one request.
-        attempts: Tries per request before the task fails.
-        first_delay_s: Pause after the first failure. It doubles with each further one.
+        page_size: Most heights asked for in one request. A failure halves the next request to that node.
+        attempts: Fruitless requests in a row after which a node is given up for a page.
+        first_delay_s: Pause after the first of them. It doubles with each further one.
         max_delay_s: Longest pause.
     """
 
@@ -73,38 +103,102 @@ class NodePool:
         if not self.nodes:
             raise ValueError("at least one node is needed")
 
+    def tips(self, chain: str) -> list[int | None]:
+        """Each node's tip, or None if it does not answer. At least one must."""
+        tips = [self._tip_of(node, chain) for node in self.nodes]
+        if all(tip is None for tip in tips):
+            raise ConnectionError(f"no node gave the tip of {chain}")
+        return tips
+
     def tip(self, chain: str) -> int:
-        return self._ask(lambda node: node.tip(chain), turn=0)
+        return highest_tip(self.tips(chain))
+
+    def page(self, chain: str, first: int, last: int, tips: Sequence[int | None]) -> tuple[list[str], list[tuple]]:
+        """The blocks of a range that any node has, and the ``UNAVAILABLE`` rows of its other heights."""
+        heights, documents = np.arange(first, last + 1), {}
+        unasked = np.array([heights <= (last if tip is None else tip) for tip in tips])
+        failures = np.array([self.attempts * (tip is None) for tip in tips])
+        sizes, turns = [self.page_size] * len(tips), np.roll(np.arange(len(tips)), -(first // self.page_size))
+        while hopeful := [node for node in turns if failures[node] < self.attempts and unasked[node].any()]:
+            node = min(hopeful, key=failures.__getitem__)
+            self._pause(failures[node])
+            wanted = heights[unasked[node]]
+            low, high = int(wanted[0]), int(wanted[np.searchsorted(wanted, wanted[0] + sizes[node]) - 1])
+            try:
+                reached, found = self.nodes[node].blocks(chain, low, high)
+            except _PASSING_ERRORS:
+                reached, found = low - 1, {}
+            if reached < low:
+                failures[node], sizes[node] = failures[node] + 1, (high - low) // 2 + 1
+                continue
+            found = {height: document for height, document in found.items() if low <= height <= high}
+            documents.update(found)
+            unasked[node, : min(reached, high) - first + 1] = False
+            unasked[:, [height - first for height in found]] = False
+            failures[node], sizes[node] = 0, min(2 * sizes[node], self.page_size)
+
+        if unasked.all(axis=0).any():
+            raise ConnectionError(f"no node answered for height {heights[unasked.all(axis=0)][0]} of {chain}")
+        is_open = unasked.any(axis=0)
+        kinds = {LACKING: ~is_open & ~np.isin(heights, list(documents)), UNANSWERED: is_open}
+        return list(documents.values()), [(*run, reason) for reason in kinds for run in _runs(kinds[reason], first)]
+
+    def _tip_of(self, node: Node, chain: str) -> int | None:
+        for failures in range(self.attempts):
+            self._pause(failures)
+            try:
+                return node.tip(chain)
+            except _PASSING_ERRORS:
+                continue
+        return None
 
-    def page(self, chain: str, first: int, last: int) -> Sequence[str]:
-        return self._ask(lambda node: node.blocks(chain, first, last), turn=first // self.page_size)
+    def _pause(self, failures: int) -> None:
+        if failures:
+            # Jitter keeps the tasks from all coming back at the same moment.
+            time.sleep(min(self.first_delay_s * 2.0 ** (failures - 1), self.max_delay_s) * random.uniform(0.5, 1))
 
-    def _ask(self, request: Callable[[Node], Answer], turn: int) -> Answer:
-        for attempt in range(self.attempts - 1):
-            try:
-                return request(self.nodes[(turn + attempt) % len(self.nodes)])
-            except (OSError, HTTPException):
-                # Jitter keeps the tasks from all coming back at the same moment.
-                time.sleep(min(self.first_delay_s * 2**attempt, self.max_delay_s) * random.uniform(0.5, 1))
-        return request(self.nodes[(turn + self.attempts - 1) % len(self.nodes)])
 
+def highest_tip(tips: Sequence[int | None]) -> int:
+    return max(tip for tip in tips if tip is not None)
 
-def fetch_blocks(spark: SparkSession, pool: NodePool, chain: str, start: int, end: int) -> DataFrame:
-    """The blocks of an inclusive height range. Every action fetches again, so write them out first.
 
-    A task holds one page at a time, and a lost task simply asks for its pages again.
-    """
+def _runs(flags: np.ndarray, first: int) -> list[list[int]]:
+    """The first and last height of each run of true flags."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return (edges.reshape(-1, 2) + [first, first - 1]).tolist()
+
+
+def height_range(spark: SparkSession, start: int, end: int) -> DataFrame:
     check_whole(start=start, end=end)
-    pages = range(start // pool.page_size, end // pool.page_size + 1) if start <= end else range(0)
-    tasks = max(1, min(pool.concurrency, len(pages)))
+    bounds = F.lit(start).cast(LONG).alias("first_height"), F.lit(end).cast(LONG).alias("last_height")
+    return spark.range(0, int(start <= end), numPartitions=1).select(*bounds)
+
+
+def fetch_ranges(ranges: DataFrame, pool: NodePool, chain: str, tips: Sequence[int | None]) -> DataFrame:
+    """For ranges of ``first_height`` to ``last_height``: rows that hold either a ``block`` or an ``UNAVAILABLE`` range.
+
+    Every action fetches again, so write the result out first. A task holds one page at a time, and a lost task
+    simply asks for its pages again. The tasks take turns, so a stretch of busy blocks is shared among them all.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The tasks take turns, so a stretch of busy blocks is shared among them all.
-        for task in (task for batch in batches for task in batch.column(0).to_pylist()):
-            for page in pages[task::tasks]:
-                first, last = page * pool.page_size, (page + 1) * pool.page_size - 1
-                documents = pool.page(chain, max(first, start), min(last, end))
-                yield pa.record_batch({"document": pa.array(documents, pa.string())})
-
-    documents = spark.range(0, tasks, numPartitions=tasks).mapInArrow(fetch, "document string")
-    return documents.select(F.from_json("document", RAW_BLOCKS, {"mode": "FAILFAST"}).alias("block")).select("block.*")
+        names, types = ["document", *UNAVAILABLE.names], [pa.string(), pa.int64(), pa.int64(), pa.string()]
+        for first, last in (page for batch in batches for page in zip(*batch.to_pydict().values())):
+            documents, unavailable = pool.page(chain, first, last, tips)
+            rows = [(document, None, None, None) for document in documents] + [(None, *row) for row in unavailable]
+            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+
+    size = pool.page_size
+    pages = ranges.withColumn("page", F.explode(F.expr(f"sequence(first_height div {size}, last_height div {size})")))
+    dealt = pages.repartitionById(pool.concurrency, (F.col("page") % pool.concurrency).cast("int")).select(
+        F.greatest("first_height", F.col("page") * size).alias("first"),
+        F.least("last_height", (F.col("page") + 1) * size - 1).alias("last"),
+    )
+    answers = dealt.mapInArrow(fetch, struct(*struct(document=TEXT), *UNAVAILABLE))
+    return answers.select(F.from_json("document", RAW_BLOCKS, {"mode": "FAILFAST"}).alias("block"), *UNAVAILABLE.names)
+
+
+def fetch_blocks(spark: SparkSession, pool: NodePool, chain: str, start: int, end: int) -> DataFrame:
+    """Just the blocks of one inclusive height range; see ``fetch_ranges``."""
+    answers = fetch_ranges(height_range(spark, start, end), pool, chain, pool.tips(chain))
+    return answers.where(F.col("reason").isNull()).select("block.*")

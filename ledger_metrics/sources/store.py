@@ -8,7 +8,7 @@ from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from ledger_metrics import schemas
 from ledger_metrics.functions import utc
@@ -19,6 +19,7 @@ from ledger_metrics.sources.versioned import VersionedTable
 
 CONSENSUS_DEFAULTS = {"contained_store_segment_headers": False, "bundle_count": 0}
 LINK = "consensus_block_hash"
+RESOLVED_LINKS = schemas.struct(block_number=schemas.LONG, consensus_block_hash=schemas.TEXT, update_id=schemas.LONG)
 
 
 class Store:
@@ -39,6 +40,7 @@ class Store:
         self.settings = settings or Settings.from_session(spark)
         self.block_times_folder = self.path("block_times")
         self.offline_events_folder = self.path("offline_operators")
+        self.resolved_links = self.table("resolved_links", ["block_number"])
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -51,16 +53,33 @@ class Store:
     def table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), keys)
 
-    def read_block_times(self, chain: str | None = None, *, with_arrival_id: bool = False) -> DataFrame:
-        """All dates of one chain, or of all. Columns that a chain's files lack are null."""
-        extra = {"arrival_id": schemas.LONG} if with_arrival_id else {}
+    def read_block_times(
+        self, chain: str | None = None, *, with_arrival_id: bool = False, **extra: DataType
+    ) -> DataFrame:
+        """All dates of one chain, or of all, with the links that were resolved later filled in.
+
+        Columns that a chain's files lack are null, and so are any ``extra`` ones.
+        """
+        extra = {**extra, "arrival_id": schemas.LONG} if with_arrival_id else extra
         schema = schemas.struct(*schemas.BLOCK_TIMES, **extra)
         if chain in self.settings.chains:
             # This spares the listing of the other chains' files.
-            return self._read(self._chain_folder(chain), schema).withColumn("chain", F.lit(chain))
-        # Spark files an empty name under the folder for null.
-        rows = self._read(self.block_times_folder, schema).fillna({"chain": ""})
-        return rows if chain is None else rows.where(F.col("chain") == chain)
+            rows = self._read(self._chain_folder(chain), schema).withColumn("chain", F.lit(chain))
+        else:
+            # Spark files an empty name under the folder for null.
+            rows = self._read(self.block_times_folder, schema).fillna({"chain": ""})
+            rows = rows if chain is None else rows.where(F.col("chain") == chain)
+        return self.with_resolved_links(rows) if chain in (None, self.settings.domain_chain) else rows
+
+    def with_resolved_links(self, rows: DataFrame) -> DataFrame:
+        """Give the domain rows without a link the one in ``resolved_links``, if any."""
+        if not self.resolved_links.exists():
+            return rows
+        # As an aggregate, the table is known to match once at most, so a query that needs no link skips the join.
+        resolved = self.resolved_links.read(RESOLVED_LINKS).groupBy(F.col("block_number").alias("_height"))
+        joined = rows.join(resolved.agg(F.max(LINK).alias("_link")), F.col("block_number") == F.col("_height"), "left")
+        is_open = (F.col("chain") == self.settings.domain_chain) & F.nullif(F.col(LINK), F.lit("")).isNull()
+        return joined.withColumn(LINK, F.coalesce(F.when(is_open, F.col("_link")), LINK)).select(rows.columns)
 
     def read_offline_events(self, *, with_event_index: bool = False) -> DataFrame:
         """The events of all dates. ``event_index`` is null in files that other writers made."""

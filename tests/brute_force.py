@@ -10,12 +10,15 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from datetime import timedelta
 from itertools import groupby, pairwise
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from ledger_metrics.plans import plain_sql
-from tests.builders import day_of, wall_clock
+from ledger_metrics.schemas import RAW_BLOCKS
+from tests.builders import day_of, wall_clock, write_file
 from tests.compare import assert_same_rows, run_sql
 
 FRACTIONS = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
@@ -257,6 +260,19 @@ def load_block_dump(rows, folder):
     _assert_rows(rows, expected)
 
 
+def backfill_from_export(rows, folder):
+    blocks = {(row["chain"], row["block_number"]): row for row in _select(folder, "SELECT * FROM raw_blocks")}
+    for line in _select(folder, "SELECT * FROM block_dump_lines ORDER BY line_id"):
+        with suppress(json.JSONDecodeError):
+            if _is_block(block := json.loads(line["line_text"] or "")):
+                blocks.setdefault((block["chain"], block["block_number"]), block)
+    with TemporaryDirectory() as merged:
+        write_file(Path(merged, "raw_blocks.parquet"), RAW_BLOCKS, blocks.values())
+        statements = (plain_sql(f"backfill_{chain}_block_times") for chain in ("consensus", "domain"))
+        expected = [row for statement in statements for row in _select(merged, statement)]
+    _assert_rows(rows, [tuple(map(row.get, rows[0])) for row in expected])
+
+
 def _check_cells(rows: list[dict], folder: Path, sections: dict[str, str], one_row: set[str]) -> None:
     """``sections`` maps each section to the statement of its report, whose first column is its key."""
     expected = []

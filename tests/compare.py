@@ -13,8 +13,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_metrics.sources.tables import TABLE_SCHEMAS
-
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, with timestamps as UTC wall-clock times."""
@@ -55,11 +53,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered
 def run_sql(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
                 pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 

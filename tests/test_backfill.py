@@ -277,3 +277,16 @@ def test_restart_completes_a_block_whose_events_were_half_written(spark, epoch_b
 
     backfill.backfill_offline_events(epoch_blocks, store, WHOLE_HISTORY)
     assert values_of(store.read_offline_events(), "block_number") == [200, 202, 203, 203, 205]
+
+
+def test_a_long_range_goes_in_legs_and_a_resume_skips_the_finished_ones(spark, store, monkeypatch):
+    leg = spark.sparkContext.defaultParallelism
+    raw = frame(spark, schemas.RAW_BLOCKS, map(block, range(1, 3 * leg + 2)))
+    monkeypatch.setattr(backfill, "LEG_HEIGHTS_PER_CORE", 1)
+    appends = iter([store.append_chain])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(store, "append_chain", lambda *rows, **options: next(appends, None)(*rows, **options))
+        backfill.backfill_block_times(raw, store, "consensus", WHOLE_HISTORY)
+
+    assert backfill.backfill_block_times(raw, store, "consensus").heights == HeightRange(leg + 1, 3 * leg + 1)
+    assert values_of(store.read_block_times(), "block_number") == list(range(2, 3 * leg + 2))

@@ -1,10 +1,13 @@
 """A session at the command line, from decoded blocks to reports."""
 
+import json
+
 import pytest
 
 from ledger_metrics import Store, schemas
 from ledger_metrics.cli import instant, main
-from tests.builders import block, completion, flag, head, link_log, write_file
+from ledger_metrics.jobs import backfill
+from tests.builders import T0, block, bundle, completion, flag, head, link_log, wall_clock, write_file
 from tests.compare import rows_of, values_of
 
 
@@ -40,6 +43,51 @@ def test_from_blocks_to_reports(spark, run, tmp_path):
     assert sum(values_of(spark.read.parquet(str(tmp_path / "saved")), "rows_after")) == 11
 
 
+def test_loaded_and_fetched_blocks_reach_the_backfill(run, tmp_path):
+    write_file(tmp_path / "columns" / "part-0.parquet", schemas.RAW_BLOCKS, map(block, (1, 2, 3)))
+    (tmp_path / "lines.jsonl").write_text("".join(json.dumps(block(height)) + "\n" for height in (3, 4, 5)))
+    (tmp_path / "node" / "consensus").mkdir(parents=True)
+    (tmp_path / "node" / "consensus" / "tip").write_text("6")
+    (tmp_path / "node" / "consensus" / "5-6").write_text(json.dumps(block(5, hash="rival")) + "\n" + json.dumps(block(6)))
+
+    run("load", "--input", tmp_path / "columns")
+    assert "rows=2" in run("backfill", "--start", 1, "--depth", 0)
+    run("load", "--input", tmp_path / "lines.jsonl", "--format", "json")
+    assert "rows=4" in run("backfill", "--start", 1, "--depth", 0, "--blocks", tmp_path / "data" / "raw_blocks")
+    run("fetch", "--node", (tmp_path / "node").as_uri(), "--start", 5, "--depth", 0, "--concurrency", 1)
+    assert "rows=5" in run("backfill", "--start", 1, "--depth", 0)
+    assert "|consensus|5 " in run("inspect")
+
+
+def test_a_source_without_data_files_is_an_error(run, tmp_path):
+    (tmp_path / "empty").mkdir()
+    sources = [("backfill",), ("backfill", "--blocks", tmp_path / "empty"), ("load", "--input", tmp_path / "absent")]
+    for arguments in (*sources, ("load", "--input", tmp_path / "empty", "--format", "json")):
+        with pytest.raises(SystemExit, match="2"):
+            run(*arguments)
+
+
+def test_resolved_links_last_and_reach_the_analyses(spark, run, tmp_path):
+    domain = [block(n, chain="domain", digest_logs=[link_log("c2" if n == 2 else None)]) for n in range(1, 6)]
+    write_file(tmp_path / "blocks" / "part-0.parquet", schemas.RAW_BLOCKS, [*map(block, range(1, 6)), *domain])
+    for arguments in ((), ("--chain", "domain", "--end", 3), ("--chain", "domain")):
+        run("backfill", "--blocks", tmp_path / "blocks", "--depth", 0, *arguments)
+    store = Store(spark, tmp_path / "data")
+    assert values_of(backfill.read_issues(store, "domain"), "block_number") == [3, 4, 5]
+
+    for height in (3, 4):
+        update = dict(zip(schemas.LINK_UPDATES.names, (1, height, f"C{height}", wall_clock(T0))))
+        write_file(tmp_path / f"updates-{height}.parquet", schemas.LINK_UPDATES, [update])
+        run("reconcile", "--input", tmp_path / f"updates-{height}.parquet")
+    assert values_of(store.table("unresolved_links").read(), "block_number") == [5]
+    assert values_of(backfill.read_issues(store, "domain"), "block_number") == [5]
+    assert "|2     |4     |3 " in run("domain-gap")
+
+    write_file(tmp_path / "bundles.parquet", schemas.BUNDLES, [bundle(5, 0, 1, 0)])
+    run("reconcile", "--input", tmp_path / "bundles.parquet", "--from-bundles")
+    assert "[c2, c3, c4, c5]" in run("sql", "SELECT sort_array(collect_list(consensus_block_hash)) FROM block_times")
+
+
 def test_one_stream_can_follow_the_output_of_another(spark, run, tmp_path):
     write_file(tmp_path / "feed" / "part-0.parquet", schemas.HEAD_FEED, [head(n, n) for n in range(1, 4)])
     store = Store(spark, tmp_path / "data")
@@ -48,6 +96,13 @@ def test_one_stream_can_follow_the_output_of_another(spark, run, tmp_path):
     assert rows_of(store.table("window_metrics").read(), "chain", "row_count") == [("consensus", 2)]
 
 
+def test_a_stream_is_settled_into_another_data_folder(spark, run, tmp_path):
+    write_file(tmp_path / "feed" / "part-0.parquet", schemas.HEAD_FEED, [head(1, 1), head(2, 2, hash="rival")])
+    write_file(tmp_path / "blocks.parquet", schemas.RAW_BLOCKS, map(block, (1, 2, 99)))
+    main(["stream", "block-times", "--input", f"{tmp_path}/feed", "--drain", "--data", f"{tmp_path}/live"], spark)
+    assert "|consensus|replaced|1 " in run("settle", "--input", tmp_path / "live", "--blocks", tmp_path / "blocks.parquet")
+
+
 @pytest.mark.parametrize(
     "arguments", [
         ("inspect", "--start", "-1"), ("backfill", "--chain", "nowhere"), ("report", "--after", 9, "--until", 1)

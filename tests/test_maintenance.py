@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from ledger_metrics import Store, schemas
-from ledger_metrics.jobs import maintenance, reports
+from ledger_metrics.jobs import maintenance, reports, settle
 from ledger_metrics.operators import block_stats
 from tests.builders import BUNDLE, DAY_MS, T0, block, block_time, data_files, frame, head, offline_event, wall_clock
 from tests.compare import assert_same_rows, rows_of, values_of
@@ -86,6 +86,24 @@ def test_settling_again_changes_nothing(spark, store):
         assert sorted(settled) == [("c1", 0, "confirmed"), ("c2", 1, "replaced"), ("c3", 0, "provisional")]
 
 
+def test_streamed_block_times_settle_as_their_blocks_are_confirmed(spark, store, other_store):
+    """Height 3 was streamed twice beside a rival, 4 only on a lost branch, and 5 not at all."""
+    arrivals = [(2, "c2", 1), (3, "c3", 2), (3, "c3", 3), (3, "rival", 4), (4, "rival", 5), (6, "c6", 6)]
+    rows = [block_time(height, delta=arrival, hash=name, arrival_id=arrival) for height, name, arrival in arrivals]
+    store.write_block_times(frame(spark, schemas.struct(*schemas.BLOCK_TIMES, arrival_id=schemas.LONG), rows))
+    streamed = data_files(store.root)
+
+    def settled(tip: int) -> tuple[list[tuple], list[int]]:
+        result = settle.settle_block_times(frame(spark, schemas.RAW_BLOCKS, map(block, range(tip + 1))), store, other_store)
+        waiting = values_of(other_store.table(settle.UNSETTLED_TABLE).read(), "block_number")
+        return sorted(rows_of(result, "hash", "delta_since_parent_ms", "status", "dropped_rows")), waiting
+
+    early = [("c2", 1, "confirmed", 0), ("c3", 3, "confirmed", 2), ("c4", 6000, "replaced", 1)]
+    assert settled(tip=4) == (early, [6])
+    assert settled(tip=9) == settled(tip=9) == ([*early, ("c5", 6000, "added", 0), ("c6", 6, "confirmed", 0)], [])
+    assert data_files(store.root) == streamed
+
+
 def test_late_rows_replace_only_their_days_summaries(spark, store):
     on_time = [block_time(day, day * DAY_MS) for day in range(3)]
     late = [block_time(9, 0, delta=9000), block_time(9, 2 * DAY_MS, chain="domain")]

@@ -2,14 +2,15 @@
 
 import json
 import time
+from types import SimpleNamespace
 
 import pytest
 
 from ledger_metrics import schemas
 from ledger_metrics.jobs import backfill, dump, fetch
 from ledger_metrics.operators.ranges import HeightRange
-from ledger_metrics.sources.dumps import parse_lines, read_raw_blocks
-from ledger_metrics.sources.node import NodePool, UrlNode, fetch_blocks
+from ledger_metrics.sources.dumps import ALLOW_DOUBLED_KEYS, parse_lines, read_raw_blocks
+from ledger_metrics.sources.node import Answer, NodePool, UrlNode, fetch_blocks
 from tests.builders import BUNDLE, block, flag, frame, link_log, write_file
 from tests.compare import assert_same_rows, rows_of, values_of
 
@@ -71,6 +72,21 @@ def test_a_parquet_export_is_loaded_without_repeats(spark, store, tmp_path):
         dump.load_export(store, str(tmp_path / "export"), "csv")
 
 
+def test_doubled_unknown_keys_do_not_matter(spark, store):
+    lines = enumerate(LINE[:-1] + tail for tail in (',"x":1,"x":2}', ',"x":{"hash":1,"hash":2}}'))
+    outcomes = dump.load_lines(frame(spark, schemas.BLOCK_DUMP_LINES, lines), store)
+    assert rows_of(outcomes, "accepted", "hash") == [(True, "c0")] * 2
+    assert spark.conf.get(ALLOW_DOUBLED_KEYS, None) is None
+
+
+def test_a_later_load_keeps_the_blocks_of_earlier_ones(spark, store):
+    first, second = [(1, LINE), (2, "?")], [(1, json.dumps({**BLOCKS[0], "hash": "rival"})), (3, json.dumps(BLOCKS[1]))]
+    for lines in (first, second, first):
+        dump.load_lines(frame(spark, schemas.BLOCK_DUMP_LINES, lines), store)
+    assert_blocks(spark, dump.read_all_blocks(store), BLOCKS[:2])
+    assert rows_of(store.table(dump.QUARANTINE_TABLE).read()) == [(2, "?", "not_json")]
+
+
 @pytest.fixture
 def pool(tmp_path):
     """A node that is a folder of pages, behind one that never answers."""
@@ -106,3 +122,52 @@ def test_retries_back_off_and_then_give_up(tmp_path, monkeypatch):
         NodePool([UrlNode((tmp_path / "absent").as_uri())], attempts=5).tip("consensus")
     assert len(pauses) == 4
     assert all(limit / 2 <= pause <= limit for pause, limit in zip(pauses, [2, 4, 8, 8]))
+
+
+def made_up_node(heights, cuts=(), is_up=True):
+    """A node that holds ``heights``, and ends one answer just below each of the ``cuts``."""
+    documents, cuts = {height: json.dumps(block(height)) for height in heights}, list(cuts)
+
+    def tip(chain):
+        if not is_up:
+            raise ConnectionRefusedError
+        return max(documents)
+
+    def blocks(chain, first, last):
+        assert last <= max(documents)
+        if spoiled := [cut for cut in cuts if first <= cut <= last]:
+            last = cuts.pop(cuts.index(spoiled[0])) - 1
+        return Answer(last, {height: documents[height] for height in documents if first <= height <= last})
+
+    return SimpleNamespace(tip=tip, blocks=blocks)
+
+
+def fetched(store, *nodes, **bounds) -> tuple[list[int], list[tuple]]:
+    fetch.fetch_new_blocks(NodePool(nodes, concurrency=2, page_size=10, first_delay_s=0), store, "consensus", **bounds)
+    unavailable = sorted(rows_of(fetch.read_unavailable(store, "consensus")))
+    return values_of(fetch.read_fetched_blocks(store), "block_number"), unavailable
+
+
+def test_a_lagging_node_loses_no_block(store):
+    assert fetched(store, made_up_node(range(41)), made_up_node(range(101))) == (list(range(1, 101)), [])
+
+
+def test_short_and_empty_answers_are_continued(store):
+    assert fetched(store, made_up_node(range(30), cuts=[5, 10, 10, 11, 29])) == (list(range(1, 30)), [])
+
+
+def test_heights_that_no_node_has_are_listed_until_they_are_fetched(store):
+    nodes = made_up_node([1, 2, 8]), made_up_node([3, 7, 8])
+    assert fetched(store, *nodes) == ([1, 2, 3, 7, 8], [(4, 6, "lacking")])
+    assert fetched(store, made_up_node([5]), start=5, end=5)[1] == [(4, 4, "lacking"), (6, 6, "lacking")]
+
+
+def test_heights_that_a_silent_node_may_have_are_asked_for_again(store):
+    patchy = made_up_node([1, 4])
+    assert fetched(store, patchy, made_up_node([2], is_up=False)) == ([1, 4], [(2, 3, "unanswered")])
+    assert fetched(store, patchy, made_up_node([2])) == ([1, 2, 4], [(3, 3, "lacking")])
+
+
+def test_a_height_that_no_node_ever_answers_for_fails_the_page():
+    with pytest.raises(OSError, match="height 3"):
+        NodePool([made_up_node(range(9), cuts=[3] * 99)], first_delay_s=0).page("consensus", 1, 8, [8])
