@@ -54,12 +54,12 @@ def solve_relaxation(
     inverse = np.diag(1 / np.diag(basis))
     # Slightly uneven demands keep degenerate pivots from cycling.
     uses = inverse @ (demand + np.linspace(1e-6, 2e-6, len(sizes)))
-    lower = sizes @ demand / capacity
+    lower, settled = sizes @ demand / capacity, demand[sizes == capacity].sum()
     for _ in range(max_pricings):
         prices = inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
         lower = max(lower, uses.sum() / (columns @ prices).max(initial=1))
-        if uses.sum() <= lower * (1 + tolerance):
+        if uses.sum() - lower <= tolerance * (lower - settled) or (columns @ prices).max() <= 1 + tolerance:
             break
         for _ in sizes:
             gains = columns @ prices - 1

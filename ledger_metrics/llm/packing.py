@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.cutting_stock import size_classes, whole_patterns
+from ledger_metrics.llm.spans import bind
 from ledger_metrics.llm.tokenizer import encode_documents
 from ledger_metrics.operators.ordered import BUCKET_BITS, Total, running
 from ledger_metrics.sources.files import materialize
@@ -28,16 +29,20 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and its
     ``ids`` as little-endian unsigned 32-bit integers.
     """
-    total, start = (F.octet_length("ids") / ID_BYTES).cast("long"), F.col("start")
-    starts = F.sequence(F.lit(0).cast("long"), total - 1, F.lit(capacity))
-    cut = encode_documents(docs, tokenizer, end_id, ID_BYTES).withColumn("start", F.explode(starts))
-    return cut.select(
-        "doc_id",
-        "start",
-        F.least(total - start, F.lit(capacity)).alias("length"),
-        total.alias("doc_tokens"),
-        F.substring("ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("ids"),
-    )
+
+    def cut(ids: Column) -> Column:
+        total = (F.octet_length(ids) / ID_BYTES).cast("long")
+        return F.transform(
+            F.sequence(F.lit(0).cast("long"), total - 1, F.lit(capacity)),
+            lambda start: F.struct(
+                start.alias("start"),
+                F.least(total - start, F.lit(capacity)).alias("length"),
+                total.alias("doc_tokens"),
+                F.substring(ids, (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("ids"),
+            ),
+        )
+
+    return encode_documents(docs, tokenizer, end_id, ID_BYTES).select("doc_id", F.inline(bind(F.col("ids"), cut)))
 
 
 def _seats(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> pa.Table:

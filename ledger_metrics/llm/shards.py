@@ -16,7 +16,6 @@ import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby
@@ -26,12 +25,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.feistel import permute
+from ledger_metrics.llm.spans import bind
 from ledger_metrics.llm.texts import text_slices, whole_text
 from ledger_metrics.llm.tokenizer import ENCODE_BYTES, encode_with_end, ship_encoder
+from ledger_metrics.session import configured
 from ledger_metrics.sources.files import exists, materialize, scratch_folder, touch
 
 # The stream runs through this many lanes of documents in turn, which bounds the table of their starts.
@@ -39,6 +40,7 @@ LANES = 1 << 16
 
 INDEX_SCHEMA = "sequence_id long, slot long, shard long, byte_offset long, n_tokens long, ids_crc32 long"
 
+# With this, Spark drops a write's shuffle files when it ends, instead of at some later garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -99,17 +101,6 @@ def read_sequences(folder: str, start: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(source.read(layout.stride), f"<u{layout.id_bytes}", layout.sequence_length)
 
 
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _encode_lanes(docs: DataFrame, tokenizer: str, key: str, end_id: int, id_bytes: int) -> DataFrame:
     """Each document's ``lane``, its ``ids``, their number and the number ``before`` them in the lane."""
     encoder = ship_encoder(docs.sparkSession, tokenizer)
@@ -140,12 +131,15 @@ def _fragments(encoded: DataFrame, lanes: DataFrame, layout: Layout) -> DataFram
     width, first = layout.sequence_length, F.col("lane_start") + F.col("before")
     placed = encoded.join(F.broadcast(lanes), "lane").select(first.alias("first"), "length", "ids")
     spanned = F.expr(f"sequence(first div {width}, (first + length - 1) div {width})")
-    opening = F.col("sequence_id") * width - F.col("first")
-    start, end = F.greatest(opening, F.lit(0)), F.least(opening + width, F.col("length"))
-    position, size = (start * layout.id_bytes + 1).cast("int"), ((end - start) * layout.id_bytes).cast("int")
-    cut = placed.withColumn("sequence_id", F.explode(spanned)).select(
-        "sequence_id", (start - opening).alias("offset"), F.substring("ids", position, size).alias("ids")
-    )
+
+    def fragment(ids: Column, sequence: Column) -> Column:
+        opening = sequence * width - F.col("first")
+        start, end = F.greatest(opening, F.lit(0)), F.least(opening + width, F.col("length"))
+        own = F.substring(ids, (start * layout.id_bytes + 1).cast("int"), ((end - start) * layout.id_bytes).cast("int"))
+        return F.struct(sequence.alias("sequence_id"), (start - opening).alias("offset"), own.alias("ids"))
+
+    # The ids are cut before they become rows, or each row would carry a copy of its whole document.
+    cut = placed.select(F.inline(bind(F.col("ids"), lambda ids: F.transform(spanned, lambda one: fragment(ids, one)))))
     return cut.select(slot_of.asNondeterministic()("sequence_id").alias("slot"), "offset", "ids")
 
 
@@ -209,7 +203,7 @@ def write_training_shards(
     an id are written like any other. An empty table gives no shard and an empty index.
     """
     spark = docs.sparkSession
-    with scratch_folder(spark) as scratch, _short_lived_shuffles(spark):
+    with scratch_folder(spark) as scratch, configured(spark, _SHUFFLE_CLEANUP, "true"):
         encoded = materialize(_encode_lanes(docs, tokenizer, key, end_id, id_bytes), scratch, "zstd")
         digest = F.bit_xor(F.xxhash64("lane", "before", "length")).alias("digest")
         totals = encoded.groupBy("lane").agg(F.sum("length").alias("tokens"), digest)
