@@ -62,32 +62,47 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.stack([np.bincount(places, column, len(distinct)) for column in values.T], axis=1), places
 
 
+def _lifts(keys: np.ndarray, counts: np.ndarray, min_evidence: float, min_lift: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys have a telling suffix, and the longest one's frequency in either class over its pooled one."""
+    shares, telling, lifts = counts.sum(axis=0) / counts.sum(), np.zeros(len(keys), bool), np.ones(counts.shape)
+    for order in range(1, ORDER + 1):
+        _, sums, places = _sum_by(_suffix(keys, order), counts)
+        own = sums / shares / sums.sum(axis=1, keepdims=True)
+        evidence = 2 * (sums * np.log(np.where(sums > 0, own, 1))).sum(axis=1)
+        found = ((evidence >= min_evidence) & (own[:, 1] >= min_lift * own[:, 0]))[places]
+        telling[found], lifts[found] = True, own[places[found]]
+    return telling, lifts
+
+
 def share_counts(grams: np.ndarray, counts: np.ndarray, min_evidence: float, min_lift: float) -> np.ndarray:
-    """Give both classes the pooled count of every n-gram, except where the marked class is known to favour it.
+    """Give both classes the pooled count of every sorted n-gram, except where the marked class clearly favours it.
 
-    That is so if the n-gram, or a suffix of it, is ``min_lift`` times as frequent there, with a G statistic of
-    ``min_evidence``. Such n-grams keep their own counts, scaled to the pooled total. Everything rare or
-    neutral thus has one estimate, and the smaller class's sparse counts add no noise to the comparison.
+    An n-gram is *telling* if it, or a suffix of it, is ``min_lift`` times as frequent in that class, with a G
+    statistic of ``min_evidence``. It then counts as often as in the class itself, and so does whatever follows
+    it. Everything rare or neutral has one estimate, so the smaller class's sparse counts add no noise.
+
+    Every context keeps its pooled total and all its n-grams in both classes. So the models back off alike, to
+    the same lower orders, and neither an unseen ending nor an unknown script favours one of them.
     """
-    shares = counts.sum(axis=0) / max(counts.sum(), 1)
-    pooled = counts.sum(axis=1, keepdims=True)
-    if not shares.all():
-        return np.repeat(pooled, 2, axis=1).astype(float)
-    telling = np.zeros(len(grams), bool)
-    for order in range(1, ORDER + 1):
-        _, sums, places = _sum_by(_suffix(grams, order), counts)
-        scaled = sums / shares
-        evidence = 2 * (sums * np.log(np.maximum(scaled, 1) / sums.sum(axis=1, keepdims=True))).sum(axis=1)
-        telling |= ((evidence >= min_evidence) & (scaled[:, 1] >= min_lift * scaled[:, 0]))[places]
+    pooled = np.repeat(counts.sum(axis=1, keepdims=True), 2, axis=1).astype(float)
+    if not counts.sum(axis=0).all():
+        return pooled
+    contexts = grams >> _BITS
+    (telling, own), (_, inherited) = (_lifts(keys, counts, min_evidence, min_lift) for keys in (grams, contexts))
+    excess = pooled * (np.where(telling[:, None], own, inherited) - 1)
 
     # A word's beginning is as frequent as its continuations together, so it gains or loses what they do.
-    excess = np.where(telling[:, None], counts / shares - pooled, 0)
-    depths, parents = np.searchsorted(_MASKS, grams), np.searchsorted(grams, grams >> _BITS)
-    inherits = (grams[parents] == grams >> _BITS) & ~telling[parents]
+    depths, parents = np.searchsorted(_MASKS, grams), np.searchsorted(grams, contexts)
+    passes_up = (grams[parents] == contexts) & (excess[parents, 1] == 0)
     for depth in range(ORDER - 1, 1, -1):
-        children = np.flatnonzero(inherits & (depths == depth))
+        children = np.flatnonzero(passes_up & (depths == depth))
         np.add.at(excess, parents[children], excess[children])
-    return np.maximum(pooled + excess, 0)
+
+    _, totals, places = _sum_by(contexts, pooled)
+    shares = np.maximum(pooled + excess, 0) + pooled / totals[places]
+    shares *= 1 - DISCOUNT / pooled
+    spare = _sum_by(contexts, pooled - DISCOUNT)[1] / _sum_by(contexts, shares)[1]
+    return DISCOUNT + shares * spare[places]
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

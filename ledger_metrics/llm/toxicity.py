@@ -66,8 +66,8 @@ def fit_toxicity(
     labels: DataFrame,
     examples_per_class: int = 10_000,
     max_ngrams: int = 400_000,
-    min_evidence: float = 25.0,
-    min_lift: float = 10.0,
+    min_evidence: float = 15.0,
+    min_lift: float = 20.0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``), of which at most ``examples_per_class`` of each kind are used.
 
