@@ -105,12 +105,6 @@ class _Part(NamedTuple):
     parts: list[_Part]
 
 
-def _is_furniture(label: str, in_article: bool) -> bool:
-    tag, *names = label.split(".")
-    marks = FURNITURE_NAMES.intersection(names) | FURNITURE_TAGS.intersection([tag])
-    return tag != "main" and bool(marks - {"header"} if in_article else marks)
-
-
 def _is_template(group: Group | None) -> bool:
     return group is not None and group.literal is not None and group.seen >= TEMPLATE_REPEATS
 
@@ -119,14 +113,31 @@ class Site:
     """A wrapper, read for what it says about where the main text is."""
 
     def __init__(self, wrapper: Group) -> None:
-        self.wrapper, self._chars = wrapper, {}
+        self.wrapper, self._chars, self._around_article = wrapper, {}, set()
+        self._find_article(wrapper)
         self.varies = self._weigh(wrapper, False) > 0
 
+    def _find_article(self, group: Group) -> bool:
+        """Note the groups that hold the main element, or a top headline that changes from page to page."""
+        tag = group.label.partition(".")[0]
+        found = [self._find_article(child) for child in group.children]
+        if any(found) or tag == "main" or tag == "h1" and not all(map(_is_template, group.children)):
+            self._around_article.add(id(group))
+        return id(group) in self._around_article
+
+    def _is_furniture(self, label: str, group: Group | None, in_article: bool) -> bool:
+        """Names do not count around the article, where they describe the layout, as ``has-sidebar`` does."""
+        tag, *names = label.split(".")
+        marks = FURNITURE_TAGS.intersection([tag])
+        if names and id(group) not in self._around_article:
+            marks |= FURNITURE_NAMES.intersection(names)
+        return bool(marks - {"header"} if in_article else marks)
+
     def _weigh(self, group: Group, in_article: bool) -> float:
         """Note the unlinked characters in the slots below each group. A list of records counts for little."""
         in_article = in_article or group.label.startswith("article")
         own = 0 if group.literal is not None else group.chars - group.linked
-        inner = [child for child in group.children if not _is_furniture(child.label, in_article)]
+        inner = [child for child in group.children if not self._is_furniture(child.label, child, in_article)]
         chars = own + sum(self._weigh(child, in_article) for child in inner)
         is_record = group.repeated and len(inner) > 1 and group.label.partition(".")[0] in ("article", "div", "li")
         self._chars[id(group)] = chars / 4 if is_record else chars
@@ -141,7 +152,7 @@ class Site:
                 is_link = child.linked > 0.8 * len(child.text) and (not like or like.linked > 0.5 * like.chars)
                 if (is_link or self.varies and _is_template(like)) and not node.label.startswith("h1"):
                     continue
-            elif _is_furniture(child.label, in_article):
+            elif self._is_furniture(child.label, like, in_article):
                 continue
             elif not (inner := self._parts(child, like, in_article or tag == "article")):
                 continue
