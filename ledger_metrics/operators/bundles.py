@@ -81,7 +81,10 @@ def domain_heights(bundles: DataFrame) -> DataFrame:
     """
     index, block = F.col("bundle_index"), ["domain_id", "block_number"]
     pages = bundles.groupBy(*block, bitsets.page_start(index)).agg(
-        F.bit_or(bitsets.bit(index)).alias("bits"), F.min(index).alias("first"), F.max(index).alias("last"), _blocks_made()
+        F.bit_or(bitsets.bit(index)).alias("bits"),
+        F.min(index).alias("first"),
+        F.max(index).alias("last"),
+        _blocks_made(),
     )
     # This is always true. It makes both passes of the running total need every column, so they share one shuffle.
     pages = pages.where(F.col("bits").bitwiseAND(bitsets.bit(F.col("last"))) != 0)

@@ -61,7 +61,8 @@ def _placed_outages(histories: DataFrame, delegates: DataFrame) -> DataFrame:
     An outage is the ``nth`` of the ``career_outages`` that its operator has there.
     """
     epoch = F.explode(bitsets.members(F.col("served"), F.col("page"))).alias("epoch_index")
-    seats = lookup(histories, delegates, ["operator_id"], "inner").select(*delegates.columns, "domain_id", "down", epoch)
+    seats = lookup(histories, delegates, ["operator_id"], "inner")
+    seats = seats.select(*delegates.columns, "domain_id", "down", epoch)
     seats = seats.withColumn("down", (F.col("down").bitwiseAND(bitsets.bit(F.col("epoch_index"))) != 0).cast("int"))
     crowds = seats.where(F.col("down") == 1).groupBy(*EPOCH).agg(F.count("*").alias("crowd"))
     places = running(crowds, ["domain_id"], ["epoch_index"], SPARSE, place=Total(F.lit(1)))
@@ -69,7 +70,9 @@ def _placed_outages(histories: DataFrame, delegates: DataFrame) -> DataFrame:
 
     folds = {"served": Total(F.lit(1)), "nth": Total("down"), "career_outages": GroupTotal("down")}
     counted = running(placed, CAREER, ["place"], **folds).withColumn("spell", F.col("place") - F.col("served"))
-    spells = counted.groupBy(*CAREER, "spell").agg(F.min("place").alias("spell_start"), F.max("place").alias("spell_end"))
+    spells = counted.groupBy(*CAREER, "spell").agg(
+        F.min("place").alias("spell_start"), F.max("place").alias("spell_end")
+    )
     return materialize(lookup(counted.where(F.col("down") == 1), spells, [*CAREER, "spell"]))
 
 
@@ -87,7 +90,8 @@ def _telling_outages(outages: DataFrame, min_shared: int, min_overlap: float) ->
     telling = lookup(outages, levels.where(F.col("heavier") >= min_shared), ["operator_id", "crowd"], "inner")
 
     too_many = F.floor(F.try_divide(F.col("heavier") * (1 + min_overlap), F.lit(2 * min_overlap)) + 1e-9) + 1
-    centred = F.least(F.greatest(F.col("nth") - F.floor(too_many / 2), F.lit(1)), F.col("career_outages") - too_many + 1)
+    latest_first = F.col("career_outages") - too_many + 1
+    centred = F.least(F.greatest(F.col("nth") - F.floor(too_many / 2), F.lit(1)), latest_first)
     first = F.when(too_many <= F.col("career_outages"), centred)
     telling = telling.where(F.col("crowd") > 1).withColumns({"first": first, "last": first + too_many - 1})
     for nth, place in (("first", "stretch_start"), ("last", "stretch_end")):

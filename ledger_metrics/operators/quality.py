@@ -135,7 +135,8 @@ def repair_rows(block_times: DataFrame, refetched: DataFrame) -> DataFrame:
     height = F.col("block_number")
     bounds = materialize(block_times.groupBy("chain").agg(F.min(height).alias("low"), F.max(height).alias("high")))
     inside = lookup(refetched, bounds, ["chain"]).where(height.between(F.col("low"), F.col("high")))
-    wanted = materialize(inside.select("chain", F.explode(F.array(height - 1, height)).alias("block_number")).distinct())
+    with_parents = inside.select("chain", F.explode(F.array(height - 1, height)).alias("block_number"))
+    wanted = materialize(with_parents.distinct())
     near = block_times.join(wanted, list(BLOCK_KEY), "left_semi")
     stored = near.select(*BLOCK_KEY, "hash", "timestamp_ms", "ingestion_ts_ms", F.lit("stored").alias("source"))
     both = inside.select(*refetched.columns, F.lit("raw").alias("source")).unionByName(stored, allowMissingColumns=True)

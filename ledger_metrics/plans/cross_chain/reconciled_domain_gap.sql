@@ -22,7 +22,9 @@ counted AS (
     SELECT block_number, anchor, height, sum(made) OVER (PARTITION BY block_number ORDER BY height) AS made_since
     FROM (FROM updated WHERE link IS NULL) ASOF JOIN anchors ON block_number > anchor JOIN makers ON height > source
 ),
-sources AS (SELECT block_number, min(height) AS source FROM counted WHERE made_since >= block_number - anchor GROUP BY 1),
+sources AS (
+    SELECT block_number, min(height) AS source FROM counted WHERE made_since >= block_number - anchor GROUP BY 1
+),
 inferred AS (
     SELECT updated.block_number, delta, coalesce(link, nullif(lower(hash), '')) AS link
     FROM updated LEFT JOIN sources USING (block_number) LEFT JOIN consensus ON consensus.block_number = source

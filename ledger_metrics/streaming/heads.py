@@ -110,9 +110,10 @@ def read_latencies(store: Store) -> DataFrame:
 def _pairs(known: DataFrame, batch_id: int, wait_us: int) -> DataFrame:
     """The pairs that this batch completes. Heads meet by link and period, so a link that keeps coming up is spread."""
     received, period_bits = F.col("received_us"), wait_us.bit_length() + 2
+    period = F.shiftright(received, period_bits)
     periods = F.sequence(F.shiftright(received - wait_us, period_bits), F.shiftright(received + wait_us, period_bits))
     domain = known.where("is_domain").withColumn("period", F.explode(periods)).alias("domain")
-    consensus = known.where("NOT is_domain").withColumn("period", F.shiftright(received, period_bits)).alias("consensus")
+    consensus = known.where("NOT is_domain").withColumn("period", period).alias("consensus")
     lag = F.col("domain.received_us") - F.col("consensus.received_us")
     is_new = F.greatest("domain.batch_id", "consensus.batch_id") == batch_id
     return domain.join(consensus, ["link", "period"]).where(is_new & (F.abs(lag) <= wait_us)).select(

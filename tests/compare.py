@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -81,3 +81,28 @@ def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def record_calls(monkeypatch, module, name: str, note: Callable) -> list:
+    """A list that gets ``note(result, *arguments)`` for every call of a module's function from now on."""
+    notes, function = [], getattr(module, name)
+
+    def recorded(*arguments, **options):
+        result = function(*arguments, **options)
+        notes.append(note(result, *arguments))
+        return result
+
+    monkeypatch.setattr(module, name, recorded)
+    return notes
+
+
+def fail_after_first_call(monkeypatch, owner, name: str) -> None:
+    """Let a function work once, and then raise ``InterruptedError`` as if the job were killed."""
+    calls_left = [getattr(owner, name)]
+
+    def dying(*arguments, **options):
+        if not calls_left:
+            raise InterruptedError
+        return calls_left.pop()(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, dying)

@@ -16,7 +16,7 @@ from ledger_metrics.operators import block_stats, cross_chain
 from ledger_metrics.operators.blocks import DELTA
 from ledger_metrics.operators.ranges import HeightRange
 from tests.builders import BUNDLE, SEGMENT, T0, block, block_time, completion, data_files, event, flag, frame, link_log
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, fail_after_first_call, rows_of, values_of
 
 CONSENSUS = [
     block(100, 0, events=[BUNDLE]),
@@ -283,9 +283,8 @@ def test_a_long_range_goes_in_legs_and_a_resume_skips_the_finished_ones(spark, s
     leg = spark.sparkContext.defaultParallelism
     raw = frame(spark, schemas.RAW_BLOCKS, map(block, range(1, 3 * leg + 2)))
     monkeypatch.setattr(backfill, "LEG_HEIGHTS_PER_CORE", 1)
-    appends = iter([store.append_chain])
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(store, "append_chain", lambda *rows, **options: next(appends, None)(*rows, **options))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        fail_after_first_call(patch, store, "append_chain")
         backfill.backfill_block_times(raw, store, "consensus", WHOLE_HISTORY)
 
     assert backfill.backfill_block_times(raw, store, "consensus").heights == HeightRange(leg + 1, 3 * leg + 1)

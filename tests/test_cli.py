@@ -48,7 +48,8 @@ def test_loaded_and_fetched_blocks_reach_the_backfill(run, tmp_path):
     (tmp_path / "lines.jsonl").write_text("".join(json.dumps(block(height)) + "\n" for height in (3, 4, 5)))
     (tmp_path / "node" / "consensus").mkdir(parents=True)
     (tmp_path / "node" / "consensus" / "tip").write_text("6")
-    (tmp_path / "node" / "consensus" / "5-6").write_text(json.dumps(block(5, hash="rival")) + "\n" + json.dumps(block(6)))
+    served = map(json.dumps, [block(5, hash="rival"), block(6)])
+    (tmp_path / "node" / "consensus" / "5-6").write_text("\n".join(served))
 
     run("load", "--input", tmp_path / "columns")
     assert "rows=2" in run("backfill", "--start", 1, "--depth", 0)
@@ -100,7 +101,8 @@ def test_a_stream_is_settled_into_another_data_folder(spark, run, tmp_path):
     write_file(tmp_path / "feed" / "part-0.parquet", schemas.HEAD_FEED, [head(1, 1), head(2, 2, hash="rival")])
     write_file(tmp_path / "blocks.parquet", schemas.RAW_BLOCKS, map(block, (1, 2, 99)))
     main(["stream", "block-times", "--input", f"{tmp_path}/feed", "--drain", "--data", f"{tmp_path}/live"], spark)
-    assert "|consensus|replaced|1 " in run("settle", "--input", tmp_path / "live", "--blocks", tmp_path / "blocks.parquet")
+    shown = run("settle", "--input", tmp_path / "live", "--blocks", tmp_path / "blocks.parquet")
+    assert "|consensus|replaced|1 " in shown
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from ledger_metrics.operators import outages
 from ledger_metrics.operators.components import connected_components
 from ledger_metrics.operators.forest import descendant_totals
 from tests.builders import frame, header, offline_event, seat
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, record_calls, rows_of
 
 
 @pytest.mark.parametrize(("band_bits", "tile_rows"), [(16, 1000), (3, 1000), (16, 7)])
@@ -96,8 +96,7 @@ def test_five_mass_outages_among_different_histories_make_few_candidates(spark,
     """All 2,000 serve throughout. Each has four outages of its own, which its neighbour shares but for one."""
     seats = spark.range(2000).selectExpr("0L domain_id", "id operator_id", "explode(sequence(1L, 405L)) epoch_index")
     own = ", ".join(f"6 + {100 * n} + pmod(hash({n}, operator_id div {1 + (n > 0)}), 100)" for n in range(4))
-    counts, candidates = [], outages._candidates
-    monkeypatch.setattr(outages, "_candidates", lambda rows: counts.append(candidates(rows).count()) or candidates(rows))
+    counts = record_calls(monkeypatch, outages, "_candidates", lambda pairs, _: pairs.count())
     groups = outages.outage_groups(seats.where(f"epoch_index <= 5 OR epoch_index IN ({own})"), seats)
     assert groups.where("ties >= 1").count() == 2000
     assert counts[0] < 2000 * 1999 / 2 / 20

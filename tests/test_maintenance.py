@@ -94,7 +94,8 @@ def test_streamed_block_times_settle_as_their_blocks_are_confirmed(spark, store,
     streamed = data_files(store.root)
 
     def settled(tip: int) -> tuple[list[tuple], list[int]]:
-        result = settle.settle_block_times(frame(spark, schemas.RAW_BLOCKS, map(block, range(tip + 1))), store, other_store)
+        raw = frame(spark, schemas.RAW_BLOCKS, map(block, range(tip + 1)))
+        result = settle.settle_block_times(raw, store, other_store)
         waiting = values_of(other_store.table(settle.UNSETTLED_TABLE).read(), "block_number")
         return sorted(rows_of(result, "hash", "delta_since_parent_ms", "status", "dropped_rows")), waiting
 

@@ -14,7 +14,7 @@ from ledger_metrics.plans.catalog import all_queries
 from ledger_metrics.sources import files
 from ledger_metrics.sources.tables import Tables
 from tests.builders import block, block_time, frame
-from tests.compare import session_conf, values_of
+from tests.compare import record_calls, session_conf, values_of
 
 QUERIES = all_queries()
 
@@ -105,8 +105,7 @@ def test_a_set_of_reports_reads_each_event_once(spark, tables, store):
 
 
 def test_repair_orders_only_the_heights_near_refetched_blocks(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(quality, "block_deltas", lambda rows, **more: seen.append(rows) or blocks.block_deltas(rows, **more))
+    seen = record_calls(monkeypatch, quality, "block_deltas", lambda _, ordered: ordered)
     stored = frame(spark, schemas.BLOCK_TIMES, [block_time(height) for height in range(100) if height != 50])
     quality.repair_rows(stored, blocks.block_facts(frame(spark, schemas.RAW_BLOCKS, [block(50)]), Settings()))
     assert values_of(seen[0], "block_number") == [49, 50]

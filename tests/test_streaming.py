@@ -17,7 +17,7 @@ from ledger_metrics.streaming.log import RangeLog
 from ledger_metrics.streaming.runner import STATE_PROVIDER, read_feed
 from tests import builders as build
 from tests.builders import block, block_time, bundle, completion, flag, frame, head, offline_event
-from tests.compare import rows_of, values_of
+from tests.compare import record_calls, rows_of, values_of
 
 
 class Feed:
@@ -122,8 +122,7 @@ def test_pairs_survive_a_crash(store, after_logging):
 
 
 def test_last_heads_are_found_without_listing_the_history(store, monkeypatch):
-    sizes, entries = [], files.entries
-    monkeypatch.setattr(files, "entries", lambda *place: sizes.append(len(entries(*place))) or entries(*place))
+    sizes = record_calls(monkeypatch, files, "entries", lambda names, *_: len(names))
     Feed(store, schemas.HEAD_FEED, heads.stream_reorg_edges).deliver(*([head(n, n)] for n in range(4)))
     assert max(sizes) == 1
 
