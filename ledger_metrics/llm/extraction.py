@@ -73,7 +73,8 @@ def _infer(max_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _combine(max_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Group] = {}
     for host, rows in groupby(_rows(batches), itemgetter(0)):
-        wrappers[host] = reduce(lambda one, other: prune(merge(one, other), max_groups), (loads(row[1]) for row in rows))
+        partials = (loads(text) for _, text in rows)
+        wrappers[host] = reduce(lambda one, other: prune(merge(one, other), max_groups), partials)
         if len(wrappers) == _HOSTS_AT_ONCE:
             yield _wrapper_batch(wrappers)
             wrappers = {}
@@ -126,11 +127,10 @@ class Site:
         return id(group) in self._around_article
 
     def _is_furniture(self, label: str, group: Group | None, in_article: bool) -> bool:
-        """Names do not count around the article, where they describe the layout, as ``has-sidebar`` does."""
+        """Around the article, a form or a name such as ``has-sidebar`` only describes the layout."""
         tag, *names = label.split(".")
         marks = FURNITURE_TAGS.intersection([tag])
-        if names and id(group) not in self._around_article:
-            marks |= FURNITURE_NAMES.intersection(names)
+        marks = marks - {"form"} if id(group) in self._around_article else marks | FURNITURE_NAMES.intersection(names)
         return bool(marks - {"header"} if in_article else marks)
 
     def _weigh(self, group: Group, in_article: bool) -> float:
@@ -150,7 +150,7 @@ class Site:
             tag, inner = child.label.partition(".")[0], []
             if tag == TEXT:
                 is_link = child.linked > 0.8 * len(child.text) and (not like or like.linked > 0.5 * like.chars)
-                if (is_link or self.varies and _is_template(like)) and not node.label.startswith("h1"):
+                if (is_link or self.varies and _is_template(like)) and not node.label.startswith(("h1", "th")):
                     continue
             elif self._is_furniture(child.label, like, in_article):
                 continue

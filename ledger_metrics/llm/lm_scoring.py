@@ -123,7 +123,8 @@ def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, merges: int
     for turn in range(merges):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == turn)
         train = partial(_train_copy, lexicon, network, state[:, -1], turn)
-        merged = share.mapInArrow(train, "row long, uses double, state array<double>").groupBy("row").agg(mean).toArrow()
+        copies = share.mapInArrow(train, "row long, uses double, state array<double>")
+        merged = copies.groupBy("row").agg(mean).toArrow()
         state[merged[0].to_numpy()] = merged[1].combine_chunks().flatten().to_numpy().reshape(-1, state.shape[1])
         network = replace(network, weights=state[:, :-1].astype(np.float32))
     return network
@@ -141,16 +142,22 @@ def fit_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> Lan
     counts = top["count"].to_numpy()
     n_own = min(int((counts >= shape.min_count).sum()), shape.symbols[0] - ENDINGS)
     own = counts[:n_own] + 1
-    shared = np.bincount(endings, tokens + distinct, ENDINGS) - np.bincount(top["ending"].to_numpy()[:n_own], own, ENDINGS)
+    shared = np.bincount(endings, tokens + distinct, ENDINGS)
+    shared = shared - np.bincount(top["ending"].to_numpy()[:n_own], own, ENDINGS)
     masses = np.concatenate([shared + 1, own])
 
     lexicon = Lexicon(top["word"].combine_chunks(), counts, tuple(min(most, len(masses)) for most in shape.symbols))
-    network = _train(texts, lexicon, LogBilinear.untrained(masses, *lexicon.symbols[1:], shape.dimensions), shape.merges)
+    untrained = LogBilinear.untrained(masses, *lexicon.symbols[1:], shape.dimensions)
+    network = _train(texts, lexicon, untrained, shape.merges)
     return LanguageModel(vocabulary.drop("ending"), int(tokens.sum()), int(distinct.sum()), lexicon, masses, network)
 
 
 def _score_symbols(
-    lexicon: Lexicon, network: LogBilinear, normalisers: np.ndarray, masses: np.ndarray, batches: Iterator[pa.RecordBatch]
+    lexicon: Lexicon,
+    network: LogBilinear,
+    normalisers: np.ndarray,
+    masses: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Everything about a document but the counts of its ``rare`` words, which the lexicon lacks."""
     log_counts, log_masses = np.append(np.log10(lexicon.counts + 1), 0), np.log(masses)

@@ -20,6 +20,9 @@ BLOCK_TAGS = frozenset(
 )
 BREAK_TAGS = frozenset(("br", "hr"))
 
+# An inline element with one of these names is left out of its text.
+MUTED_NAMES = frozenset(("ad", "ads", "advert", "advertisement", "hidden", "promo", "sponsored"))
+
 # A tag that opens one of these closes the open one of its own group. Any block closes a paragraph.
 _SIBLINGS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 _SIBLINGS["tr"] = ("td", "th", "tr")
@@ -57,7 +60,8 @@ def _label(tag: str, attributes: str) -> str:
 
 def read_page(page: str) -> Node:
     """Nest any string. Stray end tags are ignored, open ones end with their parent, and empty elements go."""
-    tags, path, pieces, linked, in_link = [""], [Node("page")], [], 0, False
+    tags, path, pieces, muting = [""], [Node("page")], [], []
+    linked, in_link = 0, False
 
     def end_text() -> None:
         nonlocal linked
@@ -75,6 +79,7 @@ def read_page(page: str) -> Node:
     for _, is_end, tag, attributes, text in zip(*[stream] * 5):
         tag = tag and tag.lower()
         if tag in BLOCK_TAGS:
+            muting.clear()
             if pieces:
                 end_text()
             if is_end:
@@ -87,11 +92,15 @@ def read_page(page: str) -> Node:
                 if len(tags) < MAX_DEPTH:
                     tags.append(tag)
                     path.append(Node(_label(tag, attributes) if attributes and tag != "body" else tag))
-        elif tag == "a":
-            in_link = not is_end and "href" in attributes.lower()
         elif tag in BREAK_TAGS:
             pieces.append(" ")
-        if text:
+        elif tag in muting:
+            muting = muting[1:] if is_end else [*muting, tag]
+        elif tag == "a":
+            in_link = not is_end and "href" in attributes.lower()
+        elif tag in ("span", "ins", "small") and MUTED_NAMES.intersection(_label(tag, attributes).split(".")):
+            muting = muting or [tag]
+        if text and not muting:
             pieces.append(html.unescape(text))
             linked += in_link * len(pieces[-1])
     end_text()

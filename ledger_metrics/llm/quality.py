@@ -116,7 +116,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, examples_per_class: int =
     Without enough examples of both kinds, every line is content.
     """
     sample = labelled_sample(docs, labels, "quality", examples_per_class)
-    sample = sample.select("label", F.xxhash64("text").alias("lot"), per_text(_line_features, "array<double>").alias("all"))
+    features = per_text(_line_features, "array<double>").alias("all")
+    sample = sample.select("label", F.xxhash64("text").alias("lot"), features)
     first = F.pmod("lot", F.greatest((F.size("all") / N_FEATURES).cast("int") - _RUN_LINES + 1, F.lit(1))).cast("int")
     run = F.slice("all", first * N_FEATURES + 1, _RUN_LINES * N_FEATURES).alias("run")
     table = sample.select("label", "lot", run).toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
@@ -138,7 +139,11 @@ def _measure(model: ChainModel, texts: pa.Array) -> pa.Array:
 
 
 def assess_quality(
-    docs: DataFrame, model: ChainModel, min_words: int = 50, max_repeat_percent: int = 50, min_content_share: float = 0.5
+    docs: DataFrame,
+    model: ChainModel,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    min_content_share: float = 0.5,
 ) -> DataFrame:
     """Measure and judge every row's whole text, in one pass without a shuffle.
 

@@ -102,7 +102,7 @@ def read_sequences(folder: str, start: int = 0) -> Iterator[np.ndarray]:
 
 
 def _encode_lanes(docs: DataFrame, tokenizer: str, key: str, end_id: int, id_bytes: int) -> DataFrame:
-    """Each document's ``lane``, its ``ids``, their number and the number ``before`` them in the lane."""
+    """Each document's ``lane``, its ``ids``, their number, the number ``before`` them there, and a digest."""
     encoder = ship_encoder(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +118,8 @@ def _encode_lanes(docs: DataFrame, tokenizer: str, key: str, end_id: int, id_byt
     lane = F.pmod(F.xxhash64(F.lit(key), "doc_id", "text"), F.lit(LANES))
     dealt = docs.select("doc_id", whole_text()).withColumn("lane", lane).repartition("lane")
     ordered = dealt.sortWithinPartitions("lane", "doc_id", "text").select("lane", "text")
-    return ordered.mapInArrow(encode, "lane long, before long, length long, ids binary")
+    encoded = ordered.mapInArrow(encode, "lane long, before long, length long, ids binary")
+    return encoded.withColumn("digest", F.xxhash64("lane", "before", "ids"))
 
 
 def _fragments(encoded: DataFrame, lanes: DataFrame, layout: Layout) -> DataFrame:
@@ -205,8 +206,7 @@ def write_training_shards(
     spark = docs.sparkSession
     with scratch_folder(spark) as scratch, configured(spark, _SHUFFLE_CLEANUP, "true"):
         encoded = materialize(_encode_lanes(docs, tokenizer, key, end_id, id_bytes), scratch, "zstd")
-        digest = F.bit_xor(F.xxhash64("lane", "before", "length")).alias("digest")
-        totals = encoded.groupBy("lane").agg(F.sum("length").alias("tokens"), digest)
+        totals = encoded.groupBy("lane").agg(F.sum("length").alias("tokens"), F.bit_xor("digest").alias("digest"))
         lane_start = F.sum("tokens").over(Window.orderBy("lane")) - F.col("tokens")
         lanes = materialize(totals.withColumn("lane_start", lane_start), scratch)
         n_tokens, fingerprint = lanes.agg(F.sum("tokens"), F.bit_xor("digest")).first()

@@ -103,7 +103,8 @@ def _fold(groups: list[Group]) -> list[Group]:
     for width in range(2, min(MAX_RUN, len(folded) // 2) + 1):
         keys = list(map(_sequence, folded))
         blocks = [sum(keys[place : place + width], ()) for place in range(len(keys) - width + 1)]
-        for run in dict.fromkeys(one for one, other in zip(blocks, blocks[width:]) if one == other and len(one) == width):
+        squares = (one for one, other in zip(blocks, blocks[width:]) if one == other and len(one) == width)
+        for run in dict.fromkeys(squares):
             folded = _as_runs(folded, run)
     return folded
 
