@@ -34,11 +34,13 @@ def _suffix(grams: np.ndarray, order: int | np.ndarray) -> np.ndarray:
 
 
 class _Spelling:
-    """The words of some texts, and the n-grams that spell each distinct word. A context never leaves its word."""
+    """Each text's distinct ``words`` with their ``repeats``, and the n-grams that spell each word on its own."""
 
     def __init__(self, texts: pa.Array) -> None:
-        letters, word_bounds, self.text_bounds = coded_words(texts, _code, np.uint8)
-        self.words, distinct = factorize(from_bytes(letters, word_bounds, pa.binary()))
+        letters, word_bounds, text_bounds = coded_words(texts, _code, np.uint8)
+        numbers, distinct = factorize(from_bytes(letters, word_bounds, pa.binary()))
+        pairs, self.repeats = np.unique(owners(text_bounds) << 32 | numbers, return_counts=True)
+        self.words, self.text_bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(text_bounds)) << 32)
         letters, word_bounds = bytes_of(distinct)
         self.lengths = np.diff(word_bounds) + 1
         symbols = np.concatenate([np.zeros(ORDER, np.uint8), np.insert(letters, word_bounds[1:], _WORD_END)])
@@ -50,9 +52,7 @@ class _Spelling:
 def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams and their counts. A word counts once per text, however often that repeats it."""
     spelling = _Spelling(texts)
-    n_words = len(spelling.lengths)
-    pairs = np.sort(owners(spelling.text_bounds) * n_words + spelling.words)
-    holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % max(n_words, 1))
+    holders = np.bincount(spelling.words)
     return spelling.grams, np.bincount(spelling.spelled, np.repeat(holders, spelling.lengths)).astype(np.int64)
 
 
@@ -144,15 +144,22 @@ class KneserNey:
         logs[~seen] = _look_up(self.contexts, self.backoffs, unseen >> _BITS)[0] + _lower_logs(self.lower, unseen)
         return logs
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's log-likelihood under either model, and its number of words."""
+    def log_likelihoods(self, texts: pa.Array, marked_share: float = 1.0) -> tuple[np.ndarray, ...]:
+        """Each text's log-likelihood as an ordinary and as a marked one, and its length in words.
+
+        A marked text takes ``marked_share`` of its words from the marked model and the rest from the ordinary one.
+        Repeats are no independent evidence, so a word that a text holds n times counts 1 + ln n times.
+        """
         spelling = _Spelling(texts)
         order = np.argsort(spelling.grams)
         logs = np.empty((2, len(order)), np.float32)
         logs[:, order] = self.log_probabilities(spelling.grams[order]).T
-        of_words = (run_sums(column[spelling.spelled], bounds_of(spelling.lengths), np.float64) for column in logs)
-        ordinary, marked = (run_sums(column[spelling.words], spelling.text_bounds, np.float64) for column in of_words)
-        return ordinary, marked, np.diff(spelling.text_bounds)
+        word_bounds, weights = bounds_of(spelling.lengths), 1 + np.log(spelling.repeats)
+        ordinary, marked = (run_sums(column[spelling.spelled], word_bounds, np.float64) for column in logs)
+        if marked_share < 1:
+            marked = np.logaddexp(marked + np.log(marked_share), ordinary + np.log1p(-marked_share))
+        terms = ordinary[spelling.words] * weights, marked[spelling.words] * weights, weights
+        return tuple(run_sums(term, spelling.text_bounds, np.float64) for term in terms)
 
 
 def _lower_logs(lower: KneserNey | None, grams: np.ndarray) -> np.ndarray | float:

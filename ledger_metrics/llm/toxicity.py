@@ -17,8 +17,11 @@ from ledger_metrics.llm.sampling import labelled_sample
 from ledger_metrics.llm.texts import per_text, text_slices
 from ledger_metrics.sources.files import materialize, scratch_folder
 
-# A text counts as this many words longer, so that one odd word cannot decide a very short one.
-PRIOR_WORDS = 30
+# A text counts as this many words longer, so that one odd word cannot decide a short one.
+PRIOR_WORDS = 500
+
+# A text is toxic even if only this share of it reads like the toxic examples.
+TOXIC_SHARE = 0.3
 
 _SLICE_BYTES = 2 << 20
 
@@ -32,14 +35,13 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def _rate(self, texts: pa.Array) -> pa.Array:
-        ordinary, toxic, n_words = self.models.log_likelihoods(texts)
-        ordinary, toxic = ordinary / (n_words + PRIOR_WORDS), toxic / (n_words + PRIOR_WORDS)
-        score = sigmoid(self.slope * (toxic - ordinary) + self.intercept) * (n_words > 0)
-        return struct_array(score=score, toxic_per_word=toxic, ordinary_per_word=ordinary)
+        ordinary, toxic, length = self.models.log_likelihoods(texts, TOXIC_SHARE)
+        margin = (toxic - ordinary) / (length + PRIOR_WORDS)
+        return struct_array(score=sigmoid(self.slope * margin + self.intercept) * (length > 0), margin=margin)
 
     def rating(self) -> Column:
-        """The ``score`` of the column ``text``, and its two log-likelihoods per word."""
-        return per_text(self._rate, "score double, toxic_per_word double, ordinary_per_word double", _SLICE_BYTES)
+        """The ``score`` of the column ``text``, and its ``margin``: toxic less ordinary log-likelihood, per word."""
+        return per_text(self._rate, "score double, margin double", _SLICE_BYTES)
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,13 +54,14 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Logistic regression by Newton's method. The slight ridge keeps it finite where the classes do not overlap."""
-    inputs, ridge = np.stack([margins, np.ones_like(margins)], axis=1), np.diag([1e-4, 1e-2])
+    spread = np.sqrt(margins @ margins / max(len(margins), 1)) + 1e-6
+    inputs, ridge = np.stack([margins / spread, np.ones_like(margins)], axis=1), np.diag([0.1, 0.01])
     weights = prior = np.array([0.0, -1.0])
     for _ in range(50):
         scores = sigmoid(inputs @ weights)
         curvature = inputs.T @ (inputs * (scores * (1 - scores))[:, None]) + ridge
         weights = weights - np.linalg.solve(curvature, inputs.T @ (scores - labels) + ridge @ (weights - prior))
-    return float(weights[0]), float(weights[1])
+    return float(weights[0] / spread), float(weights[1])
 
 
 def fit_toxicity(
@@ -87,20 +90,19 @@ def fit_toxicity(
         order = np.argsort(grams)
         counts = np.stack([table[name].to_numpy()[order] for name in ("ordinary", "toxic")], axis=1)
         models = KneserNey.estimate(grams[order], share_counts(grams[order], counts, min_evidence, min_lift))
-        rated = sample.select("label", ToxicityModel(models).rating().alias("rating"))
-        seen = rated.select("label", F.col("rating.toxic_per_word") - F.col("rating.ordinary_per_word")).toArrow()
+        seen = sample.select("label", ToxicityModel(models).rating()["margin"]).toArrow()
     return ToxicityModel(models, *_calibrate(seen[1].to_numpy(), seen[0].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5 up) and both log-likelihoods per word.
+    """Per row: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5 up) and the ``margin`` behind them.
 
     Whole texts are scored, in one pass without a shuffle. A text without letters, so also a null or empty
     one, scores 0. Repeated rows and null ids are scored like any other, and an empty table stays empty.
     """
     rated = docs.select("doc_id", model.rating().alias("rating"))
     predicted = (F.col("rating.score") >= 0.5).cast("int").alias("predicted")
-    return rated.select("doc_id", "rating.score", predicted, "rating.toxic_per_word", "rating.ordinary_per_word")
+    return rated.select("doc_id", "rating.score", predicted, "rating.margin")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
