@@ -96,16 +96,17 @@ def _key(seed: Column) -> Column:
     return F.array(*styles)[F.pmod(seed, F.lit(len(styles)))]
 
 
-def labelled_strings(docs: DataFrame, sample_documents: int = 1000) -> DataFrame:
+def labelled_strings(docs: DataFrame, sample_documents: int = 1000, per_class: int = 20_000) -> DataFrame:
     """Training rows (``value``, ``is_random``) for a corpus that comes without any.
 
-    The words of at most ``sample_documents`` documents are joined into identifiers, three at a time, so the
-    ordinary model learns the corpus's own languages. Beside each identifier stands one generated key.
+    Words of at most ``sample_documents`` documents are joined, three at a time, into at most ``per_class``
+    identifiers, so the ordinary model learns the corpus's own languages. Beside each stands one generated key.
     """
-    ids = F.broadcast(first_by_hash(docs.select("doc_id").dropna(), sample_documents))
+    ids = F.broadcast(first_by_hash(docs.select("doc_id").dropna().distinct(), sample_documents))
     sampled = docs.select("doc_id", whole_text()).join(ids, "doc_id", "left_semi")
     phrase = F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z]+ [A-Za-z]+ [A-Za-z]+(?!\S)"), 0))
-    phrases = sampled.select(phrase.alias("phrase")).distinct()
+    phrases = sampled.select(phrase.alias("phrase")).distinct().orderBy(F.md5("phrase")).limit(per_class)
+    phrases = phrases.repartition(docs.sparkSession.sparkContext.defaultParallelism, "phrase")
     seeded = phrases.select(F.split("phrase", " ").alias("words"), F.xxhash64("phrase").alias("seed"))
     examples = F.array(_identifier(F.col("words"), F.col("seed")), _key(F.col("seed")))
     both = seeded.select(F.posexplode(examples).alias("is_random", "value"))
