@@ -6,6 +6,7 @@ across the site. So a page's article is found even where it is shorter than the
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.llm.markup import TEXT, Node, read_page
 from ledger_metrics.llm.texts import text_slices, whole_text
-from ledger_metrics.llm.wrappers import RUN, Group, absorb, dumps, loads, match, merge, prune, wrapper_of
+from ledger_metrics.llm.wrappers import Group, absorb, dumps, loads, match, merge, prune, wrapper_of
 from ledger_metrics.sources.files import materialize
 
 # Tags, and words in a class, id or role, by which pages declare something not to be their article.
@@ -29,6 +30,7 @@ FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+ARTICLE_TAGS = frozenset(("article", "main"))
 PROSE_TAGS = frozenset((TEXT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()))
 
 # A text that was the same this often is part of the template.
@@ -98,13 +100,22 @@ def infer_wrappers(pages: DataFrame, max_groups: int = 2000) -> DataFrame:
 
 
 class _Part(NamedTuple):
-    """A node that may be main text, with the characters of own text that its like holds on an average page."""
+    """A node that may be main text. Its ``weight`` is the own text that its like holds on an average page.
+
+    Siblings that match one repeated group ``recur``, and share that weight.
+    """
 
     tag: str
     weight: float
+    recurs: bool
     text: str
     parts: list[_Part]
 
+    def walk(self) -> Iterator[_Part]:
+        yield self
+        for part in self.parts:
+            yield from part.walk()
+
 
 def _is_template(group: Group | None) -> bool:
     return group is not None and group.literal is not None and group.seen >= TEMPLATE_REPEATS
@@ -145,48 +156,53 @@ class Site:
 
     def _parts(self, node: Node, group: Group | None, in_article: bool) -> list[_Part]:
         """The children of a node that are neither furniture, template text nor lists of links."""
-        parts, counted = [], set()
-        for child, like in zip(node.children, match(group, node)[0] if group else [None] * len(node.children)):
+        likes = match(group, node)[0] if group else [None] * len(node.children)
+        parts, uses = [], Counter(map(id, filter(None, likes)))
+        for child, like in zip(node.children, likes):
             tag, inner = child.label.partition(".")[0], []
             if tag == TEXT:
+                is_caption = node.label.startswith(("h1", "th") if in_article else "th")
                 is_link = child.linked > 0.8 * len(child.text) and (not like or like.linked > 0.5 * like.chars)
-                if (is_link or self.varies and _is_template(like)) and not node.label.startswith(("h1", "th")):
+                if (is_link or self.varies and _is_template(like)) and not is_caption:
                     continue
             elif self._is_furniture(child.label, like, in_article):
                 continue
             elif not (inner := self._parts(child, like, in_article or tag == "article")):
                 continue
             if like and self.varies and like.seen > 1:
-                weight = 0 if id(like) in counted else self._chars[id(like)] / group.seen
-                counted.add(id(like))
+                weight = self._chars[id(like)] / group.seen / uses[id(like)]
             else:
                 weight = len(child.text) - child.linked + sum(part.weight for part in inner)
-            parts.append(_Part(RUN if like and like.repeated and tag == "section" else tag, weight, child.text, inner))
+            parts.append(_Part(tag, weight, uses[id(like)] > 1, child.text, inner))
         return parts
 
     def main_text(self, page: Node) -> str:
-        """Go down into the container with most of the weight until the article, or its paragraphs, are reached."""
-        parts, headlines = self._parts(page, self.wrapper, False), []
-        while containers := [part for part in parts if part.tag not in PROSE_TAGS and part.tag != RUN]:
-            best = max(containers, key=lambda part: (part.tag in ("article", "main"), part.weight))
-            if best.tag not in ("article", "main") and not _outweighs(best, parts):
+        """Go down into the container with most of the weight until the article, or its paragraphs, are reached.
+
+        If no headline is there, the last one that was passed on the way is put in front.
+        """
+        parts, passed = self._parts(page, self.wrapper, False), []
+        while containers := [part for part in parts if part.tag not in PROSE_TAGS]:
+            best = max(containers, key=lambda part: (part.tag in ARTICLE_TAGS, part.weight))
+            if best.tag not in ARTICLE_TAGS and not _outweighs(best, parts):
                 break
-            headlines += [part for part in parts[: parts.index(best)] if part.tag == "h1"]
+            passed += parts[: parts.index(best)]
             parts = best.parts
             if best.tag == "article":
                 break
-        return " ".join(_texts(headlines[-1:] + parts))
+        parts = parts if _headlines(parts) else _headlines(passed)[-1:] + parts
+        return " ".join(inner.text for part in parts for inner in part.walk() if inner.text)
 
 
-def _outweighs(best: _Part, parts: list[_Part]) -> bool:
-    prose = sum(part.weight for part in parts if part.tag in PROSE_TAGS and part.tag != "h1")
-    has_twin = any(part.weight == 0 and part.tag == best.tag and part is not best for part in parts)
-    return not has_twin and best.weight > max(4 * prose, sum(part.weight for part in parts) / 2)
+def _headlines(parts: list[_Part]) -> list[_Part]:
+    return [inner for part in parts for inner in part.walk() if inner.tag == "h1"]
 
 
-def _texts(parts: list[_Part]) -> Iterator[str]:
-    for part in parts:
-        yield from _texts(part.parts) if part.parts else (part.text,)
+def _outweighs(best: _Part, parts: list[_Part]) -> bool:
+    """Whether the article lies in the heaviest container alone: no prose is beside it, and no strong rival."""
+    prose = sum(part.weight for part in parts if part.tag in PROSE_TAGS and part.tag != "h1")
+    leads = 2 * best.weight > sum(part.weight for part in parts) or _headlines([best])
+    return bool(leads) and not best.recurs and best.weight > 4 * prose
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
