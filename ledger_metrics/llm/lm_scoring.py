@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -130,12 +131,21 @@ def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, merges: int
     return network
 
 
+def _most_frequent(vocabulary: DataFrame, most: int) -> DataFrame:
+    """A histogram of the counts first rules out the rare words, so that one task never meets every partition's best."""
+    level = F.floor(4 * F.log2("count"))
+    histogram = sorted(vocabulary.groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    reached = accumulate(words for _, words in histogram)
+    lowest = next((row[0] for row, words in zip(histogram, reached) if words >= most), 0)
+    return vocabulary.where(level >= lowest).orderBy(F.desc("count"), "word").limit(most)
+
+
 def fit_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
     """Count and learn from every token of ``docs``. Without any, all symbols are equally likely."""
     texts = docs.select(whole_text())
     counted = texts.mapInArrow(_count_tokens, "word string, ending int, count long")
     vocabulary = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    top = vocabulary.orderBy(F.desc("count"), "word").limit(shape.shipped_words).toArrow()
+    top = _most_frequent(vocabulary, shape.shipped_words).toArrow()
     totals = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
     endings, tokens, distinct = (column.to_numpy() for column in totals.columns)
 
