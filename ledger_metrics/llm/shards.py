@@ -174,7 +174,8 @@ def _write_wave(fragments: DataFrame, folder: str, layout: Layout, shards: range
         sharded = fragments.select(F.expr(f"slot div {layout.shard_sequences}").alias("shard"), "*")
         own = sharded.where(F.col("shard").between(shards.start, shards.stop - 1))
         # Slots are dense, so the bounds of the range partitions are known and need no sampling pass.
-        ranged = own.repartitionById(len(shards), (F.col("shard") - shards.start).cast("int"))
+        tasks = min(len(shards), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        ranged = own.repartitionById(tasks, ((F.col("shard") - shards.start) * tasks / len(shards)).cast("int"))
         written = ranged.sortWithinPartitions("shard").mapInArrow(partial(_fill_shards, folder, layout), INDEX_SCHEMA)
         written.write.mode("append").parquet(index)
         touch(spark, f"{index}/_COMPLETE")

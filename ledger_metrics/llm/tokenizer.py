@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_metrics.llm.arrays import bounds_of, bytes_of, factorize, from_bytes, run_sums
 from ledger_metrics.llm.texts import balanced, per_text
 
-# The larger a slice, the more often its words repeat.
-ENCODE_BYTES = 16 << 20
+# The larger a slice, the more often its words repeat; encoding it takes about eight times its size in memory.
+ENCODE_BYTES = 8 << 20
 
 # The libraries return Python lists, which take about twenty times the bytes of their text.
 LIBRARY_BYTES = 1 << 19
