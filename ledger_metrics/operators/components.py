@@ -1,13 +1,33 @@
 """Connected components by alternating star contractions (Kiveris et al., SoCC 2014)."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.sources.files import Relay, materialize
 
+# A task first merges what this many edges connect, which takes it some 100 MB.
+EDGES_PER_TASK = 1_000_000
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one from each node to the lowest node that they connect it with."""
+    edges = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    is_led = roots != np.arange(len(nodes))
+    yield pa.record_batch({"high": nodes[is_led], "low": nodes[roots[is_led]]})
+
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
@@ -36,13 +56,14 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(pairs: DataFrame, one: str, other: str, within: str | None = None) -> DataFrame:
     """Give each ``node`` its ``root``, the lowest node of its component. Roots themselves get no row.
 
-    The edges never grow in number, and the passes grow with the logarithm of a component's size, not
-    with its diameter. Each pass's table is removed once the next one is written.
+    Nodes are 64-bit integers, and ``pairs`` is read twice. The edges never grow in number, and the passes grow
+    with the logarithm of a component's size, not with its diameter. Each pass's table is removed once the next
+    one is written.
     """
     edges = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low"))
+    dealt = edges.repartition(1 + pairs.count() // EDGES_PER_TASK)
     with closing(Relay()) as relay:
-        while True:
+        edges = relay.hand_on(dealt.mapInArrow(_local_stars, "high long, low long"))
+        while not _only_stars(edges):
             edges = relay.hand_on(_small_star(_large_star(edges)))
-            if _only_stars(edges):
-                return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), within)
+        return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("root")), within)

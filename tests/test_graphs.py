@@ -5,9 +5,10 @@ import random
 import pytest
 
 from ledger_metrics import schemas
-from ledger_metrics.operators import outages
+from ledger_metrics.operators import components, outages
 from ledger_metrics.operators.components import connected_components
 from ledger_metrics.operators.forest import descendant_totals
+from ledger_metrics.sources import files
 from tests.builders import frame, header, offline_event, seat
 from tests.compare import assert_same_rows, record_calls, rows_of
 
@@ -40,13 +41,17 @@ def test_one_line_through_several_tiles(spark):
     assert result.where(f"top = {size - 1} AND size = {size} - block_number").count() == size
 
 
-def test_components_of_a_long_path_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 1000])
+def test_components_of_a_long_path_a_star_and_a_cycle(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+    folders = record_calls(monkeypatch, files, "work_folder", lambda folder, _: folder)
     path = random.Random(4).sample(range(1000, 1500), 500)
     edges = [*zip(path, path[1:]), *((99, leaf) for leaf in range(50, 60)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
     expected = [
         *((node, 1000) for node in range(1001, 1500)), *((node, 50) for node in [*range(51, 60), 99]), (2, 1), (3, 1)
     ]
     assert_same_rows(rows_of(connected_components(frame(spark, "a long, b long", edges), "a", "b")), expected)
+    assert [folder for folder in folders if files.exists(spark, folder)] == folders[-1:]
 
 
 def groups_of(spark, histories: dict[int, str]) -> dict[int, tuple]:
