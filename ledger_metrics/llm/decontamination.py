@@ -16,54 +16,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.arrays import bounds_of, list_array, mix, owners, run_sums, struct_array
+from ledger_metrics.llm.arrays import bounds_of, list_array, owners, run_sums, struct_array
+from ledger_metrics.llm.bloom import BloomFilter
 from ledger_metrics.llm.texts import per_text, text_slices, whole_text, window_hashes, word_hashes
 from ledger_metrics.llm.tiling import greedy_tiles
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.sources.files import materialize, scratch_folder
 
-# The filter has at most this many 64-bit cells, or 64 MB. A crowded filter costs time and loses nothing.
-MAX_FILTER_CELLS = 1 << 23
-
 _TILES = "array<struct<length: int, item_start: int, doc_start: int>>"
 
 
-def _filter_bits(seeds: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each seed, and its three bits in that cell."""
-    one, two, three = (np.uint64(1) << ((seeds >> np.uint64(shift)) & np.uint64(63)) for shift in (46, 52, 58))
-    return (seeds & np.uint64(n_cells - 1)).view(np.int64), one | two | three
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    n_cells = min(1 << (4 * seeds.count()).bit_length(), MAX_FILTER_CELLS)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, bits = _filter_bits(batch["seed"].to_numpy().view(np.uint64), n_cells)
-            yield pa.record_batch({"cell": cells, "bits": bits.view(np.int64)})
-
-    filled = seeds.mapInArrow(place, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits")).toArrow()
-    cells = np.zeros(n_cells, np.uint64)
-    cells[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
-    return cells
-
-
 def _read_items(min_match: int, texts: pa.Array) -> pa.Array:
     words, bounds = word_hashes(texts, str.isalnum)
     seeds, _, seed_bounds = window_hashes(words, bounds, min_match)
     return struct_array(
-        item_words=list_array(words.view(np.int64), bounds), seeds=list_array(mix(seeds).view(np.int64), seed_bounds)
+        item_words=list_array(words.view(np.int64), bounds), seeds=list_array(seeds.view(np.int64), seed_bounds)
     )
 
 
-def _excerpts(cells: np.ndarray, min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(known: BloomFilter, min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each document with a seed in the filter: those ``seeds``, the ``words`` in them and their ``positions``."""
     for batch in text_slices(batches):
         words, bounds = word_hashes(batch["text"], str.isalnum)
         seeds, starts, seed_bounds = window_hashes(words, bounds, min_match)
-        seeds = mix(seeds)
-        places, bits = _filter_bits(seeds, len(cells))
-        passes = cells[places] & bits == bits
+        passes = known.may_hold(seeds)
         kept = np.unique(starts[passes, None] + np.arange(min_match))
         kept_bounds, n_seeds = np.searchsorted(kept, bounds), run_sums(passes, seed_bounds)
         excerpts = {
@@ -136,7 +112,7 @@ def benchmark_overlaps(
         items = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), read)
         items = materialize(items.select("item_id", "item", "read.*"), scratch)
 
-        probe = partial(_excerpts, _seed_filter(items.select(F.explode("seeds").alias("seed"))), min_match)
+        probe = partial(_excerpts, BloomFilter.of(items.select(F.explode("seeds")), bits_per_key=256), min_match)
         excerpts = docs.mapInArrow(probe, "doc_id long, seeds array<long>, words array<long>, positions array<long>")
         excerpts = materialize(excerpts, scratch)
 

@@ -4,8 +4,8 @@ Two documents are *linked* if they share a band and their weighted Jaccard simil
 A class is everything that links connect. No step lists the pairs of a bucket, and none is capped:
 
 1. Documents with equal shingles are represented by one of them.
-2. Each bucket is dealt into blocks of bounded size. A block, with the bucket's first member added, is a *tile*:
-   a task compares its texts exactly and returns fewer links than it has members.
+2. Each bucket is dealt into blocks of bounded size. A block, with the bucket's most central member added, is a
+   *tile*: a task compares its texts exactly and returns fewer links than it has members.
 3. That settles every bucket of one block, and a mass of near copies merges through the members that its tiles
    share. Only the members that are still outside their bucket's largest class then meet all its blocks.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.arrays import bytes_of, list_array, mix, struct_array
+from ledger_metrics.llm.bloom import BloomFilter
 from ledger_metrics.llm.darts import signatures
 from ledger_metrics.llm.shingles import Shingles, weight
 from ledger_metrics.llm.texts import SLICE_BYTES, balanced, per_text, whole_text
@@ -90,23 +91,33 @@ def _block(n_blocks: str) -> Column:
 
 
 def _shared_buckets(originals: DataFrame, matching: Matching, scratch: str) -> DataFrame:
-    """The members of the buckets that have several. Of buckets with the same members, one is enough."""
+    """The members of the buckets that have several. Of buckets with the same members, one is enough.
+
+    Nearly all buckets have one member, so only their keys are shuffled to find the others.
+    """
     banded = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    counted = banded.groupBy("bucket").agg(
+    shared = materialize(banded.groupBy("bucket").count().where("count > 1").select("bucket"), scratch)
+    members = materialize(banded.where(BloomFilter.of(shared).passes("bucket")), scratch)
+    counted = members.groupBy("bucket").agg(
         F.count("*").alias("documents"),
-        F.min("doc_id").alias("pivot"),
+        F.min("doc_id").alias("lowest"),
         F.bit_xor(F.xxhash64("doc_id", "size")).alias("membership"),
         matching.blocks(F.count("*"), F.sum("size")).alias("n_blocks"),
     )
-    shared = counted.where(F.col("documents") > 1).groupBy("membership", "documents", "pivot", "n_blocks")
-    buckets = materialize(shared.agg(F.min("bucket").alias("bucket")).drop("membership", "documents"), scratch)
-    return materialize(banded.join(buckets, "bucket"), scratch)
+    alike = counted.where(F.col("documents") > 1).groupBy("membership", "documents", "lowest", "n_blocks")
+    buckets = alike.agg(F.min("bucket").alias("bucket")).drop("membership", "lowest")
+    return materialize(members.join(buckets, "bucket"), scratch)
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
-    every = F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(F.array(_block("n_blocks")))
-    return members.select("doc_id", "bucket", F.explode(blocks).alias("tile"))
+    """Each block with its bucket's *hub*, the member in the fullest buckets: the likely original of the others."""
+    crowded = members.where(F.col("n_blocks") > 1)
+    company = crowded.groupBy("doc_id").agg(F.sum("documents").alias("company"))
+    hub = F.max(F.struct("company", "doc_id"))["doc_id"].alias("doc_id")
+    hubs = crowded.join(company, "doc_id").groupBy("bucket", "n_blocks").agg(hub)
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("tile")
+    dealt = members.select("doc_id", "bucket", _block("n_blocks").alias("tile"))
+    return dealt.unionByName(hubs.select("doc_id", "bucket", every_block))
 
 
 def _stray_tiles(members: DataFrame, roots: DataFrame, matching: Matching, scratch: str) -> DataFrame:
@@ -136,9 +147,13 @@ def _stray_tiles(members: DataFrame, roots: DataFrame, matching: Matching, scrat
     return dealt.select("doc_id", "bucket", F.sort_array(F.array(block, "other")).alias("tile"))
 
 
-def _links(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    members = F.collect_list(F.struct("doc_id", "text")).alias("members")
-    filled = tiles.join(texts, "doc_id").repartition("bucket", "tile").groupBy("bucket", "tile").agg(members)
+def _links(tiles: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """Only texts that a tile may need are shuffled. Members are sorted so that a rerun task returns the same links."""
+    needed = docs.where(BloomFilter.of(tiles.select("doc_id")).passes("doc_id"))
+    texts = needed.groupBy("doc_id").agg(F.max("text").alias("text"))
+    members = F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("members")
+    gathered = lookup(tiles, texts, ["doc_id"], "inner").repartition("bucket", "tile")
+    filled = gathered.groupBy("bucket", "tile").agg(members)
     return filled.select("members").mapInArrow(matching.link, "node long, root long")
 
 
@@ -146,8 +161,8 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
     """One row per ``doc_id`` with its ``class_id``, the lowest id in its class, and whether it ``is_duplicate``.
 
     Whole texts are compared. One shorter than a shingle matches only the same words, and all null, empty and
-    blank texts form one class. Rows that share an id are one document, which any of its texts can link. Rows
-    without an id are left out, and an empty table gives an empty result.
+    blank texts form one class. Rows that share an id are one document, which is compared by the last of its texts
+    in sort order. Rows without an id are left out, and an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
     with scratch_folder(docs.sparkSession) as scratch:
@@ -156,21 +171,22 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
         sketched = sketched.select("doc_id", "size", "sketch.*", F.col("sketch.buckets")[0].alias("check"))
         sketched = materialize(sketched, scratch)
 
-        copied = sketched.groupBy("digest", "check").agg(F.min("doc_id").alias("root"), F.count("*").alias("rows"))
-        copied = materialize(copied.where(F.col("rows") > 1), scratch)
-        marked = materialize(sketched.join(copied, ["digest", "check"], "left"), scratch)
-        first_copies = marked.where(F.col("doc_id") == F.col("root")).distinct()
-        members = _shared_buckets(marked.where(F.col("root").isNull()).unionByName(first_copies), matching, scratch)
+        originals = sketched.groupBy("digest", "check").agg(
+            F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.any_value("buckets").alias("buckets")
+        )
+        originals = materialize(originals, scratch)
+        members = _shared_buckets(originals, matching, scratch)
 
-        candidates = materialize(members.select("doc_id").distinct(), scratch)
-        texts = materialize(docs.join(candidates, "doc_id", "left_semi").distinct(), scratch)
-        links = materialize(_links(_own_tiles(members), texts, matching).distinct(), scratch)
+        own_tiles = materialize(_own_tiles(members), scratch)
+        links = materialize(_links(own_tiles, docs, matching).distinct(), scratch)
         roots = connected_components(links, "node", "root", scratch)
-        links = materialize(_links(_stray_tiles(members, roots, matching, scratch), texts, matching), scratch)
-        if not links.isEmpty():
+        stray_tiles = materialize(_stray_tiles(members, roots, matching, scratch), scratch)
+        if not stray_tiles.isEmpty():
+            links = materialize(_links(stray_tiles, docs, matching), scratch)
             roots = connected_components(links.unionByName(roots), "node", "root", scratch)
 
-        placed = marked.select("doc_id", F.coalesce("root", "doc_id").alias("node")).join(roots, "node", "left")
+        nodes = originals.select("digest", "check", F.col("doc_id").alias("node")).join(roots, "node", "left")
+        placed = sketched.join(nodes, ["digest", "check"])
         classes = placed.groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
         return materialize(classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id")))
 
@@ -178,7 +194,7 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep the document with the lowest id of each class, with all its columns.
 
-    Of rows that repeat an id and a text, one stays. Rows without an id are in no class, and stay.
+    Of rows that repeat an id and a text, one stays. Rows without an id are in no class, and stay too.
     """
     duplicates = duplicate_classes(docs, matching).where("is_duplicate").select("doc_id")
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])

@@ -77,9 +77,12 @@ def test_pairs_hidden_in_one_crowded_bucket_are_all_found(spark):
     assert found == {key: key - key % 2 for key in range(60)}
 
 
-def test_a_mass_of_near_copies_costs_work_in_proportion(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [0, 2])
+def test_a_mass_of_near_copies_costs_work_in_proportion(spark, monkeypatch, edits):
+    """With two edits each, the copies are like their original but not like each other."""
     shipped = record_calls(monkeypatch, near_duplicates, "_links", lambda _, tiles, *rest: tiles.count())
-    docs = documents(spark, ((key, f"{prose(1)} {key}") for key in range(1500)))
+    copies = [f"{edited(prose(1), edits, seed)} {seed}" for seed in range(1499)]
+    docs = documents(spark, enumerate([*copies, prose(1)]))
     assert set(rows_of(duplicate_classes(docs, Matching(block_documents=16)), "class_id")) == {(0,)}
     assert sum(shipped) < 1.1 * Matching.bands * 1500
 
