@@ -1,4 +1,4 @@
-"""Column expressions for spans of a text. Positions count code points from 0, and ends are exclusive."""
+"""Column expressions on arrays and on spans of a text. Positions count code points from 0; ends are exclusive."""
 
 from __future__ import annotations
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.cutting_stock import size_classes, whole_patterns
-from ledger_metrics.llm.spans import bind
+from ledger_metrics.llm.expressions import bind
 from ledger_metrics.llm.tokenizer import encode_documents
 from ledger_metrics.operators.ordered import BUCKET_BITS, Total, running
 from ledger_metrics.sources.files import materialize

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledger_metrics.llm.expressions import bind, matches, replace_spans, scan
 from ledger_metrics.llm.sampling import first_by_hash
-from ledger_metrics.llm.spans import bind, matches, replace_spans, scan
 from ledger_metrics.llm.texts import whole_text
 
 # The known formats: kind, pattern, the group that is the secret, and its least length.

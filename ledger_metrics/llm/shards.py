@@ -28,8 +28,8 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledger_metrics.llm.expressions import bind
 from ledger_metrics.llm.feistel import permute
-from ledger_metrics.llm.spans import bind
 from ledger_metrics.llm.texts import text_slices, whole_text
 from ledger_metrics.llm.tokenizer import ENCODE_BYTES, encode_with_end, ship_encoder
 from ledger_metrics.session import configured

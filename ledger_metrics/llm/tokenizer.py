@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -118,9 +117,9 @@ class ByteLevelEncoder(JsonEncoder):
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
         return merged == sorted(merged)
 
-    @cached_property
-    def _merger(self) -> tuple[tiktoken.Encoding, np.ndarray]:
-        """The vocabulary in tiktoken, and each token's length in bytes."""
+    def __init__(self, file: bytes) -> None:
+        """A file spells each invisible byte with a stand-in from U+0100 up, which is undone here."""
+        super().__init__(file)
         visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
         stand_ins = {256 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(visible)))}
         added = self.library.get_added_tokens_decoder()
@@ -129,9 +128,9 @@ class ByteLevelEncoder(JsonEncoder):
             for token, rank in self.library.get_vocab().items()
             if rank not in added
         }
-        widths = np.zeros(max(ranks.values()) + 1, np.int32)
-        widths[list(ranks.values())] = [len(token) for token in ranks]
-        return tiktoken.Encoding("words", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={}), widths
+        self.widths = np.zeros(max(ranks.values()) + 1, np.int32)
+        self.widths[list(ranks.values())] = [len(token) for token in ranks]
+        self.merger = tiktoken.Encoding("words", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def _is_ordinary(self, words: pa.Array) -> np.ndarray:
         data, bounds = bytes_of(words)
@@ -141,10 +140,9 @@ class ByteLevelEncoder(JsonEncoder):
         return ordinary
 
     def _merge_together(self, words: pa.Array, dtype: str) -> pa.Array:
-        merger, widths = self._merger
         data, bounds = bytes_of(words)
-        ids = merger.encode_to_numpy(str(data, "utf-8"), disallowed_special=())
-        return from_bytes(ids.astype(dtype), np.searchsorted(bounds_of(widths[ids]), bounds), pa.binary())
+        ids = self.merger.encode_to_numpy(str(data, "utf-8"), disallowed_special=())
+        return from_bytes(ids.astype(dtype), np.searchsorted(bounds_of(self.widths[ids]), bounds), pa.binary())
 
     def encode(self, texts: pa.Array, dtype: str) -> pa.Array:
         data, bounds = bytes_of(texts)
