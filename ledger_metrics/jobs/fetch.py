@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ledger_metrics.sources import files
 from ledger_metrics.sources.node import UNANSWERED, UNAVAILABLE, NodePool, fetch_ranges, height_range, highest_tip
 from ledger_metrics.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 FETCHED_FOLDER = "fetched_blocks"
 UNAVAILABLE_TABLE = "unavailable_heights"
 
@@ -46,6 +50,8 @@ def _save(answers: DataFrame, still_listed: DataFrame, store: Store, chain: str)
         files.append_rows(blocks, folder, [], "block_number", store.settings.rows_per_file, rebalance=False)
         unavailable = answers.where(F.col("reason").isNotNull()).select(UNAVAILABLE.names)
         store.table(f"{UNAVAILABLE_TABLE}/{chain}").replace(still_listed.unionByName(unavailable).hint("rebalance"))
+        if not unavailable.isEmpty():
+            logger.warning("%s: no node delivered some heights; see %s", chain, UNAVAILABLE_TABLE)
 
 
 def fetch_new_blocks(
