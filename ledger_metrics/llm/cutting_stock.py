@@ -51,15 +51,17 @@ def solve_relaxation(
     running out of ``max_pricings`` would cost padding only.
     """
     basis = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / np.diag(basis))
     # Slightly uneven demands keep degenerate pivots from cycling.
-    uses = inverse @ (demand + np.linspace(1e-6, 2e-6, len(sizes)))
+    wanted = demand + np.linspace(1e-6, 2e-6, len(sizes))
     lower, settled = sizes @ demand / capacity, demand[sizes == capacity].sum()
     for _ in range(max_pricings):
-        prices = inverse.sum(axis=0)
+        # Inverting afresh keeps the rounding errors of the pivots from adding up.
+        inverse = np.linalg.inv(basis.T)
+        uses, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
-        lower = max(lower, uses.sum() / (columns @ prices).max(initial=1))
-        if uses.sum() - lower <= tolerance * (lower - settled) or (columns @ prices).max() <= 1 + tolerance:
+        best_value = (columns @ prices).max(initial=1)
+        lower = max(lower, uses.sum() / best_value)
+        if uses.sum() - lower <= tolerance * (lower - settled) or best_value <= 1 + tolerance:
             break
         for _ in sizes:
             gains = columns @ prices - 1

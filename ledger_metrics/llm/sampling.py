@@ -14,13 +14,13 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def first_by_hash(rows: DataFrame, bound: int) -> DataFrame:
-    """At most ``bound`` of some rows with distinct ids, picked by the hash of their ``doc_id``.
+    """At most ``bound`` distinct rows, picked by the hash of their ``doc_id``.
 
     A top-k hands k rows of every partition to one task, so the rows are first thinned to about twice the bound.
     """
     lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
     share = (2 * bound + 100) / max(rows.count(), 1)
-    return rows.where(lot <= share * 2.0**63).orderBy(lot, "doc_id").limit(bound)
+    return rows.where(lot <= share * 2.0**63).distinct().orderBy(lot, "doc_id").limit(bound)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, per_class: int) -> DataFrame:
