@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics import Settings, schemas, sql
 from ledger_metrics.jobs import reports
-from ledger_metrics.operators import block_stats, blocks, quality
+from ledger_metrics.operators import block_stats, blocks, heads, quality
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.plans.catalog import all_queries
 from ledger_metrics.sources import files
@@ -125,6 +125,13 @@ def test_null_keys_of_a_lookup_are_spread_and_match_nothing(spark):
         assert values_of(joined.dropna(subset="v"), "id") == [0]
 
 
+def test_widely_spaced_arrivals_reach_a_chain_wide_window_only_as_summaries(tables):
+    spaced = tables["head_feed"].withColumn("arrival_id", F.col("arrival_id") * 2**24)
+    windows = re.findall(r"- Window \[.*\], \[([^]]*)\], \[(\w+)[^]]*\]\n", plan_of(heads.reorg_alerts(spaced)))
+    assert {order for keys, order in windows if "_bucket" in keys} == {"arrival_id", "_bucket2"}
+    assert {order for keys, order in windows if "_bucket" not in keys} == {"_bucket1"}
+
+
 def test_the_daily_sample_is_cut_down_before_the_shuffle(spark, tables):
     assert re.search(r"WindowGroupLimit .*20, Partial", plan_of(QUERIES["spot_check_sample"](spark, tables.folder)))
 

@@ -109,6 +109,17 @@ def test_epoch_transition_log_and_ingest_counts(check):
     check("ingest_counts", [(3, 4, 3)])
 
 
+def test_offline_event_exceptions(check):
+    end, own, other = completion(0, 1), flag(7, 0, 0, 9, 5), flag(8, 1, 0, 9, 5)
+    blocks = [
+        *[block(1, events=[end, own, other, flag("x", 0, 0, 9, 5), flag(9, 0, -1, 9, 5)])] * 2,
+        block(2, events=[completion("zero", 1), own], extrinsics=None),
+        block(3, events=[other, end], extrinsics=None),
+    ]
+    expected = [(1, 2, 8, "other_domain"), (1, 3, None, "unreadable"), (1, 4, 9, "unreadable")]
+    check("offline_event_exceptions", [*expected, (2, 1, 7, "no_epoch"), (3, 0, 8, "no_time")], raw_blocks=blocks)
+
+
 def test_hourly_percentiles(check):
     rows = [consensus(1, -1000), consensus(2, 0), consensus(3, 10_000, HOUR_MS - 1), consensus(4, 7, HOUR_MS)]
     expected = [("consensus", hour(0), 3, 0.0, 8000.0, 9800.0, 10_000), ("consensus", hour(1), 1, 7.0, 7.0, 7.0, 7)]
