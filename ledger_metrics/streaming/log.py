@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
 
-_PREFIX = "stretch="
-
 
 @dataclass(frozen=True)
 class RangeLog:
@@ -23,17 +21,24 @@ class RangeLog:
     bits: int
 
     def append(self, rows: DataFrame) -> None:
-        filed = rows.withColumn("stretch", F.shiftright(self.position, self.bits))
+        filed = rows.withColumn("stretch", self._stretch())
         folder = self.store.path(self.name)
         files.append_rows(filed, folder, ["stretch"], self.position, self.store.settings.rows_per_file)
 
     def around(self, batch: DataFrame, reach: int = 0) -> DataFrame:
-        """The logged rows within ``reach`` of the batch's range. The files of other stretches are not even listed."""
+        """The logged rows within ``reach`` of any of the batch's, and some more from the same stretches.
+
+        The files of other stretches are not even listed, so one stray position does not open all history.
+        """
         spark, folder = batch.sparkSession, self.store.path(self.name)
-        low, high = batch.agg(F.min(self.position) - reach, F.max(self.position) + reach).first()
-        names = [] if low is None else [name for name in files.entries(spark, folder) if name.startswith(_PREFIX)]
-        near = [name for name in names if low >> self.bits <= int(name.removeprefix(_PREFIX)) <= high >> self.bits]
+        bounds = F.min(self.position) - reach, F.max(self.position) + reach
+        spans = [span[1:] for span in batch.groupBy(self._stretch()).agg(*bounds).collect()]
+        touched = {f"stretch={n}" for low, high in spans for n in range(low >> self.bits, (high >> self.bits) + 1)}
+        near = [f"{folder}/{name}" for name in files.entries(spark, folder) if name in touched]
         if not near:
             return batch.limit(0)
-        logged = spark.read.schema(batch.schema).parquet(*(f"{folder}/{name}" for name in near))
-        return logged.where(F.col(self.position).between(low, high))
+        logged = spark.read.schema(batch.schema).parquet(*near)
+        return logged.where(F.col(self.position).between(min(spans)[0], max(spans)[1]))
+
+    def _stretch(self) -> Column:
+        return F.shiftright(self.position, self.bits)
