@@ -10,6 +10,7 @@ from ledger_metrics.llm.decontamination import benchmark_overlaps
 from ledger_metrics.llm.extraction import extract_main_text
 from ledger_metrics.llm.near_duplicates import duplicate_classes
 from ledger_metrics.llm.sampling import in_fold
+from ledger_metrics.llm.texts import prefer_small_batches
 from ledger_metrics.llm.token_counts import count_tokens
 from ledger_metrics.llm.tokenizer import tokenizer_file
 from ledger_metrics.sources.files import work_folder
@@ -30,6 +31,8 @@ LANGUAGE_MODEL_HOLD_OUT = (2, 7)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a corpus table, and ready the session for rows as long as its own."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -39,17 +39,17 @@ KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "-_",
 )
 
-# Characters are numbered by their ASCII code, and 0 stands before the first one.
-_STATES = 128
+# Characters are numbered from 1 along the alphabet, and 0 stands before the first one.
+_STATES = len(ALPHABET) + 1
 
 
 def _transitions(token: Column) -> Column:
-    """Each character of an ASCII token together with the one before it, as one number."""
+    """Each character of a token together with the one before it, as one number."""
 
     def pairs(codes: Column) -> Column:
         return F.transform(codes, lambda code, place: F.coalesce(F.get(codes, place - 1), F.lit(0)) * _STATES + code)
 
-    return bind(F.transform(F.split(token, ""), lambda char: F.ascii(char)), pairs)
+    return bind(F.transform(F.split(token, ""), lambda char: F.instr(F.lit(ALPHABET), char)), pairs)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.arrays import bounds_of, bytes_of, mix, ranges, run_sums
@@ -15,9 +15,20 @@ from ledger_metrics.llm.arrays import bounds_of, bytes_of, mix, ranges, run_sums
 # Working memory is a small multiple of this, or of the longest text, however many rows Spark hands over.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python 8 MB at a time from now on, unless the session has its own setting.
+
+    No result depends on it. By default a batch of texts has tens of megabytes, of which the JVM and the Python
+    worker each keep several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8_000_000)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column in which null is the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)

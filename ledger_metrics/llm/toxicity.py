@@ -23,8 +23,6 @@ PRIOR_WORDS = 500
 # A text is toxic even if only this share of it reads like the toxic examples.
 TOXIC_SHARE = 0.3
 
-_SLICE_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -41,11 +39,11 @@ class ToxicityModel:
 
     def rating(self) -> Column:
         """The ``score`` of the column ``text``, and its ``margin``: toxic less ordinary log-likelihood, per word."""
-        return per_text(self._rate, "score double, margin double", _SLICE_BYTES)
+        return per_text(self._rate, "score double, margin double")
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in text_slices(batches):
         for label in pc.unique(batch["label"]).to_pylist():
             grams, counts = count_ngrams(batch["text"].filter(pc.equal(batch["label"], label)))
             toxic = counts * label
