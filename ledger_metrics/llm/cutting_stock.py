@@ -54,9 +54,10 @@ def solve_relaxation(
     # Slightly uneven demands keep degenerate pivots from cycling.
     wanted = demand + np.linspace(1e-6, 2e-6, len(sizes))
     lower, settled = sizes @ demand / capacity, demand[sizes == capacity].sum()
-    for _ in range(max_pricings):
-        # Inverting afresh keeps the rounding errors of the pivots from adding up.
-        inverse = np.linalg.inv(basis.T)
+    for pricing in range(max_pricings):
+        # Inverting afresh now and then keeps the rounding errors of the pivots from adding up.
+        if pricing % 50 == 0:
+            inverse = np.linalg.inv(basis.T)
         uses, prices = np.maximum(inverse @ wanted, 0), inverse.sum(axis=0)
         columns = best_patterns(sizes, prices, capacity)
         best_value = (columns @ prices).max(initial=1)
