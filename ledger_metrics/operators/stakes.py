@@ -29,7 +29,7 @@ SEAT = [*EPOCH, "operator_id"]
 TARGET_PERCENTAGES = (50, 60, 70, 75, 80, 85, 90, 92, 95, 98, 99)
 
 
-def _with_chances(operator_epochs: DataFrame) -> DataFrame:
+def _with_chances(operator_epochs: DataFrame, with_win: bool = True) -> DataFrame:
     """Add ``total_stake``, ``stake_share``, the chance to ``win`` a slot, and the expected bundles ``mu``."""
     # Turning a wide decimal into a double is costly. Before the shuffle it cannot be inlined and repeated.
     seats = operator_epochs.withColumn("weight", F.col("stake").cast("double")).distinct()
@@ -47,7 +47,7 @@ def _with_chances(operator_epochs: DataFrame) -> DataFrame:
     return lookup(seats, totals, EPOCH).withColumns(
         {
             "stake_share": share,
-            "win": wins_in(F.lit(1)),
+            **({"win": wins_in(F.lit(1))} if with_win else {}),
             "mu": wins_in(F.col("slots")),
             "submitted": F.coalesce(F.col("submitted_bundles"), F.lit(0)),
         }
@@ -125,7 +125,7 @@ def detect_offline(
     """The Chernoff lower-tail test: who expected enough bundles to be ``checked``, and who is ``flagged``."""
     checked = F.coalesce(F.col("mu") >= min_mu, F.lit(False))
     minimum = F.when(checked, lottery.chernoff_threshold(F.col("mu"), tau))
-    return _with_chances(operator_epochs).select(
+    return _with_chances(operator_epochs, with_win=False).select(
         *SEAT,
         "submitted",
         "mu",
