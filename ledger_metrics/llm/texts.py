@@ -43,11 +43,17 @@ def balanced(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and Arrow would keep the task's peak for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes of their column ``text``."""
     for batch in batches:
         for rows in balanced(pc.binary_length(batch["text"]).to_numpy(), budget):
             yield batch[rows]
+    _release_memory()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, budget: int = SLICE_BYTES) -> Column:
@@ -61,6 +67,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, budget: int
         for texts in batches:
             for rows in balanced(pc.binary_length(texts).to_numpy(), budget):
                 yield compute(texts[rows])
+        _release_memory()
 
     return apply.asNondeterministic()(whole_text())
 
