@@ -12,12 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from ledger_metrics.llm.arrays import bounds_of, bytes_of, factorize, from_bytes, owners, ranges, run_sums
+from ledger_metrics.llm.arrays import bounds_of, bytes_of, factorize, from_bytes, ranges, run_sums
 from ledger_metrics.llm.texts import coded_words
 
 ORDER = 8
 DISCOUNT = 0.75
 
+# Repeats are damped within passages of this many words, so a word's weight keeps pace with the length of its text.
+PASSAGE_WORDS = 250
+
 _BITS = 8
 _WORD_END = 1
 _MASKS = np.array([(1 << _BITS * order) - 1 for order in range(ORDER + 1)], np.uint64)
@@ -34,13 +37,17 @@ def _suffix(grams: np.ndarray, order: int | np.ndarray) -> np.ndarray:
 
 
 class _Spelling:
-    """Each text's distinct ``words`` with their ``repeats``, and the n-grams that spell each word on its own."""
+    """Each passage's distinct ``words`` with their ``repeats``, and the n-grams that spell each word on its own.
+
+    Passages of ``passage_words`` cover each text from end to end. By default a text is one passage.
+    """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array, passage_words: int = 1 << 31) -> None:
         letters, word_bounds, text_bounds = coded_words(texts, _code, np.uint8)
         numbers, distinct = factorize(from_bytes(letters, word_bounds, pa.binary()))
-        pairs, self.repeats = np.unique(owners(text_bounds) << 32 | numbers, return_counts=True)
-        self.words, self.text_bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(text_bounds)) << 32)
+        passage_starts = np.arange(len(numbers)) - ranges(0, np.diff(text_bounds)) % passage_words
+        pairs, self.repeats = np.unique(passage_starts << 32 | numbers, return_counts=True)
+        self.words, self.text_bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs, text_bounds << 32)
         letters, word_bounds = bytes_of(distinct)
         self.lengths = np.diff(word_bounds) + 1
         symbols = np.concatenate([np.zeros(ORDER, np.uint8), np.insert(letters, word_bounds[1:], _WORD_END)])
@@ -148,9 +155,9 @@ class KneserNey:
         """Each text's log-likelihood as an ordinary and as a marked one, and its length in words.
 
         A marked text takes ``marked_share`` of its words from the marked model and the rest from the ordinary one.
-        Repeats are no independent evidence, so a word that a text holds n times counts 1 + ln n times.
+        Repeats are no independent evidence, so a word that a passage holds n times counts 1 + ln n times there.
         """
-        spelling = _Spelling(texts)
+        spelling = _Spelling(texts, PASSAGE_WORDS)
         order = np.argsort(spelling.grams)
         logs = np.empty((2, len(order)), np.float32)
         logs[:, order] = self.log_probabilities(spelling.grams[order]).T

@@ -1,6 +1,7 @@
 """The Kneser-Ney models against the textbook recursion, and the classifier on held-out texts."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from ledger_metrics.llm.kneser_ney import DISCOUNT, ORDER, KneserNey, count_ngrams, share_counts
 from ledger_metrics.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.compare import rows_of, values_of
-from tests.llm.corpus import INSULTS, ODD_ROWS, documents, insulting, labels, prose
+from tests.llm.corpus import INSULTS, ODD_ROWS, SYLLABLES, documents, insulting, labels, prose, with_words
 
 
 def spelled(word: str) -> list[str]:
@@ -77,6 +78,18 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, model):
     assert rows_of(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_the_margin_does_not_fade_in_long_texts_with_a_large_vocabulary(spark, model):
+    draw, rows = random.Random(3), []
+    vocabulary = ["".join(draw.choices(SYLLABLES, k=draw.randint(2, 6))) for _ in range(60_000)]
+    for size in (5000, 200_000):
+        clean = " ".join(draw.choices(vocabulary, [1 / (rank + 3) for rank in range(len(vocabulary))], k=size))
+        rows += [(-size, clean), (size, with_words(clean, draw.choices(INSULTS, k=size // 50)))]
+    scored = score_toxicity(documents(spark, rows), model).toArrow()
+    assert dict(rows_of(scored, "doc_id", "predicted")) == {key: int(key > 0) for key, _ in rows}
+    margins = dict(rows_of(scored, "doc_id", "margin"))
+    assert margins[200_000] == pytest.approx(margins[5000], rel=0.2)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, prose(1)), (2, insulting(2))])
