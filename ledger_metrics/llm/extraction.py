@@ -17,25 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.markup import TEXT, Node, read_page
+from ledger_metrics.llm.markup import FURNITURE_NAMES, FURNITURE_TAGS, TEXT, Node, read_page
 from ledger_metrics.llm.texts import text_slices, whole_text
-from ledger_metrics.llm.wrappers import Group, absorb, dumps, loads, match, merge, prune, wrapper_of
+from ledger_metrics.llm.wrappers import RUN, TEMPLATE_REPEATS, Group, absorb, dumps, loads, match, merge, prune, wrapper_of
 from ledger_metrics.sources.files import materialize
 
-# Tags, and words in a class, id or role, by which pages declare something not to be their article.
-FURNITURE_TAGS = frozenset("aside button dialog fieldset footer form header label menu nav select".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disqus footer gdpr header hidden masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
-)
 ARTICLE_TAGS = frozenset(("article", "main"))
 PROSE_TAGS = frozenset((TEXT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()))
 
-# A text that was the same this often is part of the template.
-TEMPLATE_REPEATS = 3
-
 _FAN_IN = 64
 _HOSTS_AT_ONCE = 256
 
@@ -117,23 +106,38 @@ class _Part(NamedTuple):
             yield from part.walk()
 
 
-def _is_template(group: Group | None) -> bool:
-    return group is not None and group.literal is not None and group.seen >= TEMPLATE_REPEATS
-
-
 class Site:
     """A wrapper, read for what it says about where the main text is."""
 
     def __init__(self, wrapper: Group) -> None:
         self.wrapper, self._chars, self._around_article = wrapper, {}, set()
+        self._articles: dict[int, int] = {}
+        self._count_articles(wrapper, (TEMPLATE_REPEATS,))
         self._find_article(wrapper)
         self.varies = self._weigh(wrapper, False) > 0
 
+    def _count_articles(self, group: Group, around: tuple[int, ...]) -> None:
+        """Note with how many different articles each group below was seen, up to ``TEMPLATE_REPEATS``.
+
+        ``around`` counts the versions of each enclosing element on the whole site. A group that came with only
+        some of them belongs to those, however often they were copied and whatever stood further out. An element
+        without a slot holds no article, and counts 0.
+        """
+        for child in group.children:
+            fewer = (len(own) for own, possible in zip(child.versions[1:], around) if len(own) < possible)
+            self._articles[id(child)] = next(fewer, TEMPLATE_REPEATS)
+            has_slot = any(inner.literal is None and inner.chars > inner.linked for inner in child.walk())
+            versions = has_slot * (len(child.versions[0]) if child.versions else TEMPLATE_REPEATS)
+            self._count_articles(child, around if child.label == RUN else (versions, *around))
+
+    def _is_template(self, group: Group | None) -> bool:
+        return group is not None and group.literal is not None and self._articles[id(group)] >= TEMPLATE_REPEATS
+
     def _find_article(self, group: Group) -> bool:
         """Note the groups that hold the main element, or a top headline that changes from page to page."""
         tag = group.label.partition(".")[0]
         found = [self._find_article(child) for child in group.children]
-        if any(found) or tag == "main" or tag == "h1" and not all(map(_is_template, group.children)):
+        if any(found) or tag == "main" or tag == "h1" and not all(map(self._is_template, group.children)):
             self._around_article.add(id(group))
         return id(group) in self._around_article
 
@@ -163,13 +167,13 @@ class Site:
             if tag == TEXT:
                 is_caption = node.label.startswith(("h1", "th") if in_article else "th")
                 is_link = child.linked > 0.8 * len(child.text) and (not like or like.linked > 0.5 * like.chars)
-                if (is_link or self.varies and _is_template(like)) and not is_caption:
+                if (is_link or self.varies and self._is_template(like)) and not is_caption:
                     continue
             elif self._is_furniture(child.label, like, in_article):
                 continue
             elif not (inner := self._parts(child, like, in_article or tag == "article")):
                 continue
-            if like and self.varies and like.seen > 1:
+            if like and self.varies and self._articles[id(like)] > 1:
                 weight = self._chars[id(like)] / group.seen / uses[id(like)]
             else:
                 weight = len(child.text) - child.linked + sum(part.weight for part in inner)

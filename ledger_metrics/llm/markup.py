@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
+from functools import lru_cache
 
 TEXT = "#text"
 
@@ -20,6 +22,15 @@ BLOCK_TAGS = frozenset(
 )
 BREAK_TAGS = frozenset(("br", "hr"))
 
+# Tags, and words in a class, id or role, by which pages declare something not to be their article.
+FURNITURE_TAGS = frozenset("aside button dialog fieldset footer form header label menu nav select".split())
+FURNITURE_NAMES = frozenset(
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright disqus footer gdpr header hidden masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies share sidebar signup social sponsor "
+    "sponsored subscribe toolbar widget".split()
+)
+
 # An inline element with one of these names is left out of its text.
 MUTED_NAMES = frozenset(("ad", "ads", "advert", "advertisement", "hidden", "promo", "sponsored"))
 
@@ -44,13 +55,29 @@ class Node:
     """An element with its ``children``, or a text with the number of its characters that are ``linked``.
 
     An element's ``label`` is its tag and the words of its class, id and role, without numbers: ``div.post.body``.
+    ``digest`` is a checksum of its words without links and declared furniture, which may differ between copies.
+    ``leads`` says that it is, or holds, the main element or a top headline, and so counts whatever its name.
     """
 
-    __slots__ = ("label", "children", "text", "linked")
+    __slots__ = ("label", "children", "text", "linked", "digest", "leads")
 
     def __init__(self, label: str, text: str = "", linked: int = 0) -> None:
         self.label, self.text, self.linked = label, text, linked
         self.children: list[Node] = []
+        self.digest = zlib.crc32(text.encode()) if linked < len(text) else 0
+        self.leads = label.partition(".")[0] in ("h1", "main")
+
+    def add(self, child: Node) -> None:
+        self.children.append(child)
+        self.leads |= child.leads
+        if child.digest and (child.leads or not _declares_furniture(child.label)):
+            self.digest = hash((self.digest, child.digest)) & 0xFFFFFFFF
+
+
+@lru_cache(maxsize=4096)
+def _declares_furniture(label: str) -> bool:
+    tag, *names = label.split(".")
+    return tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -66,14 +93,14 @@ def read_page(page: str) -> Node:
     def end_text() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            path[-1].children.append(Node(TEXT, text, min(linked, len(text))))
+            path[-1].add(Node(TEXT, text, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
     def close() -> None:
         tags.pop()
         if (element := path.pop()).children:
-            path[-1].children.append(element)
+            path[-1].add(element)
 
     stream = iter([None, None, None, None, *_TOKEN.split(page)])
     for _, is_end, tag, attributes, text in zip(*[stream] * 5):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
@@ -20,6 +20,9 @@ from ledger_metrics.llm.markup import TEXT, Node
 RUN = "#run"
 MAX_RUN = 3
 
+# A text that was the same beside this many different articles is part of the template.
+TEMPLATE_REPEATS = 3
+
 # Without a name, these say nothing about what they hold, so their first child tells them apart.
 _ANONYMOUS = frozenset(("div", "section", "table", "tbody", "td", "tr"))
 
@@ -29,6 +32,8 @@ class Group:
     """An element, a text or a run, and what it has matched: how often, and how many characters in and outside links.
 
     ``literal`` is the checksum of a text as long as that has always been the same, and None for a slot.
+    ``versions`` lists the distinct digests of what it matched, then those of the element around that, and so on
+    outwards. It ends before the first level that has had ``TEMPLATE_REPEATS`` of them. Copies add nothing to it.
     """
 
     label: str
@@ -39,6 +44,7 @@ class Group:
     chars: int = 0
     linked: int = 0
     literal: int | None = None
+    versions: list[list[int]] = field(default_factory=list)
 
     def __str__(self) -> str:
         body = "".join(map(str, self.children))
@@ -109,11 +115,23 @@ def _fold(groups: list[Group]) -> list[Group]:
     return folded
 
 
-def wrapper_of(node: Node) -> Group:
-    """The wrapper of a single page."""
+def wrapper_of(node: Node, around: tuple[int, ...] = ()) -> Group:
+    """The wrapper of a single page, or of a node with the digests ``around`` it, innermost first."""
     literal = zlib.crc32(node.text.encode()) if node.label == TEXT else None
-    children = _fold(list(map(wrapper_of, node.children)))
-    return Group(node.label, children, seen=1, chars=len(node.text), linked=node.linked, literal=literal)
+    digests = (node.digest, *around)
+    children = _fold([wrapper_of(child, digests) for child in node.children])
+    group = Group(node.label, children, seen=1, chars=len(node.text), linked=node.linked, literal=literal)
+    group.versions = [[digest] for digest in digests]
+    return group
+
+
+def _note(group: Group, sightings: Iterable[Iterable[int]]) -> None:
+    """Add digests to the group's versions, level by level."""
+    for level, (known, digests) in enumerate(zip(group.versions, sightings)):
+        known += [digest for digest in digests if digest not in known]
+        if len(known) >= TEMPLATE_REPEATS:
+            del group.versions[level:]
+            return
 
 
 def merge(wrapper: Group, other: Group) -> Group:
@@ -125,6 +143,8 @@ def merge(wrapper: Group, other: Group) -> Group:
     wrapper.linked += other.linked
     if wrapper.literal != other.literal:
         wrapper.literal = None
+    del wrapper.versions[len(other.versions) :]
+    _note(wrapper, other.versions)
 
     ours, theirs = wrapper.children, other.children
     for run in dict.fromkeys(_sequence(group) for group in ours + theirs if group.label == RUN):
@@ -170,8 +190,11 @@ def match(wrapper: Group, node: Node) -> tuple[list[Group | None], bool]:
     return taken, fits and all(group.optional for group in ahead)
 
 
-def absorb(wrapper: Group, node: Node) -> None:
+def absorb(wrapper: Group, node: Node, around: tuple[int, ...] = ()) -> None:
     """Match a page against a wrapper, and generalise the wrapper where they disagree."""
+    digests = (node.digest, *around)
+    if wrapper.versions:
+        _note(wrapper, zip(digests))
     if node.label == TEXT:
         wrapper.seen += 1
         wrapper.chars += len(node.text)
@@ -181,11 +204,11 @@ def absorb(wrapper: Group, node: Node) -> None:
         return
     groups, fits = match(wrapper, node)
     if not fits:
-        merge(wrapper, wrapper_of(node))
+        merge(wrapper, wrapper_of(node, around))
         return
     wrapper.seen += 1
     for group, child in zip(groups, node.children):
-        absorb(group, child)
+        absorb(group, child, digests)
 
 
 def prune(wrapper: Group, most: int) -> Group:

@@ -103,6 +103,29 @@ def test_articles_come_back_exactly(template):
         assert site.main_text(read_page(markup)) == article
 
 
+@pytest.mark.parametrize("template", ["semantic", "named", "obscure", "split"])
+@pytest.mark.parametrize("block", ["<blockquote><p>{}</blockquote>", "<h2>{}</h2>", "<pre>{}</pre>", "<ul><li>{}</ul>"])
+@pytest.mark.parametrize("copies", [3, 60])
+def test_copies_keep_a_block_that_only_their_article_has(template, block, copies):
+    made = [page(template, seed) for seed in range(1, 30)]
+    (markup, article), words = page(template, 30), "Only this article says so."
+    markup = markup.replace("</p>\n", f"</p>{block.format(words)}", 1)
+    title, first, rest = article.split("<&>", 2)
+    article = f"{title}<&>{first}<&> {words}{rest}"
+    made += [(markup.replace(prose(-30, 25), prose(-30 - copy, 25)), article) for copy in range(copies)]
+    markups = [markup for markup, _ in made]
+    merged = reduce(merge, (loads(dumps(inferred(*markups[start::3]))) for start in range(3)))
+    for site in map(Site, (inferred(*markups), merged)):
+        assert [site.main_text(read_page(markup)) for markup in markups] == [article for _, article in made]
+
+
+def test_a_fixed_text_beside_a_few_different_articles_is_template():
+    made, thanks = [page("obscure", seed) for seed in range(1, 30)], "Thank you for reading this."
+    made[:3] = [(markup.replace(thanks, f"{thanks}<h5>Tell your friends.</h5>"), text) for markup, text in made[:3]]
+    site = Site(inferred(*(markup for markup, _ in made)))
+    assert [site.main_text(read_page(markup)) for markup, _ in made] == [article for _, article in made]
+
+
 def test_sites_with_a_hot_host_and_odd_rows(spark):
     hosts = [*TEMPLATES, *["obscure"] * 3]
     cases = [(key, f"HTTP://{hosts[key % 9]}.Example:80/{key}", *page(hosts[key % 9], key)) for key in range(1, 400)]
