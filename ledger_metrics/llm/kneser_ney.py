@@ -144,6 +144,15 @@ class KneserNey:
         logs = np.log(own + backoffs[places] * np.exp(_lower_logs(lower, grams)))
         return cls(order, grams, logs.astype(np.float32), contexts, np.log(backoffs).astype(np.float32), lower)
 
+    def contrast(self) -> KneserNey:
+        """Only the n-grams on which the classes disagree, for a model estimated from ``share_counts``.
+
+        All others, the backoff weights and the lower orders are the same for both classes and cancel. So the
+        result gives every text the same likelihood ratio as the whole model, though not the same likelihoods.
+        """
+        differs = self.logs[:, 0] != self.logs[:, 1]
+        return KneserNey(self.order, self.grams[differs], self.logs[differs], self.grams[[]], self.logs[[]], None)
+
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The natural log-probability of each n-gram's last character after its others."""
         logs, seen = _look_up(self.grams, self.logs, grams)

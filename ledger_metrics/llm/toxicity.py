@@ -66,28 +66,25 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 10_000,
-    max_ngrams: int = 400_000,
     min_evidence: float = 15.0,
     min_lift: float = 20.0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``), of which at most ``examples_per_class`` of each kind are used.
 
-    Spark counts the character n-grams of both classes. The models are estimated from the ``max_ngrams`` most
-    frequent ones, where the classes weigh alike; any other is scored by backing off. ``share_counts``
-    explains the last two arguments. Without toxic examples, no text scores 0.5.
+    Spark counts the character n-grams of both classes. The models are estimated from all of them, and tasks
+    receive the part that does not cancel in the margin. ``share_counts`` explains the last two arguments.
+    Without toxic examples, no text scores 0.5.
     """
     with scratch_folder(docs.sparkSession) as scratch:
         sample = materialize(labelled_sample(docs, labels, "toxic", examples_per_class), scratch)
-        sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
         counted = sample.mapInArrow(_class_counts, "gram long, ordinary long, toxic long")
         totals = counted.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        frequency = F.col("ordinary") / (sizes.get(0) or 1) + F.col("toxic") / (sizes.get(1) or 1)
-        table = totals.orderBy(frequency.desc(), "gram").limit(max_ngrams).toArrow()
+        table = totals.toArrow()
 
         grams = table["gram"].to_numpy().view(np.uint64)
         order = np.argsort(grams)
         counts = np.stack([table[name].to_numpy()[order] for name in ("ordinary", "toxic")], axis=1)
-        models = KneserNey.estimate(grams[order], share_counts(grams[order], counts, min_evidence, min_lift))
+        models = KneserNey.estimate(grams[order], share_counts(grams[order], counts, min_evidence, min_lift)).contrast()
         seen = sample.select("label", ToxicityModel(models).rating()["margin"]).toArrow()
     return ToxicityModel(models, *_calibrate(seen[1].to_numpy(), seen[0].to_numpy()))
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from ledger_metrics.llm.kneser_ney import DISCOUNT, ORDER, KneserNey, count_ngrams, share_counts
-from ledger_metrics.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from ledger_metrics.llm.toxicity import PRIOR_WORDS, TOXIC_SHARE, drop_toxic, fit_toxicity, score_toxicity
 from tests.compare import rows_of, values_of
 from tests.llm.corpus import INSULTS, ODD_ROWS, SYLLABLES, documents, insulting, labels, prose, with_words
 
@@ -90,6 +91,25 @@ def test_the_margin_does_not_fade_in_long_texts_with_a_large_vocabulary(spark, m
     assert margins[200_000] == pytest.approx(margins[5000], rel=0.2)
 
 
+def test_margins_are_those_of_a_model_of_every_ngram_in_a_large_sample(spark):
+    draw = random.Random(4)
+    texts = [" ".join("".join(draw.choices(string.ascii_lowercase, k=14)) for _ in range(200)) for _ in range(240)]
+    texts[:40] = [with_words(text, INSULTS) for text in texts[:40]]
+    docs, marks = documents(spark, enumerate(texts)), [(key, int(key < 40)) for key in range(len(texts))]
+    fitted = fit_toxicity(docs, labels(spark, "toxic", marks))
+
+    grams = np.sort(count_ngrams(pa.array(texts))[0])
+    counts = np.zeros((len(grams), 2))
+    for label, examples in enumerate((texts[40:], texts[:40])):
+        own, frequencies = count_ngrams(pa.array(examples))
+        counts[np.searchsorted(grams, own), label] = frequencies
+    whole = KneserNey.estimate(grams, share_counts(grams, counts, min_evidence=15, min_lift=20))
+    ordinary, toxic, length = whole.log_likelihoods(pa.array(texts), TOXIC_SHARE)
+    margins = [margin for _, margin in sorted(rows_of(score_toxicity(docs, fitted), "doc_id", "margin"))]
+    assert margins == pytest.approx((toxic - ordinary) / (length + PRIOR_WORDS), abs=1e-7)
+    assert len(grams) > 500_000 > 100 * len(fitted.models.grams)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, prose(1)), (2, insulting(2))])
