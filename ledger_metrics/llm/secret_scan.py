@@ -1,8 +1,8 @@
 """Secrets in texts: known formats by pattern, and unknown ones by how random their characters look.
 
 Two first-order character Markov models are counted from labelled strings, one of random keys and one of
-ordinary identifiers. A long token is a secret if the first explains it far better. All of it runs in Spark's
-own functions, and the scan needs no shuffle.
+ordinary identifiers. A token, or a stretch of one, is a secret if the first explains it far better. All of it
+runs in Spark's own functions, and the scan needs no shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +27,15 @@ FORMATS = (
 RANDOM = "random"
 
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/_-"
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+
+# Any run of the alphabet, except a short one that is spelled like words: with no digit beside a letter and no
+# change of case inside. The models cannot tell such a key from a word that their sample lacked.
+_LETTER = "[A-Za-z0-9+/_-]"
+_MIXED = "(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z])"
+CANDIDATE = f"(?<!{_LETTER})(?={_LETTER}{{16}}|{_LETTER}*?{_MIXED}){_LETTER}+"
+
+# What stands between the separators of a path or a name.
+_PIECE = "[A-Za-z0-9]+"
 
 # The character sets in which keys are usually written.
 KEY_ALPHABETS = (
@@ -134,6 +142,61 @@ def fit_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
     return SecretModel(tuple(ratio for _, ratio in sorted(ratios.collect())))
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _best_stretches(pieces: Column, model: SecretModel) -> Column:
+    """The places of the pieces in a row whose log ratios add up highest, for every peak of that sum.
+
+    A stretch is over once its sum is used up, or has fallen by as much as a secret needs.
+    """
+
+    def state(*values: Column) -> Column:
+        return F.struct(*map(Column.alias, values, ("done", "start", "end", "place", "total", "best")))
+
+    def fresh(done: Column, place: Column) -> Column:
+        return state(done, place, place, place, F.lit(0.0), F.lit(0.0))
+
+    def closed(now: Column) -> Column:
+        with_open = F.array_append(now["done"], _span(now["start"], now["end"]))
+        return F.when(now["best"] >= model.min_log_ratio, with_open).otherwise(now["done"])
+
+    def step(now: Column, ratio: Column) -> Column:
+        total, place = now["total"] + ratio, now["place"] + 1
+        end = F.when(total > now["best"], place).otherwise(now["end"])
+        longer = state(now["done"], now["start"], end, place, total, F.greatest(total, now["best"]))
+        is_over = total <= F.greatest(F.lit(0.0), now["best"] - model.min_log_ratio)
+        return F.when(is_over, fresh(closed(now), place)).otherwise(longer)
+
+    ratios = F.transform(pieces, lambda piece: model.log_ratio(piece["value"]))
+    return F.aggregate(ratios, fresh(F.array().cast("array<struct<start:int,end:int>>"), F.lit(0)), step, closed)
+
+
+def _random_spans(run: Column, model: SecretModel) -> Column:
+    """The whole run if it is random, else its random stretches, and of any other stretch its random pieces."""
+    token = run["value"]
+
+    def is_key(span: Column) -> Column:
+        value = F.substring(token, span["start"] + 1, span["end"] - span["start"])
+        return bind(value, lambda own: own.rlike(CANDIDATE) & model.is_random(own))
+
+    def keys(pieces: Column) -> Column:
+        whole = _span(pieces[0]["start"], F.element_at(pieces, -1)["end"])
+        singles = F.transform(pieces, lambda piece: _span(piece["start"], piece["end"]))
+        return F.when(is_key(whole), F.array(whole)).otherwise(F.filter(singles, is_key))
+
+    def search(pieces: Column) -> Column:
+        def within(stretch: Column) -> Column:
+            return bind(F.slice(pieces, stretch["start"] + 1, stretch["end"] - stretch["start"]), keys)
+
+        found = F.flatten(F.transform(_best_stretches(pieces, model), within))
+        return F.transform(found, lambda span: _span(run["start"] + span["start"], run["start"] + span["end"]))
+
+    inner = bind(matches(token, _PIECE), search)
+    return F.when(model.is_random(token), F.array(_span(run["start"], run["end"]))).otherwise(inner)
+
+
 def secret_spans(text: Column, model: SecretModel) -> Column:
     """``kind``, ``start`` and ``end`` of the secrets in a text that is not null, by start and then by format.
 
@@ -154,7 +217,7 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
             lambda reach: F.filter(spans, lambda one, place: (one["kind"] != RANDOM) | (one["end"] > reach[place])),
         )
 
-    random = F.filter(matches(text, CANDIDATE), lambda one: model.is_random(one["value"]))
+    random = F.flatten(F.transform(matches(text, CANDIDATE), lambda run: _random_spans(run, model)))
     found = F.concat(*(known(turn, *spec) for turn, spec in enumerate(FORMATS)), tagged(random, RANDOM, len(FORMATS)))
     listed = bind(F.sort_array(found), uncovered)
     return F.transform(listed, lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))
