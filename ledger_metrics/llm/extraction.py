@@ -28,6 +28,9 @@ PROSE_TAGS = frozenset((TEXT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre
 _FAN_IN = 64
 _HOSTS_AT_ONCE = 256
 
+# A longer wrapper is not copied to each page. Its pages are brought to it instead.
+_JOINED_CHARS = 50_000
+
 
 def _host() -> Column:
     """The URL's host in lower case. A page without one is a site of its own."""
@@ -43,7 +46,7 @@ def _wrapper_batch(wrappers: dict[str, Group]) -> pa.RecordBatch:
     return pa.record_batch({"host": list(wrappers), "text": list(map(dumps, wrappers.values()))})
 
 
-def _infer(max_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _infer(max_groups: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Group] = {}
     for host, page in _rows(batches):
         if host not in wrappers and len(wrappers) == _HOSTS_AT_ONCE:
@@ -61,7 +64,7 @@ def _infer(max_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield _wrapper_batch(wrappers)
 
 
-def _combine(max_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _combine(max_groups: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Group] = {}
     for host, rows in groupby(_rows(batches), itemgetter(0)):
         partials = (loads(text) for _, text in rows)
@@ -73,12 +76,13 @@ def _combine(max_groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield _wrapper_batch(wrappers)
 
 
-def infer_wrappers(pages: DataFrame, max_groups: int = 2000) -> DataFrame:
+def infer_wrappers(pages: DataFrame, max_groups: int | None = None) -> DataFrame:
     """One ``wrapper``, as JSON, per ``host``, from all of its pages.
 
     Pages are not shuffled. Each task infers wrappers from the pages that it reads, and those are merged in two
-    steps, the first salted, so that a very large host is never one task's work. A wrapper that outgrows
-    ``max_groups`` forgets its rarest optional groups; extraction judges such parts by the page itself.
+    steps, the first salted, so that a very large host is never one task's work. A wrapper keeps all of its
+    host's layouts. Only if ``max_groups`` is given does one that outgrows it forget its rarest optional groups;
+    extraction then judges such parts by the page itself, and may keep their boilerplate.
     """
     schema = "host string, text string"
     wrappers = pages.select(_host(), whole_text("html").alias("text")).mapInArrow(partial(_infer, max_groups), schema)
@@ -222,6 +226,29 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
+def _extract_gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with a wrapper is no page, and is followed by pages of its host."""
+    site = None
+    for batch in text_slices(batches):
+        texts = []
+        for page, wrapper in zip(batch["text"].to_pylist(), batch["wrapper"].to_pylist()):
+            if wrapper is None:
+                texts.append(site.main_text(read_page(page)))
+            else:
+                site = Site(loads(wrapper))
+        pages = batch.filter(batch["wrapper"].is_null())
+        yield pa.record_batch({"page_id": pages["page_id"], "url": pages["url"], "text": pa.array(texts, pa.string())})
+
+
+def _gather(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The pages of these wrappers' hosts, dealt into lanes that each begin with one copy of the wrapper."""
+    heads = wrappers.withColumns({"text": F.lit(""), "lane": F.explode(F.lit(list(range(_FAN_IN))))})
+    lane = F.pmod(F.xxhash64("page_id", "url", "text"), F.lit(_FAN_IN))
+    rows = hosted.join(wrappers.select("host"), "host", "left_semi").withColumn("lane", lane)
+    lanes = rows.unionByName(heads, allowMissingColumns=True).repartition("host", "lane")
+    return lanes.sortWithinPartitions("host", F.col("wrapper").isNull())
+
+
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its ``n_chars`` for every row, by default with the pages' own wrappers.
 
@@ -232,5 +259,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
     hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), whole_text("html").alias("text"))
-    extracted = hosted.join(wrappers, "host", "left").mapInArrow(_extract, "page_id long, url string, text string")
+    schema, is_large = "page_id long, url string, text string", F.length("wrapper") > _JOINED_CHARS
+    joined, large = hosted.join(wrappers.where(~is_large), "host", "left"), wrappers.where(is_large)
+    if large.isEmpty():
+        extracted = joined.mapInArrow(_extract, schema)
+    else:
+        others = joined.join(large.select("host"), "host", "left_anti").mapInArrow(_extract, schema)
+        extracted = others.unionByName(_gather(hosted, large).mapInArrow(_extract_gathered, schema))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

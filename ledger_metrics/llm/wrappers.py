@@ -8,6 +8,7 @@ can be inferred on parts of a site and then combined.
 
 from __future__ import annotations
 
+import heapq
 import json
 import zlib
 from collections.abc import Iterable, Iterator
@@ -154,7 +155,8 @@ def merge(wrapper: Group, other: Group) -> Group:
         if is_match:
             wrapper.children += map(merge, left, right)
         else:
-            for group in left + right:
+            # Alternatives stand in the order of their keys, so they align whichever a wrapper met first.
+            for group in heapq.merge(left, right, key=_sequence):
                 group.optional = True
                 wrapper.children.append(group)
     return wrapper
@@ -211,8 +213,10 @@ def absorb(wrapper: Group, node: Node, around: tuple[int, ...] = ()) -> None:
         absorb(group, child, digests)
 
 
-def prune(wrapper: Group, most: int) -> Group:
+def prune(wrapper: Group, most: int | None) -> Group:
     """Forget the rarest optional groups of a wrapper with more than ``most`` groups, until half as many are left."""
+    if most is None:
+        return wrapper
     size = sum(1 for _ in wrapper.walk())
     if size > most:
         choices = [(parent, child) for parent in wrapper.walk() for child in parent.children if child.optional]

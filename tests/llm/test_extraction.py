@@ -144,3 +144,15 @@ def test_a_wrapper_stays_bounded_and_loses_no_text(spark):
     [(_, wrapper)] = rows_of(wrappers)
     assert len(list(loads(wrapper).walk())) <= 40 and loads(wrapper).seen == 400
     assert sorted(rows_of(extract_main_text(pages(spark, rows), wrappers), "page_id", "text")) == list(enumerate(names))
+
+
+def test_no_layout_of_a_large_host_keeps_its_boilerplate(spark):
+    names, cases = ["".join(random.Random(key).choices("qwxz", k=16)) for key in range(200)], []
+    fixed = "".join(f"<{tag}>Always the same.</{tag}>" for tag in ("h2", "h3", "h4", "h5", "pre"))
+    for key, name in enumerate(names * 3):
+        article = " ".join(prose(key, 30).split())
+        cases.append((key, "http://a.example/", f'<div class="{name}"><p>{article}</p>{fixed}</div>', article))
+    cases += [cases[0], (None, "http://a.example/", None, "")]
+    cases += [(key, "http://b.example/", *page("obscure", key)) for key in range(1000, 1030)]
+    extracted = extract_main_text(pages(spark, [case[:3] for case in cases]))
+    assert_same_rows(rows_of(extracted, "page_id", "text"), [(key, text) for key, _, _, text in cases])
