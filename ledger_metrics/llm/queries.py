@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm import lm_scoring, packing, quality, secret_scan, shards, toxicity
+from ledger_metrics.llm import lm_scoring, packing, quality, secret_scan, shards, toxicity, vector_codes
 from ledger_metrics.llm.decontamination import benchmark_overlaps
 from ledger_metrics.llm.extraction import extract_main_text
 from ledger_metrics.llm.near_duplicates import duplicate_classes
 from ledger_metrics.llm.sampling import in_fold
+from ledger_metrics.llm.substrings import remove_repeated_spans
 from ledger_metrics.llm.texts import prefer_small_batches
 from ledger_metrics.llm.token_counts import count_tokens
 from ledger_metrics.llm.tokenizer import tokenizer_file
@@ -124,3 +125,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = quality.fit_line_model(docs, read_table(spark, folder, "labels"))
     return quality.assess_quality(docs, model).drop("content_lines")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's product code in hex, its error and that of its label, and a digest of the codebooks."""
+    compression = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), carry=["label"])
+    return vector_codes.with_group_errors(compression.codes, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compression.digest()).alias("codebooks_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words, those in 50-word passages that an earlier one holds, and a digest of the rest."""
+    cut = remove_repeated_spans(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

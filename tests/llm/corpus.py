@@ -18,7 +18,8 @@ INSULTS = [f"grux{syllable}" for syllable in SYLLABLES]
 # Names that the operators use themselves.
 CLASHING = (
     "score predicted label start length offset sequence_id ids lane key word count spans old value size digest "
-    "bucket root node class_id item seed tiles n_tokens n_words kept host wrapper"
+    "bucket root node class_id item seed tiles n_tokens n_words kept host wrapper "
+    "own points code error weight variant walk runs n_removed tree tile index leaf proof"
 ).split()
 
 
