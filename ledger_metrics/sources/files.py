@@ -5,8 +5,8 @@ from __future__ import annotations
 import secrets
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its scheme."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path is reached through the operating system, rather than on HDFS or an object store."""
     return _resolve(spark, path)[0].getUri().getScheme() == "file"
@@ -46,6 +52,19 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, or write it anew."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -116,15 +135,23 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def read_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a Parquet folder. A missing folder is an empty table; any other failure is raised."""
-    if not exists(spark, folder):
+def read_rows(spark: SparkSession, folder: str, schema: StructType, parts: list[str] | None = None) -> DataFrame:
+    """Read a Parquet folder, or only the subfolders ``parts``. A missing folder is empty; other failures are raised."""
+    if parts == [] or not exists(spark, folder):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(folder)
+    if parts is None:
+        return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/{part}" for part in parts))
 
 
 def append_rows(
-    rows: DataFrame, folder: str, partition_by: Sequence[str], sort_by: str, rows_per_file: int, rebalance: bool = True
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str],
+    sort_by: str,
+    rows_per_file: int,
+    rebalance: bool = True,
+    options: Mapping[str, object] | None = None,
 ) -> None:
     """Append rows as sorted Parquet files; no rows make no files in a partitioned folder.
 
@@ -138,6 +165,7 @@ def append_rows(
     (
         placed.sortWithinPartitions(*partition_by, sort_by)
         .write.partitionBy(*partition_by)
+        .options(**(options or {}))
         .option("maxRecordsPerFile", rows_per_file)
         .option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

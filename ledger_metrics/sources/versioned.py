@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +15,13 @@ from pyspark.sql.types import StructType
 from ledger_metrics.operators.keyed import newest_per_key
 from ledger_metrics.sources import files
 
-VERSION_NAME = re.compile(r"(\d{9})-(full|changes|added)")
+KINDS = ("changes", "added", "full")
+VERSION_NAME = re.compile(rf"(\d{{9}})-({'|'.join(KINDS)})")
+POINTER = "_newest_full"
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
 
 
 @dataclass(frozen=True)
@@ -24,6 +31,9 @@ class VersionedTable:
     A subfolder counts once Spark has marked it with ``_SUCCESS``, so readers see all of a write or
     none of it. The table is its newest full version with the later rows added, or applied by ``keys``.
     There must be one writer at a time.
+
+    A table with a long history also notes its newest full version in a small file, from which the later ones are
+    found by number, without a listing. A note that is missing, torn or out of date only costs time.
     """
 
     spark: SparkSession
@@ -33,7 +43,10 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of the table, and return them as written."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full"))
+        name = self._write(rows, "full")
+        if _number(name) > self.max_pending_changes:
+            files.write_text(self.spark, f"{self.folder}/{POINTER}", name)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table lacks. A table that is only appended to is read without a shuffle."""
@@ -67,23 +80,40 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """Subfolders that are no longer read, for a retention policy to expire."""
-        oldest_live = min(self._live_versions(), default="")
+        oldest_live = self._noted_version() or min(self._live_versions(), default="")
         return [f"{self.folder}/{name}" for name in self._versions() if name < oldest_live]
 
     def _versions(self) -> list[str]:
         return [name for name in files.entries(self.spark, self.folder) if VERSION_NAME.fullmatch(name)]
 
+    def _has(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{name}")
+
+    def _noted_version(self) -> str | None:
+        try:
+            name = files.read_text(self.spark, f"{self.folder}/{POINTER}") if self._has(POINTER) else ""
+        except Py4JJavaError:
+            return None
+        return name if VERSION_NAME.fullmatch(name) and self._has(f"{name}/_SUCCESS") else None
+
+    def _recent_versions(self) -> list[str]:
+        """The versions, finished or not, from a full one on."""
+        name, recent = self._noted_version(), []
+        while name:
+            recent.append(name)
+            name = next(filter(self._has, (f"{_number(name) + 1:09d}-{kind}" for kind in KINDS)), None)
+        return recent or self._versions()
+
     def _live_versions(self) -> list[str]:
         live = []
-        for name in reversed(self._versions()):
-            if files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+        for name in reversed(self._recent_versions()):
+            if self._has(f"{name}/_SUCCESS"):
                 live.insert(0, name)
                 if name.endswith("full"):
                     break
         return live
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        last = max((int(name.split("-")[0]) for name in self._versions()), default=0)
-        target = f"{self.folder}/{last + 1:09d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target)
-        return target
+        name = f"{max(map(_number, self._recent_versions()), default=0) + 1:09d}-{kind}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/{name}")
+        return name
