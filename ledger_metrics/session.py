@@ -34,6 +34,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for ``conf``, for a query whose settings must reach no other."""
+    side = spark.newSession()
+    for key, value in {**spark.conf.getAll, **conf}.items() - side.conf.getAll.items():
+        side.conf.set(key, value)
+    return side
+
+
 _setting_locks = defaultdict(threading.RLock)
 
 

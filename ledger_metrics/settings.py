@@ -40,7 +40,9 @@ class Settings:
         start: First height of a backfill. Unset, a backfill resumes where the dataset ends.
         end: Last height of a backfill. Unset, a backfill runs to the confirmed tip.
         rows_per_file: A Parquet file is closed after this many rows.
+        bloom_filter_bytes: Most bytes of a row group's Bloom filters on heights and on hashes. With 0 there are none.
         trigger_ms: A stream closes its files and starts a new batch this often.
+        lateness_ms: An hour's metrics are published once its chain's time is this far past the hour's end.
     """
 
     consensus_chain: str = "consensus"
@@ -53,7 +55,9 @@ class Settings:
     start: int | None = None
     end: int | None = None
     rows_per_file: int = 2_000_000
+    bloom_filter_bytes: int = 0
     trigger_ms: int = 60_000
+    lateness_ms: int = 600_000
 
     def __post_init__(self) -> None:
         check_whole(
@@ -63,6 +67,8 @@ class Settings:
             lookback=self.lookback,
             start=self.start,
             end=self.end,
+            bloom_filter_bytes=self.bloom_filter_bytes,
+            lateness_ms=self.lateness_ms,
         )
         check_whole(1, rows_per_file=self.rows_per_file, trigger_ms=self.trigger_ms)
         if self.consensus_chain == self.domain_chain:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, reduce
 from itertools import compress
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +14,21 @@ from pyspark.sql.types import DataType, StructType
 
 from ledger_metrics import schemas
 from ledger_metrics.functions import utc
+from ledger_metrics.operators.blocks import filter_block_range
 from ledger_metrics.session import concurrently
 from ledger_metrics.settings import Settings
 from ledger_metrics.sources import files
+from ledger_metrics.sources.generations import Generations
+from ledger_metrics.sources.height_index import HEIGHT_FIRST_PREFIX, HeightIndex
 from ledger_metrics.sources.versioned import VersionedTable
 
 CONSENSUS_DEFAULTS = {"contained_store_segment_headers": False, "bundle_count": 0}
 LINK = "consensus_block_hash"
 RESOLVED_LINKS = schemas.struct(block_number=schemas.LONG, consensus_block_hash=schemas.TEXT, update_id=schemas.LONG)
 
+# Spark files an empty name, like null, under this one.
+_NAMELESS = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Store:
     """A data folder with two append-only datasets and any number of derived tables::
@@ -29,7 +37,8 @@ class Store:
         <root>/offline_operators/date=<day>/part-*.parquet
         <root>/<table>/<version>/part-*.parquet
 
-    Each chain, dataset and table must have one writer at a time.
+    Block times that were compacted in place lie in ``<root>/generations/<number>/block_times`` instead. Each chain,
+    dataset and table must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings | None = None) -> None:
@@ -38,14 +47,27 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.settings = settings or Settings.from_session(spark)
-        self.block_times_folder = self.path("block_times")
+        self.generations = Generations(spark, self.path("generations"))
         self.offline_events_folder = self.path("offline_operators")
         self.resolved_links = self.table("resolved_links", ["block_number"])
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Store:
+    def temporary(cls, spark: SparkSession, settings: Settings | None = None) -> Store:
         """An empty store on shared storage that lasts until the application ends."""
-        return cls(spark, files.work_folder(spark))
+        return cls(spark, files.work_folder(spark), settings)
+
+    @property
+    def block_times_folder(self) -> str:
+        return f"{self.generations.live() or self.root}/block_times"
+
+    @contextmanager
+    def next_generation(self) -> Iterator[Store]:
+        """An empty store whose block times become this one's, if the block ends without an error."""
+        target = Store(self.spark, self.generations.following(), self.settings)
+        yield target
+        self.generations.publish(target.root)
+        for chain in self.stored_chains():
+            self.height_index(chain).keep_up()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -53,10 +75,39 @@ class Store:
     def table(self, name: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), keys)
 
+    def stored_chains(self) -> list[str]:
+        """The chains that have a folder of block times."""
+        return list(self._chain_folders())
+
+    def height_index(self, chain: str) -> HeightIndex:
+        """A chain's index of heights by day. Once it has been refreshed, the store's writes keep it up to date."""
+        folder = self._chain_folder(chain)
+        name = folder.rpartition("/chain=")[2]
+        return HeightIndex(self.spark, folder, self.table(f"height_index/chain-{name}"))
+
+    def offline_height_index(self) -> HeightIndex:
+        return HeightIndex(self.spark, self.offline_events_folder, self.table("height_index/offline_operators"))
+
+    def resume_points(self) -> DataFrame:
+        """Each stored ``chain`` and the height to ``resume_from``, out of its index or else its files' footers."""
+        points = [
+            self.height_index(chain).resume_point().select(F.lit(chain).alias("chain"), "resume_from")
+            for chain in self.stored_chains()
+        ]
+        nothing = files.no_rows(self.spark, schemas.struct(chain=schemas.TEXT, resume_from=schemas.LONG))
+        return reduce(DataFrame.unionByName, [*points, nothing]).dropna()
+
+    def read_height_range(self, chain: str, start: int | None = None, end: int | None = None) -> DataFrame:
+        """A chain's block times between two inclusive, optional heights. Only the days that hold any are opened."""
+        index = self.height_index(chain)
+        rows = self._read(index.folder, schemas.BLOCK_TIMES, index.days(start, end)).withColumn("chain", F.lit(chain))
+        rows = filter_block_range(rows, start, end)
+        return self.with_resolved_links(rows) if chain == self.settings.domain_chain else rows
+
     def read_block_times(
-        self, chain: str | None = None, *, with_arrival_id: bool = False, **extra: DataType
+        self, chain: str | None = None, *, with_arrival_id: bool = False, as_written: bool = False, **extra: DataType
     ) -> DataFrame:
-        """All dates of one chain, or of all, with the links that were resolved later filled in.
+        """All dates of one chain, or of all. Links that were resolved later are filled in, unless ``as_written``.
 
         Columns that a chain's files lack are null, and so are any ``extra`` ones.
         """
@@ -66,10 +117,10 @@ class Store:
             # This spares the listing of the other chains' files.
             rows = self._read(self._chain_folder(chain), schema).withColumn("chain", F.lit(chain))
         else:
-            # Spark files an empty name under the folder for null.
             rows = self._read(self.block_times_folder, schema).fillna({"chain": ""})
             rows = rows if chain is None else rows.where(F.col("chain") == chain)
-        return self.with_resolved_links(rows) if chain in (None, self.settings.domain_chain) else rows
+        has_links = chain in (None, self.settings.domain_chain)
+        return self.with_resolved_links(rows) if has_links and not as_written else rows
 
     def with_resolved_links(self, rows: DataFrame) -> DataFrame:
         """Give the domain rows without a link the one in ``resolved_links``, if any."""
@@ -110,7 +161,7 @@ class Store:
         ]
         if has_others:
             others = rows.where(~is_known).drop(LINK, *CONSENSUS_DEFAULTS)
-            writes.append(partial(self._append, others, self.block_times_folder, ["chain", "date"]))
+            writes.append(partial(self._append_other_chains, others))
         concurrently(self.spark, writes)
 
     def append_chain(self, rows: DataFrame, chain: str, *, rebalance: bool = True) -> None:
@@ -121,6 +172,7 @@ class Store:
             rows = rows.drop(*CONSENSUS_DEFAULTS).withColumn(LINK, F.nullif(F.col(LINK), F.lit("")))
         # Writing inside the chain's own folder lets the chains be written at the same time.
         self._append(rows.drop("chain"), self._chain_folder(chain), ["date"], rebalance)
+        self.height_index(chain).keep_up()
 
     def write_offline_events(self, rows: DataFrame, *, skip_stored: bool = True) -> None:
         """Append events under their ``date``.
@@ -141,16 +193,38 @@ class Store:
             index = F.col("event_index") if "event_index" in rows.columns else F.lit(None)
             same_event = F.coalesce(F.col("_index") == index, F.lit(True))
             rows = rows.join(stored, (F.col("_block") == F.col("block_number")) & same_event, "left_anti")
-        self._append(rows, self.offline_events_folder, ["date"])
+        self.append_offline_events(rows)
+
+    def append_offline_events(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Append events as they are, in one pass."""
+        self._append(rows, self.offline_events_folder, ["date"], rebalance)
+        self.offline_height_index().keep_up()
+
+    def _append_other_chains(self, rows: DataFrame) -> None:
+        self._append(rows, self.block_times_folder, ["chain", "date"])
+        for chain in set(self.stored_chains()) - set(self.settings.chains):
+            self.height_index(chain).keep_up()
+
+    def _chain_folders(self) -> dict[str, str]:
+        names = (name for name in files.entries(self.spark, self.block_times_folder) if name.startswith("chain="))
+        return {unquote(name.removeprefix("chain=")).replace(_NAMELESS, ""): name for name in names}
 
     def _chain_folder(self, chain: str) -> str:
-        return f"{self.block_times_folder}/chain={chain}"
+        """Spark escapes odd names, so theirs are looked up. One that is not stored gets a name that no folder has."""
+        name = f"chain={chain}" if chain in self.settings.chains else self._chain_folders().get(chain, "chain=")
+        return f"{self.block_times_folder}/{name}"
 
     def _append(self, rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
-        files.append_rows(rows, folder, partition_by, "block_number", self.settings.rows_per_file, rebalance)
-
-    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        options = {"mapreduce.output.basename": HEIGHT_FIRST_PREFIX}
+        if self.settings.bloom_filter_bytes:
+            switches = ("enabled#block_number", "enabled#hash", "adaptive.enabled")
+            options |= {f"parquet.bloom.filter.{switch}": True for switch in switches}
+            options["parquet.bloom.filter.max.bytes"] = self.settings.bloom_filter_bytes
+        rows = rows.select("block_number", *(name for name in rows.columns if name != "block_number"))
+        files.append_rows(rows, folder, partition_by, "block_number", self.settings.rows_per_file, rebalance, options)
+
+    def _read(self, folder: str, schema: StructType, parts: list[str] | None = None) -> DataFrame:
         """Some writers store ``timestamp_utc`` as text and some as a timestamp, so it is derived."""
         stable = schemas.struct(*(field for field in schema if field.name != "timestamp_utc"))
-        rows = files.read_rows(self.spark, folder, stable)
+        rows = files.read_rows(self.spark, folder, stable, parts)
         return rows.withColumn("timestamp_utc", utc.iso_text()).select(schema.names)
