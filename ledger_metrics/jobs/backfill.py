@@ -1,18 +1,22 @@
-"""The two backfills: decoded blocks in, block times and offline events out."""
+"""The two backfills: decoded blocks in, block times and offline events out.
+
+A run's counts are observed while it writes, and cost no pass of their own. They are taken behind the write's last
+shuffle, where Spark counts a task once even if it had to be run again.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics import schemas
-from ledger_metrics.functions import payloads
+from ledger_metrics.functions import payloads, utc
 from ledger_metrics.jobs.journal import Journal
 from ledger_metrics.operators import blocks, epochs, ranges
 from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA, of_chain
@@ -123,7 +127,7 @@ def plan_block_times(raw_blocks: DataFrame, store: Store, chain: str, request: R
         return NO_HEIGHTS
     start = _requested_start(request, chain_blocks, tip, settings)
     if start is None:
-        resumed = _chain_journal(store, chain).resume_from(_highest(store.read_block_times(chain)))
+        resumed = _chain_journal(store, chain).resume_from(store.height_index(chain).extent()[1])
         start = _given(resumed, ranges.fresh_start(tip - depth, settings))
     return _up_to_end(request, start, tip - depth, settings)
 
@@ -137,7 +141,7 @@ def plan_offline_events(raw_blocks: DataFrame, store: Store, request: RangeReque
         return NO_HEIGHTS
     start = _requested_start(request, consensus, tip, settings)
     if start is None:
-        after_stored = ranges.resume_point(store.read_offline_events()).first()[0]
+        after_stored = store.offline_height_index().resume_point().first()[0]
         start = _given(_offline_journal(store).resume_from(after_stored), FIRST_HEIGHT)
     return _up_to_end(request, start, tip - _given(request.depth, settings.consensus_depth), settings)
 
@@ -174,11 +178,12 @@ def _backfill_leg(raw_blocks: DataFrame, store: Store, chain: str, heights: Heig
         .where(is_judged)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )
+    counts, issue_counts = Observation(), (F.count_if(F.col("issue") == issue).alias(issue) for issue in ISSUES)
     with cached(deltas):
-        issue_counts = (F.count_if(F.col("issue") == issue).alias(issue) for issue in ISSUES)
-        counts = deltas.agg(F.count(DELTA).alias("rows"), *issue_counts).first().asDict()
-        found = deltas.where(F.col("issue").isNotNull()).select(ISSUE_ROWS.names)
-        issues = read_issues(store, chain).where(~is_judged).unionByName(found).hint("rebalance")
+        counted = deltas.observe(counts, F.count(DELTA).alias("rows"), *issue_counts)
+        found = counted.where(F.col("issue").isNotNull()).select(ISSUE_ROWS.names)
+        issues = read_issues(store, chain).where(~is_judged).unionByName(found)
+        issues = issues.coalesce(store.spark.sparkContext.defaultParallelism)
         concurrently(
             store.spark,
             [
@@ -186,7 +191,7 @@ def _backfill_leg(raw_blocks: DataFrame, store: Store, chain: str, heights: Heig
                 partial(store.table(f"{ISSUES_TABLE}/{chain}").replace, issues),
             ],
         )
-    return counts
+    return counts.get
 
 
 def backfill_block_times(
@@ -222,6 +227,24 @@ def backfill_chains(
     return dict(zip(requests, concurrently(store.spark, jobs)))
 
 
+def _append_missing_events(facts: DataFrame, store: Store, heights: HeightRange) -> dict[str, int]:
+    """One action in all. A stored event without an index stands for all the events of its block."""
+    any_event, of_blocks, of_events = F.lit(-1).cast("long"), Observation(), Observation()
+    stored = store.read_offline_events(with_event_index=True).where(heights.covers()).groupBy("block_number")
+    indexes = stored.agg(F.collect_set(F.coalesce("event_index", any_event)).alias("stored"))
+    known = facts.join(indexes, "block_number", "left")
+    completions = F.coalesce(F.sum(F.array_size("completions")), F.lit(0)).alias("epoch_completions")
+    by_day = known.withColumn("day", utc.day()).hint("rebalance", "day").observe(of_blocks, completions)
+    events = epochs.offline_events(by_day).observe(
+        of_events,
+        F.count_if(epochs.is_storable()).alias("offline_events"),
+        F.count_if(F.col("reason") == "unreadable").alias("unreadable_events"),
+    )
+    is_missing = F.isnull("stored") | ~F.arrays_overlap("stored", F.array("event_index", any_event))
+    store.append_offline_events(epochs.storable_rows(events.where(is_missing)), rebalance=False)
+    return of_blocks.get | of_events.get
+
+
 def backfill_offline_events(raw_blocks: DataFrame, store: Store, request: RangeRequest = RangeRequest()) -> OfflineRun:
     """Append the consensus chain's offline events to the store, leaving out those that it already holds."""
     heights = plan_offline_events(raw_blocks, store, request)
@@ -230,18 +253,18 @@ def backfill_offline_events(raw_blocks: DataFrame, store: Store, request: RangeR
         return OfflineRun(heights)
 
     consensus = of_chain(raw_blocks, store.settings.consensus_chain).where(heights.covers())
-    with _offline_journal(store).covering(heights), cached(epochs.epoch_facts(consensus)) as facts:
-        completions = facts.agg(F.sum(F.array_size("completions"))).first()[0]
-        counts = epochs.offline_events(facts).agg(
-            F.count_if(epochs.is_storable()), F.count_if(F.col("reason") == "unreadable")
-        )
-        write = partial(store.write_offline_events, epochs.offline_event_rows(facts))
-        (events, unreadable), _ = concurrently(store.spark, [counts.first, write])
-    run = OfflineRun(heights, completions or 0, events, unreadable)
+    with _offline_journal(store).covering(heights):
+        run = OfflineRun(heights, **_append_missing_events(epochs.epoch_facts(consensus), store, heights))
     logger.info("offline events: %s", run)
     return run
 
 
+def run_counts(spark: SparkSession, runs: Mapping[str, BlockTimesRun | OfflineRun]) -> DataFrame:
+    """The counts of some named runs as a table of ``job``, ``measure`` and ``total``."""
+    counts = [(job, *count) for job, run in runs.items() for count in asdict(run).items() if count[0] != "heights"]
+    return spark.createDataFrame(counts, "job string, measure string, total long")
+
+
 def range_plan(
     raw_blocks: DataFrame, block_times: DataFrame, offline_events: DataFrame, settings: Settings
 ) -> DataFrame:

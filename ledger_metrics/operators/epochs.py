@@ -117,10 +117,14 @@ def shortfall(events: DataFrame) -> DataFrame:
     return events.withColumns({"shortfall": missing, "shortfall_pct": round_to_hundredths(percent)})
 
 
+def storable_rows(events: DataFrame) -> DataFrame:
+    """Those of the ``offline_events`` to store, with the columns of the dataset and their ``event_index``."""
+    kept = events.where(is_storable()).fillna({"epoch_index": UNKNOWN_EPOCH})
+    return stamp_rows(shortfall(kept)).select(*schemas.OFFLINE_EVENTS.names, "event_index")
+
+
 def offline_event_rows(facts: DataFrame) -> DataFrame:
-    """The events to store, with the columns of the dataset and their ``event_index``."""
-    events = offline_events(facts).where(is_storable()).fillna({"epoch_index": UNKNOWN_EPOCH})
-    return stamp_rows(shortfall(events)).select(*schemas.OFFLINE_EVENTS.names, "event_index")
+    return storable_rows(offline_events(facts))
 
 
 def offline_event_exceptions(blocks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledger_metrics import Settings, Store, schemas
@@ -16,7 +17,7 @@ from ledger_metrics.operators import block_stats, cross_chain
 from ledger_metrics.operators.blocks import DELTA
 from ledger_metrics.operators.ranges import HeightRange
 from tests.builders import BUNDLE, SEGMENT, T0, block, block_time, completion, data_files, event, flag, frame, link_log
-from tests.compare import assert_same_rows, fail_after_first_call, rows_of, values_of
+from tests.compare import assert_same_rows, fail_after_first_call, record_calls, rows_of, values_of
 
 CONSENSUS = [
     block(100, 0, events=[BUNDLE]),
@@ -262,6 +263,32 @@ def test_offline_rows_and_their_report(epoch_blocks, store):
     assert run == OfflineRun(HeightRange(1, 205), epoch_completions=6, offline_events=5, unreadable_events=1)
 
 
+def test_the_counts_cost_no_action_of_their_own_and_hold_for_a_rerun(raw, epoch_blocks, store, monkeypatch):
+    collected = record_calls(monkeypatch, type(raw), "collect", lambda _, rows: rows.columns)
+    runs = [
+        (
+            backfill.backfill_block_times(raw, store, "consensus", WHOLE_HISTORY).rows,
+            backfill.backfill_offline_events(epoch_blocks, store, WHOLE_HISTORY).offline_events,
+        )
+        for _ in range(2)
+    ]
+    assert runs == [(6, 5)] * 2 and collected == [["max(block_number)"]] * 4
+    assert backfill.backfill_offline_events(raw, store, WHOLE_HISTORY) == OfflineRun(HeightRange(1, 109))
+
+
+def test_a_retried_write_counts_its_rows_once(epoch_blocks, store, monkeypatch):
+    def die_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    def append(rows, **options):
+        Store.append_offline_events(store, rows.mapInArrow(die_after_the_first_attempt, rows.schema), **options)
+
+    monkeypatch.setattr(store, "append_offline_events", append)
+    assert backfill.backfill_offline_events(epoch_blocks, store) == OfflineRun(HeightRange(1, 205), 6, 5, 1)
+
+
 def test_offline_resume_and_rerun_add_each_event_once(epoch_blocks, store):
     backfill.backfill_offline_events(epoch_blocks, store, RangeRequest(end=202))
     assert backfill.backfill_offline_events(epoch_blocks, store).heights == HeightRange(203, 205)
