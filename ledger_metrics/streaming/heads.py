@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,11 +17,10 @@ from ledger_metrics.session import cached, concurrently
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
-from ledger_metrics.streaming import runner
+from ledger_metrics.streaming import progress, runner
 from ledger_metrics.streaming.log import RangeLog
 
-# The arrival id that puts a remembered head before every head of the next batch.
-BEFORE_ALL = -(2**63)
+STATE = "last_heads"
 
 ALERTS_FOLDER = "reorg_alerts"
 ALERTS = schemas.struct(
@@ -44,47 +42,38 @@ LATENCIES = schemas.struct(
 )
 
 
-def _follow(
-    feed: DataFrame, store: Store, job: str, emit: Callable[[DataFrame, bool], None], drain: bool
-) -> StreamingQuery:
-    """Call ``emit(heads, may_be_replay)`` with each batch and the last head that each chain had before it.
+def _with_last_heads(batch: runner.Batch, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arrived heads with the one that each chain had before them, and the one that each chain has now."""
+    before = batch.state_before(STATE).read(arrived.schema).withColumn("arrival_id", F.lit(runner.BEFORE_ALL))
+    known = arrived.unionByName(before)
+    return known, newest_per_key(known, ["chain"], "arrival_id")
 
-    State keyed by chain would send a chain's whole batch through one task. The last heads are kept in
-    a small table beside the checkpoint instead, so that a batch of any size is ordered in parallel.
-    Each batch saves its own and reads only those of the batch before it, so a replay finds the same
-    forerunners. Only the first batch after a start can be a replay.
-    """
-    may_be_replay = True
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        nonlocal may_be_replay
-        before, after = (store.table(f"{runner.checkpoint_name(job)}/last_heads/{n}") for n in (batch_id - 1, batch_id))
-        if batch_id and not before.exists():
-            raise FileNotFoundError(f"the checkpoint lacks {before.folder}")
-        with cached(batch):
-            known = batch.unionByName(before.read(batch.schema).withColumn("arrival_id", F.lit(BEFORE_ALL)))
-            save = partial(after.replace, newest_per_key(known, ["chain"], "arrival_id"))
-            concurrently(batch.sparkSession, [partial(emit, known, may_be_replay), save])
-        may_be_replay = False
-
-    return runner.start(feed.writeStream.foreachBatch(process), store, job, drain)
-
-
-def stream_block_times(head_feed: DataFrame, store: Store, drain: bool = False) -> StreamingQuery:
+def stream_block_times(
+    head_feed: DataFrame, store: Store, drain: bool = False, accounted: bool = False
+) -> StreamingQuery:
     """Append a block-time row, with its ``arrival_id``, for each head that extends the one before it.
 
     Heads without a time are ignored, and rows are never retracted. Files are closed after the
-    settings' ``rows_per_file`` or ``trigger_ms``.
+    settings' ``rows_per_file`` or ``trigger_ms``. If ``accounted``, each batch logs its heads (see ``progress``).
     """
-    timed = head_feed.where(F.col("timestamp_ms").isNotNull()).select(
-        "arrival_id", *schemas.HEADER.names, "timestamp_ms", *blocks.enrichment(store.settings)
+    enriched = head_feed.select(
+        "arrival_id", "received_at", *schemas.HEADER.names, "timestamp_ms", *blocks.enrichment(store.settings)
     )
 
-    def emit(known: DataFrame, may_be_replay: bool) -> None:
+    def process(batch: runner.Batch) -> None:
+        known, last = _with_last_heads(batch, batch.rows.dropna(subset="timestamp_ms").drop("received_at"))
         with cached(blocks.block_time_rows(heads.head_deltas(known), "arrival_id")) as rows:
-            store.write_block_times(rows, skip_stored=may_be_replay)
+            writes = [
+                partial(store.write_block_times, rows, skip_stored=batch.may_be_replay),
+                partial(batch.state_after(STATE).replace, last),
+            ]
+            if accounted:
+                writes.append(partial(progress.account_for_heads, store, batch, rows, last))
+            concurrently(batch.rows.sparkSession, writes)
 
-    return _follow(timed, store, "block_times", emit, drain)
+    writer = runner.for_each_batch(progress.observed(enriched), store, "block_times", process)
+    return runner.start(writer, store, "block_times", drain)
 
 
 def read_reorg_alerts(store: Store) -> DataFrame:
@@ -94,13 +83,16 @@ def read_reorg_alerts(store: Store) -> DataFrame:
 def stream_reorg_edges(head_feed: DataFrame, store: Store, drain: bool = False) -> StreamingQuery:
     """Append an alert to ``reorg_alerts`` for each head that does not extend the one before it."""
 
-    def emit(known: DataFrame, may_be_replay: bool) -> None:
-        alerts = heads.reorg_alerts(known)
-        if may_be_replay:
+    def process(batch: runner.Batch) -> None:
+        known, last = _with_last_heads(batch, batch.rows)
+        alerts, folder = heads.reorg_alerts(known), store.path(ALERTS_FOLDER)
+        if batch.may_be_replay:
             alerts = alerts.join(read_reorg_alerts(store), "arrival_id", "left_anti")
-        files.append_rows(alerts, store.path(ALERTS_FOLDER), [], "arrival_id", store.settings.rows_per_file)
+        write = partial(files.append_rows, alerts, folder, [], "arrival_id", store.settings.rows_per_file)
+        concurrently(batch.rows.sparkSession, [write, partial(batch.state_after(STATE).replace, last)])
 
-    return _follow(head_feed.select("arrival_id", *schemas.HEADER.names), store, ALERTS_FOLDER, emit, drain)
+    headers = head_feed.select("arrival_id", *schemas.HEADER.names)
+    return runner.start(runner.for_each_batch(headers, store, ALERTS_FOLDER, process), store, ALERTS_FOLDER, drain)
 
 
 def read_latencies(store: Store) -> DataFrame:

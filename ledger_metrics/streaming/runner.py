@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledger_metrics.session import cached
 from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.versioned import VersionedTable
@@ -20,6 +23,9 @@ _CLASSES = "org.apache.spark.sql.execution.streaming."
 STATE_PROVIDER = _CONF + "stateStore.providerClass"
 ROCKSDB = _CLASSES + "state.RocksDBStateStoreProvider"
 
+# The arrival that puts what a job remembers before every row of the next batch.
+BEFORE_ALL = -(2**63)
+
 _conf_lock = threading.Lock()
 
 
@@ -66,11 +72,88 @@ def checkpoint_name(job: str) -> str:
     return f"checkpoints/{job}"
 
 
+def _last_entry(store: Store, job: str, log: str) -> int:
+    """The number of the last batch in one of the checkpoint's logs, which Spark keeps short; -1 before the first."""
+    names = files.entries(store.spark, store.path(f"{checkpoint_name(job)}/{log}"))
+    return max(map(int, filter(str.isdecimal, names)), default=-1)
+
+
+def last_batch(store: Store, job: str) -> int:
+    """The last batch that a job finished, or -1."""
+    return _last_entry(store, job, "commits")
+
+
+def planned_offset(store: Store, job: str) -> dict | None:
+    """Where the last batch that a job with one source began, finished or not, ends."""
+    if (number := _last_entry(store, job, "offsets")) < 0:
+        return None
+    entry = files.read_text(store.spark, store.path(f"{checkpoint_name(job)}/offsets/{number}"))
+    return json.loads(entry.splitlines()[-1])
+
+
+def state_after(store: Store, job: str, name: str, batch: int) -> VersionedTable:
+    """A table, beside the checkpoint, of what a job remembers after one batch."""
+    return store.table(f"{checkpoint_name(job)}/{name}/{batch}")
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The cached ``rows`` of one batch of a job. Only the first batch after a start ``may_be_replay``.
+
+    State keyed by chain would send a chain's whole batch through one task, so a job keeps its state in small tables
+    instead. Each batch saves its own and reads only that of the batch before it, so a replay finds the same state.
+    """
+
+    rows: DataFrame
+    number: int
+    may_be_replay: bool
+    store: Store
+    job: str
+
+    def state_before(self, name: str) -> VersionedTable:
+        table = state_after(self.store, self.job, name, self.number - 1)
+        if self.number and not table.exists():
+            raise FileNotFoundError(f"the checkpoint lacks {table.folder}")
+        return table
+
+    def state_after(self, name: str) -> VersionedTable:
+        return state_after(self.store, self.job, name, self.number)
+
+
+def for_each_batch(feed: DataFrame, store: Store, job: str, process: Callable[[Batch], None]) -> DataStreamWriter:
+    may_be_replay = True
+
+    def run(rows: DataFrame, number: int) -> None:
+        nonlocal may_be_replay
+        with cached(rows):
+            process(Batch(rows, number, may_be_replay, store, job))
+        may_be_replay = False
+
+    return feed.writeStream.foreachBatch(run)
+
+
+def _start(writer: DataStreamWriter, store: Store, job: str) -> StreamingQuery:
+    checkpoint = store.path(checkpoint_name(job))
+    with _defaults(store.spark, _preferred_conf(store)):
+        return writer.queryName(checkpoint).option("checkpointLocation", checkpoint).start()
+
+
 def start(writer: DataStreamWriter, store: Store, job: str, drain: bool) -> StreamingQuery:
     """Start or resume a job. With ``drain`` it stops once it has caught up; otherwise it keeps following."""
     trigger = {"availableNow": True} if drain else {"processingTime": f"{store.settings.trigger_ms} milliseconds"}
-    with _defaults(store.spark, _preferred_conf(store)):
-        return writer.trigger(**trigger).option("checkpointLocation", store.path(checkpoint_name(job))).start()
+    return _start(writer.trigger(**trigger), store, job)
+
+
+def start_polling(writer: DataStreamWriter, store: Store, job: str, drain: bool) -> StreamingQuery:
+    """``start`` for a Python source, which Spark cannot drain in several batches. It returns once it has drained."""
+    if not drain:
+        return start(writer, store, job, drain)
+    query = _start(writer, store, job)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
 
 
 def start_upserts(changes: DataFrame, store: Store, table: VersionedTable, drain: bool) -> StreamingQuery:
