@@ -48,10 +48,10 @@ def enrichment(settings: Settings) -> list[Column]:
     ]
 
 
-def block_facts(raw_blocks: DataFrame, settings: Settings) -> DataFrame:
+def block_facts(raw_blocks: DataFrame, settings: Settings, *extra: str) -> DataFrame:
     """Reduce each decoded block to its header, time and enrichment, so that no list is ever shuffled."""
     timestamp = payloads.block_timestamp().alias("timestamp_ms")
-    return raw_blocks.select(*schemas.HEADER.names, timestamp, *enrichment(settings))
+    return raw_blocks.select(*schemas.HEADER.names, timestamp, *enrichment(settings), *extra)
 
 
 def block_deltas(blocks: DataFrame, bucket_bits: int = BUCKET_BITS, **of_parent: str) -> DataFrame:
