@@ -15,20 +15,24 @@ PERCENTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 SKETCH_SIZE = 4096
 
 
-def _value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    return rows.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+def _value_counts(rows: DataFrame, by: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
+    weight = F.count("*") if copies is None else F.sum(copies)
+    return rows.groupBy(*by, F.col(value).alias("value")).agg(weight.alias("weight"))
 
 
-def exact_summary(rows: DataFrame, by: Sequence[str], value: str, *extra: Column) -> DataFrame:
+def exact_summary(
+    rows: DataFrame, by: Sequence[str], value: str, *extra: Column, copies: str | None = None
+) -> DataFrame:
     """Per group: ``row_count``, interpolated percentiles, ``mean_ms``, ``stddev_ms`` and ``max_ms``.
 
     Spark's own ``percentile`` holds all distinct values of a group in one task's memory. Here the
     values are counted, a distributed running total ranks them, and the two neighbours of each wanted
     position are picked out. ``extra`` aggregates may use each distinct ``value`` and its ``weight``.
+    ``copies`` may name a column with the number of rows that each row stands for.
     """
     value_ms, weight, size = F.col("value").cast("double"), F.col("weight"), F.col("size")
     ranked = running(
-        _value_counts(rows, by, value),
+        _value_counts(rows, by, value, copies),
         by,
         ["value"],
         rank=Total(weight),
@@ -70,6 +74,11 @@ def approximate_percentiles(value: str) -> list[Column]:
     return _named_percentiles(F.percentile_approx(value, list(PERCENTILES.values())))
 
 
+def sketch_percentiles(sketch: Column | str) -> list[Column]:
+    """The three percentiles of a KLL sketch."""
+    return _named_percentiles(F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(PERCENTILES.values()))))
+
+
 def sketch(rows: DataFrame, by: Sequence[Column | str], value: str) -> DataFrame:
     """Per group, a small summary that can be merged with others: count, sum, maximum and KLL sketch."""
     return rows.groupBy(*by).agg(
@@ -82,10 +91,9 @@ def sketch(rows: DataFrame, by: Sequence[Column | str], value: str) -> DataFrame
 
 def merge_sketches(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of summaries: exact ``row_count``, ``mean_ms`` and ``max_ms``, approximate percentiles."""
-    merged = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
     return sketches.groupBy(*by).agg(
         F.sum("row_count").alias("row_count"),
         (F.sum("sum_ms") / F.sum("row_count")).alias("mean_ms"),
-        *_named_percentiles(F.kll_sketch_get_quantile_bigint(merged, F.lit(list(PERCENTILES.values())))),
+        *sketch_percentiles(F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)),
         F.max("max_ms").alias("max_ms"),
     )

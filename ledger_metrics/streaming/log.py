@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledger_metrics.sources import files
 from ledger_metrics.sources.store import Store
@@ -25,10 +26,15 @@ class RangeLog:
         folder = self.store.path(self.name)
         files.append_rows(filed, folder, ["stretch"], self.position, self.store.settings.rows_per_file)
 
-    def around(self, batch: DataFrame, reach: int = 0) -> DataFrame:
+    def read(self, schema: StructType) -> DataFrame:
+        """The whole log."""
+        return files.read_rows(self.store.spark, self.store.path(self.name), schema).select(schema.names)
+
+    def around(self, batch: DataFrame, reach: int = 0, schema: StructType | None = None) -> DataFrame:
         """The logged rows within ``reach`` of any of the batch's, and some more from the same stretches.
 
-        The files of other stretches are not even listed, so one stray position does not open all history.
+        The files of other stretches are not even listed, so one stray position does not open all history. Logged
+        rows have the batch's columns, unless a ``schema`` is given.
         """
         spark, folder = batch.sparkSession, self.store.path(self.name)
         bounds = F.min(self.position) - reach, F.max(self.position) + reach
@@ -36,8 +42,8 @@ class RangeLog:
         touched = {f"stretch={n}" for low, high in spans for n in range(low >> self.bits, (high >> self.bits) + 1)}
         near = [f"{folder}/{name}" for name in files.entries(spark, folder) if name in touched]
         if not near:
-            return batch.limit(0)
-        logged = spark.read.schema(batch.schema).parquet(*near)
+            return files.no_rows(spark, schema or batch.schema)
+        logged = spark.read.schema(schema or batch.schema).parquet(*near)
         return logged.where(F.col(self.position).between(min(spans)[0], max(spans)[1]))
 
     def _stretch(self) -> Column:
