@@ -72,15 +72,23 @@ def _link_totals(consensus: DataFrame, domain: DataFrame) -> Column:
     return links.agg(F.struct(F.count("*").alias("links"), *combined)).scalar()
 
 
-def linked_hashes(consensus: DataFrame, domain: DataFrame) -> DataFrame:
-    """Each link with the domain heights that carry it, and its consensus height if that is stored."""
-    links = _linked(domain).groupBy(LINK).agg(
+def distinct_links(domain: DataFrame) -> DataFrame:
+    """Each link with the number of domain heights that carry it, and the first of them."""
+    return _linked(domain).groupBy(LINK).agg(
         F.count_distinct("block_number").alias("domain_blocks"),
         F.min("block_number").alias("first_domain_block"),
     )
+
+
+def with_consensus_heights(links: DataFrame, consensus: DataFrame) -> DataFrame:
     return links.join(_lowest_heights(consensus, "consensus_block"), LINK, "left")
 
 
+def linked_hashes(consensus: DataFrame, domain: DataFrame) -> DataFrame:
+    """Each link with the domain heights that carry it, and its consensus height if that is stored."""
+    return with_consensus_heights(distinct_links(domain), consensus)
+
+
 def linked_span(consensus: DataFrame, domain: DataFrame) -> DataFrame:
     """One row: the consensus heights and times that the links span, and the domain heights covered."""
     heights = domain.agg(
@@ -132,14 +140,19 @@ def unconnected_mean(consensus: DataFrame, domain: DataFrame) -> DataFrame:
     return domain_gap(consensus, domain).select(F.col("avg_unconnected_ms").alias("avg_ms"))
 
 
-def hourly_connected(consensus: DataFrame, domain: DataFrame) -> DataFrame:
-    """Per hour, mean and exact median block time of the linked and of the other consensus rows."""
+def hourly_by_connection(marked: DataFrame, copies: str | None = None) -> DataFrame:
+    """``hourly_connected`` for consensus rows that already say whether they are ``connected``."""
     group = F.when(F.col("connected"), "connected").otherwise("not_connected")
-    rows = _mark_connected(consensus, domain).withColumns({"grp": group, "hour": utc.period_start(utc.HOUR_MS)})
-    summary = exact_summary(rows, ["grp", "hour"], DELTA)
+    rows = marked.withColumns({"grp": group, "hour": utc.period_start(utc.HOUR_MS)})
+    summary = exact_summary(rows, ["grp", "hour"], DELTA, copies=copies)
     return summary.select("grp", "hour", F.col("mean_ms").alias("avg_ms"), "p50_ms").orderBy("hour", "grp")
 
 
+def hourly_connected(consensus: DataFrame, domain: DataFrame) -> DataFrame:
+    """Per hour, mean and exact median block time of the linked and of the other consensus rows."""
+    return hourly_by_connection(_mark_connected(consensus, domain))
+
+
 def cross_chain_latency(consensus: DataFrame, domain: DataFrame) -> DataFrame:
     """One row: exact statistics of the time from a consensus block to each domain block made from it."""
     sources = latest_rows(consensus).select(F.col("hash").alias(LINK), F.col("timestamp_ms").alias("source_ms"))
