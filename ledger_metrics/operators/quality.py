@@ -55,6 +55,20 @@ def validate_block_times(block_times: DataFrame, expected_ms: int = EXPECTED_BLO
     )
 
 
+def health(block_times: DataFrame, domain_chain: str) -> DataFrame:
+    """Per chain: the faults that upkeep can mend, and totals by which a lost or doubled row would show."""
+    faults = validate_block_times(block_times).select(
+        "chain", "row_count", "missing_heights", "surplus_rows", "broken_parents", "misfiled_rows"
+    )
+    totals = block_times.groupBy("chain").agg(
+        F.max("block_number").alias("last_block"),
+        F.sum(DELTA).alias("delta_sum_ms"),
+        F.sum(F.coalesce("bundle_count", F.lit(0))).alias("bundle_sum"),
+        F.count_if((F.col("chain") == domain_chain) & _usable(LINK).isNull()).alias("unresolved_links"),
+    )
+    return faults.join(totals, "chain")
+
+
 def compare_with_source(block_times: DataFrame, other: DataFrame) -> DataFrame:
     """The claims of an explorer's export that are ``not_stored``, or differ in ``hash``, ``time`` or both."""
 
