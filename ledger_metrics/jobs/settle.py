@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics import schemas
-from ledger_metrics.operators import blocks, heads, ranges
-from ledger_metrics.operators.blocks import BLOCK_KEY
+from ledger_metrics.operators import blocks, heads, holes
+from ledger_metrics.operators.blocks import BLOCK_KEY, of_chain
+from ledger_metrics.operators.pruning import RangeFilter
 from ledger_metrics.session import cached
+from ledger_metrics.sources.files import scratch_folder
 from ledger_metrics.sources.store import Store
 
 UNSETTLED_TABLE = "unsettled_heights"
+HOLES_TABLE = "unsettled_holes"
 
 
 def read_settled(settled: Store) -> DataFrame:
@@ -19,25 +22,46 @@ def read_settled(settled: Store) -> DataFrame:
     return settled.read_block_times(status=schemas.TEXT, dropped_rows=schemas.LONG)
 
 
+def _tip(chain_blocks: DataFrame, likely_from: int) -> int | None:
+    """The highest height. Older files are read only if there is no block from ``likely_from`` up."""
+    recent = blocks.filter_block_range(chain_blocks, max(likely_from, 0)).agg(F.max("block_number")).first()[0]
+    return chain_blocks.agg(F.max("block_number")).first()[0] if recent is None else recent
+
+
 def settle_block_times(raw_blocks: DataFrame, streamed: Store, settled: Store) -> DataFrame:
     """Append to ``settled`` one row for each confirmed height in the range that the stream has covered.
 
     ``streamed`` is only read. Rows that ``settled`` already holds stay as they are, so the job can run as often
     as blocks are confirmed. Streamed heights still without a row are listed in ``unsettled_heights``.
+
+    A run reads only the holes that the run before left in the settled rows, the last of which is all that is new.
     """
-    settings, height = settled.settings, F.col("block_number")
-    is_followed = F.col("chain").isin(*settings.chains)
-    provisional = streamed.read_block_times(with_arrival_id=True).where(is_followed)
-    extents = provisional.groupBy("chain").agg(F.min(height), F.max(height))
-
-    is_read = is_due = F.lit(False)
-    for chain, low, high, tip in extents.join(ranges.tips(raw_blocks.where(is_followed)), "chain").collect():
-        is_confirmed = (F.col("chain") == chain) & (height <= min(high, tip - settings.depth(chain)))
-        is_read, is_due = is_read | is_confirmed & (height >= low - 1), is_due | is_confirmed & (height >= low)
-
-    confirmed = blocks.block_deltas(blocks.block_facts(raw_blocks.where(is_read), settings).distinct()).where(is_due)
-    with cached(heads.settled_block_times(provisional.where(is_due), confirmed)) as rows:
-        settled.write_block_times(rows)
-    waiting = provisional.select(*BLOCK_KEY).distinct().join(settled.read_block_times(), list(BLOCK_KEY), "left_anti")
-    settled.table(UNSETTLED_TABLE).replace(waiting)
+    settings, height, key = settled.settings, F.col("block_number"), list(BLOCK_KEY)
+    table = settled.table(HOLES_TABLE)
+    untouched = holes.nothing_known(raw_blocks.select(key), settings.chains, 0)
+    left = table.read(untouched.schema) if table.exists() else untouched
+
+    extents, is_confirmed = [], F.lit(False)
+    for chain, last_settled in left.groupBy("chain").agg(F.max("below.block_number")).collect():
+        low, high = streamed.height_index(chain).extent()
+        if low is not None:
+            extents.append((chain, low, high))
+            if (tip := _tip(of_chain(raw_blocks, chain), last_settled)) is not None:
+                is_confirmed |= (F.col("chain") == chain) & (height <= tip - settings.depth(chain))
+
+    with scratch_folder(settled.spark) as scratch:
+        unsettled = RangeFilter(holes.clipped(holes.as_ranges(left), extents), scratch)
+        provisional = unsettled.apply(streamed.read_block_times(with_arrival_id=True))
+        facts = blocks.block_facts(unsettled.apply(raw_blocks.where(is_confirmed), with_parents=True), settings)
+        confirmed = unsettled.apply(blocks.block_deltas(facts.distinct()))
+        due = heads.settled_block_times(provisional.where(is_confirmed), confirmed)
+
+        def stored() -> DataFrame:
+            return unsettled.apply(settled.read_block_times()).select(key).distinct()
+
+        with cached(due.join(stored(), key, "left_anti")) as rows:
+            settled.write_block_times(rows, skip_stored=False)
+        with cached(stored()) as filled:
+            settled.table(UNSETTLED_TABLE).replace(provisional.select(key).distinct().join(filled, key, "left_anti"))
+            table.replace(holes.apart(holes.neighbours(left, filled)))
     return read_settled(settled)

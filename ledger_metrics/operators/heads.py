@@ -84,8 +84,10 @@ def settled_block_times(streamed: DataFrame, confirmed: DataFrame) -> DataFrame:
     ``replaced`` the streamed rows of an overturned branch, or is ``added`` where the stream skipped the height.
     """
     key, values = list(BLOCK_KEY), [name for name in schemas.BLOCK_TIMES.names if name not in BLOCK_KEY]
+    # Rows that were streamed from nodes have no arrival id, and come once per height.
+    arrival = F.coalesce("arrival_id", F.lit(0))
     versions = streamed.groupBy(*key, "hash").agg(
-        F.max_by(F.struct(*values), "arrival_id").alias("streamed"), F.count("*").alias("rows")
+        F.max_by(F.struct(*values), arrival).alias("streamed"), F.count("*").alias("rows")
     )
     heights = versions.groupBy(*key).agg(F.sum("rows").alias("streamed_rows"))
     has_delta = F.col(DELTA).isNotNull() & (F.col("block_number") > FIRST_HEIGHT)

@@ -6,9 +6,9 @@ import pytest
 
 from ledger_metrics import Store, schemas
 from ledger_metrics.jobs import maintenance, reports, settle
-from ledger_metrics.operators import block_stats
+from ledger_metrics.operators import block_stats, heads
 from tests.builders import BUNDLE, DAY_MS, T0, block, block_time, data_files, frame, head, offline_event, wall_clock
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, record_calls, rows_of, values_of
 
 NEW_YEAR = date(2024, 1, 1)
 
@@ -105,6 +105,22 @@ def test_streamed_block_times_settle_as_their_blocks_are_confirmed(spark, store,
     assert data_files(store.root) == streamed
 
 
+def test_a_later_run_settles_only_new_heights_and_the_holes(spark, store, other_store, monkeypatch):
+    """Height 50 was not streamed, and its block comes late."""
+    rows = [block_time(height, arrival_id=height) for height in range(2, 300) if height != 50]
+    store.write_block_times(frame(spark, schemas.struct(*schemas.BLOCK_TIMES, arrival_id=schemas.LONG), rows))
+    raw = frame(spark, schemas.RAW_BLOCKS, map(block, range(299)))
+    settle.settle_block_times(raw.where("block_number < 297 AND block_number != 50"), store, other_store)
+
+    inputs = record_calls(
+        monkeypatch, heads, "settled_block_times", lambda _, *sides: [values_of(side, "block_number") for side in sides]
+    )
+    settled = settle.settle_block_times(raw, store, other_store)
+    assert inputs == [[[297, 298], [50, 297, 298]]]
+    assert values_of(settled, "block_number") == list(range(2, 299))
+    assert other_store.table(settle.HOLES_TABLE).read().where("chain = 'consensus'").count() == 2
+
+
 def test_late_rows_replace_only_their_days_summaries(spark, store):
     on_time = [block_time(day, day * DAY_MS) for day in range(3)]
     late = [block_time(9, 0, delta=9000), block_time(9, 2 * DAY_MS, chain="domain")]
