@@ -41,6 +41,13 @@ def _add_blocks(blocks: DataFrame, store: Store) -> None:
     store.table(BLOCKS_TABLE).append(_not_loaded(blocks, store))
 
 
+def _without_repeats(blocks: DataFrame) -> DataFrame:
+    """Repeats are found from the keys alone, so the other blocks are shuffled only if there are very many."""
+    repeated = materialize(blocks.groupBy(*BLOCK_KEY).count().where("count > 1").drop("count"))
+    single, copies = (lookup(blocks, repeated, BLOCK_KEY, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates(list(BLOCK_KEY)))
+
+
 def _quarantine(rejected: DataFrame, store: Store) -> None:
     table, line = store.table(QUARANTINE_TABLE), ["line_id", "line_text"]
     table.append(lookup(rejected, table.read(rejected.schema).select(line), line, "left_anti"))
@@ -82,5 +89,5 @@ def load_export(store: Store, folder: str, file_format: str = "json") -> DataFra
     if file_format == "json":
         load_lines(dumps.read_lines(store.spark, folder), store)
     else:
-        _add_blocks(dumps.read_raw_blocks(store.spark, folder, file_format).dropDuplicates(list(BLOCK_KEY)), store)
+        _add_blocks(_without_repeats(dumps.read_raw_blocks(store.spark, folder, file_format)), store)
     return read_loaded_blocks(store)

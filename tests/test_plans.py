@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics import Settings, schemas, sql
-from ledger_metrics.jobs import reports
+from ledger_metrics.jobs import dump, reports
 from ledger_metrics.operators import block_stats, blocks, heads, quality
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.plans.catalog import all_queries
@@ -104,6 +104,13 @@ def test_a_set_of_reports_reads_each_event_once(spark, tables, store):
     assert read.value == events.count()
 
 
+def test_loading_an_export_shuffles_only_its_repeated_blocks(spark, tables, store, monkeypatch):
+    plans = record_calls(monkeypatch, dump, "_add_blocks", lambda _, rows, store: plan_of(rows))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        dump.load_export(store, f"{tables.folder}/raw_blocks.parquet", "parquet")
+    assert re.findall("hashpartitioning|LeftAnti|LeftSemi", plans[0]) == ["LeftAnti", "hashpartitioning", "LeftSemi"]
+
+
 def test_repair_orders_only_the_heights_near_refetched_blocks(spark, monkeypatch):
     seen = record_calls(monkeypatch, quality, "block_deltas", lambda _, ordered: ordered)
     stored = frame(spark, schemas.BLOCK_TIMES, [block_time(height) for height in range(100) if height != 50])
