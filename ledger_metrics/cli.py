@@ -7,25 +7,30 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_metrics import schemas, sql
-from ledger_metrics.jobs import backfill, dump, fetch, maintenance, reports, settle
+from ledger_metrics.jobs import backfill, dump, fetch, lookups, maintenance, reports, settle, upkeep
+from ledger_metrics.jobs.link_tables import link_tables
 from ledger_metrics.operators import block_stats, cross_chain, quality
 from ledger_metrics.plans.catalog import all_queries
 from ledger_metrics.session import build_session
 from ledger_metrics.sources.dumps import read_raw_blocks
+from ledger_metrics.sources.files import no_rows
 from ledger_metrics.sources.node import NodePool, UrlNode
+from ledger_metrics.sources.node_stream import Subscription
 from ledger_metrics.sources.store import Store
-from ledger_metrics.streaming import heads, monitors, runner
+from ledger_metrics.streaming import heads, monitors, nodes, progress, runner, windows
 
 STREAMS = {
-    "block-times": (heads.stream_block_times, schemas.HEAD_FEED),
+    "block-times": (partial(heads.stream_block_times, accounted=True), schemas.HEAD_FEED),
     "reorg-edges": (heads.stream_reorg_edges, schemas.HEAD_FEED),
     "latency": (heads.stream_cross_chain_latency, schemas.HEAD_FEED),
     "offline-events": (monitors.stream_offline_events, schemas.RAW_BLOCKS),
     "window-metrics": (monitors.stream_window_metrics, schemas.BLOCK_TIMES),
+    "closed-windows": (windows.stream_closed_windows, schemas.BLOCK_TIMES),
     "operator-totals": (monitors.stream_operator_totals, schemas.OFFLINE_EVENTS),
     "equivocations": (monitors.stream_equivocations, schemas.BUNDLES),
 }
@@ -54,6 +59,7 @@ OPTIONS = {
     "--count": {"type": int, "help": "instead of --end"},
     "--depth": {"type": int, "help": "confirmation depth"},
     "--node": {"action": "append", "required": True, "help": "URL of a node; may be repeated"},
+    "--domain-node": {"action": "append", "help": "URL of a node of the domain chain (default: those of --node)"},
     "--concurrency": {"type": int, "default": NodePool.concurrency, "help": "requests in flight"},
     "--input": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "folder to write"},
@@ -63,6 +69,9 @@ OPTIONS = {
     "--brief": {"action": "store_true", "help": "the short briefing instead of the full analysis"},
     "--from-bundles": {"action": "store_true", "help": "the input holds bundles, from which links are inferred"},
     "--drain": {"action": "store_true", "help": "stop once caught up"},
+    "--updates": {"help": "folder of links that were resolved later"},
+    "--hourly": {"action": "store_true", "help": "hourly block times by connection instead of the links"},
+    "hash": {"nargs": "+"},
     "job": {"choices": list(STREAMS)},
     "statement": {"help": "may use block_times, offline_operators and block_time_summary(start, end)"},
     "name": {"choices": sorted(all_queries()), "metavar": "name"},
@@ -134,7 +143,32 @@ def _plan(store: Store, args: Namespace) -> object:
 def _stream(store: Store, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     job, schema = STREAMS[args.job]
-    job(runner.read_feed(store.spark, args.input, schema), store, args.drain).awaitTermination()
+    with progress.monitoring(store):
+        job(runner.read_feed(store.spark, args.input, schema), store, args.drain).awaitTermination()
+
+
+@command("follow", "--node", "--domain-node", "--concurrency", "--start", "--depth", "--drain")
+def _follow(store: Store, args: Namespace) -> None:
+    """Stream the block times of both chains straight from their nodes."""
+    urls = zip(store.settings.chains, (args.node, args.domain_node or args.node))
+    pools = {chain: NodePool([UrlNode(url) for url in own], args.concurrency) for chain, own in urls}
+    with progress.monitoring(store):
+        subscription = Subscription(pools, args.start or 0, args.depth or 0)
+        nodes.stream_from_nodes(subscription, store, args.drain).awaitTermination()
+
+
+@command("progress")
+def _progress(store: Store, args: Namespace) -> object:
+    """Account for the heads of the block-time stream, and warn if its log and its dataset differ."""
+    progress.audit_written_rows(store)
+    return progress.summarize_heads(store)
+
+
+@command("windows")
+def _windows(store: Store, args: Namespace) -> object:
+    """Correct the hours of the closed-windows stream from its late rows, and show them all."""
+    windows.correct_windows(store)
+    return windows.read_windows(store).orderBy("window_start", "chain", ascending=False)
 
 
 @command("settle", "--input", "--blocks", "--format")
@@ -148,7 +182,29 @@ def _settle(store: Store, args: Namespace) -> object:
 def _inspect(store: Store, args: Namespace) -> object:
     """Summarize a chain's block times between two heights."""
     chain = _chain(store, args)
-    return block_stats.block_time_summary(store.read_block_times(), chain, args.start, args.end, args.exact)
+    rows = store.read_height_range(chain, args.start, args.end)
+    return block_stats.block_time_summary(rows, chain, exact=args.exact)
+
+
+@command("index")
+def _index(store: Store, args: Namespace) -> object:
+    """Index the heights in each day's folder. Later writes keep the index up to date."""
+    for index in (*map(store.height_index, store.stored_chains()), store.offline_height_index()):
+        index.refresh()
+    return store.resume_points()
+
+
+@command("find", "hash")
+def _find(store: Store, args: Namespace) -> object:
+    """Show the stored blocks that have these hashes."""
+    return lookups.find_blocks(store.spark.createDataFrame(args.hash, schemas.TEXT), store)
+
+
+@command("links", "--hourly")
+def _links(store: Store, args: Namespace) -> object:
+    """Match the domain's links to consensus blocks, in bucketed tables that are kept until the dataset changes."""
+    tables = link_tables(store)
+    return tables.hourly_connected() if args.hourly else tables.linked_hashes()
 
 
 @command("report", "--after", "--until")
@@ -176,6 +232,20 @@ def _validate(store: Store, args: Namespace) -> object:
     return quality.validate_block_times(store.read_block_times())
 
 
+@command("check-export", "--input")
+def _check_export(store: Store, args: Namespace) -> object:
+    """List where an explorer's export disagrees with the block times."""
+    return lookups.check_export(store.spark.read.schema(schemas.EXPLORER_BLOCKS).parquet(args.input), store)
+
+
+@command("maintain", "--blocks", "--format", "--updates")
+def _maintain(store: Store, args: Namespace) -> object:
+    """Compact the block times, catch up, fill holes and resolve links, with a health check after each step."""
+    reader = store.spark.read.schema(schemas.LINK_UPDATES)
+    updates = reader.parquet(args.updates) if args.updates else no_rows(store.spark, schemas.LINK_UPDATES)
+    return upkeep.maintain_block_times(_blocks(store, args), updates, store)
+
+
 @command("repair", "--blocks", "--format")
 def _repair(store: Store, args: Namespace) -> object:
     """Fill the holes of the block times from refetched blocks."""

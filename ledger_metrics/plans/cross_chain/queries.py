@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.jobs import maintenance
 from ledger_metrics.jobs.backfill import WHOLE_HISTORY, backfill_chains
+from ledger_metrics.jobs.link_tables import LinkTables, link_tables
 from ledger_metrics.operators import cross_chain
 from ledger_metrics.operators.blocks import latest_rows
 from ledger_metrics.sources.store import Store
@@ -45,6 +46,22 @@ def linked_hashes(spark: SparkSession, folder: str) -> DataFrame:
     return cross_chain.linked_hashes(*_chains(spark, folder))
 
 
+def _link_tables(spark: SparkSession, folder: str) -> LinkTables:
+    store = Store.temporary(spark)
+    store.write_block_times(Tables(spark, folder)["stored_block_times"], skip_stored=False)
+    return link_tables(store)
+
+
+def linked_hashes_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """``linked_hashes`` from tables that are bucketed by the link, so that the query itself shuffles nothing."""
+    return _link_tables(spark, folder).linked_hashes()
+
+
+def hourly_connected_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """``hourly_connected`` from the same tables, so that only each hour's counted deltas are shuffled."""
+    return _link_tables(spark, folder).hourly_connected()
+
+
 def linked_span(spark: SparkSession, folder: str) -> DataFrame:
     """The bounds of the study, in consensus heights, times and domain heights."""
     return cross_chain.linked_span(*_chains(spark, folder))

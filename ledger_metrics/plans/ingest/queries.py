@@ -103,6 +103,21 @@ def resume_point(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.resume_point(Tables(spark, folder)["stored_block_times"])
 
 
+def resume_point_from_footers(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for a written dataset, from its files' footers and without reading a row."""
+    store = Store.temporary(spark)
+    store.write_block_times(Tables(spark, folder)["stored_block_times"], skip_stored=False)
+    return store.resume_points()
+
+
+def backfill_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all three backfills over the whole history, and return what each counted while it wrote."""
+    store, raw_blocks = Store.temporary(spark), Tables(spark, folder)["raw_blocks"]
+    runs = backfill.backfill_chains(raw_blocks, store, WHOLE_HISTORY)
+    offline = backfill.backfill_offline_events(raw_blocks, store, WHOLE_HISTORY)
+    return backfill.run_counts(spark, {**runs, "offline": offline})
+
+
 def confirmed_range(spark: SparkSession, folder: str) -> DataFrame:
     """The headers of the blocks that lie deep enough below their chain's tip to be final."""
     tables = Tables(spark, folder)

@@ -1,11 +1,13 @@
 """Each query delivers a table in several batches, restarting the job in between, and returns its output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_metrics.operators.blocks import DELTA
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.tables import Tables
-from ledger_metrics.streaming import heads, monitors
+from ledger_metrics.streaming import heads, monitors, progress, windows
 from ledger_metrics.streaming.replay import StreamingJob, replay
 
 
@@ -69,3 +71,19 @@ def stream_equivocations(spark: SparkSession, folder: str) -> DataFrame:
     """Watch the bundles for operators that use one slot more than once."""
     bundles = Tables(spark, folder)["bundles"].select("block_number", "bundle_index", "operator_id", "slot")
     return monitors.equivocations_table(_replayed(bundles, "block_number", monitors.stream_equivocations)).read()
+
+
+def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each hour's metrics as it closes, correct them from the late rows, and return all hours."""
+    store = _replayed(Tables(spark, folder)["stored_block_times"], "ingestion_ts_ms", windows.stream_closed_windows)
+    windows.correct_windows(store)
+    return windows.read_windows(store)
+
+
+def stream_progress_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitor the block-time stream, check its log against the dataset, and account for every head from the log."""
+    store, job = Store.temporary(spark), partial(heads.stream_block_times, accounted=True)
+    with progress.monitoring(store):
+        replay(Tables(spark, folder)["head_feed"], "arrival_id", job, store)
+    progress.audit_written_rows(store)
+    return progress.summarize_heads(store)

@@ -1,17 +1,28 @@
 """Health checks of the stored datasets, and the maintenance jobs run on a temporary store."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions import utc
-from ledger_metrics.jobs import maintenance
+from ledger_metrics.jobs import lookups, maintenance, upkeep
 from ledger_metrics.operators import quality
 from ledger_metrics.operators.blocks import BLOCK_KEY, DELTA
 from ledger_metrics.operators.cross_chain import LINK
+from ledger_metrics.session import concurrently
 from ledger_metrics.sources.store import Store
 from ledger_metrics.sources.tables import Tables
 
 
+def _stored(tables: Tables, **settings: int) -> Store:
+    """A temporary store that holds the stored block times, each row under the day that it was filed by."""
+    store = Store.temporary(tables.spark, replace(tables.settings, **settings))
+    store.write_block_times(tables["stored_block_times"], skip_stored=False)
+    return store
+
+
 def write_read_block_times(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored rows in the dataset's layout, read them back, and take stock of each folder."""
     store = Store.temporary(spark)
@@ -78,3 +89,51 @@ def spot_check_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty random consensus blocks a day, with their deltas beside the slots that passed."""
     tables = Tables(spark, folder)
     return quality.spot_check_sample(tables.consensus("stored_block_times"), tables["block_slots"])
+
+
+def maintain_block_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact one dataset, catch up, fill its holes and resolve its links; its health before and after each step."""
+    tables = Tables(spark, folder)
+    return upkeep.maintain_block_times(tables["raw_blocks"], tables["link_updates"], _stored(tables))
+
+
+def _looked_up(store: Store, chain: str, start: int, end: int) -> DataFrame:
+    index, day = store.height_index(chain), F.col("date").cast("date").alias("folder_date")
+    marks = {"resume_from": index.resume_point().first()[0], "range_start": start, "range_end": end}
+    folders = index.bounds().select(
+        day,
+        "row_count",
+        "first_block",
+        "last_block",
+        *(F.lit(height).cast("long").alias(name) for name, height in marks.items()),
+        ((F.col("first_block") <= end) & (F.col("last_block") >= start)).alias("needed"),
+    )
+    found = store.read_height_range(chain, start, end).groupBy(day)
+    measured = found.agg(F.count("*").alias("range_rows"), F.avg(DELTA).alias("range_mean_ms"))
+    both = folders.join(measured, "folder_date", "left").fillna({"range_rows": 0})
+    return both.select(F.lit(chain).alias("chain"), "*")
+
+
+def height_index_lookup(spark: SparkSession, folder: str, reach: int = 2500) -> DataFrame:
+    """Index the heights in each day's folder, and read the range around each chain's last misfiled row by it."""
+    store, height = _stored(Tables(spark, folder)), F.col("block_number")
+    middle = F.coalesce(F.max(F.when(F.col("date") != utc.day(), height)), F.max(height))
+    middles = dict(store.read_block_times().groupBy("chain").agg(middle).collect())
+    middles.setdefault(store.settings.consensus_chain, 0)
+    concurrently(spark, [store.height_index(chain).refresh for chain in middles])
+    parts = (_looked_up(store, chain, max(0, middle - reach), middle + reach) for chain, middle in middles.items())
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_explorer_export(spark: SparkSession, folder: str) -> DataFrame:
+    """``compare_with_explorer`` for a written dataset, of which only the rows at the export's heights are shuffled."""
+    tables = Tables(spark, folder)
+    return lookups.check_export(tables["explorer_blocks"], _stored(tables, bloom_filter_bytes=1 << 20))
+
+
+def blocks_by_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored blocks that the link updates name, found by hash in a dataset with Bloom filters."""
+    tables = Tables(spark, folder)
+    named = tables["link_updates"].select(F.lower(LINK))
+    found = lookups.find_blocks(named, _stored(tables, bloom_filter_bytes=1 << 20))
+    return found.select(*BLOCK_KEY, "hash", "timestamp_ms").distinct()

@@ -87,6 +87,23 @@ def stream_window_metrics(rows, folder):
     _check_distributions(rows, folder, "window_start", lambda time: [_hour(time)], 0.005)
 
 
+def _assert_stated_columns(rows: list[dict], folder: Path, statement: str) -> None:
+    columns, expected = run_sql(folder, plain_sql(statement))
+    assert_same_rows([tuple(row[name] for name in columns) for row in rows], expected)
+
+
+def stream_closed_windows(rows, folder):
+    stream_window_metrics(rows, folder)
+    _assert_stated_columns(rows, folder, "window_lateness")
+
+
+def stream_progress_log(rows, folder):
+    _assert_stated_columns(rows, folder, "head_accounts")
+    timed_chains = len(_select(folder, "SELECT DISTINCT chain FROM head_feed WHERE timestamp_ms IS NOT NULL"))
+    for row in rows:
+        assert row["peak_state_rows"] == timed_chains and row["batches"] == (3 if row["heads"] else 0)
+
+
 def operator_participation_approx(rows, folder):
     groups = _grouped(
         _select(folder, "SELECT * FROM bundles"),

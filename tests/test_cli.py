@@ -37,6 +37,8 @@ def test_from_blocks_to_reports(spark, run, tmp_path):
     assert "|7 " in run("sql", "SELECT row_count FROM block_time_summary(5, NULL)")
     assert "consensus" not in run("repair", "--blocks", blocks)
 
+    assert "|resumed   |consensus|10 " in run("maintain", "--blocks", blocks)
+
     run("offline-report", "--output", tmp_path / "reports")
     assert rows_of(Store(spark, tmp_path / "reports").table("offline_totals").read(), "total_events") == [(11,)]
     run("compact", "--output", tmp_path / "clean", "--save", tmp_path / "saved")
@@ -93,10 +95,28 @@ def test_one_stream_can_follow_the_output_of_another(spark, run, tmp_path):
     write_file(tmp_path / "feed" / "part-0.parquet", schemas.HEAD_FEED, [head(n, n) for n in range(1, 4)])
     store = Store(spark, tmp_path / "data")
     run("stream", "block-times", "--input", tmp_path / "feed", "--drain")
+    assert "|consensus|3    |0            |2 " in run("progress")
     run("stream", "window-metrics", "--input", store.block_times_folder, "--drain")
     assert rows_of(store.table("window_metrics").read(), "chain", "row_count") == [("consensus", 2)]
 
 
+def test_from_nodes_to_closed_windows_and_lookups(run, tmp_path):
+    for chain in ("consensus", "domain"):
+        served = [block(n, n * 3_600_000, chain, digest_logs=[link_log(f"c{n}")]) for n in range(5)]
+        (tmp_path / chain / chain).mkdir(parents=True)
+        (tmp_path / chain / chain / "tip").write_text("4")
+        (tmp_path / chain / chain / "0-4").write_text("\n".join(map(json.dumps, served)))
+    write_file(tmp_path / "export.parquet", schemas.EXPLORER_BLOCKS, [{"chain": "domain", "block_number": 2}])
+
+    run("follow", "--node", f"{tmp_path.as_uri()}/consensus", "--domain-node", f"{tmp_path.as_uri()}/domain", "--drain")
+    assert "|domain   |5 " in run("index")
+    assert "|domain|3 " in run("find", "d3", "unknown")
+    assert "|c4                  |1            |4                 |4 " in run("links")
+    assert "|hash_and_time|" in run("check-export", "--input", tmp_path / "export.parquet")
+    run("stream", "closed-windows", "--input", tmp_path / "data" / "block_times", "--drain")
+    assert run("windows").count("|true ") == 2 * 3
+
+
 def test_a_stream_is_settled_into_another_data_folder(spark, run, tmp_path):
     write_file(tmp_path / "feed" / "part-0.parquet", schemas.HEAD_FEED, [head(1, 1), head(2, 2, hash="rival")])
     write_file(tmp_path / "blocks.parquet", schemas.RAW_BLOCKS, map(block, (1, 2, 99)))
