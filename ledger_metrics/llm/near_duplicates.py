@@ -7,7 +7,9 @@ A class is everything that links connect. No step lists the pairs of a bucket, a
 2. Each bucket is dealt into blocks of bounded size. A block, with the bucket's most central member added, is a
    *tile*: a task compares its texts exactly and returns fewer links than it has members.
 3. That settles every bucket of one block, and a mass of near copies merges through the members that its tiles
-   share. Only the members that are still outside their bucket's largest class then meet all its blocks.
+   share. Where a larger bucket still has several classes, an exact filter (see ``prefix_filter``) sets aside the
+   members that can be similar to no other class, such as those that only share a template.
+4. Of the rest, those outside their bucket's largest class meet all its blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 from ledger_metrics.llm.arrays import bytes_of, list_array, mix, struct_array
 from ledger_metrics.llm.bloom import BloomFilter
 from ledger_metrics.llm.darts import signatures
+from ledger_metrics.llm.prefix_filter import may_link
 from ledger_metrics.llm.shingles import Shingles, weight
+from ledger_metrics.llm.skew import salted_join
 from ledger_metrics.llm.texts import SLICE_BYTES, balanced, per_text, whole_text
 from ledger_metrics.operators.components import connected_components
 from ledger_metrics.operators.keyed import lookup
@@ -78,6 +82,10 @@ class Matching:
         return F.least(needed, documents)
 
 
+# Also finds copies in which every fifteenth word was changed. It misses a pair at its threshold once in 270 cases.
+LOOSE_MATCHING = Matching(threshold=0.5, bands=42, band_size=3)
+
+
 def _leaders(linked: np.ndarray) -> np.ndarray:
     """The lowest node that each node of a small graph is connected with."""
     leaders = linked.argmax(axis=1)
@@ -120,14 +128,25 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     return dealt.unionByName(hubs.select("doc_id", "bucket", every_block))
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame, matching: Matching, scratch: str) -> DataFrame:
+def _unsettled(members: DataFrame, roots: DataFrame, docs: DataFrame, matching: Matching, scratch: str) -> DataFrame:
+    """The members of buckets of several blocks that may yet link to another class, each with its ``root``."""
+    crowded = members.where(F.col("n_blocks") > 1).select("bucket", "doc_id", "size")
+    rooted = crowded.join(roots, F.col("doc_id") == F.col("node"), "left")
+    rooted = materialize(rooted.select(*crowded.columns, F.coalesce("root", "doc_id").alias("root")), scratch)
+    buckets = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"), F.count("*").alias("weight"))
+    mixed = materialize(buckets.where("mixed").drop("mixed"), scratch)
+    if mixed.isEmpty():
+        return rooted.limit(0)
+    classes = materialize(salted_join(rooted, mixed, ["bucket"], "doc_id").select("doc_id", "root").distinct(), scratch)
+    hopeful = may_link(docs, classes, matching.shingle_words, matching.threshold, scratch)
+    return materialize(rooted.join(hopeful, "doc_id", "left_semi"), scratch)
+
+
+def _stray_tiles(rooted: DataFrame, matching: Matching) -> DataFrame:
     """Tiles in which each member outside its bucket's largest class meets every other member of the bucket.
 
     The strays' blocks are numbered first. A tile is a pair of blocks, of which the lower one holds strays.
     """
-    crowded = members.where(F.col("n_blocks") > 1).select("bucket", "doc_id", "size")
-    rooted = crowded.join(roots, F.col("doc_id") == F.col("node"), "left")
-    rooted = materialize(rooted.select(*crowded.columns, F.coalesce("root", "doc_id").alias("root")), scratch)
     classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("documents"), F.sum("size").alias("size"))
     core = F.max(F.struct("documents", "size", "root"))
     plans = classes.groupBy("bucket").agg(
@@ -162,7 +181,8 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
 
     Whole texts are compared. One shorter than a shingle matches only the same words, and all null, empty and
     blank texts form one class. Rows that share an id are one document, which is compared by the last of its texts
-    in sort order. Rows without an id are left out, and an empty table gives an empty result.
+    in sort order. Rows without an id are left out, other columns are ignored whatever their names, and an empty
+    table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
     with scratch_folder(docs.sparkSession) as scratch:
@@ -172,7 +192,10 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
         sketched = materialize(sketched, scratch)
 
         originals = sketched.groupBy("digest", "check").agg(
-            F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.any_value("buckets").alias("buckets")
+            F.min("doc_id").alias("doc_id"),
+            F.max("size").alias("size"),
+            F.any_value("buckets").alias("buckets"),
+            F.count("*").alias("weight"),
         )
         originals = materialize(originals, scratch)
         members = _shared_buckets(originals, matching, scratch)
@@ -180,13 +203,13 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
         own_tiles = materialize(_own_tiles(members), scratch)
         links = materialize(_links(own_tiles, docs, matching).distinct(), scratch)
         roots = connected_components(links, "node", "root", scratch)
-        stray_tiles = materialize(_stray_tiles(members, roots, matching, scratch), scratch)
+        stray_tiles = materialize(_stray_tiles(_unsettled(members, roots, docs, matching, scratch), matching), scratch)
         if not stray_tiles.isEmpty():
             links = materialize(_links(stray_tiles, docs, matching), scratch)
             roots = connected_components(links.unionByName(roots), "node", "root", scratch)
 
-        nodes = originals.select("digest", "check", F.col("doc_id").alias("node")).join(roots, "node", "left")
-        placed = sketched.join(nodes, ["digest", "check"])
+        nodes = originals.select("digest", "check", "weight", F.col("doc_id").alias("node")).join(roots, "node", "left")
+        placed = salted_join(sketched, materialize(nodes, scratch), ["digest", "check"], "doc_id")
         classes = placed.groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
         return materialize(classes.withColumn("is_duplicate", F.col("doc_id") != F.col("class_id")))
 
@@ -194,7 +217,13 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep the document with the lowest id of each class, with all its columns.
 
-    Of rows that repeat an id and a text, one stays. Rows without an id are in no class, and stay too.
+    Of rows that repeat an id and a text, one stays. They are found from the ids alone, and only their texts are
+    shuffled for it. Rows without an id are in no class, and stay too.
     """
     duplicates = duplicate_classes(docs, matching).where("is_duplicate").select("doc_id")
-    return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    single, copies = (lookup(kept, repeated, ["doc_id"], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates(["doc_id", "text"]))

@@ -12,7 +12,7 @@ import pytest
 from ledger_metrics.llm import near_duplicates
 from ledger_metrics.llm.arrays import mix
 from ledger_metrics.llm.darts import signatures
-from ledger_metrics.llm.near_duplicates import Matching, drop_near_duplicates, duplicate_classes
+from ledger_metrics.llm.near_duplicates import LOOSE_MATCHING, Matching, drop_near_duplicates, duplicate_classes
 from ledger_metrics.llm.shingles import Shingles
 from tests.compare import record_calls, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_words
@@ -87,6 +87,25 @@ def test_a_mass_of_near_copies_costs_work_in_proportion(spark, monkeypatch, edit
     assert sum(shipped) < 1.1 * Matching.bands * 1500
 
 
+def test_documents_that_only_share_a_template_are_not_compared_with_their_whole_bucket(spark, monkeypatch):
+    """Any two have a similarity of 0.74, but every tenth is followed by a near copy."""
+    shipped = record_calls(monkeypatch, near_duplicates, "_stray_tiles", lambda tiles, *_: tiles.count())
+    template, texts = prose(1, 200), []
+    for key in range(600):
+        texts.append(f"{texts[-1]} more" if key % 10 == 1 else template + "".join(f" d{key}w{n}" for n in range(35)))
+    found = duplicate_classes(documents(spark, enumerate(texts)), Matching(block_documents=16))
+    assert dict(rows_of(found, "doc_id", "class_id")) == {key: key - (key % 10 == 1) for key in range(600)}
+    assert shipped == [0]
+
+
+def test_loose_matching_drops_heavily_edited_copies_and_unique_ids_shuffle_no_text(spark, tmp_path):
+    texts = [edited(prose(key // 2, 200), 10 * (key % 2), key) for key in range(60)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")), LOOSE_MATCHING)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows_of(kept, "doc_id")) == list(zip(range(0, 60, 2)))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [*ODD_ROWS, (7, edited(LONG_TEXT, 500, 1)), (8, LONG_TEXT[:200_000])])
     kept = drop_near_duplicates(docs)
