@@ -2,29 +2,45 @@
 
 The wrapper tells the template from the slots, and which part of the template carries the most text of its own
 across the site. So a page's article is found even where it is shorter than the advert or the comments beside it.
+Tags and names are hints, which the slots overrule where they leave no doubt.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.markup import FURNITURE_NAMES, FURNITURE_TAGS, TEXT, Node, read_page
+from ledger_metrics.llm.markup import FURNITURE_TAGS, MUTED_NAMES, TEXT, Node, names_furniture, read_page, words_of
 from ledger_metrics.llm.texts import text_slices, whole_text
-from ledger_metrics.llm.wrappers import RUN, TEMPLATE_REPEATS, Group, absorb, dumps, loads, match, merge, prune, wrapper_of
+from ledger_metrics.llm.wrappers import (
+    CONTEXT_LEVELS,
+    RUN,
+    TEMPLATE_REPEATS,
+    Group,
+    absorb,
+    dumps,
+    loads,
+    match,
+    merge,
+    wrapper_of,
+)
 from ledger_metrics.sources.files import materialize
 
 ARTICLE_TAGS = frozenset(("article", "main"))
+SUBHEADINGS = frozenset(("dt", "h2", "h3", "h4", "h5", "h6"))
 PROSE_TAGS = frozenset((TEXT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()))
 
+# An element with one of these words in a name is not taken for the article even where there is no other.
+NEVER_ARTICLES = MUTED_NAMES | {"comment", "comments", "disqus", "replies"}
+
 _FAN_IN = 64
 _HOSTS_AT_ONCE = 256
 
@@ -46,7 +62,7 @@ def _wrapper_batch(wrappers: dict[str, Group]) -> pa.RecordBatch:
     return pa.record_batch({"host": list(wrappers), "text": list(map(dumps, wrappers.values()))})
 
 
-def _infer(max_groups: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Group] = {}
     for host, page in _rows(batches):
         if host not in wrappers and len(wrappers) == _HOSTS_AT_ONCE:
@@ -58,17 +74,14 @@ def _infer(max_groups: int | None, batches: Iterator[pa.RecordBatch]) -> Iterato
             wrappers[host] = wrapper_of(node)
         else:
             absorb(wrappers[host], node)
-            if wrappers[host].seen % 16 == 0:
-                prune(wrappers[host], max_groups)
     if wrappers:
         yield _wrapper_batch(wrappers)
 
 
-def _combine(max_groups: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Group] = {}
     for host, rows in groupby(_rows(batches), itemgetter(0)):
-        partials = (loads(text) for _, text in rows)
-        wrappers[host] = reduce(lambda one, other: prune(merge(one, other), max_groups), partials)
+        wrappers[host] = reduce(merge, (loads(text) for _, text in rows))
         if len(wrappers) == _HOSTS_AT_ONCE:
             yield _wrapper_batch(wrappers)
             wrappers = {}
@@ -76,26 +89,27 @@ def _combine(max_groups: int | None, batches: Iterator[pa.RecordBatch]) -> Itera
         yield _wrapper_batch(wrappers)
 
 
-def infer_wrappers(pages: DataFrame, max_groups: int | None = None) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One ``wrapper``, as JSON, per ``host``, from all of its pages.
 
     Pages are not shuffled. Each task infers wrappers from the pages that it reads, and those are merged in two
     steps, the first salted, so that a very large host is never one task's work. A wrapper keeps all of its
-    host's layouts. Only if ``max_groups`` is given does one that outgrows it forget its rarest optional groups;
-    extraction then judges such parts by the page itself, and may keep their boilerplate.
+    host's layouts.
     """
     schema = "host string, text string"
-    wrappers = pages.select(_host(), whole_text("html").alias("text")).mapInArrow(partial(_infer, max_groups), schema)
+    wrappers = pages.select(_host(), whole_text("html").alias("text")).mapInArrow(_infer, schema)
     for keys in (["host", F.pmod(F.xxhash64("text"), F.lit(_FAN_IN))], ["host"]):
         gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "text")
-        wrappers = gathered.mapInArrow(partial(_combine, max_groups), schema)
+        wrappers = gathered.mapInArrow(_combine, schema)
     return wrappers.withColumnRenamed("text", "wrapper")
 
 
-class _Part(NamedTuple):
+@dataclass(slots=True, eq=False)
+class _Part:
     """A node that may be main text. Its ``weight`` is the own text that its like holds on an average page.
 
-    Siblings that match one repeated group ``recur``, and share that weight.
+    Siblings that match one repeated group ``recur``, and share that weight. A heading that is a link or part of the
+    template only ``introduces`` what follows it, and goes if that does.
     """
 
     tag: str
@@ -103,94 +117,150 @@ class _Part(NamedTuple):
     recurs: bool
     text: str
     parts: list[_Part]
+    introduces: bool
+    has_headline: bool
 
     def walk(self) -> Iterator[_Part]:
-        yield self
-        for part in self.parts:
-            yield from part.walk()
+        waiting = [self]
+        while waiting:
+            yield (part := waiting.pop())
+            waiting += reversed(part.parts)
+
+
+def _tag(group: Group) -> str:
+    return group.label.partition(".")[0]
 
 
 class Site:
     """A wrapper, read for what it says about where the main text is."""
 
     def __init__(self, wrapper: Group) -> None:
-        self.wrapper, self._chars, self._around_article = wrapper, {}, set()
-        self._articles: dict[int, int] = {}
-        self._count_articles(wrapper, (TEMPLATE_REPEATS,))
-        self._find_article(wrapper)
-        self.varies = self._weigh(wrapper, False) > 0
-
-    def _count_articles(self, group: Group, around: tuple[int, ...]) -> None:
-        """Note with how many different articles each group below was seen, up to ``TEMPLATE_REPEATS``.
+        self.wrapper, self._groups = wrapper, list(wrapper.walk())
+        self._articles, self._in_article = self._count_articles(), set()
+        for group in self._groups:
+            if id(group) in self._in_article or _tag(group) == "article":
+                self._in_article.update(map(id, group.children))
+        self._around_article = self._find_article()
+        self._chars = self._weigh()
+        if not self._weigh(skipped=SUBHEADINGS | {"h1"})[id(wrapper)]:
+            self._overrule_names()
+        self.varies = self._chars[id(wrapper)] > 0
+
+    def _count_articles(self) -> dict[int, int]:
+        """With how many different articles each group was seen, up to ``TEMPLATE_REPEATS``.
 
         ``around`` counts the versions of each enclosing element on the whole site. A group that came with only
         some of them belongs to those, however often they were copied and whatever stood further out. An element
         without a slot holds no article, and counts 0.
         """
-        for child in group.children:
-            fewer = (len(own) for own, possible in zip(child.versions[1:], around) if len(own) < possible)
-            self._articles[id(child)] = next(fewer, TEMPLATE_REPEATS)
-            has_slot = any(inner.literal is None and inner.chars > inner.linked for inner in child.walk())
-            versions = has_slot * (len(child.versions[0]) if child.versions else TEMPLATE_REPEATS)
-            self._count_articles(child, around if child.label == RUN else (versions, *around))
+        has_slot, articles, waiting = {}, {}, [(self.wrapper, (TEMPLATE_REPEATS,))]
+        for group in reversed(self._groups):
+            is_slot = group.literal is None and group.chars > group.linked
+            has_slot[id(group)] = is_slot or any(has_slot[id(child)] for child in group.children)
+        for group, around in waiting:
+            for child in group.children:
+                fewer = (len(own) for own, possible in zip(child.versions[1:], around) if len(own) < possible)
+                articles[id(child)] = next(fewer, TEMPLATE_REPEATS)
+                versions = has_slot[id(child)] * (len(child.versions[0]) if child.versions else TEMPLATE_REPEATS)
+                waiting.append((child, around if child.label == RUN else (versions, *around[:CONTEXT_LEVELS])))
+        return articles
 
     def _is_template(self, group: Group | None) -> bool:
         return group is not None and group.literal is not None and self._articles[id(group)] >= TEMPLATE_REPEATS
 
-    def _find_article(self, group: Group) -> bool:
-        """Note the groups that hold the main element, or a top headline that changes from page to page."""
-        tag = group.label.partition(".")[0]
-        found = [self._find_article(child) for child in group.children]
-        if any(found) or tag == "main" or tag == "h1" and not all(map(self._is_template, group.children)):
-            self._around_article.add(id(group))
-        return id(group) in self._around_article
+    def _find_article(self) -> set[int]:
+        """The groups that hold the main element, or a top headline that changes from page to page."""
+        around = set()
+        for group in reversed(self._groups):
+            is_headline = _tag(group) == "h1" and not all(map(self._is_template, group.children))
+            if is_headline or _tag(group) == "main" or not around.isdisjoint(map(id, group.children)):
+                around.add(id(group))
+        return around
+
+    def _overrule_names(self) -> None:
+        """The names have left no slot but headings. So the article is where most of the slots' text is, after all."""
+        named, group = self._around_article, self.wrapper
+        doubtful = {id(own) for own in self._groups if NEVER_ARTICLES.isdisjoint(words_of(own.label))}
+        self._around_article = named | doubtful
+        chars = self._weigh()
+        while group:
+            named.add(id(group))
+            group = next((child for child in group.children if 2 * chars[id(child)] > chars[id(self.wrapper)]), None)
+        self._around_article = named
+        self._chars = self._weigh()
 
     def _is_furniture(self, label: str, group: Group | None, in_article: bool) -> bool:
-        """Around the article, a form or a name such as ``has-sidebar`` only describes the layout."""
-        tag, *names = label.split(".")
-        marks = FURNITURE_TAGS.intersection([tag])
-        marks = marks - {"form"} if id(group) in self._around_article else marks | FURNITURE_NAMES.intersection(names)
-        return bool(marks - {"header"} if in_article else marks)
-
-    def _weigh(self, group: Group, in_article: bool) -> float:
-        """Note the unlinked characters in the slots below each group. A list of records counts for little."""
-        in_article = in_article or group.label.startswith("article")
-        own = 0 if group.literal is not None else group.chars - group.linked
-        inner = [child for child in group.children if not self._is_furniture(child.label, child, in_article)]
-        chars = own + sum(self._weigh(child, in_article) for child in inner)
-        is_record = group.repeated and len(inner) > 1 and group.label.partition(".")[0] in ("article", "div", "li")
-        self._chars[id(group)] = chars / 4 if is_record else chars
-        return self._chars[id(group)]
-
-    def _parts(self, node: Node, group: Group | None, in_article: bool) -> list[_Part]:
-        """The children of a node that are neither furniture, template text nor lists of links."""
-        likes = match(group, node)[0] if group else [None] * len(node.children)
-        parts, uses = [], Counter(map(id, filter(None, likes)))
-        for child, like in zip(node.children, likes):
-            tag, inner = child.label.partition(".")[0], []
-            if tag == TEXT:
-                is_caption = node.label.startswith(("h1", "th") if in_article else "th")
-                is_link = child.linked > 0.8 * len(child.text) and (not like or like.linked > 0.5 * like.chars)
-                if (is_link or self.varies and self._is_template(like)) and not is_caption:
-                    continue
-            elif self._is_furniture(child.label, like, in_article):
-                continue
-            elif not (inner := self._parts(child, like, in_article or tag == "article")):
+        """Around the article, a form or a name such as ``sidebar-left`` only describes the layout."""
+        tag, is_around = label.partition(".")[0], id(group) in self._around_article
+        is_excused = tag == "form" and is_around or tag == "header" and in_article
+        if tag in FURNITURE_TAGS and not is_excused:
+            return True
+        return not is_around and names_furniture(label.replace("header", "") if in_article else label)
+
+    def _weigh(self, skipped: frozenset[str] = frozenset()) -> dict[int, float]:
+        """The unlinked characters in the slots below each group. A list of records counts for little."""
+        chars, left_out = {}, set()
+        for group in reversed(self._groups):
+            inner = [chars[id(child)] for child in group.children if id(child) not in left_out]
+            own = sum(inner) + (0 if group.literal is not None else group.chars - group.linked)
+            is_record = group.repeated and len(inner) > 1 and _tag(group) in ("article", "div", "li")
+            if _tag(group) in skipped or self._is_furniture(group.label, group, id(group) in self._in_article):
+                left_out.add(id(group))
+            chars[id(group)] = 0 if id(group) in left_out else own / 4 if is_record else own
+        return chars
+
+    def _parts(self, page: Node) -> list[_Part]:
+        """The page without furniture, template text and lists of links. It is matched downwards and built upwards."""
+        matched, levels, inside = [(page, self.wrapper, False)], [], {}
+        for node, group, in_article in matched:
+            likes = match(group, node)[0] if group else [None] * len(node.children)
+            levels.append((node, group, in_article, likes))
+            for child, like in zip(node.children, likes):
+                if child.children and not self._is_furniture(child.label, like, in_article):
+                    matched.append((child, like, in_article or child.tag == "article"))
+        for node, *context in reversed(levels):
+            inside[node] = self._level(node, *context, inside)
+        return [part for part in inside[page] if not part.introduces]
+
+    def _level(
+        self, node: Node, group: Group | None, in_article: bool, likes: list, inside: dict[Node, list[_Part]]
+    ) -> list[_Part]:
+        """The parts for a node's children, given those ``inside`` each of them."""
+        parts, uses, is_followed = [], Counter(map(id, filter(None, likes))), len(likes) == 1
+        for child, like in zip(reversed(node.children), reversed(likes)):
+            inner = inside.get(child, [])
+            stays, introduces = bool(inner), all(part.introduces for part in inner)
+            if child.tag == TEXT:
+                stays, introduces = self._judge_text(child, like, node.tag, in_article)
+            is_followed = stays and (is_followed or not introduces)
+            if not is_followed:
                 continue
             if like and self.varies and self._articles[id(like)] > 1:
                 weight = self._chars[id(like)] / group.seen / uses[id(like)]
             else:
                 weight = len(child.text) - child.linked + sum(part.weight for part in inner)
-            parts.append(_Part(tag, weight, uses[id(like)] > 1, child.text, inner))
-        return parts
+            has_headline = child.tag == "h1" or any(part.has_headline for part in inner)
+            parts.append(_Part(child.tag, weight, uses[id(like)] > 1, child.text, inner, introduces, has_headline))
+        return parts[::-1]
+
+    def _judge_text(self, text: Node, like: Group | None, holder: str, in_article: bool) -> tuple[bool, bool]:
+        """Whether a text may stay, and whether only to introduce what follows it."""
+        is_link = text.linked > 0.8 * len(text.text) and (not like or like.linked > 0.5 * like.chars)
+        is_template = self.varies and self._is_template(like)
+        if not (is_link or is_template) or holder == "th" or holder == "h1" and in_article:
+            return True, False
+        return holder in SUBHEADINGS or holder == "h1" and like is not None and like.literal is None, True
 
     def main_text(self, page: Node) -> str:
         """Go down into the container with most of the weight until the article, or its paragraphs, are reached.
 
         If no headline is there, the last one that was passed on the way is put in front.
         """
-        parts, passed = self._parts(page, self.wrapper, False), []
+        parts, passed = self._parts(page), []
         while containers := [part for part in parts if part.tag not in PROSE_TAGS]:
+            heaviest = max(containers, key=lambda part: part.weight)
+            teasers = {part for part in containers if _is_teaser(part, heaviest)}
+            parts, containers = ([part for part in listed if part not in teasers] for listed in (parts, containers))
             best = max(containers, key=lambda part: (part.tag in ARTICLE_TAGS, part.weight))
             if best.tag not in ARTICLE_TAGS and not _outweighs(best, parts):
                 break
@@ -198,19 +268,28 @@ class Site:
             parts = best.parts
             if best.tag == "article":
                 break
-        parts = parts if _headlines(parts) else _headlines(passed)[-1:] + parts
+        if not any(part.has_headline for part in parts):
+            parts = _headlines(passed)[-1:] + parts
         return " ".join(inner.text for part in parts for inner in part.walk() if inner.text)
 
 
 def _headlines(parts: list[_Part]) -> list[_Part]:
-    return [inner for part in parts for inner in part.walk() if inner.tag == "h1"]
+    return [inner for part in parts if part.has_headline for inner in part.walk() if inner.tag == "h1"]
+
+
+def _is_teaser(part: _Part, story: _Part) -> bool:
+    """Whether an ``article`` element is the lesser beside a container that has the headline, or twice its weight."""
+    if part.tag != "article" or part.has_headline > story.has_headline:
+        return False
+    body = story.weight - sum(headline.weight for headline in _headlines([story]))
+    return body > part.weight * (1 if story.has_headline > part.has_headline else 2)
 
 
 def _outweighs(best: _Part, parts: list[_Part]) -> bool:
     """Whether the article lies in the heaviest container alone: no prose is beside it, and no strong rival."""
     prose = sum(part.weight for part in parts if part.tag in PROSE_TAGS and part.tag != "h1")
-    leads = 2 * best.weight > sum(part.weight for part in parts) or _headlines([best])
-    return bool(leads) and not best.recurs and best.weight > 4 * prose
+    leads = 2 * best.weight > sum(part.weight for part in parts) or best.has_headline
+    return leads and not best.recurs and best.weight > 4 * prose
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,8 +333,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by one space.
     A page whose host has no wrapper, or that has no host, is its own wrapper. A null or empty page, and one
-    with nothing but furniture, gives the empty text. Broken markup and pages of any length are read whole.
-    Repeated rows and null ids are treated like any other, and an empty table gives an empty result.
+    with nothing but furniture, gives the empty text. Broken markup and pages of any length or depth are read whole.
+    Of containers that tie, the first is taken if it is marked as an article, and else all are. Repeated rows and null
+    ids are treated like any other, other columns are ignored whatever their names, and an empty table stays empty.
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
     hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), whole_text("html").alias("text"))

@@ -8,13 +8,11 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from functools import lru_cache
 
 TEXT = "#text"
 
-# Tags nested deeper than this only separate texts.
-MAX_DEPTH = 64
-
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section select "
@@ -24,12 +22,23 @@ BREAK_TAGS = frozenset(("br", "hr"))
 
 # Tags, and words in a class, id or role, by which pages declare something not to be their article.
 FURNITURE_TAGS = frozenset("aside button dialog fieldset footer form header label menu nav select".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disqus footer gdpr header hidden masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+FURNITURE_JARGON = frozenset(
+    "ad ads advert advertisement breadcrumb breadcrumbs comment comments contentinfo disqus footer hidden masthead "
+    "modal nav navbar newsletter pagination popup promo sidebar signup sponsored toolbar widget".split()
+)
+
+# These may be a topic as well, so they count only at the end of a name, or before nothing but words of layout.
+FURNITURE_WORDS = frozenset(
+    "alert banner complementary consent cookie cookies copyright gdpr header menu navigation notice related replies "
+    "share social sponsor subscribe".split()
 )
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content form icons inner item items left links list "
+    "main media message outer panel posts primary right section stories text this tools top wrap wrapper".split()
+)
+
+# A name with one of these before its last word says what an element has or is about, not what it is.
+QUALIFIERS = frozenset("category has no tag topic with without".split())
 
 # An inline element with one of these names is left out of its text.
 MUTED_NAMES = frozenset(("ad", "ads", "advert", "advertisement", "hidden", "promo", "sponsored"))
@@ -54,40 +63,49 @@ _HIDDEN = re.compile(r"""(?:^|["'])\s+hidden\b|display\s*:\s*none""", re.IGNOREC
 class Node:
     """An element with its ``children``, or a text with the number of its characters that are ``linked``.
 
-    An element's ``label`` is its tag and the words of its class, id and role, without numbers: ``div.post.body``.
+    An element's ``label`` is its tag and its classes, id and role, without numbers: ``div.post.has-sidebar``.
     ``digest`` is a checksum of its words without links and declared furniture, which may differ between copies.
     ``leads`` says that it is, or holds, the main element or a top headline, and so counts whatever its name.
     """
 
-    __slots__ = ("label", "children", "text", "linked", "digest", "leads")
+    __slots__ = ("label", "tag", "children", "text", "linked", "digest", "leads")
 
     def __init__(self, label: str, text: str = "", linked: int = 0) -> None:
-        self.label, self.text, self.linked = label, text, linked
+        self.label, self.tag, self.text, self.linked = label, label.partition(".")[0], text, linked
         self.children: list[Node] = []
         self.digest = zlib.crc32(text.encode()) if linked < len(text) else 0
-        self.leads = label.partition(".")[0] in ("h1", "main")
+        self.leads = self.tag in ("h1", "main")
 
     def add(self, child: Node) -> None:
         self.children.append(child)
         self.leads |= child.leads
-        if child.digest and (child.leads or not _declares_furniture(child.label)):
+        if child.digest and (child.leads or not (child.tag in FURNITURE_TAGS or names_furniture(child.label))):
             self.digest = hash((self.digest, child.digest)) & 0xFFFFFFFF
 
 
+def words_of(label: str) -> list[str]:
+    return label.replace("-", ".").split(".")[1:]
+
+
+def _is_furniture_name(words: list[str]) -> bool:
+    head = next((word for word in reversed(words) if word not in LAYOUT_WORDS), None)
+    return QUALIFIERS.isdisjoint(words[:-1]) and (head in FURNITURE_WORDS or not FURNITURE_JARGON.isdisjoint(words))
+
+
 @lru_cache(maxsize=4096)
-def _declares_furniture(label: str) -> bool:
-    tag, *names = label.split(".")
-    return tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
+def names_furniture(label: str) -> bool:
+    """Whether a name says that the element is furniture: ``comment-list``, but not ``tag-cookies``."""
+    return any(_is_furniture_name(name.split("-")) for name in label.split(".")[1:])
 
 
 def _label(tag: str, attributes: str) -> str:
-    names = _NAME.findall(_NUMBERED.sub("", " ".join(_NAMING.findall(attributes))))
-    return ".".join([tag, *names, *["hidden"] * bool(_HIDDEN.search(attributes))]).lower()
+    names = ("-".join(_NAME.findall(name)) for name in _NUMBERED.sub("", " ".join(_NAMING.findall(attributes))).split())
+    return ".".join([tag, *filter(None, names), *["hidden"] * bool(_HIDDEN.search(attributes))]).lower()
 
 
 def read_page(page: str) -> Node:
     """Nest any string. Stray end tags are ignored, open ones end with their parent, and empty elements go."""
-    tags, path, pieces, muting = [""], [Node("page")], [], []
+    tags, n_open, path, pieces, muting = [""], Counter(), [Node("page")], [], []
     linked, in_link = 0, False
 
     def end_text() -> None:
@@ -97,10 +115,11 @@ def read_page(page: str) -> Node:
         pieces.clear()
         linked = 0
 
-    def close() -> None:
-        tags.pop()
+    def close() -> str:
+        n_open[tags[-1]] -= 1
         if (element := path.pop()).children:
             path[-1].add(element)
+        return tags.pop()
 
     stream = iter([None, None, None, None, *_TOKEN.split(page)])
     for _, is_end, tag, attributes, text in zip(*[stream] * 5):
@@ -110,22 +129,22 @@ def read_page(page: str) -> Node:
             if pieces:
                 end_text()
             if is_end:
-                for _ in range(tags[::-1].index(tag) + 1 if tag in tags else 0):
-                    close()
+                while n_open[tag] and close() != tag:
+                    pass
                 in_link = False
             else:
                 while tags[-1] == "p" or tags[-1] in _SIBLINGS.get(tag, ()):
                     close()
-                if len(tags) < MAX_DEPTH:
-                    tags.append(tag)
-                    path.append(Node(_label(tag, attributes) if attributes and tag != "body" else tag))
+                tags.append(tag)
+                n_open[tag] += 1
+                path.append(Node(_label(tag, attributes) if attributes and tag != "body" else tag))
         elif tag in BREAK_TAGS:
             pieces.append(" ")
         elif tag in muting:
             muting = muting[1:] if is_end else [*muting, tag]
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
-        elif tag in ("span", "ins", "small") and MUTED_NAMES.intersection(_label(tag, attributes).split(".")):
+        elif tag in ("span", "ins", "small") and MUTED_NAMES.intersection(words_of(_label(tag, attributes))):
             muting = muting or [tag]
         if text and not muting:
             pieces.append(html.unescape(text))

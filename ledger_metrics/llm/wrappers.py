@@ -3,7 +3,8 @@
 A wrapper starts as one page, and every further page is matched against it. Where a text differs, the literal
 becomes a *slot*. Where tags differ, the two sequences are aligned: blocks that follow each other become one
 *repeated* group, and what only one side has becomes *optional*. Two wrappers merge in the same way, so they
-can be inferred on parts of a site and then combined.
+can be inferred on parts of a site and then combined. Trees are walked with lists of open work, so a page may be
+nested to any depth.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from operator import attrgetter
 
 from ledger_metrics.llm.markup import TEXT, Node
 
-# The label of several siblings that repeat together, and their greatest number.
+# The label of several siblings that repeat together.
 RUN = "#run"
-MAX_RUN = 3
+
+# An element is told from others by this many levels around it and below it, wherever in the page it stands.
+CONTEXT_LEVELS = 16
 
 # A text that was the same beside this many different articles is part of the template.
 TEMPLATE_REPEATS = 3
@@ -57,27 +61,32 @@ class Group:
         return f"({body}){mark}" if self.optional or self.repeated else body
 
     def walk(self) -> Iterator[Group]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        """This group and all below it, each before its children."""
+        waiting = [self]
+        while waiting:
+            yield (group := waiting.pop())
+            waiting += reversed(group.children)
 
 
 def dumps(wrapper: Group) -> str:
-    return json.dumps(wrapper, default=lambda group: [getattr(group, name) for name in Group.__slots__])
+    """A flat list of the groups, each with the number of its children."""
+    rest = attrgetter(*Group.__slots__[2:])
+    return json.dumps([(group.label, len(group.children), *rest(group)) for group in wrapper.walk()])
 
 
 def loads(text: str) -> Group:
-    def build(label: str, children: list, *rest: object) -> Group:
-        return Group(label, [build(*child) for child in children], *rest)
-
-    return build(*json.loads(text))
+    built: list[Group] = []
+    for label, n_children, *rest in reversed(json.loads(text)):
+        built.append(Group(label, [built.pop() for _ in range(n_children)], *rest))
+    return built.pop()
 
 
 def _key(part: Group | Node) -> str:
     """What must be equal for two parts to be aligned."""
-    if part.label == RUN:
-        return _key(part.children[0])
-    return f"{part.label}>{_key(part.children[0])}" if part.label in _ANONYMOUS and part.children else part.label
+    key = ""
+    while part.label == RUN or part.label in _ANONYMOUS and part.children and key.count(">") < CONTEXT_LEVELS:
+        key, part = key if part.label == RUN else f"{key}{part.label}>", part.children[0]
+    return key + part.label
 
 
 def _sequence(group: Group) -> tuple[str, ...]:
@@ -107,23 +116,31 @@ def _fold(groups: list[Group]) -> list[Group]:
     folded: list[Group] = []
     for group in groups:
         _append(folded, group)
-    for width in range(2, min(MAX_RUN, len(folded) // 2) + 1):
-        keys = list(map(_sequence, folded))
-        blocks = [sum(keys[place : place + width], ()) for place in range(len(keys) - width + 1)]
-        squares = (one for one, other in zip(blocks, blocks[width:]) if one == other and len(one) == width)
-        for run in dict.fromkeys(squares):
-            folded = _as_runs(folded, run)
+    keys, last_places, runs = list(map(_key, folded)), {}, {}
+    for place, key in enumerate(keys):
+        block = keys[last_places.get(key, place) : place]
+        if block and block == keys[place : place + len(block)]:
+            runs[tuple(block)] = None
+        last_places[key] = place
+    for run in sorted(runs, key=len):
+        folded = _as_runs(folded, run)
     return folded
 
 
 def wrapper_of(node: Node, around: tuple[int, ...] = ()) -> Group:
     """The wrapper of a single page, or of a node with the digests ``around`` it, innermost first."""
-    literal = zlib.crc32(node.text.encode()) if node.label == TEXT else None
-    digests = (node.digest, *around)
-    children = _fold([wrapper_of(child, digests) for child in node.children])
-    group = Group(node.label, children, seen=1, chars=len(node.text), linked=node.linked, literal=literal)
-    group.versions = [[digest] for digest in digests]
-    return group
+    holder = Group("")
+    waiting = [(holder, node, around)]
+    for parent, node, around in waiting:
+        digests = (node.digest, *around[:CONTEXT_LEVELS])
+        literal = zlib.crc32(node.text.encode()) if node.label == TEXT else None
+        group = Group(node.label, seen=1, chars=len(node.text), linked=node.linked, literal=literal)
+        group.versions = [[digest] for digest in digests]
+        parent.children.append(group)
+        waiting += ((group, child, digests) for child in node.children)
+    for group in reversed(list(holder.walk())):
+        group.children = _fold(group.children)
+    return holder.children[0]
 
 
 def _note(group: Group, sightings: Iterable[Iterable[int]]) -> None:
@@ -137,6 +154,14 @@ def _note(group: Group, sightings: Iterable[Iterable[int]]) -> None:
 
 def merge(wrapper: Group, other: Group) -> Group:
     """Generalise ``wrapper`` in place so that it also matches what ``other`` does."""
+    waiting = [(wrapper, other)]
+    while waiting:
+        waiting += _merge_level(*waiting.pop())
+    return wrapper
+
+
+def _merge_level(wrapper: Group, other: Group) -> list[tuple[Group, Group]]:
+    """Merge two groups and align their children. Returns the pairs of children that are still to be merged."""
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
     wrapper.seen += other.seen
@@ -150,16 +175,17 @@ def merge(wrapper: Group, other: Group) -> Group:
     ours, theirs = wrapper.children, other.children
     for run in dict.fromkeys(_sequence(group) for group in ours + theirs if group.label == RUN):
         ours, theirs = _as_runs(ours, run), _as_runs(theirs, run)
-    wrapper.children = []
+    wrapper.children, pairs = [], []
     for is_match, left, right in _align(ours, theirs):
         if is_match:
-            wrapper.children += map(merge, left, right)
+            wrapper.children += left
+            pairs += zip(left, right)
         else:
             # Alternatives stand in the order of their keys, so they align whichever a wrapper met first.
             for group in heapq.merge(left, right, key=_sequence):
                 group.optional = True
                 wrapper.children.append(group)
-    return wrapper
+    return pairs
 
 
 def _align(ours: list[Group], theirs: list[Group]) -> list[tuple[bool, list[Group], list[Group]]]:
@@ -167,7 +193,7 @@ def _align(ours: list[Group], theirs: list[Group]) -> list[tuple[bool, list[Grou
     keys, other_keys = list(map(_sequence, ours)), list(map(_sequence, theirs))
     if keys == other_keys:
         return [(True, ours, theirs)]
-    steps = SequenceMatcher(None, keys, other_keys).get_opcodes()
+    steps = SequenceMatcher(None, keys, other_keys, autojunk=False).get_opcodes()
     return [(kind == "equal", ours[start:end], theirs[first:last]) for kind, start, end, first, last in steps]
 
 
@@ -192,36 +218,24 @@ def match(wrapper: Group, node: Node) -> tuple[list[Group | None], bool]:
     return taken, fits and all(group.optional for group in ahead)
 
 
-def absorb(wrapper: Group, node: Node, around: tuple[int, ...] = ()) -> None:
+def absorb(wrapper: Group, page: Node) -> None:
     """Match a page against a wrapper, and generalise the wrapper where they disagree."""
-    digests = (node.digest, *around)
-    if wrapper.versions:
-        _note(wrapper, zip(digests))
-    if node.label == TEXT:
-        wrapper.seen += 1
-        wrapper.chars += len(node.text)
-        wrapper.linked += node.linked
-        if wrapper.literal is not None and wrapper.literal != zlib.crc32(node.text.encode()):
-            wrapper.literal = None
-        return
-    groups, fits = match(wrapper, node)
-    if not fits:
-        merge(wrapper, wrapper_of(node, around))
-        return
-    wrapper.seen += 1
-    for group, child in zip(groups, node.children):
-        absorb(group, child, digests)
-
-
-def prune(wrapper: Group, most: int | None) -> Group:
-    """Forget the rarest optional groups of a wrapper with more than ``most`` groups, until half as many are left."""
-    if most is None:
-        return wrapper
-    size = sum(1 for _ in wrapper.walk())
-    if size > most:
-        choices = [(parent, child) for parent in wrapper.walk() for child in parent.children if child.optional]
-        for parent, child in sorted(reversed(choices), key=lambda choice: choice[1].seen):
-            if size > most // 2 and parent.label != RUN:
-                parent.children = [kept for kept in parent.children if kept is not child]
-                size -= sum(1 for _ in child.walk())
-    return wrapper
+    waiting = [(wrapper, page, ())]
+    while waiting:
+        group, node, around = waiting.pop()
+        digests = (node.digest, *around[:CONTEXT_LEVELS])
+        if group.versions:
+            _note(group, zip(digests))
+        if node.label == TEXT:
+            group.seen += 1
+            group.chars += len(node.text)
+            group.linked += node.linked
+            if group.literal is not None and group.literal != zlib.crc32(node.text.encode()):
+                group.literal = None
+            continue
+        likes, fits = match(group, node)
+        if fits:
+            group.seen += 1
+            waiting += [(like, child, digests) for like, child in zip(likes, node.children)][::-1]
+        else:
+            merge(group, wrapper_of(node, around))

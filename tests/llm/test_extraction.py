@@ -95,6 +95,37 @@ def test_a_lone_page_is_its_own_wrapper(markup, expected):
     assert Site(inferred(markup)).main_text(read_page(markup)) == expected
 
 
+def test_a_repeated_block_may_have_any_width():
+    record = "<h3>{0}</h3><p>{0}</p><pre>{0}</pre><p>{0}</p><h5>Fixed</h5>"
+    expected = "<page>(<h3>#slot</><p>#slot</><pre>#slot</><p>#slot</><h5>#literal</>)+</>"
+    assert str(inferred("".join(map(record.format, "abc")))) == expected
+
+
+# Each page with the article that it holds. {0} is a headline, {1} and {2} are paragraphs and {3} is a few words.
+AWKWARD_PAGES = [
+    ('<article class="post tag-cookies"><h2>{0}</h2><p>{1}<p>{2}</article>', "{0} {1} {2}"),
+    ('<div class="post cookies"><h2>{0}</h2><p>{1}<p>{2}</div><div class="comments"><p>{2}{2}{2}</div>', "{0} {1} {2}"),
+    ('<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}</div><div class="sidebar">{3}</div>', "{0} {1} {2}"),
+    ('<h1>{0}</h1><div class="content sidebar-left"><p>{1}<p>{2}<div class="sidebar">{3}</div></div>', "{0} {1} {2}"),
+    ('<article><h1>{0}</h1><p>{1}<section id="social-history"><p>{2}</section></article>', "{0} {1} {2}"),
+    ('<article><p>{1}<div class="social-links">{3}</div><div class="ad-wide">{2}</div></article>', "{1}"),
+    ('<div class="story"><h1>{0}</h1><p>{1}<p>{2}</div><article><p>{3}</article>', "{0} {1} {2}"),
+    ('<article><h3>{3}</h3></article><div class="story"><h2>{0}</h2><p>{1}<p>{2}</div>', "{0} {1} {2}"),
+    ("<div><h1>{0}</h1><h2>Ingredients</h2><p>{1}<h2>Method</h2><p>{2}</div>", "{0} Ingredients {1} Method {2}"),
+    ('<article><h1>{0}</h1><p>{1}<h2><a href="#more">{3}</a></h2><p>{2}</article>', "{0} {1} {3} {2}"),
+    ('<article><p>{1}<h3>Read on</h3><ul><li><a href="/">{3}</a></ul><pre>{2}</pre></article>', "{1} {2}"),
+]
+
+
+@pytest.mark.parametrize("depth", [0, 70, 1100])
+@pytest.mark.parametrize(("template", "article"), AWKWARD_PAGES)
+def test_misleading_names_tags_and_headings_lose_no_text_at_any_depth(template, article, depth):
+    texts = [[" ".join(prose(100 * seed + size, size).split()) for size in (4, 60, 50, 8)] for seed in range(5)]
+    framed = f'<nav><a href="/">Home</a></nav>{"<div>" * depth}{template}{"</div>" * depth}<footer>Fixed.</footer>'
+    site = Site(loads(dumps(inferred(*(framed.format(*own) for own in texts)))))
+    assert [site.main_text(read_page(framed.format(*own))) for own in texts] == [article.format(*own) for own in texts]
+
+
 @pytest.mark.parametrize("template", TEMPLATES)
 def test_articles_come_back_exactly(template):
     made = [page(template, seed) for seed in range(1, 60)]
@@ -137,12 +168,12 @@ def test_sites_with_a_hot_host_and_odd_rows(spark):
     assert rows_of(extract_main_text(pages(spark, []))) == []
 
 
-def test_a_wrapper_stays_bounded_and_loses_no_text(spark):
+def test_a_wrapper_of_very_many_layouts_loses_no_text(spark):
     names = ["".join(random.Random(key).choices("qwxz", k=12)) for key in range(400)]
     rows = [(key, "http://a.example/", f'<div class="{name}"><p>{name}</div>') for key, name in enumerate(names)]
-    wrappers = infer_wrappers(pages(spark, rows), max_groups=40)
+    wrappers = infer_wrappers(pages(spark, rows))
     [(_, wrapper)] = rows_of(wrappers)
-    assert len(list(loads(wrapper).walk())) <= 40 and loads(wrapper).seen == 400
+    assert loads(wrapper).seen == 400
     assert sorted(rows_of(extract_main_text(pages(spark, rows), wrappers), "page_id", "text")) == list(enumerate(names))
 
 
