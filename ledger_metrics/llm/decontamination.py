@@ -8,16 +8,18 @@ may be of any size: only the filter, whose size is bounded, goes to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.arrays import bounds_of, list_array, owners, run_sums, struct_array
+from ledger_metrics.llm.arrays import list_array, owners, ranges, struct_array
 from ledger_metrics.llm.bloom import BloomFilter
+from ledger_metrics.llm.skew import salted_join
 from ledger_metrics.llm.texts import per_text, text_slices, whole_text, window_hashes, word_hashes
 from ledger_metrics.llm.tiling import greedy_tiles
 from ledger_metrics.operators.keyed import lookup
@@ -25,30 +27,45 @@ from ledger_metrics.sources.files import materialize, scratch_folder
 
 _TILES = "array<struct<length: int, item_start: int, doc_start: int>>"
 
+# The scripts that put no spaces between words. Each of their characters counts as a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(pc.replace_substring_regex(texts, UNSPACED, r" \0 "), str.isalnum)
+
+
+def _seeds(words: np.ndarray, bounds: np.ndarray, widths: Iterable[int]) -> tuple[np.ndarray, ...]:
+    """The hash, first word and width of every window of these widths."""
+    windows = [(*window_hashes(words, bounds, width)[:2], width) for width in widths]
+    return tuple(map(np.concatenate, zip(*(np.broadcast_arrays(*window) for window in windows))))
+
 
 def _read_items(min_match: int, texts: pa.Array) -> pa.Array:
-    words, bounds = word_hashes(texts, str.isalnum)
-    seeds, _, seed_bounds = window_hashes(words, bounds, min_match)
-    return struct_array(
-        item_words=list_array(words.view(np.int64), bounds), seeds=list_array(seeds.view(np.int64), seed_bounds)
-    )
+    words, bounds = _words(texts)
+    seeds, starts, widths = _seeds(words, bounds, range(1, min_match + 1))
+    own = np.flatnonzero(widths == np.minimum(np.diff(bounds), min_match)[owners(bounds)[starts]])
+    own = own[np.argsort(starts[own])]
+    listed = list_array(seeds[own].view(np.int64), np.searchsorted(starts[own], bounds))
+    return struct_array(item_words=list_array(words.view(np.int64), bounds), seeds=listed)
 
 
-def _excerpts(known: BloomFilter, min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(known: BloomFilter, widths: set[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each document with a seed in the filter: those ``seeds``, the ``words`` in them and their ``positions``."""
     for batch in text_slices(batches):
-        words, bounds = word_hashes(batch["text"], str.isalnum)
-        seeds, starts, seed_bounds = window_hashes(words, bounds, min_match)
-        passes = known.may_hold(seeds)
-        kept = np.unique(starts[passes, None] + np.arange(min_match))
-        kept_bounds, n_seeds = np.searchsorted(kept, bounds), run_sums(passes, seed_bounds)
+        words, bounds = _words(batch["text"])
+        seeds, starts, lengths = _seeds(words, bounds, widths)
+        passed = np.flatnonzero(known.may_hold(seeds))
+        passed = passed[np.argsort(starts[passed], kind="stable")]
+        kept = np.unique(ranges(starts[passed], lengths[passed]))
+        kept_bounds = np.searchsorted(kept, bounds)
         excerpts = {
             "doc_id": batch["doc_id"],
-            "seeds": list_array(seeds[passes].view(np.int64), bounds_of(n_seeds)),
+            "seeds": list_array(seeds[passed].view(np.int64), np.searchsorted(starts[passed], bounds)),
             "words": list_array(words[kept].view(np.int64), kept_bounds),
             "positions": list_array(kept - bounds[owners(kept_bounds)], kept_bounds),
         }
-        yield pa.record_batch(excerpts).filter(n_seeds > 0)
+        yield pa.record_batch(excerpts).filter(np.diff(kept_bounds) > 0)
 
 
 def _needed(n_words: Column, min_coverage: float) -> Column:
@@ -87,7 +104,8 @@ def _tile(item: list[int], words: list[int], positions: list[int], min_match: in
             places.append(None)
         text.append(word)
         places.append(position)
-    return [(length, start, places[text_start]) for length, start, text_start in greedy_tiles(item, text, min_match)]
+    tiles = greedy_tiles(item, text, min(min_match, len(item)))
+    return [(length, start, places[text_start]) for length, start, text_start in tiles]
 
 
 def benchmark_overlaps(
@@ -96,8 +114,11 @@ def benchmark_overlaps(
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` cover at least ``min_coverage`` of the item's words.
 
     ``benchmark`` has ``item_id`` and ``text``. Tiles have at least ``min_match`` words and are placed by word
-    positions. A null or empty text, and any of fewer words than a tile, overlaps nothing. Repeated rows of
-    either table give one row. Documents without an id are left out; items without one are still found.
+    positions. A shorter item is found wherever it stands whole, so leave out items that are everyday words.
+
+    A null or empty text overlaps nothing, and a long one is searched whole. Of equal matches the earliest is the
+    tile. Repeated rows of either table give one row, and other columns are ignored whatever their names. Documents
+    without an id are left out; items without one are still found.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
 
@@ -112,14 +133,17 @@ def benchmark_overlaps(
         items = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), read)
         items = materialize(items.select("item_id", "item", "read.*"), scratch)
 
-        probe = partial(_excerpts, BloomFilter.of(items.select(F.explode("seeds")), bits_per_key=256), min_match)
+        short = items.select(F.size("item_words").alias("width")).where(F.col("width").between(1, min_match)).distinct()
+        widths = {min_match, *(row.width for row in short.collect())}
+        probe = partial(_excerpts, BloomFilter.of(items.select(F.explode("seeds")), bits_per_key=256), widths)
         excerpts = docs.mapInArrow(probe, "doc_id long, seeds array<long>, words array<long>, positions array<long>")
         excerpts = materialize(excerpts, scratch)
 
         found = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
         telling = materialize(_telling_seeds(items, found, min_match, min_coverage).distinct(), scratch)
-        pairs = found.join(telling, "seed").select("doc_id", "item").distinct()
-        met = pairs.join(excerpts.drop("seeds"), "doc_id").join(items.drop("seeds"), "item")
+        pairs = materialize(found.join(telling, "seed").select("doc_id", "item").distinct(), scratch)
+        leaked = items.drop("seeds").join(pairs.groupBy("item").agg(F.count("*").alias("weight")), "item")
+        met = salted_join(pairs, materialize(leaked, scratch), ["item"], "doc_id").join(excerpts, "doc_id")
         tiled = met.withColumn("tiles", tiles_of.asNondeterministic()("item_words", "words", "positions"))
 
         covered, n_words = F.aggregate("tiles.length", F.lit(0), lambda total, more: total + more), F.size("item_words")

@@ -72,14 +72,21 @@ def test_a_stock_phrase_pairs_nothing(spark, monkeypatch):
     assert seen == [0]
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = benchmark(spark, enumerate(["Who wrote Hamlet?", "水在标准大气压下的沸点是多少", prose(3, 30), "two words"]))
+    texts = [f"{prose(1)} WHO wrote Hamlet", "Hamlet, who wrote words two", f"问：沸点是多少，水在标准大气压下的。{prose(2)}"]
+    found = benchmark_overlaps(documents(spark, enumerate([*texts, f"two words {prose(3, 30)}"])), items)
+    assert sorted(rows_of(found, "doc_id", "item_id", "coverage")) == [(0, 0, 1), (2, 1, 1), (3, 2, 1), (3, 3, 1)]
+
+
 def test_odd_rows(spark):
     passage = "one two three four five six seven eight"
     items = benchmark(spark, [(1, passage), (1, passage), (None, "ab cd ef gh"), (2, None), (3, ""), (4, "x")])
     leaks = [(1, f"{LONG_TEXT} {passage}"), (2, passage), (2, passage), (3, "Ab, cd; EF\ngh!"), (None, passage)]
     docs = documents(spark, ODD_ROWS + leaks)
     found = rows_of(benchmark_overlaps(docs, items), "doc_id", "item_id", "coverage")
-    assert_same_rows(found, [(1, 1, 1.0), (2, 1, 1.0), (3, None, 1.0)])
+    assert_same_rows(found, [(1, 1, 1.0), (2, 1, 1.0), (3, None, 1.0), (-4, 4, 1.0)])
     kept = drop_contaminated(docs, items)
-    assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS) + 1
+    assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS)
     assert benchmark_overlaps(docs, benchmark(spark, [])).isEmpty()
     assert benchmark_overlaps(documents(spark, []), items).isEmpty()
