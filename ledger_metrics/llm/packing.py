@@ -7,9 +7,12 @@ a piece's rank tells its sequence.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.cutting_stock import size_classes, whole_patterns
@@ -19,6 +22,7 @@ from ledger_metrics.operators.ordered import BUCKET_BITS, Total, running
 from ledger_metrics.sources.files import materialize
 
 ID_BYTES = 4
+MAX_SIZES = 256
 
 _SEAT_COLUMNS = ("seat_class", "first_rank", "end_rank", "per_sequence", "first_sequence")
 
@@ -45,42 +49,78 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     return encode_documents(docs, tokenizer, end_id, ID_BYTES).select("doc_id", F.inline(bind(F.col("ids"), cut)))
 
 
-def _seats(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> pa.Table:
-    """Which ranks of each size class sit in which sequences: at most one row per class and pattern."""
-    rows, seated, sequences = [], np.zeros_like(demand), 0
-    for pattern, times in whole_patterns(sizes, demand, capacity):
-        after = seated + times * pattern
-        rows += [(item, seated[item], after[item], pattern[item], sequences) for item in np.flatnonzero(pattern)]
-        seated, sequences = after, sequences + times
-    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SEAT_COLUMNS)).T), names=_SEAT_COLUMNS)
+@dataclass(frozen=True)
+class _Plan:
+    """Classes of lengths, the ``demand`` for each, and the patterns that meet it with how often each is used."""
+
+    capacity: int
+    sizes: np.ndarray
+    demand: np.ndarray
+    patterns: list[tuple[np.ndarray, int]]
+
+    @classmethod
+    def of(cls, histogram: np.ndarray, max_sizes: int = MAX_SIZES) -> _Plan:
+        capacity, lengths = len(histogram) - 1, np.flatnonzero(histogram)
+        sizes, demand = size_classes(lengths, histogram[lengths], max_sizes)
+        return cls(capacity, sizes, demand, whole_patterns(sizes, demand, capacity))
+
+    def sequences(self) -> int:
+        return sum(times for _, times in self.patterns)
+
+    def seats(self) -> pa.Table:
+        """Which ranks of each size class sit in which sequences: at most one row per class and pattern."""
+        rows, seated, sequences = [], np.zeros_like(self.demand), 0
+        for pattern, times in self.patterns:
+            after = seated + times * pattern
+            rows += [(item, seated[item], after[item], pattern[item], sequences) for item in np.flatnonzero(pattern)]
+            seated, sequences = after, sequences + times
+        return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SEAT_COLUMNS)).T), names=_SEAT_COLUMNS)
+
+
+def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
+    """The number of pieces of each length from 0 to ``capacity``."""
+    histogram = np.zeros(capacity + 1, np.int64)
+    for length, count in pieces.groupBy("length").count().limit(capacity + 1).collect():
+        if not 1 <= length <= capacity:
+            raise ValueError(f"every piece must have 1 to {capacity} tokens")
+        histogram[length] = count
+    return histogram
+
 
+def _cut_at(histogram: np.ndarray, longest: int) -> np.ndarray:
+    """The histogram after each piece is cut at every multiple of ``longest``."""
+    whole, rest = np.divmod(np.arange(len(histogram)), longest)
+    cut = np.zeros_like(histogram)
+    np.add.at(cut, rest[rest > 0], histogram[rest > 0])
+    cut[longest] = whole @ histogram
+    return cut
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, max_sizes: int = 256) -> DataFrame:
+
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, max_sizes: int = MAX_SIZES) -> DataFrame:
     """Add ``sequence_id`` (dense from 0) and ``offset`` (gapless from 0) to pieces, keeping their other columns.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. The program sees their lengths
     rounded up to at most ``max_sizes`` classes. Pieces of a class are ranked by a hash of id and start, in
     buckets, so the result does not depend on the partitioning and no task gets a whole class.
     """
-    carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    pieces = materialize(pieces.select(carried))
-    histogram = sorted(pieces.groupBy("length").count().limit(capacity + 1).collect())
-    if not all(1 <= length <= capacity for length, _ in histogram):
-        raise ValueError(f"every piece must have 1 to {capacity} tokens")
-    sizes, demand = size_classes(*np.array(histogram, np.int64).reshape(-1, 2).T, max_sizes)
-
-    class_of = F.from_json(F.lit(str(np.searchsorted(sizes, np.arange(capacity + 1)).tolist())), "array<long>")
+    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    return _seated(pieces, _Plan.of(_histogram(pieces, capacity), max_sizes))
+
+
+def _seated(pieces: DataFrame, plan: _Plan) -> DataFrame:
+    classes = np.searchsorted(plan.sizes, np.arange(plan.capacity + 1))
+    class_of = F.from_json(F.lit(str(classes.tolist())), "array<long>")
     classed = pieces.select(
-        F.struct(*carried).alias("piece"),
+        F.struct("*").alias("piece"),
         class_of[F.col("length")].alias("size_class"),
         F.xxhash64("doc_id", "start").alias("lot"),
     )
-    lot_bits = max(int(demand.max(initial=0)).bit_length() - 8, 1)
+    lot_bits = max(int(plan.demand.max(initial=0)).bit_length() - 8, 1)
     levels = (64 - lot_bits, BUCKET_BITS)
     ranked = running(classed, ["size_class"], ["lot"], levels, rank=Total(F.lit(1)))
 
     rank = F.col("rank") - 1
-    seats = F.broadcast(pieces.sparkSession.createDataFrame(_seats(sizes, demand, capacity)))
+    seats = F.broadcast(pieces.sparkSession.createDataFrame(plan.seats()))
     is_seat = (F.col("size_class") == F.col("seat_class")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     sequence = F.col("first_sequence") + F.expr("(rank - 1 - first_rank) div per_sequence")
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "rank")
@@ -89,20 +129,47 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, max_sizes: int = 256) -
     return seated.select("piece.*", "sequence_id", offset.alias("offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
-    """The pieces of ``cut_documents`` with their places from ``pack_pieces``.
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int = 2048,
+    max_padding: float = 0.02,
+    checksums: bool = False,
+) -> DataFrame:
+    """The pieces of ``cut_documents`` with their places as in ``pack_pieces``; with ``checksums``, without their ids.
+
+    Normally only a document of more than ``capacity`` ids is cut. If the lengths then fit together so badly that more
+    than ``max_padding`` of all ids would be padding, pieces are cut to the longest divisor of the capacity that avoids
+    it. The texts are then encoded a second time.
 
-    Only a document of more than ``capacity`` ids is cut. A null or empty text is a piece of one id. Repeated
-    rows and rows without an id are packed like any other, and an empty table gives an empty result.
+    A null or empty text is a piece of one id. Repeated rows and rows without an id are packed like any other, other
+    columns are ignored whatever their names, and an empty table gives an empty result.
     """
-    return pack_pieces(cut_documents(docs, tokenizer, end_id, capacity), capacity)
+
+    def cut(longest: int) -> DataFrame:
+        pieces = cut_documents(docs, tokenizer, end_id, longest)
+        summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+        return materialize(summed if checksums else pieces)
+
+    pieces = cut(capacity)
+    histogram = _histogram(pieces, capacity)
+    enough = math.ceil(histogram @ np.arange(capacity + 1) / capacity / (1 - max_padding))
+    for longest in (divisor for divisor in range(capacity, 0, -1) if capacity % divisor == 0):
+        if (plan := _Plan.of(_cut_at(histogram, longest))).sequences() <= enough:
+            break
+    return _seated(pieces if longest == capacity else cut(longest), plan)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """Per ``sequence_id``: ``ids`` padded to ``capacity``, and the ``offsets`` of its pieces for attention masks."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    """Per ``sequence_id``: its ``ids``, and the ``offsets`` of its pieces for attention masks.
+
+    A sequence is padded to ``capacity``, unless its length is a power of two.
+    """
+    pieces, n_tokens = F.sort_array(F.collect_list(F.struct("offset", "ids"))), F.sum("length")
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded = F.rpad(ids, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    length = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity).cast("int")
+    padded = F.rpad(ids, length * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     return packed.groupBy("sequence_id").agg(
-        padded.alias("ids"), pieces["offset"].alias("offsets"), F.sum("length").alias("n_tokens")
+        padded.alias("ids"), pieces["offset"].alias("offsets"), n_tokens.alias("n_tokens")
     )

@@ -79,9 +79,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document is packed, with a checksum in place of its ids."""
-    pieces = packing.cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), PACKED_END_ID, SEQUENCE_LENGTH)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(summed, SEQUENCE_LENGTH)
+    return packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), PACKED_END_ID, SEQUENCE_LENGTH, checksums=True)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

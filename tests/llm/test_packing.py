@@ -10,6 +10,7 @@ import pytest
 from ledger_metrics.llm.cutting_stock import best_patterns, size_classes, solve_relaxation, whole_patterns
 from ledger_metrics.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from ledger_metrics.llm.tokenizer import tokenizer_file
+from tests.builders import frame
 from tests.compare import rows_of, values_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.test_token_counts import library
@@ -77,6 +78,24 @@ def test_the_packing_does_not_depend_on_the_partitioning_even_with_a_hot_length(
     assert max(filled) == 64 and sum(filled) > 0.998 * 64 * len(filled)
 
 
+def test_documents_are_cut_where_no_two_would_share_a_sequence(spark):
+    rows = [(key, " a" * (1029 + key * 47 % 471)) for key in range(300)]
+    packed = pack_documents(documents(spark, rows), tokenizer_file(TOKENIZER), end_id=1, checksums=True)
+    filled, kept = Counter(), Counter()
+    for key, start, length, sequence in sorted(rows_of(packed, "doc_id", "start", "length", "sequence_id")):
+        assert start == kept[key] and start in (0, 1024)
+        filled[sequence] += length
+        kept[key] += length
+    assert kept == {key: len(text) // 2 + 1 for key, text in rows}
+    assert max(filled.values()) <= 2048 and filled.total() > 0.98 * 2048 * len(filled)
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
+    rows = [(length, 0, length, b"abcd" * length) for length in range(1, 6)]
+    packed = frame(spark, "sequence_id long, offset long, length long, ids binary", rows)
+    assert [len(ids) // 4 for _, ids, *_ in sorted(rows_of(assemble_sequences(packed, 0, 8)))] == [1, 2, 8, 4, 8]
+
+
 def test_empty_tables_and_oversized_pieces(spark):
     assert rows_of(pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), 1)) == []
     with pytest.raises(ValueError):
