@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 256
+# Spark finds a position by walking the text from its start, so a text is first cut into blocks of this length.
+_BLOCK = 1024
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -16,20 +17,19 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def scan(values: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """0, and then the result of folding each further integer in.
+    """0, and then the result of folding each further integer in. ``step`` must be associative.
 
-    Appending copies the array, so it is done in blocks: a text with very many matches stays affordable.
+    Appending would copy the array each time. Instead, each pass doubles how far back every result reaches.
     """
 
-    def extend(done: Column, block: Column) -> Column:
-        own = F.aggregate(block, F.slice(done, -1, 1), lambda run, one: F.array_append(run, step(_last(run), one)))
-        return F.concat(done, F.slice(own, 2, _BLOCK))
+    def widen(folded: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(folded, lambda own, at: F.when(at < reach, own).otherwise(step(folded[at - reach], own)))
 
-    def blockwise(whole: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(whole) + 1, F.lit(_BLOCK))
-        return F.aggregate(firsts, F.array(F.lit(0)), lambda done, first: extend(done, F.slice(whole, first, _BLOCK)))
+    def passes(whole: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(whole)).cast("int")), whole, widen)
 
-    return bind(values, blockwise)
+    return bind(F.array_prepend(values, 0).cast("array<int>"), passes)
 
 
 def _last(values: Column) -> Column:
@@ -56,15 +56,21 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
 def replace_spans(text: Column, spans: Column, marker: str) -> Column:
     """The text with one ``marker`` for each run of spans that overlap or touch. Spans must be sorted by start."""
 
-    def rebuild(own: Column, reach: Column) -> Column:
+    def rebuild(own: Column, reach: Column, blocks: Column) -> Column:
+        def excerpt(start: Column, end: Column) -> Column:
+            first, last = ((position / _BLOCK).cast("int") for position in (start, end))
+            around = F.array_join(F.transform(F.sequence(first, last), lambda block: F.get(blocks, block)), "")
+            return F.substring(around, start % _BLOCK + 1, end - start)
+
         def lead_in(span: Column, place: Column) -> Column:
-            gap = span["start"] - reach[place]
-            return F.when((place == 0) | (gap > 0), F.concat(F.substring(text, reach[place] + 1, gap), F.lit(marker)))
+            is_apart = (place == 0) | (span["start"] > reach[place])
+            return F.when(is_apart, F.concat(excerpt(reach[place], span["start"]), F.lit(marker)))
 
-        return F.concat(F.array_join(F.transform(own, lead_in), ""), F.substr(text, _last(reach) + 1))
+        return F.concat(F.array_join(F.transform(own, lead_in), ""), excerpt(_last(reach), F.length(text)))
 
     def replace(own: Column) -> Column:
-        rebuilt = bind(scan(own["end"], F.greatest), lambda reach: rebuild(own, reach))
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+        rebuilt = bind(scan(own["end"], F.greatest), lambda reach: bind(blocks, lambda cut: rebuild(own, reach, cut)))
         return F.when(F.size(own) > 0, rebuilt).otherwise(text)
 
     return bind(spans, replace)

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import json
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.expressions import bind, matches, replace_spans, scan
-from ledger_metrics.llm.sampling import first_by_hash
-from ledger_metrics.llm.texts import whole_text
+from ledger_metrics.llm.secret_samples import labelled_strings
+from ledger_metrics.sources.files import materialize, scratch_folder
 
 # The known formats: kind, pattern, the group that is the secret, and its least length.
 FORMATS = (
@@ -34,18 +35,16 @@ _LETTER = "[A-Za-z0-9+/_-]"
 _MIXED = "(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]|[A-Z]{2}[a-z])"
 CANDIDATE = f"(?<!{_LETTER})(?={_LETTER}{{16}}|{_LETTER}*?{_MIXED}){_LETTER}+"
 
-# What stands between the separators of a path or a name.
-_PIECE = "[A-Za-z0-9]+"
-
-# The character sets in which keys are usually written.
-KEY_ALPHABETS = (
-    string.digits + "abcdef",
-    string.digits + "ABCDEF",
-    string.ascii_uppercase + string.digits,
-    string.ascii_lowercase + string.digits,
-    string.ascii_letters + string.digits + "+/",
-    string.ascii_letters + string.digits + "-_",
-)
+# What stands between the separators of a path or a name. A UUID is one piece, so it is never half redacted.
+PIECE = "[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+"
+
+# A shorter token is too easily guessed to be a key. One of fewer different characters is a placeholder or laughter.
+MIN_LENGTH = 8
+MIN_VARIETY = 6
+
+# Each length up to this one gets a threshold of its own, this far above the ordinary strings that were held out.
+_CALIBRATED_LENGTHS = 32
+_MARGIN = 1.0
 
 # Characters are numbered from 1 along the alphabet, and 0 stands before the first one.
 _STATES = len(ALPHABET) + 1
@@ -62,9 +61,17 @@ def _transitions(token: Column) -> Column:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """For each transition, the natural log of its probability in random strings over that in identifiers."""
+    """What tells a random token from an ordinary one.
+
+    Attributes:
+        log_ratios: For each transition, the natural log of its probability in random strings over that in identifiers.
+        thresholds: The log ratio that a token of 1, 2, ... characters needs. The last holds for all longer ones.
+        min_log_ratio: No threshold is lower than this.
+        min_per_character: What a token of several pieces needs besides, to be a secret as a whole.
+    """
 
     log_ratios: tuple[float, ...]
+    thresholds: tuple[float, ...] = (0.0,)
     min_log_ratio: float = 10.0
     min_per_character: float = 0.5
 
@@ -72,53 +79,18 @@ class SecretModel:
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + table[transition])
 
-    def is_random(self, token: Column) -> Column:
-        """A token without a letter is a number or a ruled line, and never a key."""
-        needed = F.greatest(F.lit(self.min_log_ratio), F.length(token) * self.min_per_character)
-        return token.rlike("[A-Za-z]") & (self.log_ratio(token) >= needed)
-
-
-def _identifier(words: Column, seed: Column) -> Column:
-    """Three words in one of the styles in which programs and addresses join them."""
-    lower = F.transform(words, lambda word: F.lower(word))
-    capitals = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
-    number = F.pmod(F.xxhash64(seed), F.lit(2100)).cast("string")
-    styles = [
-        F.concat(lower[0], F.initcap(words[1]), F.initcap(words[2])),
-        capitals,
-        F.concat(capitals, F.right(number, F.lit(2))),
-        F.upper(F.array_join(words, "_")),
-        F.upper(F.concat_ws("-", words, number)),
-        F.concat_ws("/", number, F.array_join(lower, "-")),
-        F.concat_ws("_", lower, F.concat(F.lit("v"), F.right(number, F.lit(1)))),
-        F.concat_ws("-", lower, F.date_from_unix_date(F.pmod(seed, F.lit(25_000)).cast("int")).cast("string")),
-        *(F.array_join(words, joint) for joint in ("", "_", "-", "/", "+")),
-    ]
-    return F.array(*styles)[F.pmod(seed, F.lit(len(styles)))]
-
-
-def _key(seed: Column) -> Column:
-    """Forty characters of a SHA-256 digest, in one of the ``KEY_ALPHABETS``."""
-    digits = F.left(F.base64(F.unhex(F.sha2(seed.cast("string"), 256))), F.lit(40))
-    styles = [F.translate(digits, ALPHABET[:64], (alphabet * 4)[:64]) for alphabet in KEY_ALPHABETS]
-    return F.array(*styles)[F.pmod(seed, F.lit(len(styles)))]
-
-
-def labelled_strings(docs: DataFrame, sample_documents: int = 1000, per_class: int = 20_000) -> DataFrame:
-    """Training rows (``value``, ``is_random``) for a corpus that comes without any.
-
-    Words of at most ``sample_documents`` documents are joined, three at a time, into at most ``per_class``
-    identifiers, so the ordinary model learns the corpus's own languages. Beside each stands one generated key.
-    """
-    ids = F.broadcast(first_by_hash(docs.select("doc_id").dropna(), sample_documents))
-    sampled = docs.select("doc_id", whole_text()).join(ids, "doc_id", "left_semi")
-    phrase = F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z]+ [A-Za-z]+ [A-Za-z]+(?!\S)"), 0))
-    phrases = sampled.select(phrase.alias("phrase")).distinct().orderBy(F.md5("phrase")).limit(per_class)
-    phrases = phrases.repartition(docs.sparkSession.sparkContext.defaultParallelism, "phrase")
-    seeded = phrases.select(F.split("phrase", " ").alias("words"), F.xxhash64("phrase").alias("seed"))
-    examples = F.array(_identifier(F.col("words"), F.col("seed")), _key(F.col("seed")))
-    both = seeded.select(F.posexplode(examples).alias("is_random", "value"))
-    return both.select("value", F.col("is_random").cast("boolean"))
+    def is_random(self, token: Column, as_whole: bool = False) -> Column:
+        """A token without a letter is a number, and never a key."""
+        length, table = F.length(token), F.from_json(F.lit(json.dumps(self.thresholds)), "array<double>")
+        own = table[F.least(length, F.lit(len(self.thresholds))) - 1]
+        needed = F.greatest(own, F.lit(self.min_log_ratio), length * (self.min_per_character * as_whole))
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= MIN_VARIETY
+        return token.rlike("[A-Za-z]") & (length >= MIN_LENGTH) & (self.log_ratio(token) >= needed) & is_varied
+
+
+def _tokens(samples: DataFrame) -> DataFrame:
+    tokens = samples.select(F.regexp_replace("value", f"[^{ALPHABET}]", "").alias("token"), "is_random")
+    return tokens.where(F.col("token") != "")
 
 
 def fit_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
@@ -127,8 +99,7 @@ def fit_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
     Rows with a null and characters outside ``ALPHABET`` are ignored. The result has one number per pair of
     characters. Without samples both models are uniform, and nothing looks random.
     """
-    tokens = samples.select(F.regexp_replace("value", f"[^{ALPHABET}]", "").alias("token"), "is_random")
-    steps = tokens.where(F.col("token") != "").select(F.explode(_transitions(F.col("token"))).alias("id"), "is_random")
+    steps = _tokens(samples).select(F.explode(_transitions(F.col("token"))).alias("id"), "is_random")
     every_step = steps.unionByName(samples.sparkSession.range(_STATES**2), allowMissingColumns=True)
     counts = every_step.groupBy("id").agg(
         F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")
@@ -142,6 +113,22 @@ def fit_secret_model(samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
     return SecretModel(tuple(ratio for _, ratio in sorted(ratios.collect())))
 
 
+def calibrated(model: SecretModel, held_out: DataFrame) -> SecretModel:
+    """The model with thresholds that no ordinary string among ``held_out``, of that length or less, reaches."""
+    token = F.col("token")
+    lengths = _tokens(held_out).where(~F.col("is_random")).groupBy(F.least(F.length(token), F.lit(_CALIBRATED_LENGTHS)))
+    highest = dict(lengths.agg(F.max(model.log_ratio(token))).collect())
+    needed = (highest.get(length + 1, 0.0) + _MARGIN for length in range(_CALIBRATED_LENGTHS))
+    return replace(model, thresholds=tuple(accumulate(needed, max)))
+
+
+def model_for_corpus(docs: DataFrame) -> SecretModel:
+    """Fit on three quarters of the corpus's ``labelled_strings``, and calibrate on the rest."""
+    with scratch_folder(docs.sparkSession) as scratch:
+        samples, is_held_out = materialize(labelled_strings(docs), scratch), F.xxhash64("value") % 4 == 0
+        return calibrated(fit_secret_model(samples.where(~is_held_out)), samples.where(is_held_out))
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
@@ -177,14 +164,14 @@ def _random_spans(run: Column, model: SecretModel) -> Column:
     """The whole run if it is random, else its random stretches, and of any other stretch its random pieces."""
     token = run["value"]
 
-    def is_key(span: Column) -> Column:
+    def is_key(span: Column, as_whole: bool) -> Column:
         value = F.substring(token, span["start"] + 1, span["end"] - span["start"])
-        return bind(value, lambda own: own.rlike(CANDIDATE) & model.is_random(own))
+        return bind(value, lambda own: own.rlike(CANDIDATE) & model.is_random(own, as_whole))
 
     def keys(pieces: Column) -> Column:
         whole = _span(pieces[0]["start"], F.element_at(pieces, -1)["end"])
         singles = F.transform(pieces, lambda piece: _span(piece["start"], piece["end"]))
-        return F.when(is_key(whole), F.array(whole)).otherwise(F.filter(singles, is_key))
+        return F.when(is_key(whole, True), F.array(whole)).otherwise(F.filter(singles, lambda one: is_key(one, False)))
 
     def search(pieces: Column) -> Column:
         def within(stretch: Column) -> Column:
@@ -193,8 +180,8 @@ def _random_spans(run: Column, model: SecretModel) -> Column:
         found = F.flatten(F.transform(_best_stretches(pieces, model), within))
         return F.transform(found, lambda span: _span(run["start"] + span["start"], run["start"] + span["end"]))
 
-    inner = bind(matches(token, _PIECE), search)
-    return F.when(model.is_random(token), F.array(_span(run["start"], run["end"]))).otherwise(inner)
+    inner = bind(matches(token, PIECE), search)
+    return F.when(model.is_random(token, as_whole=True), F.array(_span(run["start"], run["end"]))).otherwise(inner)
 
 
 def secret_spans(text: Column, model: SecretModel) -> Column:
@@ -226,8 +213,8 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row's whole text.
 
-    A null or empty text has no span. Repeated rows and null ids are scanned like any other, and an empty table
-    gives an empty result.
+    A null or empty text has no span. Repeated rows and null ids are scanned like any other, other columns are
+    ignored whatever their names, and an empty table gives an empty result.
     """
     return docs.select("doc_id", secret_spans(F.coalesce("text", F.lit("")), model).alias("spans"))
 
@@ -238,7 +225,8 @@ def redact_secrets(
     """All rows and columns, with ``marker`` for each secret in ``text``.
 
     Where a text changes, the column named by ``length`` gets its new length. Other rows, those with a null text
-    too, are unchanged.
+    too, are unchanged, and so are other columns of any name. A long text is redacted whole, in time that grows with
+    its length and not with its length times its secrets.
     """
     spans = secret_spans(F.coalesce("text", F.lit("")), model)
     redacted = docs.select(F.struct("*").alias("old"), replace_spans(F.col("text"), spans, marker).alias("text"))
