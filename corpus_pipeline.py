@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the side tables ``labels`` and ``benchmark``, and
 works on everything that the stage before it kept. All but the last return the columns that they were given.
-An empty table passes through every stage, and further columns may have any name.
+An empty table passes through every stage, further columns may have any name, and long texts are read whole. Only
+the second stage compares documents, and it breaks ties by id. All others treat repeated rows like any other.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a marker, and bring ``n_chars`` up to date. All rows stay."""
-    model = secret_scan.fit_secret_model(secret_scan.labelled_strings(docs))
+    model = secret_scan.model_for_corpus(docs)
     return secret_scan.redact_secrets(docs, model, length="n_chars" if "n_chars" in docs.columns else None)
 
 
