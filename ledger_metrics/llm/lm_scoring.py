@@ -11,15 +11,15 @@ words reach a document through a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +46,7 @@ class ModelShape:
     min_count: int = 8
     shipped_words: int = 100_000
     merges: int = 4
+    shard_tokens: int = 1_000_000
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -104,27 +105,49 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": words, "ending": _endings(words), "count": np.bincount(numbers)})
 
 
-def _train_copy(
-    lexicon: Lexicon, network: LogBilinear, squares: np.ndarray, turn: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    trainer = Trainer(network, squares, [turn, TaskContext.get().partitionId()])
-    for batch in text_slices(batches, _MODEL_BYTES):
-        numbers, words, bounds = _tokens(batch["text"])
-        trainer.learn(lexicon.examples(numbers, words, lexicon.ranks(words), bounds))
-    rows = np.flatnonzero(trainer.uses)
-    state = np.column_stack([trainer.model.weights, trainer.squares])[rows]
-    values = list_array(state.ravel(), np.arange(len(rows) + 1) * state.shape[1])
-    yield pa.record_batch({"row": rows, "uses": trainer.uses[rows], "state": values})
+def _even_slices(texts: Iterable[str]) -> Iterator[pa.Array]:
+    """Slices that depend on the texts alone, not on the batches that they came in."""
+    held, size = [], 0
+    for text in texts:
+        if size >= _MODEL_BYTES:
+            yield pa.array(held)
+            held, size = [], 0
+        held.append(text)
+        size += len(text) + 1
+    yield pa.array(held)
 
 
-def _train(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, merges: int) -> LogBilinear:
-    """One epoch in ``merges`` turns. In each, every task trains a copy on its share, and Spark averages the copies."""
-    state = np.column_stack([network.weights, np.zeros(len(network.weights))])
-    mean = F.array(*(F.sum(F.col("state")[place] * F.col("uses")) / F.sum("uses") for place in range(state.shape[1])))
+def _train_copies(
+    lexicon: Lexicon, network: LogBilinear, squares: np.ndarray, turn: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    listed = (row for batch in text_slices(batches) for row in zip(*batch.to_pydict().values()))
+    for shard, own in groupby(listed, itemgetter(0)):
+        trainer = Trainer(network, squares, [turn, shard])
+        for texts in _even_slices(text for _, text in own):
+            numbers, words, bounds = _tokens(texts)
+            trainer.learn(lexicon.examples(numbers, words, lexicon.ranks(words), bounds))
+        rows = np.flatnonzero(trainer.uses)
+        state = np.column_stack([trainer.model.weights, trainer.squares])[rows]
+        values = list_array(state.ravel(), np.arange(len(rows) + 1) * state.shape[1])
+        yield pa.record_batch({"row": rows, "uses": trainer.uses[rows], "state": values})
+
+
+def _train(docs: DataFrame, lexicon: Lexicon, network: LogBilinear, merges: int, n_shards: int) -> LogBilinear:
+    """One epoch in ``merges`` turns. In each, a copy is trained on every shard, and Spark averages the copies.
+
+    A row's hash decides its turn, its shard and its place there, and the sums are exact decimals. So the model
+    does not depend on how the rows were partitioned.
+    """
+    state, lot = np.column_stack([network.weights, np.zeros(len(network.weights))]), F.col("lot")
+    weighted = ((F.col("state")[place] * F.col("uses")).cast("decimal(38, 9)") for place in range(state.shape[1]))
+    mean = F.array(*(F.sum(value).cast("double") / F.sum("uses") for value in weighted))
+    dealt = docs.select(F.xxhash64("doc_id", "text").alias("lot"), whole_text())
+    dealt = dealt.withColumn("shard", F.pmod(F.hash(lot), F.lit(n_shards)))
     for turn in range(merges):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == turn)
-        train = partial(_train_copy, lexicon, network, state[:, -1], turn)
-        copies = share.mapInArrow(train, "row long, uses double, state array<double>")
+        share = dealt.where(F.pmod(lot, F.lit(merges)) == turn).repartitionById(n_shards, "shard")
+        ordered = share.sortWithinPartitions("shard", "lot").select("shard", "text")
+        train = partial(_train_copies, lexicon, network, state[:, -1], turn)
+        copies = ordered.mapInArrow(train, "row long, uses double, state array<double>")
         merged = copies.groupBy("row").agg(mean).toArrow()
         state[merged[0].to_numpy()] = merged[1].combine_chunks().flatten().to_numpy().reshape(-1, state.shape[1])
         network = replace(network, weights=state[:, :-1].astype(np.float32))
@@ -142,8 +165,7 @@ def _most_frequent(vocabulary: DataFrame, most: int) -> DataFrame:
 
 def fit_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
     """Count and learn from every token of ``docs``. Without any, all symbols are equally likely."""
-    texts = docs.select(whole_text())
-    counted = texts.mapInArrow(_count_tokens, "word string, ending int, count long")
+    counted = docs.select(whole_text()).mapInArrow(_count_tokens, "word string, ending int, count long")
     vocabulary = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     top = _most_frequent(vocabulary, shape.shipped_words).toArrow()
     totals = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
@@ -158,7 +180,8 @@ def fit_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> Lan
 
     lexicon = Lexicon(top["word"].combine_chunks(), counts, tuple(min(most, len(masses)) for most in shape.symbols))
     untrained = LogBilinear.untrained(masses, *lexicon.symbols[1:], shape.dimensions)
-    network = _train(texts, lexicon, untrained, shape.merges)
+    n_shards = 1 + int(tokens.sum()) // (shape.merges * shape.shard_tokens)
+    network = _train(docs, lexicon, untrained, shape.merges, n_shards)
     return LanguageModel(vocabulary.drop("ending"), int(tokens.sum()), int(distinct.sum()), lexicon, masses, network)
 
 
@@ -193,7 +216,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``base_score`` gives each token (count + 1) / (tokens + distinct tokens + 1); ``score`` is the model's. A null
     or empty text is its end token alone, and a long one is scored whole. Repeated rows and null ids are scored
-    like any other, and an empty table gives an empty result.
+    like any other, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     score = partial(_score_symbols, model.lexicon, model.network, model.network.log_normalisers(), model.masses)
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), whole_text())

@@ -4,14 +4,16 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledger_metrics.llm.lm_scoring import ENDINGS, ModelShape, fit_language_model, score_documents
+from ledger_metrics.llm.lm_scoring import ENDINGS, ModelShape, _endings, fit_language_model, score_documents
 from ledger_metrics.llm.log_bilinear import Examples, LogBilinear, Trainer
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, session_conf
 from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose
 
 # Only 60 words travel with the tasks, so most counts must come through the join.
@@ -67,6 +69,30 @@ def test_held_out_text_beats_the_baseline_and_its_own_shuffle(spark):
     assert shuffled[-1] < base < score and shuffled[-2] == pytest.approx(base)
 
 
+def test_the_model_does_not_depend_on_partitions_or_batches_and_scores_by_a_plain_softmax(spark):
+    training, shape = [(key, prose(key)) for key in range(200)], replace(SMALL, shard_tokens=5000)
+    model = fit_language_model(documents(spark, training, partitions=1), shape)
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        again = fit_language_model(documents(spark, training, partitions=16), shape)
+    assert (again.network.weights == model.network.weights).all()
+
+    counts = Counter(token.decode() for _, text in training for token in tokens(text))
+    frequent = model.lexicon.words.to_pylist()
+    targets, near, far = np.split(model.network.weights.astype(float), np.cumsum(shape.symbols)[:2])
+
+    def symbol(word: str, table: np.ndarray) -> int:
+        is_own = word in frequent[: len(table) - ENDINGS]
+        return ENDINGS + frequent.index(word) if is_own else _endings(pa.array([word]))[0]
+
+    text, expected = f"{prose(-5, 40)} unseen", 0.0
+    words = ["", "", *(token.decode() for token in tokens(text))]
+    for two_before, before, word in zip(words, words[1:], words[2:]):
+        predicted, own = near[symbol(before, near), :-1] + far[symbol(two_before, far), :-1], symbol(word, targets)
+        odds = np.exp(targets[:, :-1] @ predicted + targets[:, -1]) * model.masses
+        expected += math.log10(odds[own] / odds.sum() * (counts[word] + 1) / model.masses[own])
+    assert rows_of(score_documents(documents(spark, [(1, text)]), model), "score") == [(pytest.approx(expected),)]
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert rows_of(score_documents(documents(spark, []), model)) == []
