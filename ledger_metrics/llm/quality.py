@@ -26,9 +26,8 @@ _SPACE, _LOWER, _UPPER, _DIGIT, _SYMBOL, _SENTENCE_END, _OTHER = range(7)
 
 N_FEATURES = 13
 
-# Training sequences have this many lines, in runs of at most so many from one document.
+# Training sequences have this many lines.
 _SEQUENCE_LINES = 16
-_RUN_LINES = 6
 
 
 def _kind(char: str) -> int:
@@ -108,18 +107,20 @@ def _line_features(texts: pa.Array) -> pa.Array:
     return list_array(lines.features.ravel(), lines.bounds * N_FEATURES)
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, examples_per_class: int = 2000) -> ChainModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 2000, run_lines: int = 6
+) -> ChainModel:
     """Learn content (1) and boilerplate (0) lines from the ``quality`` of whole documents.
 
-    At most ``examples_per_class`` good and as many poor documents each give one short run of lines, which take
-    their document's label. The runs are spliced in random order, so the model also sees the label change.
+    At most ``examples_per_class`` good and as many poor documents each give a run of ``run_lines`` lines, which
+    take their document's label. The runs are spliced in random order, so the model also sees the label change.
     Without enough examples of both kinds, every line is content.
     """
     sample = labelled_sample(docs, labels, "quality", examples_per_class)
     features = per_text(_line_features, "array<double>").alias("all")
     sample = sample.select("label", F.xxhash64("text").alias("lot"), features)
-    first = F.pmod("lot", F.greatest((F.size("all") / N_FEATURES).cast("int") - _RUN_LINES + 1, F.lit(1))).cast("int")
-    run = F.slice("all", first * N_FEATURES + 1, _RUN_LINES * N_FEATURES).alias("run")
+    first = F.pmod("lot", F.greatest((F.size("all") / N_FEATURES).cast("int") - run_lines + 1, F.lit(1))).cast("int")
+    run = F.slice("all", first * N_FEATURES + 1, run_lines * N_FEATURES).alias("run")
     table = sample.select("label", "lot", run).toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
 
     runs = table["run"].combine_chunks()
@@ -153,7 +154,7 @@ def assess_quality(
     of its word characters in ``content_lines``, is high enough.
 
     A null, empty or blank text has only zeros, and fails. Repeated rows and null ids are judged like any other,
-    and an empty table gives an empty result.
+    other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     schema = "".join(f"{name} long, " for name in counts) + "content_share double, content_lines array<boolean>"
