@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from ledger_metrics.llm import queries, skew, substrings
+from ledger_metrics.llm import queries, skew, statements, substrings
 from ledger_metrics.llm.de_bruijn import Graph
 from ledger_metrics.llm.substrings import remove_repeated_spans, repeated_spans
 from tests.compare import assert_same_rows, record_calls, rows_of, run_sql, session_conf
@@ -95,3 +95,4 @@ def test_repeated_passages(spark, sample_data):
     assert any(0 < removed < words for _, words, removed, _ in expected)
     digested = [(*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in expected]
     assert_same_rows(rows_of(queries.repeated_passages(spark, sample_data / "sf0.01")), digested)
+    assert_same_rows(run_sql(sample_data / "sf0.01", statements.WORDS_IN_REPEATED_PASSAGES)[1], digested)
