@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, per_class:
     negative, positive = (first_by_hash(single.where(F.col("label") == label), per_class) for label in (0, 1))
     chosen = docs.select("doc_id", whole_text()).join(F.broadcast(negative.unionByName(positive)), "doc_id")
     return chosen.select("text", "label").distinct()
+
+
+def within_bytes(sample: DataFrame, bound: int) -> DataFrame:
+    """A sample of a bounded number of rows, without as many of its longest texts as take it over ``bound`` bytes."""
+    size = F.octet_length("text")
+    sizes = sorted(sample.select(size).toArrow()[0].to_pylist())
+    too_long = next((own for own, total in zip(sizes, accumulate(sizes)) if total > bound), None)
+    return sample if too_long is None else sample.where(size < too_long)

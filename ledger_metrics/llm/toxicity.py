@@ -1,4 +1,8 @@
-"""Toxicity by comparing a text's likelihood under a toxic and an ordinary Kneser-Ney model."""
+"""Toxicity by comparing a text's likelihood under a toxic and an ordinary Kneser-Ney model.
+
+There are two such pairs. That of characters (``kneser_ney``) knows an insult in spellings that it has not seen, and
+that of words (``phrases``) knows expressions whose words are all harmless.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.llm.arrays import sigmoid, struct_array
 from ledger_metrics.llm.kneser_ney import KneserNey, count_ngrams, share_counts
-from ledger_metrics.llm.sampling import labelled_sample
+from ledger_metrics.llm.phrases import PhraseModels, fit_phrases
+from ledger_metrics.llm.sampling import labelled_sample, within_bytes
 from ledger_metrics.llm.texts import per_text, text_slices
 from ledger_metrics.sources.files import materialize, scratch_folder
 
@@ -26,20 +31,24 @@ TOXIC_SHARE = 0.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the logistic curve that turns their difference per word into a score."""
+    """The language models, and the logistic curve that turns the two pairs' differences per word into a score."""
 
     models: KneserNey
+    phrases: PhraseModels
     slope: float = 1.0
+    phrase_slope: float = 1.0
     intercept: float = 0.0
 
     def _rate(self, texts: pa.Array) -> pa.Array:
         ordinary, toxic, length = self.models.log_likelihoods(texts, TOXIC_SHARE)
         margin = (toxic - ordinary) / (length + PRIOR_WORDS)
-        return struct_array(score=sigmoid(self.slope * margin + self.intercept) * (length > 0), margin=margin)
+        phrase_margin = self.phrases.log_ratios(texts, TOXIC_SHARE) / (length + PRIOR_WORDS)
+        score = sigmoid(self.slope * margin + self.phrase_slope * phrase_margin + self.intercept)
+        return struct_array(score=score * (length > 0), margin=margin, phrase_margin=phrase_margin)
 
     def rating(self) -> Column:
-        """The ``score`` of the column ``text``, and its ``margin``: toxic less ordinary log-likelihood, per word."""
-        return per_text(self._rate, "score double, margin double")
+        """The ``score`` of the column ``text``, and each pair's margin: toxic less ordinary log-likelihood per word."""
+        return per_text(self._rate, "score double, margin double, phrase_margin double")
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,16 +59,16 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"gram": grams.view(np.int64), "ordinary": counts - toxic, "toxic": toxic})
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _calibrate(margins: np.ndarray, labels: np.ndarray) -> list[float]:
     """Logistic regression by Newton's method. The slight ridge keeps it finite where the classes do not overlap."""
-    spread = np.sqrt(margins @ margins / max(len(margins), 1)) + 1e-6
-    inputs, ridge = np.stack([margins / spread, np.ones_like(margins)], axis=1), np.diag([0.1, 0.01])
-    weights = prior = np.array([0.0, -1.0])
+    spreads = np.sqrt((margins**2).sum(axis=0) / max(len(margins), 1)) + 1e-6
+    inputs, ridge = np.column_stack([margins / spreads, np.ones(len(margins))]), np.diag([0.1, 0.1, 0.01])
+    weights = prior = np.array([0.0, 0.0, -1.0])
     for _ in range(50):
         scores = sigmoid(inputs @ weights)
         curvature = inputs.T @ (inputs * (scores * (1 - scores))[:, None]) + ridge
         weights = weights - np.linalg.solve(curvature, inputs.T @ (scores - labels) + ridge @ (weights - prior))
-    return float(weights[0] / spread), float(weights[1])
+    return (weights / [*spreads, 1]).tolist()
 
 
 def fit_toxicity(
@@ -68,15 +77,19 @@ def fit_toxicity(
     examples_per_class: int = 10_000,
     min_evidence: float = 15.0,
     min_lift: float = 20.0,
+    sample_bytes: int = 64 << 20,
+    max_phrases: int = 100_000,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``), of which at most ``examples_per_class`` of each kind are used.
 
-    Spark counts the character n-grams of both classes. The models are estimated from all of them, and tasks
-    receive the part that does not cancel in the margin. ``share_counts`` explains the last two arguments.
-    Without toxic examples, no text scores 0.5.
+    The sample is also held to ``sample_bytes``, which bounds the character n-grams that Spark counts and the driver
+    estimates from. Tasks receive the part that does not cancel in the margin. ``share_counts`` and ``fit_phrases``
+    explain the other arguments. Without toxic examples, no text scores 0.5.
     """
     with scratch_folder(docs.sparkSession) as scratch:
         sample = materialize(labelled_sample(docs, labels, "toxic", examples_per_class), scratch)
+        sample = within_bytes(sample, sample_bytes)
+        phrases = fit_phrases(sample, min_evidence, min_lift, max_phrases)
         counted = sample.mapInArrow(_class_counts, "gram long, ordinary long, toxic long")
         totals = counted.groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         table = totals.toArrow()
@@ -85,19 +98,24 @@ def fit_toxicity(
         order = np.argsort(grams)
         counts = np.stack([table[name].to_numpy()[order] for name in ("ordinary", "toxic")], axis=1)
         models = KneserNey.estimate(grams[order], share_counts(grams[order], counts, min_evidence, min_lift)).contrast()
-        seen = sample.select("label", ToxicityModel(models).rating()["margin"]).toArrow()
-    return ToxicityModel(models, *_calibrate(seen[1].to_numpy(), seen[0].to_numpy()))
+        rated = sample.select("label", ToxicityModel(models, phrases).rating().alias("rating"))
+        seen = rated.select("label", "rating.margin", "rating.phrase_margin").toArrow()
+    marks, margins = seen[0].to_numpy(), np.column_stack(seen.columns[1:])
+    curve = _calibrate(margins, marks)
+    # Where the characters explain everything, chance may give the phrases a negative slope. They then get none.
+    return ToxicityModel(models, phrases, *(curve if curve[1] >= 0 else _calibrate(margins * [1, 0], marks)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5 up) and the ``margin`` behind them.
+    """Per row: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5 up) and the two margins behind them.
 
     Whole texts are scored, in one pass without a shuffle. A text without letters, so also a null or empty
-    one, scores 0. Repeated rows and null ids are scored like any other, and an empty table stays empty.
+    one, scores 0. Repeated rows and null ids are scored like any other, other columns are ignored whatever their
+    names, and an empty table stays empty.
     """
     rated = docs.select("doc_id", model.rating().alias("rating"))
     predicted = (F.col("rating.score") >= 0.5).cast("int").alias("predicted")
-    return rated.select("doc_id", "rating.score", predicted, "rating.margin")
+    return rated.select("doc_id", "rating.score", predicted, "rating.margin", "rating.phrase_margin")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:

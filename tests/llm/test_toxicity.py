@@ -10,7 +10,10 @@ import pyarrow as pa
 import pytest
 
 from ledger_metrics.llm.kneser_ney import DISCOUNT, ORDER, KneserNey, count_ngrams, share_counts
+from ledger_metrics.llm.phrases import MIN_HOLDERS, fit_phrases
+from ledger_metrics.llm.sampling import within_bytes
 from ledger_metrics.llm.toxicity import PRIOR_WORDS, TOXIC_SHARE, drop_toxic, fit_toxicity, score_toxicity
+from tests.builders import frame
 from tests.compare import rows_of, values_of
 from tests.llm.corpus import INSULTS, ODD_ROWS, SYLLABLES, documents, insulting, labels, prose, with_words
 
@@ -110,6 +113,46 @@ def test_margins_are_those_of_a_model_of_every_ngram_in_a_large_sample(spark):
     assert len(grams) > 500_000 > 100 * len(fitted.models.grams)
 
 
+def test_word_models_equal_a_plain_recursion_in_which_each_class_backs_off_by_its_own_weights(spark):
+    def ngrams(text: str) -> list[tuple]:
+        words = ["", "", *text.split()]
+        return [tuple(words[end - order : end]) for end in range(3, len(words) + 1) for order in (2, 3)]
+
+    draw = random.Random(5)
+    rows = [(" ".join(draw.choices("abcdef", [9, 1 + 8 * (n % 2), 3, 2, 1, 1], k=9)), n % 2) for n in range(80)]
+    counts = [Counter(gram for text, mark in rows if mark == own for gram in set(ngrams(text))) for own in (0, 1)]
+    kept = {gram for gram, count in counts[1].items() if count >= MIN_HOLDERS}
+    continuations = Counter(gram[1] for gram in counts[0] | counts[1] if len(gram) == 2)
+
+    def chance(own: Counter, gram: tuple) -> float:
+        if len(gram) == 1:
+            return continuations[gram[0]] / continuations.total()
+        rivals = {seen: count for seen, count in own.items() if seen[:-1] == gram[:-1]}
+        shares = {seen: (count - DISCOUNT) / sum(rivals.values()) for seen, count in rivals.items() if seen in kept}
+        return shares.get(gram, 0) + (1 - sum(shares.values())) * chance(own, gram[1:])
+
+    texts = ["a b b a c f", "", "f"]
+    trigrams = (ngrams(text)[1::2] for text in texts)
+    expected = [sum(math.log(chance(counts[1], gram) / chance(counts[0], gram)) for gram in own) for own in trigrams]
+    models = fit_phrases(frame(spark, "text string, label int", rows), min_evidence=0, min_lift=0, max_phrases=999)
+    assert models.log_ratios(pa.array(texts)) == pytest.approx(expected)
+    assert kept.isdisjoint(ngrams("f")) and expected[-1] != 0
+
+
+def test_a_toxic_phrase_of_ordinary_words_is_learned(spark):
+    phrases = ["de an be", "an be de"]
+    rows = [(key, with_words(prose(key), [phrases[key % 4 == 0]] * 2, key)) for key in range(600)]
+    docs = documents(spark, rows)
+    fitted = fit_toxicity(docs, labels(spark, "toxic", [(key, int(key % 4 == 0)) for key in range(400)]))
+    held_out = rows_of(score_toxicity(docs.where("doc_id >= 400"), fitted), "doc_id", "predicted")
+    assert all(predicted == (key % 4 == 0) for key, predicted in held_out)
+
+
+def test_the_sample_is_bounded_in_bytes(spark):
+    sample = documents(spark, enumerate(["é" * 50, "a" * 30, "b" * 20, ""]))
+    assert [values_of(within_bytes(sample, bound), "doc_id") for bound in (150, 149)] == [[0, 1, 2, 3], [1, 2, 3]]
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, [(1, prose(1)), (2, insulting(2))])
