@@ -202,7 +202,8 @@ def write_training_shards(
 
     Every document ends with ``end_id``, which also pads the stream's last sequence; a null or empty text is
     that id alone, and a long one runs on through as many sequences as it needs. Repeated rows and rows without
-    an id are written like any other. An empty table gives no shard and an empty index.
+    an id are written like any other. An empty table gives no shard and an empty index. Other columns are ignored,
+    whatever their names.
     """
     spark = docs.sparkSession
     with scratch_folder(spark) as scratch, configured(spark, _SHUFFLE_CLEANUP, "true"):

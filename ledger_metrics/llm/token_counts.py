@@ -44,7 +44,7 @@ def count_tokens(
     provided that no token of the vocabulary reaches across one. Without such a place it is encoded whole.
 
     Null and empty texts have 0 tokens. Repeated rows and null ids are counted like any other row, and an
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     encoder = ship_encoder(docs.sparkSession, tokenizer)
     lengths = per_text(lambda texts: pa.array(token_lengths(encoder(), texts, part_bytes, batch_bytes)), "long")
