@@ -217,11 +217,12 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep the document with the lowest id of each class, with all its columns.
 
-    Of rows that repeat an id and a text, one stays. They are found from the ids alone, and only their texts are
-    shuffled for it. Rows without an id are in no class, and stay too.
+    Of rows that repeat an id and a text, one stays. Rows without an id are in no class, and stay too. Only the rows
+    whose id is repeated or likely to be a duplicate's are shuffled.
     """
     duplicates = duplicate_classes(docs, matching).where("is_duplicate").select("doc_id")
-    kept = docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
+    may_go = BloomFilter.of(duplicates).passes(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+    kept = docs.where(~may_go).unionByName(lookup(docs.where(may_go), duplicates, ["doc_id"], "left_anti"))
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept

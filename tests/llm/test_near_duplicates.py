@@ -98,12 +98,14 @@ def test_documents_that_only_share_a_template_are_not_compared_with_their_whole_
     assert shipped == [0]
 
 
-def test_loose_matching_drops_heavily_edited_copies_and_unique_ids_shuffle_no_text(spark, tmp_path):
+def test_loose_matching_drops_heavily_edited_copies_and_the_others_meet_no_join(spark, tmp_path, monkeypatch):
+    joined = record_calls(monkeypatch, near_duplicates, "lookup", lambda _, rows, *rest: rows)
     texts = [edited(prose(key // 2, 200), 10 * (key % 2), key) for key in range(60)]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "docs"))
     kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")), LOOSE_MATCHING)
     assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(rows_of(kept, "doc_id")) == list(zip(range(0, 60, 2)))
+    assert 30 <= joined[-1].count() <= 32
 
 
 def test_odd_rows(spark):
