@@ -12,17 +12,29 @@ from contextlib import contextmanager
 
 from ledger_metrics.operators.ranges import HeightRange
 from ledger_metrics.sources import files
+from ledger_metrics.sources.generations import Generations
 from ledger_metrics.sources.store import Store
 
 ENTRY_NAME = re.compile(r"(?P<number>\d{9})-(?P<state>begun|done)-(?P<start>\d+)-(?P<end>\d+)")
 
+# Once a folder has this many entries and no unfinished range, the next run starts a new one.
+VOLUME_ENTRIES = 500
+
 
 class Journal:
-    """One job's entries: empty files in ``journal/<job>``, named like ``000000007-begun-100-900``."""
+    """One job's entries: empty files in ``journal/<job>``, named like ``000000007-begun-100-900``.
+
+    Later ones lie in ``volumes/<number>`` below that, of which only the last is ever listed.
+    """
 
     def __init__(self, store: Store, job: str) -> None:
         self.spark = store.spark
-        self.folder = store.path(f"journal/{job}")
+        self._first_volume = store.path(f"journal/{job}")
+        self._volumes = Generations(store.spark, f"{self._first_volume}/volumes")
+
+    @property
+    def folder(self) -> str:
+        return self._volumes.live() or self._first_volume
 
     def resume_from(self, after_stored: int | None) -> int | None:
         """The start that the stored data suggests, or where an unfinished run got to if that is lower."""
@@ -46,6 +58,8 @@ class Journal:
 
         The block gets a function with which to enter, on the way, that it is done up to a height.
         """
+        if len(self._entries()) >= VOLUME_ENTRIES and self.resume_from(None) is None:
+            self._volumes.publish(self._volumes.following())
         number = max((int(entry["number"]) for entry in self._entries()), default=0) + 1
 
         def done_up_to(height: int) -> None:

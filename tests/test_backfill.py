@@ -16,6 +16,7 @@ from ledger_metrics.jobs.journal import Journal
 from ledger_metrics.operators import block_stats, cross_chain
 from ledger_metrics.operators.blocks import DELTA
 from ledger_metrics.operators.ranges import HeightRange
+from ledger_metrics.sources import files
 from tests.builders import BUNDLE, SEGMENT, T0, block, block_time, completion, data_files, event, flag, frame, link_log
 from tests.compare import assert_same_rows, fail_after_first_call, record_calls, rows_of, values_of
 
@@ -229,6 +230,23 @@ def test_a_range_stays_unfinished_until_a_later_run_covers_it(store):
     assert [journal.resume_from(stored) for stored in (None, 5, 61)] == [20, 5, 20]
 
 
+def test_a_long_journal_lists_only_its_last_volume_and_forgets_no_unfinished_range(store, monkeypatch):
+    monkeypatch.setattr("ledger_metrics.jobs.journal.VOLUME_ENTRIES", 10)
+    journal, sizes = Journal(store, "job"), record_calls(monkeypatch, files, "entries", lambda names, *_: len(names))
+
+    def finish(heights: range) -> None:
+        for height in heights:
+            with journal.covering(HeightRange(height, height)):
+                pass
+
+    finish(range(19))
+    assert max(sizes) == 10
+    with pytest.raises(RuntimeError), journal.covering(HeightRange(20, 50)):
+        raise RuntimeError("killed")
+    finish(range(60, 66))
+    assert Journal(store, "job").resume_from(99) == 20
+
+
 def test_a_failed_run_publishes_nothing(line, store):
     poisoned = F.when(F.col("block_number") == 30, F.raise_error("lost")).otherwise(F.col("hash"))
     with pytest.raises(Exception, match="lost"):
