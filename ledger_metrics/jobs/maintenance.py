@@ -22,14 +22,15 @@ HEADS_TABLE = "heads"
 SUMMARIES_TABLE = "daily_summaries"
 
 
-def compact_block_times(block_times: DataFrame, target: Store) -> DataFrame:
+def compact_block_times(block_times: DataFrame, target: Store, within: str | None = None) -> DataFrame:
     """Write each block's newest row into ``target``, under its own day. A restart adds what is missing.
 
-    Returns the kept rows, with the number of ``copies`` that each had and whether it was ``refiled``.
+    Returns the kept rows, with the number of ``copies`` that each had and whether it was ``refiled``. They can be
+    kept ``within`` a scratch folder.
     """
     newest = (F.max_by(name, "ingestion_ts_ms").alias(name) for name in block_times.columns if name not in BLOCK_KEY)
     kept = block_times.groupBy(*BLOCK_KEY).agg(*newest, F.count("*").alias("copies"))
-    kept = materialize(kept.withColumns({"refiled": F.col("date") != utc.day(), "date": utc.day()}))
+    kept = materialize(kept.withColumns({"refiled": F.col("date") != utc.day(), "date": utc.day()}), within)
     target.write_block_times(kept.select(schemas.BLOCK_TIMES.names))
     return kept
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.jobs import backfill, maintenance
 from ledger_metrics.operators import quality
+from ledger_metrics.sources.files import scratch_folder
 from ledger_metrics.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -25,9 +26,12 @@ def _check_health(store: Store, stage: str) -> DataFrame:
 
 
 def compact_in_place(store: Store) -> None:
-    """Replace the store's block times with a compacted copy. Readers see the old one until the new one is whole."""
-    with store.next_generation() as target:
-        maintenance.compact_block_times(store.read_block_times(), target)
+    """Replace the store's block times with a compacted copy. Readers see the old one until the new one is whole.
+
+    The copy has the columns of ``BLOCK_TIMES`` only. The old files stay where they are, for a retention policy.
+    """
+    with store.next_generation() as target, scratch_folder(store.spark) as scratch:
+        maintenance.compact_block_times(store.read_block_times(), target, scratch)
 
 
 def maintain_block_times(raw_blocks: DataFrame, link_updates: DataFrame, store: Store) -> DataFrame:

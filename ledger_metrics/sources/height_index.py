@@ -83,12 +83,15 @@ class HeightIndex:
         if not files.exists(self.spark, self.folder):
             return [], []
         name, date = F.substring_index("path", "/", -1), F.regexp_extract("path", "/date=([^/]+)/[^/]+$", 1)
-        listing = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True).where(date != "")
+        listing = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
         listed = listing.groupBy(date.alias("date")).agg(
             F.bit_xor(F.xxhash64(name, "length", "modificationTime")).alias("fingerprint"),
             F.bool_and(name.startswith(f"{HEIGHT_FIRST_PREFIX}-")).alias("is_height_first"),
         )
-        days = {(day.date, day.fingerprint): day for day in listed.collect()}
+        folders = listed.collect()
+        days = {(day.date, day.fingerprint): day for day in folders if day.date}
+        if folders and not days:
+            raise ValueError(f"the files in {self.folder} are not in folders by date")
         valid = [entry for entry in stored if days.pop((entry.date, entry.fingerprint), None)]
         return valid, list(days.values())
 

@@ -83,3 +83,9 @@ def test_an_outdated_index_hides_no_row_of_another_writer(dataset):
         assert values_of(dataset.read_height_range("consensus", 70), "block_number") == [77]
         assert rows_of(dataset.resume_points()) == [("consensus", 78)]
         index.refresh()
+
+
+def test_a_dataset_without_days_is_not_taken_for_an_empty_one(store):
+    write_file(Path(store.height_index("domain").folder) / "part-1.parquet", schemas.BLOCK_TIMES, [daily(1)])
+    with pytest.raises(ValueError, match="not in folders by date"):
+        store.resume_points()
