@@ -240,7 +240,7 @@ def test_a_long_journal_lists_only_its_last_volume_and_forgets_no_unfinished_ran
                 pass
 
     finish(range(19))
-    assert max(sizes) == 10
+    assert max(sizes) == 10 + 1, "a full first volume, and the folder of the later ones"
     with pytest.raises(RuntimeError), journal.covering(HeightRange(20, 50)):
         raise RuntimeError("killed")
     finish(range(60, 66))
