@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.operators.risk import FEATURES, risk_examples
 from ledger_metrics.operators.stakes import SEAT, detect_offline
-from ledger_metrics.sources.files import materialize
+from ledger_metrics.sources.files import materialize, scratch_folder
 from ledger_metrics.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -59,11 +59,12 @@ def train_risk_model(operator_epochs: DataFrame, store: Store) -> RiskRun:
 
     The store gets the model under ``risk_models``, and the tables ``risk_scores`` and ``risk_evaluation``.
     """
-    examples = materialize(risk_examples(materialize(detect_offline(operator_epochs))))
     model_folder = store.path(f"risk_models/{uuid.uuid4().hex}")
-    _fit(examples.where(~F.col("held_out"))).write().session(store.spark).save(model_folder)
+    with scratch_folder(store.spark) as scratch:
+        examples = materialize(risk_examples(materialize(detect_offline(operator_epochs), scratch)), scratch)
+        _fit(examples.where(~F.col("held_out"))).write().session(store.spark).save(model_folder)
+        scores = store.table(SCORES_TABLE).replace(score(examples.where("held_out"), model_folder))
 
-    scores = store.table(SCORES_TABLE).replace(score(examples.where("held_out"), model_folder))
     auc = None
     if scores.agg(F.min("flagged") < F.max("flagged")).first()[0]:
         auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(_with_label(scores))

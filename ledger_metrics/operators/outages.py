@@ -12,7 +12,7 @@ from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.operators.ordered import SPARSE, GroupTotal, Total, running
 from ledger_metrics.operators.stakes import EPOCH, SEAT
 from ledger_metrics.settings import check_whole
-from ledger_metrics.sources.files import materialize
+from ledger_metrics.sources.files import materialize, scratch_folder
 
 PAGE = ["domain_id", "page"]
 CAREER = ["operator_id", "domain_id"]
@@ -54,7 +54,7 @@ def _profiles(histories: DataFrame, min_shared: int) -> DataFrame:
     return lookup(operators, classes, ["digest", "loner"]).drop("digest", "loner")
 
 
-def _placed_outages(histories: DataFrame, delegates: DataFrame) -> DataFrame:
+def _placed_outages(histories: DataFrame, delegates: DataFrame, scratch: str) -> DataFrame:
     """Each delegate's outages, with their epoch's ``crowd`` and the unbroken spell of service around them.
 
     Only epochs with some outage can count for or against a tie, so a ``place`` numbers just those of a domain.
@@ -66,17 +66,17 @@ def _placed_outages(histories: DataFrame, delegates: DataFrame) -> DataFrame:
     seats = seats.withColumn("down", (F.col("down").bitwiseAND(bitsets.bit(F.col("epoch_index"))) != 0).cast("int"))
     crowds = seats.where(F.col("down") == 1).groupBy(*EPOCH).agg(F.count("*").alias("crowd"))
     places = running(crowds, ["domain_id"], ["epoch_index"], SPARSE, place=Total(F.lit(1)))
-    placed = materialize(lookup(seats, places, EPOCH, "inner"))
+    placed = materialize(lookup(seats, places, EPOCH, "inner"), scratch)
 
     folds = {"served": Total(F.lit(1)), "nth": Total("down"), "career_outages": GroupTotal("down")}
     counted = running(placed, CAREER, ["place"], **folds).withColumn("spell", F.col("place") - F.col("served"))
     spells = counted.groupBy(*CAREER, "spell").agg(
         F.min("place").alias("spell_start"), F.max("place").alias("spell_end")
     )
-    return materialize(lookup(counted.where(F.col("down") == 1), spells, [*CAREER, "spell"]))
+    return materialize(lookup(counted.where(F.col("down") == 1), spells, [*CAREER, "spell"]), scratch)
 
 
-def _telling_outages(outages: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
+def _telling_outages(outages: DataFrame, min_shared: int, min_overlap: float, scratch: str) -> DataFrame:
     """The outages that can be the least crowded one that a tied pair shares, each with a stretch around it.
 
     Such a pair shares at most the ``heavier`` outages, those in epochs at least as crowded. That must reach
@@ -97,7 +97,7 @@ def _telling_outages(outages: DataFrame, min_shared: int, min_overlap: float) ->
     for nth, place in (("first", "stretch_start"), ("last", "stretch_end")):
         ends = outages.select(*CAREER, F.col("nth").alias(nth), F.col("place").alias(place))
         telling = lookup(telling, ends, [*CAREER, nth], spread_nulls_by="place")
-    return materialize(telling)
+    return materialize(telling, scratch)
 
 
 def _candidates(telling: DataFrame) -> DataFrame:
@@ -147,6 +147,20 @@ def _confirmed(candidates: DataFrame, histories: DataFrame, min_shared: int, min
     )
 
 
+def _members(profiles: DataFrame, ties: DataFrame, scratch: str) -> DataFrame:
+    """Hand each delegate's ties and group on to its twins."""
+    ends = ties.select("operator_id", "partner_twins").union(ties.select("partner_id", "twins"))
+    degrees = ends.toDF("delegate", "partners").groupBy("delegate").agg(F.sum("partners").alias("partners"))
+    roots = connected_components(ties, "operator_id", "partner_id", scratch).withColumnRenamed("node", "delegate")
+    members = lookup(profiles, degrees.join(roots, "delegate", "left"), ["delegate"]).select(
+        "operator_id",
+        "outages",
+        (F.col("twins") - 1 + F.coalesce(F.col("partners"), F.lit(0))).alias("ties"),
+        F.coalesce("root", "delegate").alias("group_id"),
+    )
+    return lookup(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
+
+
 def outage_groups(
     events: DataFrame, operator_epochs: DataFrame, min_shared: int = 3, min_overlap: float = 0.5
 ) -> DataFrame:
@@ -157,20 +171,11 @@ def outage_groups(
     and is named after its lowest member.
     """
     check_whole(1, min_shared=min_shared)
-    histories = materialize(_histories(events, operator_epochs))
-    profiles = materialize(_profiles(histories, min_shared))
-    delegates = profiles.where((F.col("operator_id") == F.col("delegate")) & (F.col("outages") >= min_shared))
-    outages = _placed_outages(histories, delegates.select("operator_id", "pages", "twins"))
-    telling = _telling_outages(outages, min_shared, min_overlap)
-    ties = materialize(_confirmed(_candidates(telling), histories, min_shared, min_overlap))
-
-    ends = ties.select("operator_id", "partner_twins").union(ties.select("partner_id", "twins"))
-    degrees = ends.toDF("delegate", "partners").groupBy("delegate").agg(F.sum("partners").alias("partners"))
-    roots = connected_components(ties, "operator_id", "partner_id").withColumnRenamed("node", "delegate")
-    members = lookup(profiles, degrees.join(roots, "delegate", "left"), ["delegate"]).select(
-        "operator_id",
-        "outages",
-        (F.col("twins") - 1 + F.coalesce(F.col("partners"), F.lit(0))).alias("ties"),
-        F.coalesce("root", "delegate").alias("group_id"),
-    )
-    return lookup(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
+    with scratch_folder(events.sparkSession) as scratch:
+        histories = materialize(_histories(events, operator_epochs), scratch)
+        profiles = materialize(_profiles(histories, min_shared), scratch)
+        delegates = profiles.where((F.col("operator_id") == F.col("delegate")) & (F.col("outages") >= min_shared))
+        outages = _placed_outages(histories, delegates.select("operator_id", "pages", "twins"), scratch)
+        telling = _telling_outages(outages, min_shared, min_overlap, scratch)
+        ties = materialize(_confirmed(_candidates(telling), histories, min_shared, min_overlap), scratch)
+        return materialize(_members(profiles, ties, scratch))

@@ -88,6 +88,12 @@ def test_ties_count_only_the_epochs_that_both_served(spark, monkeypatch):
     }
 
 
+def test_only_the_groups_outlast_their_search(spark, monkeypatch):
+    folders = record_calls(monkeypatch, files, "work_folder", lambda folder, _: folder)
+    assert groups_of(spark, {1: "xxx.", 2: "xxxx"}) == {1: (3, 1, 1, 2), 2: (4, 1, 1, 2)}
+    assert sum(files.exists(spark, folder) for folder in folders) == 1
+
+
 def test_mass_outages_do_not_pair_everyone(spark):
     """All 60,000 are down in two epochs. Half share a third; the others share theirs with one partner each."""
     seats = spark.range(60_000).selectExpr(

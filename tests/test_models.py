@@ -10,9 +10,10 @@ from ledger_metrics.jobs.risk import score, train_risk_model
 from ledger_metrics.operators import bundles, stakes
 from ledger_metrics.operators.regimes import block_time_regimes
 from ledger_metrics.operators.risk import FEATURES, risk_examples
+from ledger_metrics.sources import files
 from tests.brute_force import area_under_curve
 from tests.builders import T0, block_time, bundle, frame, seat
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, record_calls, rows_of
 
 
 def history(spark, seats):
@@ -127,8 +128,10 @@ def test_features_never_see_this_or_a_later_epoch(spark, careers):
     assert_same_rows(features(altered), features(careers))
 
 
-def test_the_saved_risk_model_beats_the_last_epoch_rule(spark, store, careers):
+def test_the_saved_risk_model_beats_the_last_epoch_rule(spark, store, careers, monkeypatch):
+    folders = record_calls(monkeypatch, files, "work_folder", lambda folder, _: folder)
     run = train_risk_model(history(spark, careers), store)
+    assert folders and not any(files.exists(spark, folder) for folder in folders)
 
     scored = rows_of(run.scores, "operator_id", "epoch_index", "risk", "flagged")
     down = {(row["operator_id"], row["epoch_index"]) for row in careers if row["submitted_bundles"] is None}
