@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate, product
 
 import numpy as np
@@ -18,6 +19,41 @@ from tests.llm.test_token_counts import library
 TOKENIZER = "byte_bpe_50k.json"
 
 
+@cache
+def fewest_sequences(lengths: tuple[int, ...], capacity: int, room: int = 0) -> int:
+    """Try every order of the pieces, opening a sequence whenever the next one does not fit the ``room`` left."""
+
+    def starting_with(length: int) -> int:
+        place, opens = lengths.index(length), length > room
+        rest = lengths[:place] + lengths[place + 1 :]
+        return opens + fewest_sequences(rest, capacity, (capacity if opens else room) - length)
+
+    return min(map(starting_with, set(lengths)), default=0)
+
+
+def awkward_lengths(seed: int) -> tuple[int, ...]:
+    """Twenty pieces of five lengths, of which one to eight fit a sequence of 64."""
+    draw = random.Random(seed)
+    return tuple(sorted(draw.choices(draw.sample(range(8, 45), 5), k=20)))
+
+
+def test_rounded_plans_are_mostly_the_best_and_never_two_sequences_worse():
+    excess = Counter()
+    for lengths in map(awkward_lengths, range(40)):
+        plan = whole_patterns(*np.unique(lengths, return_counts=True), 64)
+        excess[sum(times for _, times in plan) - fewest_sequences(lengths, 64)] += 1
+    assert excess.keys() <= {0, 1} and excess[0] >= 36
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_pieces_fill_as_few_sequences_as_an_exhaustive_search(spark, seed):
+    rows = [(key, 0, length) for key, length in enumerate(awkward_lengths(seed))]
+    packed = pack_pieces(frame(spark, "doc_id long, start long, length long", rows), 64)
+    filled = values_of(packed.groupBy("sequence_id").sum("length"), "sum(length)")
+    assert max(filled) <= 64 and sum(filled) == sum(awkward_lengths(seed))
+    assert len(filled) == fewest_sequences(awkward_lengths(seed), 64)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_the_knapsack_finds_the_best_pattern_with_each_size(seed):
     draw = random.Random(seed)

@@ -1,5 +1,7 @@
 """The permutation, and the round trip from documents through shards to a resuming reader."""
 
+import hashlib
+import struct
 import zlib
 from pathlib import Path
 
@@ -25,6 +27,27 @@ def contents(folder: Path) -> dict[str, bytes]:
     return {path.name: path.read_bytes() for path in folder.glob("*.bin")}
 
 
+def plain_slot(sequence: int, size: int, key: str) -> int:
+    """Eight Feistel steps with SplitMix64, one value at a time and in Python's own integers."""
+    side = 2
+    while side * side < size:
+        side *= 2
+    left, right = divmod(sequence, side)
+    for step_key in struct.unpack("<8Q", hashlib.shake_128(key.encode()).digest(64)):
+        mixed = ((right ^ step_key) + 0x9E3779B97F4A7C15) % 2**64
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+        left, right = right, left ^ (mixed ^ mixed >> 31) % side
+    slot = right * side + left
+    return slot if slot < size else plain_slot(slot, size, key)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 16, 17, 1000, 10**15, 2**62 + 1])
+def test_the_permutation_equals_a_plain_network(size):
+    values = [*range(min(size, 200)), size - 1]
+    assert permute(np.array(values), size, "key").tolist() == [plain_slot(value, size, "key") for value in values]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1000, 65_537])
 def test_the_permutation_is_one_to_one_and_has_an_inverse(size):
     slots = permute(np.arange(size), size, "key")
@@ -57,6 +80,13 @@ def test_the_shards_hold_exactly_the_documents(spark, tmp_path):
         assert b"".join(shards.read_sequences(str(tmp_path), start)) == in_order[128 * start :]
 
 
+def test_every_sequence_lies_at_the_slot_that_a_plain_network_gives_it(spark, tmp_path):
+    index = rows_of(write(documents(spark, ROWS), tmp_path))
+    slots = [plain_slot(sequence, len(index), "first") for sequence in range(len(index))]
+    expected = [(sequence, slot, slot // 16, slot % 16 * 128) for sequence, slot in enumerate(slots)]
+    assert len(contents(tmp_path)) > 3 and sorted(row[:4] for row in index) == expected
+
+
 def test_a_killed_write_is_finished_with_the_same_bytes_whatever_the_partitioning(spark, tmp_path, monkeypatch):
     clean = sorted(rows_of(write(documents(spark, ROWS, 1), tmp_path / "clean")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
