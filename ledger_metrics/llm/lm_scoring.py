@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.arrays import bounds_of, bytes_of, factorize, list_array, mix, run_sums
+from ledger_metrics.llm.arrays import bytes_of, factorize, list_array, mix, run_sums, struct_array
 from ledger_metrics.llm.log_bilinear import Examples, LogBilinear, Trainer
+from ledger_metrics.llm.skew import salted_lookup
 from ledger_metrics.llm.texts import split_words, text_slices, whole_text
 from ledger_metrics.sources.files import materialize
 
@@ -185,6 +186,14 @@ def fit_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> Lan
     return LanguageModel(vocabulary.drop("ending"), int(tokens.sum()), int(distinct.sum()), lexicon, masses, network)
 
 
+def _tallies(places: np.ndarray, numbers: np.ndarray, words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """For each text, every distinct ``word`` among the tokens at ``places``, and the ``times`` that it occurs."""
+    texts = np.searchsorted(bounds, places, side="right") - 1
+    pairs, times = np.unique(texts * len(words) + numbers[places], return_counts=True)
+    tallies = struct_array(word=words.take(pairs % len(words)), times=times.astype(np.int32))
+    return list_array(tallies, np.searchsorted(pairs, np.arange(len(bounds)) * len(words)))
+
+
 def _score_symbols(
     lexicon: Lexicon,
     network: LogBilinear,
@@ -202,11 +211,10 @@ def _score_symbols(
         is_rare = (ranks == len(lexicon.words))[numbers]
         scored = {
             "doc_id": batch["doc_id"],
-            "key": batch["key"],
             "n_tokens": np.diff(bounds),
             "log_counts": run_sums(log_counts[ranks][numbers], bounds, np.float64),
             "log_per_count": run_sums(per_count, bounds, np.float64) / np.log(10),
-            "rare": list_array(words.take(numbers[is_rare]), bounds_of(run_sums(is_rare, bounds))),
+            "rare": _tallies(np.flatnonzero(is_rare), numbers, words, bounds),
         }
         yield pa.record_batch(scored)
 
@@ -219,16 +227,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     like any other, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     score = partial(_score_symbols, model.lexicon, model.network, model.network.log_normalisers(), model.masses)
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), whole_text())
-    columns = "key long, n_tokens long, log_counts double, log_per_count double, rare array<string>"
-    scored = materialize(keyed.mapInArrow(score, f"doc_id {keyed.dtypes[0][1]}, {columns}"))
-
-    # Repeated rows share a key, so their sums are divided by their number.
-    rare = scored.select("key", F.posexplode("rare").alias("place", "word"))
-    rare = rare.select("key", "word", (F.col("place") == 0).alias("is_first")).join(model.vocabulary, "word", "left")
+    texts = docs.select("doc_id", whole_text())
+    columns = "n_tokens long, log_counts double, log_per_count double, rare array<struct<word: string, times: int>>"
+    scored = texts.mapInArrow(score, f"doc_id {texts.dtypes[0][1]}, {columns}")
+    # Every row is written with a key of its own, so that not even a mass of repeated rows meets in one task.
+    scored = materialize(scored.withColumn("key", F.monotonically_increasing_id()))
+
+    # A word that was rare in training may still be in most of the texts to score.
+    rare = salted_lookup(scored.select("key", F.inline("rare")), model.vocabulary, "word", "key")
     sums = rare.groupBy("key").agg(
-        (F.sum(F.log10(F.col("count") + 1)) / F.count_if("is_first")).alias("rare_log_counts"),
-        (F.count_if(F.col("count").isNull()) / F.count_if("is_first")).cast("long").alias("n_unknown"),
+        F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+        F.sum(F.when(F.col("count").isNull(), F.col("times"))).alias("n_unknown"),
     )
 
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,10 @@ ROWS_PER_LANE = 50_000
 # The heaviest keys are broadcast, up to this many. Any other key has at most 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
+# Keys too many to count one by one are hashed into this many cells. A cell is hot at some times the mean weight.
+CELLS = 16_384
+_HOT_CELL_FACTOR = 4
+
 
 def _with_lane_counts(rows: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = weights.where(F.col("weight") > ROWS_PER_LANE).orderBy(F.desc("weight"), *keys).limit(MAX_HOT_KEYS)
@@ -38,3 +43,21 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_lanes") - 1))
     copied = _with_lane_counts(table, table, keys).withColumn("lane", every_lane).drop("_lanes", "weight")
     return lookup(with_lanes(rows, table, keys, spread_by), copied, [*keys, "lane"], "inner").drop("lane")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Left join with a ``table`` of one row per key, where weighing every key would cost as much as the join.
+
+    Only the ``CELLS`` are weighed, and all keys of a hot cell share its lanes. As a table's keys fall evenly into
+    the cells, the copies add about a quarter to it at most. ``rows`` are read twice, so they are best materialized.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(CELLS))
+    cells, counts = (column.to_numpy() for column in rows.groupBy(cell).count().toArrow().columns)
+    weights = np.bincount(cells, counts, CELLS)
+    lanes = np.ceil(weights / max(ROWS_PER_LANE, _HOT_CELL_FACTOR * weights.mean())).clip(min=1).astype(int)
+    if lanes.max() == 1:
+        return rows.join(table, key, "left")
+    n_lanes = F.from_json(F.lit(str(lanes.tolist())), "array<long>")[cell]
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0).cast("long"), n_lanes - 1)))
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), n_lanes))
+    return dealt.join(copied, [key, "_lane"], "left").drop("_lane")

@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledger_metrics.llm import lm_scoring, skew
 from ledger_metrics.llm.lm_scoring import ENDINGS, ModelShape, _endings, fit_language_model, score_documents
 from ledger_metrics.llm.log_bilinear import Examples, LogBilinear, Trainer
-from tests.compare import assert_same_rows, rows_of, session_conf
+from tests.compare import assert_same_rows, record_calls, rows_of, session_conf
 from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose
 
 # Only 60 words travel with the tasks, so most counts must come through the join.
@@ -93,6 +94,17 @@ def test_the_model_does_not_depend_on_partitions_or_batches_and_scores_by_a_plai
     assert rows_of(score_documents(documents(spark, [(1, text)]), model), "score") == [(pytest.approx(expected),)]
 
 
+def test_words_that_were_rare_in_training_are_joined_once_a_row_however_common_now(spark, monkeypatch):
+    model = fit_language_model(documents(spark, [(-1, "seldom"), *((key, prose(key)) for key in range(40))]), SMALL)
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+    joined = record_calls(monkeypatch, lm_scoring, "salted_lookup", lambda rows, *_: rows.count())
+    scored = score_documents(documents(spark, [(1, "seldom unseen " * 50)] * 100), model)
+
+    base = 50 * math.log10(2) + math.log10(42) - 101 * math.log10(model.n_tokens + model.n_distinct + 1)
+    assert_same_rows(rows_of(scored, "n_tokens", "n_known", "base_score"), [(101, 51, base)] * 100)
+    assert joined == [200]
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []), SMALL)
     assert rows_of(score_documents(documents(spark, []), model)) == []

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm import skew
-from tests.compare import rows_of
+from tests.compare import rows_of, session_conf
 
 
 def test_a_hot_key_is_dealt_into_lanes_and_joined_whole(spark, monkeypatch):
@@ -17,3 +17,18 @@ def test_a_hot_key_is_dealt_into_lanes_and_joined_whole(spark, monkeypatch):
     assert max(lanes.values()) < 150 and len(lanes) == 10 + 200
     joined = rows_of(skew.salted_join(rows, weights, ["key"], "id"), "id", "first")
     assert sorted(joined) == [(key, 0 if key < 1000 else key - key % 10) for key in range(3000)]
+
+
+def test_a_lookup_spreads_hot_keys_over_tasks_whether_or_not_the_table_has_them(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 20)
+    rows = spark.range(3000).selectExpr("id", "if(id < 2000, id % 2, id) key")
+    table = spark.range(0, 3000, 2).selectExpr("id key", "-id value")
+    plain_shuffle = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with session_conf(spark, plain_shuffle):
+        joined = rows_of(skew.salted_lookup(rows, table, "key", "id").select("id", "value", F.spark_partition_id()))
+    assert sorted(row[:2] for row in joined) == [(row, None if key % 2 else -key) for row, key in rows_of(rows)]
+    assert max(Counter(task for *_, task in joined).values()) < 500
