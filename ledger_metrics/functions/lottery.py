@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.numbers import WIDE_INTEGER, full_product, quotient
+from ledger_metrics.functions.numbers import WIDE_INTEGER, product_is_less, quotient
 
 # Protocol constants: slot length, consensus slot probability and the block time that they give.
 SLOT_MS = 1000
@@ -31,9 +31,8 @@ def settle_near_whole(estimate: Column, factor: Column, part: Column, divisor: C
     comparing the products exactly, with all of their up to 76 digits.
     """
     whole = F.rint(estimate)
-    reached = full_product(factor, part)
-    needed = full_product(F.try_multiply(whole.try_cast(WIDE_INTEGER), divisor), total)
-    settled = F.when(reached < needed, whole * math.nextafter(1.0, 0.0)).otherwise(whole)
+    falls_short = product_is_less((factor, part), (F.try_multiply(whole.try_cast(WIDE_INTEGER), divisor), total))
+    settled = F.when(falls_short, whole * math.nextafter(1.0, 0.0)).otherwise(whole)
     return F.when(F.abs(estimate - whole) < whole * 1e-14, settled).otherwise(estimate)
 
 

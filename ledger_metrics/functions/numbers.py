@@ -33,6 +33,15 @@ def full_product(one: Column, other: Column) -> Column:
     return F.struct(high.alias("high"), middle.alias("middle"), low.alias("low"))
 
 
+def product_is_less(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+    """Whether one pair of non-negative wide integers has a smaller product than another, to the last digit.
+
+    Long multiplication names each factor many times. As a lambda's argument, each is planned and computed once.
+    """
+    factors = F.array(F.array(*one, *other))
+    return F.exists(factors, lambda four: full_product(four[0], four[1]) < full_product(four[2], four[3]))
+
+
 def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact ratio of two integers, rounded with halves away from zero. The denominator is positive."""
     scale = 10**places
