@@ -154,7 +154,7 @@ def _stretch_bits(heights: HeightRange, store: Store) -> int:
 
 def _append_missing(rows: DataFrame, store: Store, chain: str, heights: HeightRange) -> None:
     """Rows come in stretches of consecutive heights, which make good files unless a join scatters them."""
-    stored = store.read_block_times(chain).where(F.col("block_number").between(heights.start + 1, heights.end))
+    stored = store.stored_blocks(chain, heights.start + 1, heights.end)
     if stored.isEmpty():
         store.append_chain(rows, chain, rebalance=False)
     else:
@@ -230,7 +230,7 @@ def backfill_chains(
 def _append_missing_events(facts: DataFrame, store: Store, heights: HeightRange) -> dict[str, int]:
     """One action in all. A stored event without an index stands for all the events of its block."""
     any_event, of_blocks, of_events = F.lit(-1).cast("long"), Observation(), Observation()
-    stored = store.read_offline_events(with_event_index=True).where(heights.covers()).groupBy("block_number")
+    stored = store.stored_events(heights.start, heights.end).groupBy("block_number")
     indexes = stored.agg(F.collect_set(F.coalesce("event_index", any_event)).alias("stored"))
     known = facts.join(indexes, "block_number", "left")
     completions = F.coalesce(F.sum(F.array_size("completions")), F.lit(0)).alias("epoch_completions")

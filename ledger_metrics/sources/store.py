@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
-from itertools import compress
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -30,6 +29,12 @@ RESOLVED_LINKS = schemas.struct(block_number=schemas.LONG, consensus_block_hash=
 _NAMELESS = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _span(condition: Column) -> Column:
+    """The lowest and highest height of the rows that meet a condition; null if none does."""
+    height = F.when(condition, F.col("block_number"))
+    return F.when(F.bool_or(condition), F.struct(F.min(height), F.max(height)))
+
+
 class Store:
     """A data folder with two append-only datasets and any number of derived tables::
 
@@ -137,6 +142,14 @@ class Store:
         extra = {"event_index": schemas.LONG} if with_event_index else {}
         return self._read(self.offline_events_folder, schemas.struct(*schemas.OFFLINE_EVENTS, **extra))
 
+    def stored_blocks(self, chain: str, start: int, end: int) -> DataFrame:
+        """The ``chain``, height and any ``arrival_id`` of the block times between two inclusive heights."""
+        return self._keys_between(self.height_index(chain), "arrival_id", start, end).withColumn("chain", F.lit(chain))
+
+    def stored_events(self, start: int, end: int) -> DataFrame:
+        """The height and any ``event_index`` of the offline events between two inclusive heights."""
+        return self._keys_between(self.offline_height_index(), "event_index", start, end)
+
     def write_block_times(self, rows: DataFrame, *, skip_stored: bool = True) -> None:
         """Append rows under their ``chain`` and ``date``, each chain with only its own columns.
 
@@ -145,21 +158,19 @@ class Store:
         by their height. ``rows`` is read more than once: cache it if it is costly.
         """
         is_known = F.col("chain").isin(*self.settings.chains)
-        low, high, has_others, *has_chain = rows.agg(
-            F.min("block_number"),
-            F.max("block_number"),
-            F.bool_or(~is_known),
-            *(F.bool_or(F.col("chain") == chain) for chain in self.settings.chains),
-        ).first()
-        if skip_stored and low is not None:
+        of_chains = (F.col("chain") == chain for chain in self.settings.chains)
+        other_span, *known_spans = rows.agg(*map(_span, (~is_known, *of_chains))).first()
+        spans = {chain: span for chain, span in zip(self.settings.chains, known_spans) if span}
+        if skip_stored and (spans or other_span):
             key = ["chain", "arrival_id" if "arrival_id" in rows.columns else "block_number"]
-            stored = self.read_block_times(with_arrival_id=True).where(F.col("block_number").between(low, high))
-            rows = rows.join(stored.select(key).distinct(), key, "left_anti").select(rows.columns)
-        writes = [
-            partial(self.append_chain, rows.where(F.col("chain") == chain), chain)
-            for chain in compress(self.settings.chains, has_chain)
-        ]
-        if has_others:
+            nearby = [self.stored_blocks(chain, *span) for chain, span in spans.items()]
+            if other_span:
+                of_others = self.read_block_times(with_arrival_id=True).where(~is_known)
+                nearby.append(filter_block_range(of_others, *other_span))
+            stored = reduce(DataFrame.union, (part.select(key) for part in nearby))
+            rows = rows.join(stored.distinct(), key, "left_anti").select(rows.columns)
+        writes = [partial(self.append_chain, rows.where(F.col("chain") == chain), chain) for chain in spans]
+        if other_span:
             others = rows.where(~is_known).drop(LINK, *CONSENSUS_DEFAULTS)
             writes.append(partial(self._append_other_chains, others))
         concurrently(self.spark, writes)
@@ -184,12 +195,7 @@ class Store:
         if low is None:
             return
         if skip_stored:
-            stored = (
-                self.read_offline_events(with_event_index=True)
-                .where(F.col("block_number").between(low, high))
-                .select(F.col("block_number").alias("_block"), F.col("event_index").alias("_index"))
-                .distinct()
-            )
+            stored = self.stored_events(low, high).toDF("_block", "_index").distinct()
             index = F.col("event_index") if "event_index" in rows.columns else F.lit(None)
             same_event = F.coalesce(F.col("_index") == index, F.lit(True))
             rows = rows.join(stored, (F.col("_block") == F.col("block_number")) & same_event, "left_anti")
@@ -200,6 +206,13 @@ class Store:
         self._append(rows, self.offline_events_folder, ["date"], rebalance)
         self.offline_height_index().keep_up()
 
+    def _keys_between(self, index: HeightIndex, key: str, start: int, end: int) -> DataFrame:
+        """With a kept index, other days are not opened. Without one, the scan skips their files by the footers."""
+        days = index.days(start, end) if index.table.exists() else None
+        schema = schemas.struct(block_number=schemas.LONG, **{key: schemas.LONG})
+        rows = files.read_rows(self.spark, index.folder, schema, days)
+        return filter_block_range(rows, start, end).select(schema.names)
+
     def _append_other_chains(self, rows: DataFrame) -> None:
         self._append(rows, self.block_times_folder, ["chain", "date"])
         for chain in set(self.stored_chains()) - set(self.settings.chains):

@@ -1,5 +1,8 @@
 """The index of heights by day: what it opens, and that it hides nothing when it is missing or out of date."""
 
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +12,7 @@ import pytest
 from ledger_metrics import schemas
 from ledger_metrics.jobs import backfill
 from ledger_metrics.sources.height_index import HeightIndex
-from tests.builders import DAY_MS, block, block_time, data_files, frame, write_file
+from tests.builders import DAY_MS, block, block_time, completion, data_files, flag, frame, offline_event, write_file
 from tests.compare import record_calls, rows_of, session_conf, values_of
 from tests.test_plans import plan_of
 
@@ -72,6 +75,51 @@ def test_a_write_updates_the_index_from_its_own_days(spark, dataset, monkeypatch
     assert measured == [["2024-01-05", "2024-01-06"]]
 
 
+@contextmanager
+def unreadable(folder: str, *days: int) -> Iterator[None]:
+    """Deliberately wipe the files of some days, footers included, in a way that no listing shows."""
+    originals = {path: data for day in days for path, data in data_files(f"{folder}/date=2024-01-{day:02d}").items()}
+    assert len(originals) >= len(days)
+
+    def put(path: Path, data: bytes) -> None:
+        before = path.stat()
+        path.write_bytes(data)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    for path, data in originals.items():
+        put(path, bytes(len(data)))
+    yield
+    for path, data in originals.items():
+        put(path, data)
+
+
+def test_writes_look_for_stored_blocks_only_in_the_days_of_their_heights(spark, dataset):
+    """The domain row has a low height, which must not widen the search in the other chain."""
+    index = dataset.height_index("consensus")
+    index.refresh()
+    raw = frame(spark, schemas.RAW_BLOCKS, [block(height, height // 10 * DAY_MS) for height in range(44, 53)])
+    with unreadable(index.folder, 1, 3, 4):
+        backfill.backfill_block_times(raw, dataset, "consensus", backfill.RangeRequest(start=44, end=50))
+        backfill.backfill_block_times(raw, dataset, "consensus")
+        dataset.write_block_times(frame(spark, schemas.BLOCK_TIMES, [daily(45), daily(53), daily(1, chain="domain")]))
+    assert values_of(dataset.read_block_times("consensus"), "block_number") == list(range(54))
+    assert values_of(dataset.read_block_times("domain"), "block_number") == [1]
+
+
+def test_writes_look_for_stored_events_only_in_the_days_of_their_heights(spark, store):
+    def events(*days: int):
+        return frame(spark, schemas.OFFLINE_EVENTS, [offline_event(at=n * DAY_MS, block_number=n + 1) for n in days])
+
+    store.write_offline_events(events(0, 1, 2))
+    store.offline_height_index().refresh()
+    transition = [completion(0, 7), flag(1, 0, 0, 100, 69)]
+    raw = frame(spark, schemas.RAW_BLOCKS, [block(n + 1, n * DAY_MS, events=transition) for n in (2, 3)])
+    with unreadable(store.offline_events_folder, 1, 2):
+        backfill.backfill_offline_events(raw, store, backfill.RangeRequest(start=3))
+        store.write_offline_events(events(3, 4))
+    assert values_of(store.read_offline_events(), "block_number") == [1, 2, 3, 4, 5]
+
+
 def test_an_outdated_index_hides_no_row_of_another_writer(dataset):
     """That writer's first column is a whole number too, but not the height."""
     index = dataset.height_index("consensus")
