@@ -1,31 +1,34 @@
 """Keep both sides of the cross-chain link in buckets of its hash, so that the analyses meet them without a shuffle.
 
 The dataset is filed by day, so every analysis that matches links to hashes shuffles both chains. These tables pay
-for that once per state of the dataset.
+for that when rows are added, and only for those: new files of the dataset become a *layer* with the same buckets,
+and Spark reads bucket n of all layers in one task. Layers of like size are merged, so there are only a few.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-from dataclasses import dataclass
+import posixpath
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_metrics import schemas
 from ledger_metrics.operators import cross_chain
-from ledger_metrics.operators.blocks import DELTA
+from ledger_metrics.operators.blocks import DELTA, of_chain
 from ledger_metrics.operators.cross_chain import LINK
 from ledger_metrics.session import concurrently
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources import files
 from ledger_metrics.sources.bucketed import read_bucketed, write_bucketed
 from ledger_metrics.sources.generations import Generations
-from ledger_metrics.sources.store import Store
+from ledger_metrics.sources.store import RESOLVED_LINKS, Store
 
 LINK_TABLES_FOLDER = "link_tables"
-_DESCRIPTION = "_description.json"
+_STACK = "_layers.json"
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class LinkTables:
     """Two tables with the same buckets. Copies are merged and null links left out, so neither crowds a bucket.
 
     Attributes:
-        blocks: The consensus rows' ``hash``, height, time and delta, with the number of their ``copies``.
+        blocks: The consensus rows' ``hash``, height, time and delta, with their ``copies`` in each layer.
         links: One row per link, with its ``domain_blocks`` and the ``first_domain_block``.
     """
 
@@ -54,30 +57,102 @@ class LinkTables:
         return cross_chain.hourly_by_connection(self.connected(), copies="copies")
 
 
-def _fingerprint(*chains: DataFrame) -> str:
-    """Files are only ever added, so their names tell the state of the dataset and of its resolved links."""
-    return hashlib.sha256("\n".join(sorted(name for rows in chains for name in rows.inputFiles())).encode()).hexdigest()
+@dataclass(frozen=True)
+class _Stack:
+    """The layers in use, oldest first: each one's subfolder, and the dataset's files that it was made from."""
+
+    layers: dict[str, list[str]] = field(default_factory=dict)
+    resolved_links: list[str] = field(default_factory=list)
+    buckets: int | None = None
+
+    def sources(self) -> set[str]:
+        return {name for names in self.layers.values() for name in names}
+
+    def kept_under(self, listed: set[str]) -> _Stack:
+        """Without the top layers that the next one takes in: each that stays has twice the files of all above it."""
+        kept, above = {}, len(listed)
+        for layer, names in self.layers.items():
+            above -= len(names)
+            if len(names) < 2 * above:
+                break
+            kept[layer] = names
+        return replace(self, layers=kept)
+
+
+def _file_names(*tables: DataFrame) -> set[str]:
+    """Each with its two folders. Files are only ever added, so their names tell the state of a table."""
+    return {unquote("/".join(address.split("/")[-3:])) for rows in tables for address in rows.inputFiles()}
+
+
+def _only_in(added: DataFrame, domain: DataFrame) -> DataFrame:
+    """The heights and links of the ``added`` rows that no other row of ``domain`` has, so that reruns count once."""
+    low, high = added.agg(F.min("block_number"), F.max("block_number")).first()
+    nearby = domain.where(F.col("block_number").between(low, high)).select(LINK, "block_number", F.lit(1).alias("rows"))
+    others = nearby.union(added.select(LINK, "block_number", F.lit(-1))).groupBy(LINK, "block_number")
+    return others.agg(F.sum("rows").alias("rows")).where("rows = 0")
+
+
+def _sides(consensus: DataFrame, domain: DataFrame) -> dict[str, DataFrame]:
+    """Both tables' rows, by the column that deals them into buckets."""
+    blocks = consensus.groupBy("hash", "block_number", "timestamp_ms", DELTA).agg(F.count("*").alias("copies"))
+    return {"hash": blocks, LINK: cross_chain.distinct_links(domain)}
+
+
+def _added_sides(store: Store, names: set[str], domain: DataFrame) -> dict[str, DataFrame]:
+    added = files.read_rows(store.spark, store.block_times_folder, schemas.BLOCK_TIMES, sorted(names))
+    of_consensus, of_domain = (of_chain(added, chain) for chain in store.settings.chains)
+    return _sides(of_consensus, _only_in(store.with_resolved_links(of_domain), domain))
+
+
+def superseded_layers(store: Store) -> list[str]:
+    """Subfolders of the link tables that are no longer read, for a retention policy to expire."""
+    generations = _generations(store)
+    in_use = _live_stack(generations).layers
+    return [folder for folder in generations.superseded() if posixpath.basename(folder) not in in_use]
+
+
+def _generations(store: Store) -> Generations:
+    return Generations(store.spark, store.path(LINK_TABLES_FOLDER))
+
+
+def _live_stack(generations: Generations) -> _Stack:
+    folder = generations.live()
+    if not folder or not files.exists(generations.spark, f"{folder}/{_STACK}"):
+        return _Stack()
+    return _Stack(**json.loads(files.read_text(generations.spark, f"{folder}/{_STACK}")))
 
 
 def link_tables(store: Store, buckets: int | None = None) -> LinkTables:
-    """Open the store's link tables, after building them if the block times have changed since.
+    """Open the store's link tables, after adding the block times that were written since.
 
-    By default there are enough ``buckets`` for every core, and for files of the settings' ``rows_per_file``.
+    They are built anew once the dataset has grown by half or was compacted, or links were resolved. By default they
+    then get enough ``buckets`` for every core, and for files of the settings' ``rows_per_file``. An update that is
+    killed leaves the tables as they were.
     """
     check_whole(1, buckets=buckets)
-    spark, generations = store.spark, Generations(store.spark, store.path(LINK_TABLES_FOLDER))
-    consensus, domain = map(store.read_block_times, store.settings.chains)
-    blocks = consensus.groupBy("hash", "block_number", "timestamp_ms", DELTA).agg(F.count("*").alias("copies"))
-    sides = {"hash": blocks, LINK: cross_chain.distinct_links(domain)}.items()
-
-    folder, dataset = generations.live(), _fingerprint(consensus, domain)
-    built = json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION}")) if folder else {}
-    if built.get("dataset") == dataset and buckets in (None, built["buckets"]):
-        buckets = built["buckets"]
-    else:
-        folder, cores = generations.following(), spark.sparkContext.defaultParallelism
-        buckets = buckets or max(cores, consensus.count() // store.settings.rows_per_file)
+    spark, generations = store.spark, _generations(store)
+    resolved = sorted(_file_names(store.resolved_links.read(RESOLVED_LINKS)))
+    consensus, as_written = (store.read_block_times(chain, as_written=True) for chain in store.settings.chains)
+    listed, domain = _file_names(consensus, as_written), store.with_resolved_links(as_written)
+
+    stack, whole = _live_stack(generations), _sides(consensus, domain)
+    if stack.sources() - listed or stack.resolved_links != resolved or buckets not in (None, stack.buckets):
+        stack = _Stack()
+    if listed - stack.sources() or not stack.layers:
+        kept, folder = stack.kept_under(listed), generations.following()
+        names = listed - kept.sources()
+        if kept.layers:
+            sides, buckets = _added_sides(store, names, domain).items(), kept.buckets
+        else:
+            sides, cores = whole.items(), spark.sparkContext.defaultParallelism
+            buckets = buckets or max(cores, consensus.count() // store.settings.rows_per_file)
         concurrently(spark, [partial(write_bucketed, rows, f"{folder}/by_{key}", key, buckets) for key, rows in sides])
-        files.write_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps({"dataset": dataset, "buckets": buckets}))
+        stack = _Stack({**kept.layers, posixpath.basename(folder): sorted(names)}, resolved, buckets)
+        files.write_text(spark, f"{folder}/{_STACK}", json.dumps(asdict(stack)))
         generations.publish(folder)
-    return LinkTables(*(read_bucketed(spark, f"{folder}/by_{key}", rows.schema, key, buckets) for key, rows in sides))
+
+    # One scan reads all layers. Of a union of columnar scans, Spark promises the buckets but does not keep them.
+    layers = f"{generations.folder}/{{{','.join(stack.layers)}}}"
+    blocks, links = (read_bucketed(spark, f"{layers}/by_{key}", whole[key].schema, key, stack.buckets) for key in whole)
+    totals = F.sum("domain_blocks").alias("domain_blocks"), F.min("first_domain_block").alias("first_domain_block")
+    return LinkTables(blocks, links.groupBy(LINK).agg(*totals))

@@ -33,7 +33,7 @@ def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None
 
 
 def read_bucketed(spark: SparkSession, folder: str, schema: StructType, key: str, buckets: int) -> DataFrame:
-    """Open such a folder. ``key`` and ``buckets`` must be those that it was written with."""
+    """Open such a folder, or all that a glob matches. They must have been written with this ``key`` and ``buckets``."""
     layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
     with _passing_name(spark) as name:
         statement = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :folder"

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from ledger_metrics import Store, schemas
 from ledger_metrics.jobs import lookups, maintenance
-from ledger_metrics.jobs.link_tables import LINK_TABLES_FOLDER, link_tables
+from ledger_metrics.jobs.link_tables import LINK_TABLES_FOLDER, _Stack, link_tables, superseded_layers
 from ledger_metrics.operators import cross_chain, pruning, quality
 from ledger_metrics.operators.pruning import RangeFilter, rows_with_keys
+from ledger_metrics.sources.generations import Generations
 from tests.builders import DAY_MS, T0, block_time, data_files, frame, wall_clock
 from tests.compare import assert_same_rows, record_calls, rows_of, session_conf, values_of
 from tests.test_plans import plan_of
@@ -113,3 +114,50 @@ def test_link_tables_are_kept_until_the_dataset_or_its_links_change(spark, linke
     assert link_tables(linked).linked_hashes().dropna().count() == 18
     linked.write_block_times(frame(spark, schemas.BLOCK_TIMES, [block_time(41)]))
     assert link_tables(linked).linked_hashes().dropna().count() == 19
+
+
+def assert_same_as_unbucketed(tables, store: Store) -> None:
+    chains = list(map(store.read_block_times, store.settings.chains))
+    assert_same_rows(rows_of(tables.linked_hashes()), rows_of(cross_chain.linked_hashes(*chains)))
+    assert_same_rows(rows_of(tables.hourly_connected()), rows_of(cross_chain.hourly_connected(*chains)), ordered=True)
+
+
+def test_new_rows_become_a_layer_of_their_own_that_joins_without_an_exchange(spark, linked, monkeypatch):
+    """They hold reruns of both chains, a link that is shared with an old row, and links that cross the layers."""
+    link_tables(linked, buckets=2)
+    links = {1: "c7", 40: "c7", 41: "c2", 42: "c41"}
+    added = [block_time(7, delta=700), block_time(41)]
+    added += [block_time(n, DAY_MS, chain="domain", consensus_block_hash=link) for n, link in links.items()]
+    linked.write_block_times(frame(spark, schemas.BLOCK_TIMES, added), skip_stored=False)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Generations, "publish", lambda *_: 1 / 0)
+        link_tables(linked)
+
+    tables, folder = link_tables(linked), linked.path(LINK_TABLES_FOLDER)
+    assert values_of(spark.read.parquet(f"{folder}/000000003/by_hash"), "block_number") == [7, 41]
+    assert superseded_layers(linked) == [f"{folder}/000000002"]
+    for join in (tables.connected(), tables.linked_hashes()):
+        plan = plan_of(join, run=True)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert_same_as_unbucketed(tables, linked)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert_same_as_unbucketed(link_tables(linked), linked)
+
+
+def test_link_tables_are_built_anew_after_a_compaction(linked):
+    link_tables(linked, buckets=2)
+    with linked.next_generation() as target:
+        maintenance.compact_block_times(linked.read_block_times(), target)
+    assert values_of(link_tables(linked, buckets=2).blocks, "copies") == [1] * 40
+    assert superseded_layers(linked) == [linked.path(f"{LINK_TABLES_FOLDER}/000000001")]
+
+
+def test_a_thousand_updates_leave_few_layers_and_reread_each_file_a_few_times():
+    stack, listed, reads = _Stack(), set(), 0
+    for update in map(str, range(1000)):
+        listed.add(update)
+        kept = stack.kept_under(listed)
+        stack = _Stack({**kept.layers, update: sorted(listed - kept.sources())})
+        reads += len(stack.layers[update])
+        assert stack.sources() == listed and len(stack.layers) <= 7
+    assert reads < 15 * len(listed)
