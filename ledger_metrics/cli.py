@@ -69,6 +69,7 @@ OPTIONS = {
     "--brief": {"action": "store_true", "help": "the short briefing instead of the full analysis"},
     "--from-bundles": {"action": "store_true", "help": "the input holds bundles, from which links are inferred"},
     "--drain": {"action": "store_true", "help": "stop once caught up"},
+    "--offline-events": {"action": "store_true", "help": "append the offline events of the same blocks too"},
     "--updates": {"help": "folder of links that were resolved later"},
     "--hourly": {"action": "store_true", "help": "hourly block times by connection instead of the links"},
     "hash": {"nargs": "+"},
@@ -147,14 +148,14 @@ def _stream(store: Store, args: Namespace) -> None:
         job(runner.read_feed(store.spark, args.input, schema), store, args.drain).awaitTermination()
 
 
-@command("follow", "--node", "--domain-node", "--concurrency", "--start", "--depth", "--drain")
+@command("follow", "--node", "--domain-node", "--concurrency", "--start", "--depth", "--offline-events", "--drain")
 def _follow(store: Store, args: Namespace) -> None:
     """Stream the block times of both chains straight from their nodes."""
     urls = zip(store.settings.chains, (args.node, args.domain_node or args.node))
     pools = {chain: NodePool([UrlNode(url) for url in own], args.concurrency) for chain, own in urls}
     with progress.monitoring(store):
         subscription = Subscription(pools, args.start or 0, args.depth or 0)
-        nodes.stream_from_nodes(subscription, store, args.drain).awaitTermination()
+        nodes.stream_from_nodes(subscription, store, args.drain, args.offline_events).awaitTermination()
 
 
 @command("progress")

@@ -72,17 +72,28 @@ def ingest_counts(blocks: DataFrame) -> DataFrame:
     return totals.fillna(0)
 
 
-def epoch_facts(blocks: DataFrame) -> DataFrame:
-    """The few blocks that matter to the offline scan, once each, with decoded ``completions`` and ``flags``."""
-    matters = payloads.has_event(payloads.EPOCH_EVENT) | payloads.has_event(payloads.OFFLINE_EVENT)
-    decoded = blocks.where(matters).select(
-        "block_number",
+def _matters() -> Column:
+    return payloads.has_event(payloads.EPOCH_EVENT) | payloads.has_event(payloads.OFFLINE_EVENT)
+
+
+def _fact_columns() -> list[Column]:
+    return [
+        F.col("block_number"),
         F.col("hash").alias("block_hash"),
         payloads.block_timestamp().alias("timestamp_ms"),
         payloads.completions().alias("completions"),
         payloads.offline_flags().alias("flags"),
-    )
-    return decoded.distinct()
+    ]
+
+
+def epoch_facts(blocks: DataFrame) -> DataFrame:
+    """The few blocks that matter to the offline scan, once each, with decoded ``completions`` and ``flags``."""
+    return blocks.where(_matters()).select(_fact_columns()).distinct()
+
+
+def packed_epoch_facts() -> Column:
+    """A block's row of ``epoch_facts`` as a struct, for a job that reads other things from it too; null without one."""
+    return F.when(_matters(), F.struct(_fact_columns()))
 
 
 def attach_epoch(events: DataFrame) -> DataFrame:

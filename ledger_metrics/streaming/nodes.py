@@ -1,4 +1,4 @@
-"""Follow chains straight from their nodes, and append their block times.
+"""Follow chains straight from their nodes, and append their block times and offline events.
 
 The stream keeps pace with the foremost node. A height that this node lacks may still turn up on one that lags, so
 the state is not just each chain's last head but every hole (see ``operators.holes``) that some node has yet to pass.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledger_metrics.operators import blocks, holes
+from ledger_metrics.operators import blocks, epochs, holes
 from ledger_metrics.session import cached, concurrently
 from ledger_metrics.sources.node import UNANSWERED, NodePool, fetch_ranges
 from ledger_metrics.sources.node_stream import TIP_COLUMNS, Subscription, read_nodes
@@ -23,6 +23,8 @@ from ledger_metrics.streaming import progress, runner
 JOB = "node_block_times"
 STATE = "holes"
 
+_EPOCH_FACTS = "epoch_facts"
+
 
 def _caught_up(tips_before: Sequence[int], tips: Sequence[int]) -> list[tuple[int, int]]:
     """The heights that the stream had passed and that a further node has now reached, as ranges that do not overlap."""
@@ -51,39 +53,52 @@ def read_awaited_heights(store: Store) -> DataFrame:
     return holes.as_ranges(runner.state_after(store, JOB, STATE, runner.last_batch(store, JOB)).read())
 
 
-def stream_from_nodes(subscription: Subscription, store: Store, drain: bool = False) -> StreamingQuery:
+def stream_from_nodes(
+    subscription: Subscription, store: Store, drain: bool = False, offline_events: bool = False
+) -> StreamingQuery:
     """Append a block-time row for each block whose parent is the next lower block that any node holds.
 
     Blocks without a time count as absent. When a lagging node fills a hole, the late block and the one above it
     get their rows then. Rows are never retracted, so at a depth of 0 they are provisional.
 
+    With ``offline_events``, the same requests also feed that dataset, so no block is fetched a second time for it. A
+    block's events count whatever its parent. Those of heights that were followed without this are left to a backfill.
+
     With ``drain``, the call returns the stopped query once the nodes' tips are reached.
     """
     settings, chains = store.settings, list(subscription.pools)
     feed = read_nodes(store.spark, subscription, runner.planned_offset(store, JOB))
 
+    def decoded(raw: DataFrame, *extra: str) -> DataFrame:
+        is_scanned = F.lit(offline_events) & (F.col("chain") == settings.consensus_chain)
+        scanned = raw.withColumn(_EPOCH_FACTS, F.when(is_scanned, epochs.packed_epoch_facts()))
+        return blocks.block_facts(scanned, settings, _EPOCH_FACTS, *extra)
+
     def process(batch: runner.Batch) -> None:
         reports = batch.rows.dropna(subset="tips").select("chain", *TIP_COLUMNS).collect()
         arrived = batch.rows.drop(*TIP_COLUMNS)
-        untouched = holes.nothing_known(arrived, chains, subscription.start)
+        untouched = holes.nothing_known(arrived.drop(_EPOCH_FACTS), chains, subscription.start)
         waiting = batch.state_before(STATE).read(untouched.schema)
         if batch.may_be_replay:
             waiting = waiting.unionByName(untouched.join(waiting, "chain", "left_anti"))
 
         late = (_late_blocks(waiting, report, subscription.pools[report.chain]) for report in reports)
-        late = [blocks.block_facts(raw, settings) for raw in late if raw is not None]
+        late = [decoded(raw) for raw in late if raw is not None]
         slowest = {report.chain: min(report.tips[: len(subscription.pools[report.chain].nodes)]) for report in reports}
         slowest_tip = F.create_map(*(F.lit(value) for entry in slowest.items() for value in entry))[F.col("chain")]
         with (
             cached(reduce(DataFrame.unionByName, late, arrived)) as found,
-            cached(holes.neighbours(waiting, found.dropna(subset="timestamp_ms"))) as pairs,
+            cached(holes.neighbours(waiting, found.drop(_EPOCH_FACTS).dropna(subset="timestamp_ms"))) as pairs,
         ):
             delta = (F.col("above.timestamp_ms") - F.col("below.timestamp_ms")).alias(blocks.DELTA)
             steps = pairs.where("is_new AND above.parent_hash = below.hash").select("chain", "above.*", delta)
             awaited = holes.apart(pairs).where(F.col("above.block_number") - 1 > slowest_tip)
             may_be_stored = batch.may_be_replay or bool(late)
-            write = partial(store.write_block_times, blocks.block_time_rows(steps), skip_stored=may_be_stored)
-            concurrently(store.spark, [write, partial(batch.state_after(STATE).replace, awaited)])
+            writes = [partial(store.write_block_times, blocks.block_time_rows(steps), skip_stored=may_be_stored)]
+            if offline_events:
+                events = epochs.offline_event_rows(found.dropna(subset=_EPOCH_FACTS).select(f"{_EPOCH_FACTS}.*"))
+                writes.append(partial(store.write_offline_events, events))
+            concurrently(store.spark, [*writes, partial(batch.state_after(STATE).replace, awaited)])
 
-    facts = progress.observed(blocks.block_facts(feed, settings, *TIP_COLUMNS))
+    facts = progress.observed(decoded(feed, *TIP_COLUMNS))
     return runner.start_polling(runner.for_each_batch(facts, store, JOB, process), store, JOB, drain)

@@ -15,7 +15,7 @@ from ledger_metrics.sources.node import Answer, NodePool
 from ledger_metrics.sources.node_stream import Subscription
 from ledger_metrics.sources.versioned import VersionedTable
 from ledger_metrics.streaming import nodes, runner
-from tests.builders import block, frame
+from tests.builders import block, completion, flag, frame
 from tests.compare import rows_of, values_of
 from tests.test_sources import made_up_node
 
@@ -80,6 +80,32 @@ def test_a_lagging_node_fills_the_holes_that_the_stream_has_passed(store):
     assert awaited(store) == [20]
 
 
+def flagging_node(heights) -> SimpleNamespace:
+    """Every odd block ends an epoch and flags two operators. Block 3 has a rival parent."""
+    flags = [flag(1, 0, 0, 9, 5), flag(2, 0, 1, 9, 5)]
+    served = {n: block(n, events=[completion(0, n), *flags] if n % 2 else []) for n in heights}
+    documents = {n: json.dumps(own | {"parent_hash": "rival"} if n == 3 else own) for n, own in served.items()}
+    return SimpleNamespace(tip=lambda chain: max(documents), blocks=lambda chain, first, last: Answer(last, documents))
+
+
+def test_offline_events_are_written_once_across_a_crash_and_from_late_blocks_too(store, monkeypatch):
+    def flagged(*members) -> list[tuple]:
+        nodes.stream_from_nodes(subscription(*members), store, drain=True, offline_events=True)
+        return sorted(rows_of(store.read_offline_events(), "block_number", "epoch_index", "operator_id", "shortfall"))
+
+    def events(*heights: int) -> list[tuple]:
+        return [(height, height, *rest) for height in heights for rest in ((1, 5), (2, 4))]
+
+    ahead = flagging_node(set(range(9)) - {5})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(VersionedTable, "replace", lambda *_: 1 / 0)
+        flagged(ahead, flagging_node(range(2)))
+    assert store.read_offline_events().count() == 6
+    assert flagged(ahead, flagging_node(range(2))) == events(1, 3, 7)
+    assert flagged(ahead, flagging_node(range(9))) == events(1, 3, 5, 7)
+    assert values_of(store.read_block_times(), "block_number") == [1, 2, 4, 5, 6, 7, 8]
+
+
 def test_a_block_is_not_passed_over_while_the_node_that_may_hold_it_is_silent(store):
     patchy = made_up_node([0, 1, 3])
     with pytest.raises(StreamingQueryException, match="fell silent"):
