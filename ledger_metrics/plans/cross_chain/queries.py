@@ -62,6 +62,16 @@ def hourly_connected_bucketed(spark: SparkSession, folder: str) -> DataFrame:
     return _link_tables(spark, folder).hourly_connected()
 
 
+def linked_hashes_layered(spark: SparkSession, folder: str) -> DataFrame:
+    """``linked_hashes`` from bucketed tables that take in the last-written tenth of the rows as a further layer."""
+    store, rows = Store.temporary(spark), Tables(spark, folder)["stored_block_times"]
+    is_recent = F.col("ingestion_ts_ms") > rows.agg(F.percentile_approx("ingestion_ts_ms", 0.9)).first()[0]
+    store.write_block_times(rows.where(~is_recent), skip_stored=False)
+    link_tables(store)
+    store.write_block_times(rows.where(is_recent), skip_stored=False)
+    return link_tables(store).linked_hashes()
+
+
 def linked_span(spark: SparkSession, folder: str) -> DataFrame:
     """The bounds of the study, in consensus heights, times and domain heights."""
     return cross_chain.linked_span(*_chains(spark, folder))
