@@ -35,13 +35,18 @@ def with_lanes(rows: DataFrame, weights: DataFrame, keys: Sequence[str], spread_
     return _with_lane_counts(rows, weights, keys).withColumn("lane", lane).drop("_lanes")
 
 
+def in_every_lane(table: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A copy of each row for every ``lane`` that ``with_lanes`` gives its key."""
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_lanes") - 1))
+    return _with_lane_counts(table, weights, keys).withColumn("lane", every_lane).drop("_lanes")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
     """Inner join with a ``table`` of weights, as in ``with_lanes``, whose hot rows are copied to each of their lanes.
 
     A null key matches a null key. The table is read more than once, so it is best materialized.
     """
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_lanes") - 1))
-    copied = _with_lane_counts(table, table, keys).withColumn("lane", every_lane).drop("_lanes", "weight")
+    copied = in_every_lane(table, table, keys).drop("weight")
     return lookup(with_lanes(rows, table, keys, spread_by), copied, [*keys, "lane"], "inner").drop("lane")
 
 

@@ -21,13 +21,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.arrays import bounds_of
 from ledger_metrics.llm.bloom import BloomFilter
 from ledger_metrics.llm.de_bruijn import Graph, covered, joined
-from ledger_metrics.llm.skew import salted_join, with_lanes
+from ledger_metrics.llm.skew import in_every_lane, salted_join, with_lanes
 from ledger_metrics.llm.texts import split_words, text_slices, whole_text
 from ledger_metrics.settings import check_whole
 from ledger_metrics.sources.files import Relay, materialize, scratch_folder
@@ -38,6 +38,10 @@ MIN_WORDS = 50
 _ROW = ["doc_id", "variant"]
 _ROW_TYPES = "doc_id long, variant int"
 _UNITIG = ["node", "path", "edges"]
+_STRETCH = ["walk", "start", "length"]
+
+# In a lane, hashing this many words weighs as much as one row.
+_WORDS_PER_ROW = 100
 
 # Hash seeds to try. The next one is needed only if two different paths agree in all their hashes.
 _SEEDS = (0, 1, 2)
@@ -111,24 +115,36 @@ def _spans(unitigs: DataFrame, graph: Graph, scratch: str) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), length.alias("length")).drop("skipped")
 
 
-def _verified(spans: DataFrame, walks: DataFrame) -> DataFrame:
-    """The spans in the documents' own coordinates, and whether the words at both ends have one SHA-256."""
-    here = F.struct(F.lit(False).alias("is_source"), "walk", "start")
-    there = F.struct(F.lit(True), "source_walk", F.col("start") + F.col("shift"))
-    ends = F.inline(F.array(here, there.cast("struct<is_source: boolean, walk: long, start: int>")))
-    reads = spans.select(F.struct("walk", "start").alias("span"), "length", ends)
-    weights = reads.groupBy("walk").agg(F.count("*").alias("weight"))
-    wanted = with_lanes(reads, weights, ["walk"], "span").groupBy("walk", "lane").agg(
-        F.collect_list(F.struct("span", "is_source", "start", "length")).alias("reads")
-    )
+def _digests(stretches: DataFrame, walks: DataFrame) -> DataFrame:
+    """Add to each stretch of a walk its document and the ``digest`` of its words.
+
+    A walk of which many different parts are quoted is dealt into lanes by the words to hash.
+    """
+    work = stretches.groupBy("walk").agg(F.sum(F.ceil(F.col("length") / _WORDS_PER_ROW)).alias("weight"))
+    dealt = with_lanes(stretches, work, ["walk"], F.struct("start", "length"))
+    wanted = dealt.groupBy("walk", "lane").agg(F.collect_list(F.struct("start", "length", "weight")).alias("reads"))
 
-    def with_digest(read):
+    def with_digest(read: Column) -> Column:
         words = F.slice("words", read["start"] - F.col("start") + 1, read["length"])
         return read.withField("digest", F.unhex(F.sha2(F.array_join(words, " "), 256)))
 
     # As the output of a generator, the words are split once, and not again for every read.
-    split = wanted.join(walks, "walk").withColumn("words", F.explode(F.array(F.split("text", " "))))
-    digests = split.select(*_ROW, F.inline_outer(F.transform("reads", with_digest)))
+    met = wanted.join(in_every_lane(walks, work, ["walk"]), ["walk", "lane"])
+    split = met.withColumn("words", F.explode(F.array(F.split("text", " "))))
+    return split.select("walk", *_ROW, F.inline_outer(F.transform("reads", with_digest)))
+
+
+def _verified(spans: DataFrame, walks: DataFrame, scratch: str) -> DataFrame:
+    """The spans in the documents' own coordinates, and whether the words at both ends have one SHA-256.
+
+    A source is hashed once, however many copies it has.
+    """
+    here = F.struct(F.lit(False).alias("is_source"), "walk", "start")
+    there = F.struct(F.lit(True), "source_walk", F.col("start") + F.col("shift"))
+    ends = F.inline(F.array(here, there.cast("struct<is_source: boolean, walk: long, start: int>")))
+    reads = spans.select(F.struct("walk", "start").alias("span"), "length", ends)
+    stretches = materialize(reads.groupBy(_STRETCH).agg(F.count("*").alias("weight")), scratch)
+    digests = salted_join(reads, materialize(_digests(stretches, walks), scratch), _STRETCH, "span")
     own = {"doc_id": "doc_id", "variant": "variant", "start": "start", "length": "length"}
     of_source = {"source_id": "doc_id", "source_start": "start"}
     return digests.groupBy("span").agg(
@@ -145,7 +161,7 @@ def _repeats(texts: DataFrame, min_words: int) -> DataFrame:
         with scratch_folder(texts.sparkSession) as scratch, closing(Relay()) as relay:
             walks = _walks(texts.dropna(subset="doc_id"), graph, scratch)
             spans = relay.hand_on(_spans(_unitigs(walks, graph, relay), graph, scratch))
-            spans = materialize(_verified(spans, walks))
+            spans = materialize(_verified(spans, walks, scratch))
         if spans.where("NOT is_verified").isEmpty():
             return spans.drop("is_verified")
     raise RuntimeError("different passages had equal hashes under every seed")

@@ -96,3 +96,17 @@ def test_repeated_passages(spark, sample_data):
     digested = [(*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in expected]
     assert_same_rows(rows_of(queries.repeated_passages(spark, sample_data / "sf0.01")), digested)
     assert_same_rows(run_sql(sample_data / "sf0.01", statements.WORDS_IN_REPEATED_PASSAGES)[1], digested)
+
+
+def test_a_source_is_hashed_once_for_all_its_copies_and_in_lanes_for_its_quotes(spark, monkeypatch):
+    words = [f"w{place}" for place in range(600)]
+    quoted = {key: (0, 600) for key in range(1, 40)} | {key: (key, 300) for key in range(40, 60)}
+    rows = [(key, " ".join(words[start : start + length])) for key, (start, length) in {0: (0, 600), **quoted}.items()]
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+    hashed = record_calls(monkeypatch, substrings, "_digests", lambda found, *_: found.where("doc_id = 0").count())
+    lanes = record_calls(monkeypatch, substrings, "with_lanes", lambda dealt, *_: set(rows_of(dealt, "lane")))
+
+    spans = substrings.repeated_spans(documents(spark, rows))
+    expected = [(key, 0, length, 0, start) for key, (start, length) in quoted.items()]
+    assert sorted(rows_of(spans, "doc_id", "start", "length", "source_id", "source_start")) == expected
+    assert hashed == [21] and len(lanes[0]) > 4
