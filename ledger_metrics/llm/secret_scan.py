@@ -184,11 +184,12 @@ def _random_spans(run: Column, model: SecretModel) -> Column:
     return F.when(model.is_random(token, as_whole=True), F.array(_span(run["start"], run["end"]))).otherwise(inner)
 
 
-def secret_spans(text: Column, model: SecretModel) -> Column:
+def secret_spans(text: Column, model: SecretModel, whole_matches: bool = False) -> Column:
     """``kind``, ``start`` and ``end`` of the secrets in a text that is not null, by start and then by format.
 
     Every match of a format is listed, even where formats overlap. The models add the random tokens that no
-    earlier span already covers whole.
+    earlier span already covers whole. An assignment's span is its value, which is all that needs redacting. With
+    ``whole_matches`` it begins at the name.
     """
 
     def tagged(found: Column, kind: str, turn: int) -> Column:
@@ -196,7 +197,11 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
         return F.transform(found, lambda one: F.struct(one["start"].alias("start"), *fields, one["end"].alias("end")))
 
     def known(turn: int, kind: str, pattern: str, group: int, least: int) -> Column:
-        return tagged(F.filter(matches(text, pattern, group), lambda one: F.length(one["value"]) >= least), kind, turn)
+        def is_long_enough(one: Column) -> Column:
+            secret = F.regexp_extract(one["value"], pattern, group) if whole_matches and group else one["value"]
+            return F.length(secret) >= least
+
+        return tagged(F.filter(matches(text, pattern, 0 if whole_matches else group), is_long_enough), kind, turn)
 
     def uncovered(spans: Column) -> Column:
         return bind(
@@ -210,13 +215,13 @@ def secret_spans(text: Column, model: SecretModel) -> Column:
     return F.transform(listed, lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """``doc_id`` and the ``spans`` of every row's whole text.
+def find_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
+    """``doc_id`` and the ``spans`` of every row's whole text; see ``secret_spans``.
 
     A null or empty text has no span. Repeated rows and null ids are scanned like any other, other columns are
     ignored whatever their names, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", secret_spans(F.coalesce("text", F.lit("")), model).alias("spans"))
+    return docs.select("doc_id", secret_spans(F.coalesce("text", F.lit("")), model, whole_matches).alias("spans"))
 
 
 def redact_secrets(

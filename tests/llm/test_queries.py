@@ -16,7 +16,7 @@ from ledger_metrics.sources.files import materialize
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import ODD_ROWS, documents, insulting, labels, prose
-from tests.llm.test_secret_scan import known_spans
+from tests.llm.test_secret_scan import ACCESS, HEX, KEY, known_spans
 from tests.llm.test_token_counts import library
 
 
@@ -81,10 +81,29 @@ def test_secret_findings(spark, folder, texts):
     found = queries.secret_findings(spark, folder).toArrow()
     assert_agrees(found, folder, statements.SECRET_FORMAT_COUNTS)
     for key, digest, spans in rows_of(found, "doc_id", "base_sha256", "spans"):
-        assert spans == ",".join("{}:{}:{}".format(*span) for span in known_spans(texts[key]))
+        assert spans == ",".join("{}:{}:{}".format(*span) for span in known_spans(texts[key], group=0))
         assert digest == hashlib.sha256(spans.encode()).hexdigest()
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # These passwords and keys are made up for the test.
+    cases = [
+        ("🙂 PassWord = 'abcdef'", (1, 0, 0), "assign:2:20", ""),
+        ("password=abcde", (0, 0, 0), "", ""),
+        ("token:token:abcdefgh", (0, 0, 0), "", ""),
+        (f'"api_key": "{HEX}"', (1, 0, 1), "assign:1:36,hex:12:36", ""),
+        (f"{ACCESS}TOKEN=abcdef", (1, 1, 0), "access:0:25,assign:20:32", ""),
+        (f"secret={KEY} {KEY}", (1, 0, 0), "assign:0:27", ",random:28:48"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, enumerate(text for text, *_ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (key, *counts, hashlib.sha256(known.encode()).hexdigest(), known + added)
+        for key, (_, counts, known, added) in enumerate(cases)
+    ]
+    assert_same_rows(rows_of(queries.secret_findings(spark, tmp_path)), expected)
+
+
 def test_near_duplicate_classes_and_benchmark_leaks(spark, folder, texts):
     classes = dict(rows_of(queries.near_duplicate_classes(spark, folder), "doc_id", "class_id"))
     distinct_texts = len(set(texts.values()))
