@@ -169,6 +169,15 @@ def read_issues(store: Store, chain: str) -> DataFrame:
     return issues.join(resolved, ["block_number", "issue"], "left_anti").select(ISSUE_ROWS.names)
 
 
+def _counted_issues(deltas: DataFrame, counts: Observation) -> DataFrame:
+    """The blocks that have an issue. Each task tallies its other blocks in one row, so only the issues are gathered."""
+    has_issue = F.col("issue").isNotNull()
+    groups = deltas.groupBy(*(F.when(has_issue, F.col(name)).alias(name) for name in ISSUE_ROWS.names))
+    rows = F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")
+    issue_counts = (F.count_if(F.col("issue") == issue).alias(issue) for issue in ISSUES)
+    return groups.agg(F.count(DELTA).alias("rows")).observe(counts, rows, *issue_counts).where(has_issue).drop("rows")
+
+
 def _backfill_leg(raw_blocks: DataFrame, store: Store, chain: str, heights: HeightRange) -> dict[str, int]:
     facts = blocks.block_facts(of_chain(raw_blocks, chain).where(heights.covers()), store.settings)
     is_unresolved = F.lit(chain == store.settings.domain_chain) & F.col("consensus_block_hash").isNull()
@@ -178,12 +187,9 @@ def _backfill_leg(raw_blocks: DataFrame, store: Store, chain: str, heights: Heig
         .where(is_judged)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )
-    counts, issue_counts = Observation(), (F.count_if(F.col("issue") == issue).alias(issue) for issue in ISSUES)
+    counts = Observation()
     with cached(deltas):
-        counted = deltas.observe(counts, F.count(DELTA).alias("rows"), *issue_counts)
-        found = counted.where(F.col("issue").isNotNull()).select(ISSUE_ROWS.names)
-        issues = read_issues(store, chain).where(~is_judged).unionByName(found)
-        issues = issues.coalesce(store.spark.sparkContext.defaultParallelism)
+        issues = read_issues(store, chain).where(~is_judged).unionByName(_counted_issues(deltas, counts))
         concurrently(
             store.spark,
             [

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledger_metrics import Settings, Store, schemas
@@ -334,3 +335,14 @@ def test_a_long_range_goes_in_legs_and_a_resume_skips_the_finished_ones(spark, s
 
     assert backfill.backfill_block_times(raw, store, "consensus").heights == HeightRange(leg + 1, 3 * leg + 1)
     assert values_of(store.read_block_times(), "block_number") == list(range(2, 3 * leg + 2))
+
+
+def test_the_tasks_that_list_the_issues_do_not_read_the_sound_blocks(spark, store, monkeypatch):
+    raw = frame(spark, schemas.RAW_BLOCKS, map(block, [*range(1, 1001), 2000]))
+    arrived, observe = Observation(), type(raw).observe
+    monkeypatch.setattr(type(raw), "observe", lambda rows, *own: observe(observe(rows, arrived, F.count("*")), *own))
+    run = backfill.backfill_block_times(raw, store, "consensus", WHOLE_HISTORY)
+
+    assert run == BlockTimesRun(HeightRange(1, 2000), rows=999, gap=1)
+    assert rows_of(backfill.read_issues(store, "consensus")) == [("consensus", 2000, "c2000", "gap")]
+    assert list(arrived.get.values()) == [2], "the gap, and one tally of all other blocks"
