@@ -35,6 +35,9 @@ ISSUE_ROWS = schemas.struct(chain=schemas.TEXT, block_number=schemas.LONG, hash=
 # A long range is worked through in legs, which bounds what is cached and what a killed job must redo.
 LEG_HEIGHTS_PER_CORE = 1 << 23
 
+# However long a leg is, a task compares, caches and writes about this many of its heights at most.
+TASK_HEIGHTS = 1 << 20
+
 
 @dataclass(frozen=True)
 class RangeRequest:
@@ -146,10 +149,10 @@ def plan_offline_events(raw_blocks: DataFrame, store: Store, request: RangeReque
     return _up_to_end(request, start, tip - _given(request.depth, settings.consensus_depth), settings)
 
 
-def _stretch_bits(heights: HeightRange, store: Store) -> int:
-    """Stretches of 2^bits heights: several for each core, but else as long as a good file, about a million rows."""
-    share = (heights.end - heights.start) // (8 * store.spark.sparkContext.defaultParallelism)
-    return min(max(share.bit_length(), BUCKET_BITS), 20)
+def _task_count(heights: HeightRange, store: Store) -> int:
+    """A longer range gets more tasks, not longer stretches, as its blocks may all lie in one part of it."""
+    span, cores = heights.end - heights.start, store.spark.sparkContext.defaultParallelism
+    return min((span >> BUCKET_BITS) + 1, max(2 * cores, span // TASK_HEIGHTS + 1))
 
 
 def _append_missing(rows: DataFrame, store: Store, chain: str, heights: HeightRange) -> None:
@@ -183,7 +186,7 @@ def _backfill_leg(raw_blocks: DataFrame, store: Store, chain: str, heights: Heig
     is_unresolved = F.lit(chain == store.settings.domain_chain) & F.col("consensus_block_hash").isNull()
     is_judged = F.col("block_number").between(heights.start + 1, heights.end)
     deltas = (
-        blocks.block_deltas(facts.distinct(), _stretch_bits(heights, store))
+        blocks.block_deltas(facts.distinct(), tasks=_task_count(heights, store))
         .where(is_judged)
         .withColumn("issue", F.coalesce("skip_reason", F.when(is_unresolved, "unresolved_link")))
     )

@@ -54,13 +54,15 @@ def block_facts(raw_blocks: DataFrame, settings: Settings, *extra: str) -> DataF
     return raw_blocks.select(*schemas.HEADER.names, timestamp, *enrichment(settings), *extra)
 
 
-def block_deltas(blocks: DataFrame, bucket_bits: int = BUCKET_BITS, **of_parent: str) -> DataFrame:
+def block_deltas(
+    blocks: DataFrame, bucket_bits: int = BUCKET_BITS, tasks: int | None = None, **of_parent: str
+) -> DataFrame:
     """Add the time since the parent block, or else the ``skip_reason`` for which there is none.
 
     ``blocks`` has one row per chain and height. A block without a time (``no_time``) counts as absent;
     one whose predecessor is absent is a ``gap``; one that names another parent is a
     ``parent_mismatch``, but still precedes the next. ``of_parent`` maps further new columns to the
-    predecessor's columns that they copy.
+    predecessor's columns that they copy. For ``tasks``, see ``trailing``.
     """
 
     def compare(window: WindowSpec) -> dict[str, Column]:
@@ -76,7 +78,7 @@ def block_deltas(blocks: DataFrame, bucket_bits: int = BUCKET_BITS, **of_parent:
         copied = {name: before(source) for name, source in of_parent.items()}
         return {"skip_reason": reason, DELTA: F.col("timestamp_ms") - before("timestamp_ms"), **copied}
 
-    compared = trailing(blocks, ["chain"], "block_number", 1, compare, bucket_bits)
+    compared = trailing(blocks, ["chain"], "block_number", 1, compare, bucket_bits, tasks)
     return compared.withColumn(DELTA, F.when(F.col("skip_reason").isNull(), F.col(DELTA)))
 
 

@@ -126,17 +126,25 @@ def running(
 
 
 def trailing(
-    rows: DataFrame, by: Sequence[str], order: str, reach: int, columns: WindowColumns, bucket_bits: int = BUCKET_BITS
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    reach: int,
+    columns: WindowColumns,
+    bucket_bits: int = BUCKET_BITS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that look back at most ``reach`` positions, in one pass and one shuffle.
 
-    Rows near the end of a bucket are lent to the next one and dropped there afterwards.
+    Rows near the end of a bucket are lent to the next one and dropped there afterwards. The buckets are dealt
+    among ``tasks``, or else among the session's shuffle partitions.
     """
     home = F.shiftright(order, bucket_bits)
     buckets = F.explode(F.sequence(home, F.shiftright(F.col(order) + reach, bucket_bits)))
     window = Window.partitionBy(*by, "_bucket").orderBy(order)
-    lent = rows.withColumn("_bucket", buckets).withColumns(columns(window))
-    return lent.where(F.col("_bucket") == home).drop("_bucket")
+    lent = rows.withColumn("_bucket", buckets)
+    dealt = lent.repartition(tasks, *by, "_bucket") if tasks else lent
+    return dealt.withColumns(columns(window)).where(F.col("_bucket") == home).drop("_bucket")
 
 
 def highest_below(

@@ -20,6 +20,7 @@ from ledger_metrics.operators.ranges import HeightRange
 from ledger_metrics.sources import files
 from tests.builders import BUNDLE, SEGMENT, T0, block, block_time, completion, data_files, event, flag, frame, link_log
 from tests.compare import assert_same_rows, fail_after_first_call, record_calls, rows_of, values_of
+from tests.tasks import long_chain, watch_appends
 
 CONSENSUS = [
     block(100, 0, events=[BUNDLE]),
@@ -346,3 +347,12 @@ def test_the_tasks_that_list_the_issues_do_not_read_the_sound_blocks(spark, stor
     assert run == BlockTimesRun(HeightRange(1, 2000), rows=999, gap=1)
     assert rows_of(backfill.read_issues(store, "consensus")) == [("consensus", 2000, "c2000", "gap")]
     assert list(arrived.get.values()) == [2], "the gap, and one tally of all other blocks"
+
+
+def test_blocks_that_crowd_one_part_of_a_long_range_are_shared_among_tasks(spark, store, monkeypatch):
+    largest_task = watch_appends(monkeypatch, store)
+    run = backfill.backfill_block_times(long_chain(spark, 130_000, 8_000_000), store, "consensus", WHOLE_HISTORY)
+
+    assert run == BlockTimesRun(HeightRange(1, 8_000_000), rows=129_999, gap=1)
+    assert heights(store) == list(range(2, 130_001))
+    assert largest_task() < 130_000 / 2
