@@ -9,6 +9,7 @@ from ledger_metrics.jobs import maintenance, upkeep
 from ledger_metrics.sources.generations import Generations
 from tests.builders import BUNDLE, T0, block, block_time, data_files, frame, wall_clock
 from tests.compare import rows_of, values_of
+from tests.tasks import long_chain, watch_appends
 
 # Height 2 was stored twice and 5 is misfiled. Of the holes, 3 can be refetched and 4 cannot; 6 and 7 are new.
 STORED = [
@@ -60,3 +61,13 @@ def test_a_compaction_that_is_stopped_is_never_read_and_the_next_run_completes_t
     maintain()
     assert values_of(store.read_block_times("consensus"), "block_number") == [1, 2, 3, 5, 6, 7]
     assert store.generations.superseded() == [store.path("generations/000000001")]
+
+
+def test_a_long_catch_up_is_shared_among_tasks(spark, store, monkeypatch):
+    store.write_block_times(frame(spark, schemas.BLOCK_TIMES, [block_time(1)]))
+    largest_task = watch_appends(monkeypatch, store)
+    raw, no_updates = long_chain(spark, 65_000, 8_000_000), frame(spark, schemas.LINK_UPDATES, [])
+    health = upkeep.maintain_block_times(raw, no_updates, store)
+
+    assert rows_of(health.where("stage = 'reconciled'"), "row_count", "missing_heights") == [(65_000, 0)]
+    assert largest_task() < 65_000 * 0.6
