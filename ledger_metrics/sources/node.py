@@ -115,7 +115,15 @@ class NodePool:
 
     def page(self, chain: str, first: int, last: int, tips: Sequence[int | None]) -> tuple[list[str], list[tuple]]:
         """The blocks of a range that any node has, and the ``UNAVAILABLE`` rows of its other heights."""
-        heights, documents = np.arange(first, last + 1), {}
+        pieces = list(self.pieces(chain, first, last, tips))
+        return [document for found, _ in pieces for document in found], [row for _, rows in pieces for row in rows]
+
+    def pieces(
+        self, chain: str, first: int, last: int, tips: Sequence[int | None]
+    ) -> Iterator[tuple[list[str], list[tuple]]]:
+        """A ``page`` in pieces that are not empty: the new blocks of each answer as it comes, and at last the rows."""
+        heights = np.arange(first, last + 1)
+        is_found = np.zeros(len(heights), bool)
         unasked = np.array([heights <= (last if tip is None else tip) for tip in tips])
         failures = np.array([self.attempts * (tip is None) for tip in tips])
         sizes, turns = [self.page_size] * len(tips), np.roll(np.arange(len(tips)), -(first // self.page_size))
@@ -131,17 +139,19 @@ class NodePool:
             if reached < low:
                 failures[node], sizes[node] = failures[node] + 1, (high - low) // 2 + 1
                 continue
-            found = {height: document for height, document in found.items() if low <= height <= high}
-            documents.update(found)
+            new = [height - first for height in found if low <= height <= high and not is_found[height - first]]
             unasked[node, : min(reached, high) - first + 1] = False
-            unasked[:, [height - first for height in found]] = False
+            unasked[:, new], is_found[new] = False, True
             failures[node], sizes[node] = 0, min(2 * sizes[node], self.page_size)
+            if new:
+                yield [found[first + place] for place in new], []
 
         if unasked.all(axis=0).any():
             raise ConnectionError(f"no node answered for height {heights[unasked.all(axis=0)][0]} of {chain}")
         is_open = unasked.any(axis=0)
-        kinds = {LACKING: ~is_open & ~np.isin(heights, list(documents)), UNANSWERED: is_open}
-        return list(documents.values()), [(*run, reason) for reason in kinds for run in _runs(kinds[reason], first)]
+        kinds = {LACKING: ~is_open & ~is_found, UNANSWERED: is_open}
+        if unavailable := [(*run, reason) for reason in kinds for run in _runs(kinds[reason], first)]:
+            yield [], unavailable
 
     def _tip_of(self, node: Node, chain: str) -> int | None:
         for failures in range(self.attempts):
@@ -177,16 +187,16 @@ def height_range(spark: SparkSession, start: int, end: int) -> DataFrame:
 def fetch_ranges(ranges: DataFrame, pool: NodePool, chain: str, tips: Sequence[int | None]) -> DataFrame:
     """For ranges of ``first_height`` to ``last_height``: rows that hold either a ``block`` or an ``UNAVAILABLE`` range.
 
-    Every action fetches again, so write the result out first. A task holds one page at a time, and a lost task
+    Every action fetches again, so write the result out first. A task holds one answer at a time, and a lost task
     simply asks for its pages again. The tasks take turns, so a stretch of busy blocks is shared among them all.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, types = ["document", *UNAVAILABLE.names], [pa.string(), pa.int64(), pa.int64(), pa.string()]
         for first, last in (page for batch in batches for page in zip(*batch.to_pydict().values())):
-            documents, unavailable = pool.page(chain, first, last, tips)
-            rows = [(document, None, None, None) for document in documents] + [(None, *row) for row in unavailable]
-            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+            for documents, unavailable in pool.pieces(chain, first, last, tips):
+                rows = [(document, None, None, None) for document in documents] + [(None, *row) for row in unavailable]
+                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
 
     size = pool.page_size
     pages = ranges.withColumn("page", F.explode(F.expr(f"sequence(first_height div {size}, last_height div {size})")))

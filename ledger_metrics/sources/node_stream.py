@@ -108,12 +108,13 @@ class _Reader(DataSourceStreamReader):
         for page in share.pages:
             first = max(max(share.tips_before) + 1, page * pool.page_size)
             last = min(max(share.tips), (page + 1) * pool.page_size - 1)
-            documents, unavailable = pool.page(share.chain, first, last, share.tips[: len(pool.nodes)])
-            if any(reason == UNANSWERED for *_, reason in unavailable):
-                raise ConnectionError(f"a node that may hold heights {first} to {last} of {share.chain} fell silent")
-            if documents:
-                nulls = [None] * len(documents)
-                yield pa.record_batch([[share.chain] * len(documents), documents, nulls, nulls], schema)
+            silence = f"a node that may hold heights {first} to {last} of {share.chain} fell silent"
+            for documents, unavailable in pool.pieces(share.chain, first, last, share.tips[: len(pool.nodes)]):
+                if any(reason == UNANSWERED for *_, reason in unavailable):
+                    raise ConnectionError(silence)
+                if documents:
+                    nulls = [None] * len(documents)
+                    yield pa.record_batch([[share.chain] * len(documents), documents, nulls, nulls], schema)
 
 
 def read_nodes(spark: SparkSession, subscription: Subscription, resumed: Offset | None = None) -> DataFrame:

@@ -133,3 +133,20 @@ def test_a_running_stream_sees_the_tip_rise_and_its_rows_can_be_settled(spark, s
     target = Store(spark, tmp_path / "settled", store.settings)
     settled = settle.settle_block_times(frame(spark, schemas.RAW_BLOCKS, served), store, target)
     assert values_of(settled, "status") == ["confirmed"] * 2
+
+
+def test_each_answer_is_handed_on_before_the_next_is_asked_for_and_no_block_comes_twice():
+    asked = []
+
+    def three_at_a_time(lacking: set[int]) -> SimpleNamespace:
+        def blocks(chain: str, first: int, last: int) -> Answer:
+            asked.append(first)
+            reached = min(last, first + 2)
+            return Answer(reached, {height: str(height) for height in sorted({*range(first, reached + 1)} - lacking)})
+
+        return SimpleNamespace(tip=lambda chain: 8, blocks=blocks)
+
+    reader = node_stream._Reader(subscription(three_at_a_time({3, 5}), three_at_a_time(set())), {})
+    [share] = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    _, *handed_on = ((len(asked), "".join(filter(None, batch[1].to_pylist()))) for batch in reader.read(share))
+    assert handed_on == [(1, "012"), (2, "4"), (3, "678"), (4, "35")]
