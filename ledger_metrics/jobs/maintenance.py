@@ -12,7 +12,7 @@ from ledger_metrics.operators.blocks import BLOCK_KEY, block_facts
 from ledger_metrics.operators.keyed import lookup
 from ledger_metrics.operators.offline import EVENT_IDENTITY
 from ledger_metrics.operators.ranges import confirmed_range
-from ledger_metrics.session import cached
+from ledger_metrics.session import cached, shuffles_sized_for
 from ledger_metrics.sources.files import materialize
 from ledger_metrics.sources.store import RESOLVED_LINKS, Store
 
@@ -30,8 +30,9 @@ def compact_block_times(block_times: DataFrame, target: Store, within: str | Non
     """
     newest = (F.max_by(name, "ingestion_ts_ms").alias(name) for name in block_times.columns if name not in BLOCK_KEY)
     kept = block_times.groupBy(*BLOCK_KEY).agg(*newest, F.count("*").alias("copies"))
-    kept = materialize(kept.withColumns({"refiled": F.col("date") != utc.day(), "date": utc.day()}), within)
-    target.write_block_times(kept.select(schemas.BLOCK_TIMES.names))
+    with shuffles_sized_for(block_times):
+        kept = materialize(kept.withColumns({"refiled": F.col("date") != utc.day(), "date": utc.day()}), within)
+        target.write_block_times(kept.select(schemas.BLOCK_TIMES.names))
     return kept
 
 
@@ -59,8 +60,10 @@ def compact_offline_events(events: DataFrame, target: Store) -> DataFrame:
 
 def repair_missing_heights(raw_blocks: DataFrame, store: Store) -> DataFrame:
     """Fill the holes of the store's block times from refetched blocks, and return the inserted rows."""
-    inserted = materialize(quality.repair_rows(store.read_block_times(), block_facts(raw_blocks, store.settings)))
-    store.write_block_times(inserted.drop("parent_source"), skip_stored=False)
+    stored = store.read_block_times()
+    with shuffles_sized_for(stored, raw_blocks):
+        inserted = materialize(quality.repair_rows(stored, block_facts(raw_blocks, store.settings)))
+        store.write_block_times(inserted.drop("parent_source"), skip_stored=False)
     return inserted
 
 
@@ -71,8 +74,9 @@ def reconcile_links(domain: DataFrame, updates: DataFrame, store: Store) -> Data
     block times sees them. ``reconciled_domain_blocks`` and ``unresolved_links`` are replaced.
     """
     known = store.with_resolved_links(domain.select(schemas.BLOCK_TIMES.names))
-    merged = store.table(RECONCILED_TABLE).replace(quality.reconcile_links(known, updates))
-    store.resolved_links.upsert(merged.where(F.col("status") == "filled").select(RESOLVED_LINKS.names))
+    with shuffles_sized_for(domain):
+        merged = store.table(RECONCILED_TABLE).replace(quality.reconcile_links(known, updates))
+        store.resolved_links.upsert(merged.where(F.col("status") == "filled").select(RESOLVED_LINKS.names))
     store.table(UNRESOLVED_TABLE).replace(merged.where(F.col("status") == "unresolved").select("block_number", "hash"))
     return merged
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.jobs import backfill, maintenance
 from ledger_metrics.operators import quality
+from ledger_metrics.session import shuffles_sized_for
 from ledger_metrics.sources.files import scratch_folder
 from ledger_metrics.sources.store import Store
 
@@ -41,7 +42,7 @@ def maintain_block_times(raw_blocks: DataFrame, link_updates: DataFrame, store:
     adds only what is lacking, so a stopped run is finished by the next one, and a second run changes no row. A
     dataset without copies or misfiled rows is not rewritten. No other job may write to the store meanwhile.
     """
-    reports = [_check_health(store, "stored")]
+    reports = []
 
     def compact() -> None:
         if not reports[0].where("surplus_rows + misfiled_rows > 0").isEmpty():
@@ -56,8 +57,10 @@ def maintain_block_times(raw_blocks: DataFrame, link_updates: DataFrame, store:
         "repaired": partial(maintenance.repair_missing_heights, raw_blocks, store),
         "reconciled": reconcile,
     }
-    for stage, job in stages.items():
-        job()
-        reports.append(_check_health(store, stage))
-    store.table(MISSING_TABLE).replace(quality.missing_height_ranges(store.read_block_times(), raw_blocks))
+    with shuffles_sized_for(store.read_block_times(), raw_blocks):
+        reports.append(_check_health(store, "stored"))
+        for stage, job in stages.items():
+            job()
+            reports.append(_check_health(store, stage))
+        store.table(MISSING_TABLE).replace(quality.missing_height_ranges(store.read_block_times(), raw_blocks))
     return reduce(DataFrame.unionByName, reports)

@@ -144,16 +144,18 @@ def repair_rows(block_times: DataFrame, refetched: DataFrame) -> DataFrame:
     """Block-time rows for the holes that the ``block_facts`` of refetched blocks can fill.
 
     A stored row outranks a refetched block of its height. ``parent_source`` tells which kind gave
-    the predecessor. Of the stored rows, only those at or just below a refetched height take part.
+    the predecessor. The holes are found from the heights alone, so whole rows are compared only for the
+    blocks that fall into one and the stored rows just below them.
     """
     height = F.col("block_number")
     bounds = materialize(block_times.groupBy("chain").agg(F.min(height).alias("low"), F.max(height).alias("high")))
     inside = lookup(refetched, bounds, ["chain"]).where(height.between(F.col("low"), F.col("high")))
-    with_parents = inside.select("chain", F.explode(F.array(height - 1, height)).alias("block_number"))
-    wanted = materialize(with_parents.distinct())
-    near = block_times.join(wanted, list(BLOCK_KEY), "left_semi")
-    stored = near.select(*BLOCK_KEY, "hash", "timestamp_ms", "ingestion_ts_ms", F.lit("stored").alias("source"))
-    both = inside.select(*refetched.columns, F.lit("raw").alias("source")).unionByName(stored, allowMissingColumns=True)
+    offered, held = (rows.select(*BLOCK_KEY).distinct() for rows in (inside, block_times))
+    missing = materialize(offered.join(held, list(BLOCK_KEY), "left_anti"))
+    below = block_times.join(missing.withColumn("block_number", height - 1), list(BLOCK_KEY), "left_semi")
+    stored = below.select(*BLOCK_KEY, "hash", "timestamp_ms", "ingestion_ts_ms", F.lit("stored").alias("source"))
+    fillers = lookup(refetched, missing, BLOCK_KEY, "left_semi").withColumn("source", F.lit("raw"))
+    both = fillers.unionByName(stored, allowMissingColumns=True)
     blocks = newest_per_key(both, BLOCK_KEY, F.struct(F.col("source") == "stored", "ingestion_ts_ms"))
     deltas = block_deltas(blocks, parent_source="source")
     return block_time_rows(deltas.where(F.col("source") == "raw"), "parent_source")

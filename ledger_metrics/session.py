@@ -27,6 +27,13 @@ SESSION_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# A sized shuffle has a partition for this many rows of input, and neighbours are merged into tasks up to this size.
+PARTITION_ROWS = 1 << 17
+TASK_SIZE = "32m"
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
@@ -60,6 +67,26 @@ def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                 spark.conf.set(key, before)
 
 
+@contextmanager
+def shuffles_sized_for(*inputs: DataFrame) -> Iterator[None]:
+    """Give the actions in a block more shuffle partitions than the session has, if ``inputs`` are too long for those.
+
+    A longer history then gets more tasks, not larger ones. Unlike ``repartition``, this lets an aggregate shrink a
+    pile of copies before the shuffle. It counts the inputs, and relies on adaptive execution's coalescing.
+    """
+    spark = inputs[0].sparkSession
+    needed = sum(rows.count() for rows in inputs) // PARTITION_ROWS + 1
+    if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        yield
+        return
+    partitions = max(needed, int(spark.conf.get(_INITIAL_PARTITIONS, "1")))
+    with (
+        configured(spark, _INITIAL_PARTITIONS, str(partitions)),
+        configured(spark, _ADVISORY_SIZE, spark.conf.get(_ADVISORY_SIZE, TASK_SIZE)),
+    ):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions. Lineage is kept, so lost blocks are rebuilt."""
